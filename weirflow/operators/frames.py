@@ -1,0 +1,89 @@
+"""Small helpers that control when and where a DataFrame is evaluated."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+MAX_METADATA_ROWS = 100_000
+_MAX_SPREAD_FACTOR = 4
+
+
+def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters read instead of computing again.
+
+    Catalyst moves a filter below a projection by copying the projected expressions into it, which
+    would parse a message once for each field tested. No filter moves below a generator's output.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the actions inside the block. Lost blocks are recomputed from the source."""
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
+    """Give heavy parsing more tasks if its input has so few splits that most cores would idle.
+
+    A large input has enough splits and is returned as it is, without a shuffle. A stream cannot be
+    measured, so it is judged by `scan`, a batch read of the same files.
+    """
+    splits = max((rows if scan is None else scan).rdd.getNumPartitions(), 1)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if splits * 2 >= cores:
+        return rows
+    return rows.repartition(min(cores, splits * _MAX_SPREAD_FACTOR), *keys)
+
+
+def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
+    """Fetch rows that a plan is built from, such as declarations, after checking their number."""
+    fetched = rows.limit(MAX_METADATA_ROWS + 1).collect()
+    if len(fetched) > MAX_METADATA_ROWS:
+        raise ValueError(f"More than {MAX_METADATA_ROWS:,} {what}; is this the right table?")
+    return fetched
+
+
+def literal_frame(
+    spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str
+) -> DataFrame:
+    """A few literal rows as a local relation, which Spark can size and needs no Python to read."""
+    struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, even if it holds dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def filled_flags(names: Sequence[str]) -> Column:
+    """An array that says for each of the named columns whether it is non-null."""
+    tests = ", ".join(f"{quoted(name)} IS NOT NULL" for name in names)
+    return F.expr(f"array({tests})").cast("array<boolean>")
+
+
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
+) -> DataFrame:
+    """The keys, and the named columns of each key's first row in the given order.
+
+    Unlike a window this is reduced before the shuffle, so a key with many rows burdens no task.
+    """
+    if not columns:
+        return rows.select(*keys).distinct()
+    first = F.min_by(F.struct(*columns), F.struct(*order)).alias("first")
+    return rows.groupBy(*keys).agg(first).select(*keys, "first.*")
