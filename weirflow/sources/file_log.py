@@ -109,9 +109,11 @@ class FileLog(TopicLog):
         placed = messages.withColumn("partition_no", partition_no)
         sliced = slice_by_sequence(placed, "sequence", FILE_SLICE_BITS)
         numbered = number_rows(sliced, PARTITION, ["sequence"], "place")
+        offset = F.coalesce("end_offset", F.lit(0)) + F.col("place") - 1
+        unknown_topic = F.raise_error(F.concat(F.lit("No such topic: "), "topic"))
         records = numbered.join(ends, list(PARTITION), "left").select(
             *PARTITION,
-            (F.coalesce("end_offset", F.lit(0)) + F.col("place") - 1).alias("msg_offset"),
+            F.when(partitions.isNull(), unknown_topic).otherwise(offset).alias("msg_offset"),
             "msg_key",
             "msg_value",
             "msg_time",
@@ -133,8 +135,7 @@ class FileLog(TopicLog):
     def _partitions_of_topic(self) -> Column:
         topic = F.col("topic")
         counts = [F.when(topic == name, n) for name, n in self.partition_counts().items()]
-        unknown = F.raise_error(F.concat(F.lit("No such topic: "), topic)).cast("int")
-        return F.coalesce(*counts, unknown)
+        return F.coalesce(*counts, F.lit(None).cast("int"))
 
 
 def _only(records: DataFrame, topics: Sequence[str]) -> DataFrame:
