@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -65,6 +66,11 @@ def literal_frame(
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
+def union_by_name(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts, with null in the columns that a part lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even if it holds dots."""
     return "`" + name.replace("`", "``") + "`"

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.functions.headers import header_number
 from weirflow.operators.admission import REQUEST_ID_HEADER
+from weirflow.operators.frames import union_by_name
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sinks.warehouse import Warehouse
 from weirflow.sources.captured import stream_requests, table_path
@@ -39,7 +40,8 @@ class Ingestion:
         self._log = log
         self._request_id = header_number(F.col("headers"), REQUEST_ID_HEADER)
         self._collector = Collector(log, f"{folder}/collector", partitions)
-        self._loader = Loader(warehouse, loaded_topics, extra_columns={"request_id": self._request_id})
+        traced = {"request_id": self._request_id}
+        self._loader = Loader(warehouse, loaded_topics, extra_columns=traced)
         self._start_loader = partial(
             self._loader.start, log, f"{folder}/loader/checkpoint", "earliest"
         )
@@ -63,18 +65,19 @@ class Ingestion:
         or quarantined.
         """
         tables, loaded = self._loader.warehouse, self._loader.topics
-        refusal = F.when(F.col("reason") == "invalid_path", "invalid_path").otherwise("invalid_body")
+
+        def with_outcome(rows: DataFrame, outcome: Column | str, *columns: str) -> DataFrame:
+            return rows.select("request_id", F.lit(outcome).alias("outcome"), *columns)
+
+        reason = F.col("reason")
+        refusal = F.when(reason == "invalid_path", reason).otherwise("invalid_body")
         not_loaded = self._log.batch().where(~F.col("topic").isin(*loaded))
         stored = (tables.read(table_name_of(topic)) for topic in loaded)
-        parts = [
-            (self._collector.refused().select("request_id"), refusal),
-            (not_loaded.select(self._request_id.alias("request_id")), F.lit("published")),
-            (tables.read(QUARANTINE.name).select("request_id"), F.lit("quarantined")),
-            *((rows.select("request_id", *stored_columns), F.lit("stored")) for rows in stored),
-        ]
-        return reduce(
-            lambda left, right: left.unionByName(right, allowMissingColumns=True),
-            (rows.withColumn("outcome", outcome) for rows, outcome in parts),
+        return union_by_name(
+            with_outcome(self._collector.refused(), refusal),
+            with_outcome(not_loaded.withColumn("request_id", self._request_id), "published"),
+            with_outcome(tables.read(QUARANTINE.name), "quarantined"),
+            *(with_outcome(rows, "stored", *stored_columns) for rows in stored),
         )
 
 
