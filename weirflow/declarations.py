@@ -16,6 +16,12 @@ PARSED_TYPES: dict[str, T.DataType] = {
 }
 
 
+def declared_type_of(data_type: T.DataType) -> str:
+    """How a declaration would spell the type of an existing column."""
+    names = {parsed: name for name, parsed in PARSED_TYPES.items()} | {T.StringType(): "VARCHAR"}
+    return names.get(data_type, data_type.simpleString().upper())
+
+
 @dataclass(frozen=True)
 class DeclaredColumn:
     """One column. A message must fill it unless it is nullable or the primary key."""

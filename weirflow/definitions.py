@@ -14,6 +14,10 @@ _PACKAGE = Path(__file__).parent
 _INNERMOST_PART = re.compile(r"\{\{ (\w+)(?:\(((?:(?!\{\{).)*?)\))? \}\}", re.DOTALL)
 
 
+def has_definition(name: str) -> bool:
+    return any(_PACKAGE.glob(f"*/sql/{name}.sql"))
+
+
 def sql_definition(name: str) -> str:
     """One statement over the captured tables that gives the rows of the job of that name."""
     for path in _PACKAGE.glob(f"*/sql/{name}.sql"):

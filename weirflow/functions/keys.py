@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weirflow.functions.messages import field_names, json_kind, marked_field, text_fields
+from weirflow.functions.messages import field_kind
 from weirflow.functions.values import as_text, bind
 
 # The field that keys a message, and the key of a message that lacks it.
@@ -50,22 +50,24 @@ def string_key(bundle_id: Column) -> Column:
     return bind(_quoted(bundle_id), _ascii_only)
 
 
-def message_key(message: Column) -> Column:
+def message_key(message: Column, fields: Column) -> Column:
     """The key text of a JSON object: its bundle id, of whatever kind, or the missing key.
 
-    The message is read a second time only if the text of the id leaves its kind in doubt.
+    `fields` is the `field_map` of the message, which is itself read again only if the text of the
+    id leaves its kind in doubt.
     """
+    place_from_end = F.array_position(F.reverse(F.map_keys(fields)), KEY_FIELD).cast("int")
+    is_string = field_kind(message, KEY_FIELD) == "string"
 
     def encode(text: Column) -> Column:
-        is_sent = F.array_contains(field_names(message), KEY_FIELD)
-        is_string = json_kind(marked_field(message, KEY_FIELD)) == "string"
         return (
-            F.when(text.isNull(), F.when(is_sent, "null").otherwise(MISSING_KEY))
+            F.when(text.isNull(), F.when(place_from_end > 0, "null").otherwise(MISSING_KEY))
             .when(~text.rlike(_MAY_BE_NO_STRING) | is_string, _quoted(text))
             .otherwise(F.regexp_replace(text, _UP_TO_NEXT_SEPARATOR, "$0 "))
         )
 
-    return bind(bind(text_fields(message, [KEY_FIELD])[KEY_FIELD], encode), _ascii_only)
+    last_sent = F.get(F.map_values(fields), F.size(fields) - place_from_end)
+    return bind(bind(last_sent, encode), _ascii_only)
 
 
 def sender(key: Column) -> Column:
@@ -75,8 +77,12 @@ def sender(key: Column) -> Column:
 
 def murmur2(data: Column) -> Column:
     """The MurmurHash2 of a binary column, as an unsigned 32-bit number in a bigint."""
-    length = F.octet_length(data)
+    characters = F.split(F.decode(data, "ISO-8859-1"), "")
+    padded = F.concat(F.transform(characters, F.ascii), F.array_repeat(F.lit(0), 3))
+    return bind(padded, lambda octets: _murmur2(octets, F.octet_length(data)))
 
+
+def _murmur2(octets: Column, length: Column) -> Column:
     def multiply(value: Column) -> Column:
         return (value * _MURMUR_MULTIPLIER).bitwiseAND(_LOW_32_BITS)
 
@@ -84,9 +90,8 @@ def murmur2(data: Column) -> Column:
         return bind(value, lambda bound: bound.bitwiseXOR(F.shiftright(bound, bits)))
 
     def absorb(state: Column, start: Column) -> Column:
-        digits = F.rpad(F.hex(F.substring(data, start + 1, 4)), 8, "0")
-        little_endian = F.regexp_replace(digits, "(..)(..)(..)(..)", "$4$3$2$1")
-        word = F.conv(little_endian, 16, 10).cast("bigint")
+        high_to_low = F.reverse(F.slice(octets, start + 1, 4))
+        word = F.aggregate(high_to_low, F.lit(0).cast("bigint"), lambda high, low: high * 256 + low)
         mixed = multiply(fold(multiply(word), 24))
         return (
             F.when(start + 4 <= length, multiply(state).bitwiseXOR(mixed))

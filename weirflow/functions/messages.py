@@ -12,7 +12,8 @@ string, and nothing else, begins with a space.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,25 +22,28 @@ from pyspark.sql import types as T
 from weirflow.declarations import DeclaredColumn
 from weirflow.functions.values import bind, iso_date, iso_time, readable_flag
 
-_FAULT = "__syntax_fault"
-_LENIENT = {"columnNameOfCorruptRecord": _FAULT}
-_STRICT = {**_LENIENT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The field in which the parser reports a fault. It stays, always null, at the end of a struct of
+# text fields, because building the struct anew without it would double the cost of a parse.
+SYNTAX_FAULT = "__syntax_fault"
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TEXT_BY_NAME = T.MapType(T.StringType(), T.StringType())
 
 # The epoch seconds of the first and last moment of the years 1 to 9999.
 _EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
-def _parse(message: Column, names: Sequence[str], options: dict[str, str]) -> Column:
-    # Any value can be read as text, so with this schema every fault is one of syntax. The check is
-    # needed because the parser keeps the fields that precede a fault inside a nested value.
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, _FAULT)])
-    parsed = F.from_json(message, schema, options)
-    return bind(parsed, lambda fields: F.when(fields[_FAULT].isNull(), fields))
+def _only_if(value: Column, holds: Callable[[Column], Column]) -> Column:
+    return F.get(F.filter(F.array(value), holds), 0)
 
 
-def text_fields(message: Column, names: Sequence[str]) -> Column:
+def text_fields(message: Column, names: Sequence[str], **options: str) -> Column:
     """A struct of the named fields as text; null if the message is no object."""
-    return bind(_parse(message, names, _LENIENT), lambda fields: fields.dropFields(_FAULT))
+    # Any value can be read as text, so with this schema every fault is one of syntax. The check is
+    # needed because the parser keeps the fields that precede a fault inside a nested value.
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, SYNTAX_FAULT)])
+    parsed = F.from_json(message, schema, {**options, "columnNameOfCorruptRecord": SYNTAX_FAULT})
+    return _only_if(parsed, lambda fields: fields[SYNTAX_FAULT].isNull())
 
 
 def mark_strings(message: Column) -> Column:
@@ -51,9 +55,10 @@ def _marked_name(name: str) -> str:
     return " " + name.replace('"', '" ').replace("'", "' ")
 
 
-def marked_field(message: Column, name: str) -> Column:
-    """One field as a marked value."""
-    return _parse(mark_strings(message), [_marked_name(name)], _LENIENT)[_marked_name(name)]
+def field_kind(message: Column, name: str) -> Column:
+    """The `json_kind` of one field of a message."""
+    marked = text_fields(mark_strings(message), [_marked_name(name)])[_marked_name(name)]
+    return bind(marked, json_kind)
 
 
 def json_kind(marked: Column) -> Column:
@@ -120,14 +125,14 @@ def parse_message(message: Column, fields: Sequence[DeclaredColumn]) -> Column:
         values = F.struct(*(read(field, both).alias(field.name) for field in fields))
         return F.when(both["plain"].isNotNull(), values)
 
-    plain = _parse(message, texts, _LENIENT).alias("plain")
-    marked = _parse(mark_strings(message), typed, _LENIENT).alias("marked")
+    plain = text_fields(message, texts).alias("plain")
+    marked = text_fields(mark_strings(message), typed).alias("marked")
     return bind(F.struct(plain, marked), assemble)
 
 
-def _as_map(message: Column) -> Column:
-    # The map lists a repeated name once for each time it is sent, and is null after any fault.
-    return F.from_json(message, T.MapType(T.StringType(), T.StringType()))
+def field_map(message: Column) -> Column:
+    """All fields as text, a repeated name once for each time it is sent; null for no object."""
+    return F.from_json(message, _TEXT_BY_NAME)
 
 
 def _last_of_each_name(sent: Column) -> Column:
@@ -142,7 +147,7 @@ def _last_of_each_name(sent: Column) -> Column:
 
 def field_names(message: Column) -> Column:
     """The distinct top-level names of a message; null if it is no object."""
-    return F.array_distinct(F.map_keys(_as_map(message)))
+    return F.array_distinct(F.map_keys(field_map(message)))
 
 
 def members(message: Column, *, marked: bool = False) -> Column:
@@ -154,10 +159,10 @@ def members(message: Column, *, marked: bool = False) -> Column:
     def listed(plain: Column) -> Column:
         parts = [F.map_keys(plain).alias("name"), F.map_values(plain).alias("text")]
         if marked:
-            parts.append(F.map_values(_as_map(mark_strings(message))).alias("marked"))
+            parts.append(F.map_values(field_map(mark_strings(message))).alias("marked"))
         return F.arrays_zip(*parts)
 
-    return bind(bind(_as_map(message), listed), _last_of_each_name)
+    return bind(bind(field_map(message), listed), _last_of_each_name)
 
 
 def filled_names(message: Column) -> Column:
@@ -175,12 +180,27 @@ def object_elements(array_text: Column) -> Column:
     )
 
 
+def strict_object(text: Column) -> Column:
+    """The `field_map` of a text that is, as a whole, one strict JSON object; otherwise null.
+
+    The parser ignores what follows the first value. So the text is read as the first element of an
+    array, whose second and last element must turn out to be a marker that no sender can guess.
+    """
+    marker = uuid.uuid4().hex
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{marker}":0}}]'))
+
+    def ends_at_marker(elements: Column) -> Column:
+        return F.map_contains_key(F.get(elements, 1), marker)
+
+    return _only_if(F.from_json(wrapped, T.ArrayType(_TEXT_BY_NAME), _STRICT), ends_at_marker)[0]
+
+
 def is_strict_json(text: Column) -> Column:
     """Whether a text is exactly one JSON value: no single quotes and nothing after it.
 
     The parser stops at the end of the first value, so the text is read inside an object and inside
     an array. Only white space can follow the value without breaking the one or growing the other.
     """
-    in_object = _parse(F.concat(F.lit('{"value":'), text, F.lit("}")), [], _STRICT)
+    in_object = text_fields(F.concat(F.lit('{"value":'), text, F.lit("}")), [], **_STRICT)
     in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     return in_object.isNotNull() & in_array.eqNullSafe(1)

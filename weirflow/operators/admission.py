@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weirflow.functions.headers import number_header
 from weirflow.functions.keys import message_key
-from weirflow.functions.messages import is_strict_json
+from weirflow.functions.messages import is_strict_json, strict_object
 from weirflow.functions.nested import content_digest
 from weirflow.functions.values import total, utc_hour
 from weirflow.operators.frames import evaluate_once
@@ -26,37 +26,41 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def screen_requests(requests: DataFrame, topics: Sequence[str] = ALLOWED_TOPICS) -> DataFrame:
-    """Add `refusal`, `msg_key` and `field_count` to each post.
+    """Add `is_accepted`, `refusal`, `msg_key` and `field_count` to each post.
 
     A post is accepted, and its refusal null, if its path is a topic and its body is one strict
-    JSON object. Refused posts have no key or count; a plan that uses neither computes neither.
+    JSON object. An accepted body is parsed once; refused posts have no key or count.
     """
-    body = F.col("body")
+    body, fields = F.col("body"), F.col("fields")
+    is_allowed = F.col("path_name").isin(*topics)
+    accepted = fields.isNotNull()
     refusal = (
-        F.when(~F.col("path_name").isin(*topics), "invalid_path")
+        F.when(accepted, None)
+        .when(~is_allowed, "invalid_path")
         .when(body.isNull() | (body == ""), "no_body")
-        .when(~is_strict_json(body), "malformed")
-        .when(~F.ltrim(body, F.lit(" \t\r\n")).startswith("{"), "not_object")
-    )
-    accepted = F.col("refusal").isNull()
-    return evaluate_once(requests, "refusal", refusal).withColumns(
-        {
-            "msg_key": F.when(accepted, message_key(body).cast("binary")),
-            "field_count": F.when(accepted, F.size(F.array_distinct(F.json_object_keys(body)))),
-        }
+        .when(is_strict_json(body), "not_object")
+        .otherwise("malformed")
     )
+    verdict = {
+        "is_accepted": accepted,
+        "refusal": refusal,
+        "msg_key": F.when(accepted, message_key(body, fields).cast("binary")),
+        "field_count": F.array_size(F.array_distinct(F.map_keys(fields))),
+    }
+    parsed = evaluate_once(requests, "fields", F.when(is_allowed, strict_object(body)))
+    return parsed.withColumns(verdict).drop("fields")
 
 
 def refusals(screened: DataFrame) -> DataFrame:
     """The refused posts with the reason for each."""
-    return screened.where(F.col("refusal").isNotNull()).select(
+    return screened.where("NOT is_accepted").select(
         "request_id", "received_at", "path_name", "body", F.col("refusal").alias("reason")
     )
 
 
 def accepted_messages(screened: DataFrame) -> DataFrame:
     """The accepted posts, ready to publish. A header traces each message back to its post."""
-    return screened.where(F.col("refusal").isNull()).select(
+    return screened.where("is_accepted").select(
         F.col("path_name").alias("topic"),
         "msg_key",
         F.col("body").cast("binary").alias("msg_value"),
@@ -81,7 +85,7 @@ def receipt_log(requests: DataFrame) -> DataFrame:
     """Number the accepted posts of all topics from 1 in order of arrival, with their sizes."""
     accepted = (
         screen_requests(requests)
-        .where(F.col("refusal").isNull())
+        .where("is_accepted")
         .select("request_id", "received_at", F.col("path_name").alias("topic"), "field_count")
         .distinct()
     )
@@ -98,7 +102,7 @@ def find_unpublished(requests: DataFrame, records: DataFrame) -> DataFrame:
     """
     posts = (
         screen_requests(requests)
-        .where(F.col("refusal").isNull())
+        .where("is_accepted")
         .select("path_name", content_digest(F.col("body")).alias("content"), *_ARRIVAL)
         .distinct()
     )

@@ -1,4 +1,4 @@
-"""The state of the log itself: load, gaps, headers, sizes and delays."""
+"""The state of the log itself: load, keys, gaps, headers, sizes and delays."""
 
 from __future__ import annotations
 
@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weirflow.functions.keys import message_key
+from weirflow.functions.messages import field_map
 from weirflow.functions.values import SECONDS_PER_DAY, as_text, millis_between, readable_time, total
+from weirflow.operators.frames import evaluate_once
 from weirflow.operators.ordering import SLICE, exact_percentile, rank_values, slice_by_sequence
 from weirflow.operators.validation import good_rows, validate
-from weirflow.sources.log import PARTITION
+from weirflow.sources.log import PARTITION, POSITION
 from weirflow.topics import APP_EVENTS
 
 # A size quantile is off by at most one place in this many.
@@ -41,6 +44,17 @@ def partition_load(records: DataFrame) -> DataFrame:
     )
 
 
+def find_miskeyed(records: DataFrame) -> DataFrame:
+    """The objects whose key is not the one that the collector would have given them."""
+    message = F.col("msg_value").cast("string")
+    objects = evaluate_once(records, "fields", field_map(message)).where("fields IS NOT NULL")
+    return (
+        evaluate_once(objects, "expected_key", message_key(message, F.col("fields")))
+        .select(*POSITION, as_text(F.col("msg_key")).alias("key_text"), "expected_key")
+        .where(~F.col("key_text").eqNullSafe(F.col("expected_key")))
+    )
+
+
 def find_offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets missing between neighbouring records, with the times on both sides.
 

@@ -23,6 +23,7 @@ from weirflow.functions.nested import LEAF_COUNTS_SCHEMA, count_leaves
 from weirflow.functions.values import ascii_lower, bind, fingerprint, total
 from weirflow.operators.frames import evaluate_once
 from weirflow.operators.schemas import declared_frame, table_of_topic
+from weirflow.sources.log import POSITION
 
 _DIGEST_BYTES = 32
 
@@ -106,6 +107,21 @@ def dropped_fields(records: DataFrame, tables: list[DeclaredTable]) -> DataFrame
     )
 
 
+def dropped_values(records: DataFrame, tables: list[DeclaredTable]) -> DataFrame:
+    """One row per non-null value that its topic's table does not take. Nothing is shuffled."""
+    is_declared = (
+        F.when(F.col("table_name") == table.name, F.col("name").isin(table.field_names))
+        for table in tables
+    )
+    return (
+        _records_of(records, tables)
+        .select(*POSITION, table_of_topic(), "msg_value")
+        .select(*POSITION, "table_name", F.inline(members(_message())))
+        .where(F.col("text").isNotNull() & ~F.coalesce(*is_declared, F.lit(True)))
+        .select(*POSITION, F.col("name").alias("field_name"), F.col("text").alias("field_text"))
+    )
+
+
 def mismatched_values(records: DataFrame, tables: list[DeclaredTable]) -> DataFrame:
     """The values that typed columns turn into null, by column and kind of JSON, with an example."""
     typed_tables = [table for table in tables if not all(f.is_text for f in table.fields)]

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from weirflow.declarations import DeclaredTable
 from weirflow.functions.keys import sender
 from weirflow.functions.values import (
+    MICROS_PER_SECOND,
+    SECONDS_PER_DAY,
     fingerprint,
+    micros_between,
     readable_amount,
     readable_flag,
     readable_time,
@@ -24,6 +27,7 @@ ALERT_LOOKBACK_DAYS = 7
 ALERT_MIN_RECORDS = 5
 # An alert needs the share of rejects to rise by more than one part in this many.
 ALERT_RISE_ONE_IN = 4
+LONGEST_PENDING_DAYS = 3
 
 
 @dataclass(frozen=True)
@@ -117,6 +121,35 @@ def top_rejected_senders(rejects: DataFrame, places: int = 5) -> DataFrame:
     )
 
 
+def implausible_orders(changes: DataFrame, now: Column) -> DataFrame:
+    """One row per store order and `finding`: a history that no order should have.
+
+    `changes` are the good state changes with their msg_time. An order is stuck if it has only ever
+    been pending and nothing was heard of it in the `LONGEST_PENDING_DAYS` before `now`.
+    """
+    state = F.col("order_state")
+    orders = changes.groupBy("order_id").agg(
+        F.count("*").alias("notices"),
+        F.max("msg_time").alias("last_notice_at"),
+        F.min(F.when(state == "purchased", F.col("changed_at"))).alias("purchased_at"),
+        F.min(F.when(state == "refunded", F.col("changed_at"))).alias("refunded_at"),
+        F.every(state == "pending").alias("only_pending"),
+        (F.min("bundle_id") != F.max("bundle_id")).alias("several_apps"),
+    )
+    purchased, refunded = F.col("purchased_at"), F.col("refunded_at")
+    longest_wait = LONGEST_PENDING_DAYS * SECONDS_PER_DAY * MICROS_PER_SECOND
+    is_overdue = micros_between("last_notice_at", now) > longest_wait
+    findings = F.array(
+        F.when(refunded.isNotNull() & purchased.isNull(), "refund_without_purchase"),
+        F.when(refunded < purchased, "refund_before_purchase"),
+        F.when(F.col("only_pending") & is_overdue, "stuck_pending"),
+        F.when(F.col("several_apps"), "several_apps"),
+    )
+    return orders.withColumn("findings", F.array_compact(findings)).select(
+        "order_id", F.explode("findings").alias("finding"), "notices", "last_notice_at"
+    )
+
+
 def value_shift(new: DataFrame, old: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How far the mix of values in each column differs between two sets of rows.
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.functions.messages import json_kind, marked_field, members, text_fields
+from weirflow.functions.messages import field_kind, members, text_fields
 from weirflow.functions.values import ascii_lower, bind
 from weirflow.operators.frames import evaluate_once, first_per_key
 from weirflow.operators.joins import lookup
-from weirflow.operators.validation import validate
+from weirflow.operators.validation import flatten, validate
 from weirflow.storage import materialize
 from weirflow.topics import APP_EVENTS, EVENT_IDENTITY
 
@@ -49,7 +49,7 @@ def repaired_rows(mended: DataFrame) -> DataFrame:
     """The repaired messages as rows of the destination, with all declared columns."""
     optional_part = APP_EVENTS.without(*EVENT_IDENTITY)
     parsed = validate(mended.where("repaired"), optional_part, "message")
-    return parsed.select(*EVENT_IDENTITY, "fields.*")
+    return flatten(parsed, *EVENT_IDENTITY)
 
 
 def remaining_rejects(mended: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def _unwrapped(message: Column) -> Column:
         is_wrapped = (
             inner.isNotNull()
             & F.coalesce(*(outer[name] for name in EVENT_IDENTITY)).isNull()
-            & (json_kind(marked_field(message, WRAPPER_FIELD)) == "object")
+            & (field_kind(message, WRAPPER_FIELD) == "object")
         )
         return F.when(is_wrapped, inner).otherwise(message)
 

@@ -6,6 +6,7 @@ exactly, so case matters.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from itertools import groupby
 
@@ -15,10 +16,16 @@ from pyspark.sql import functions as F
 from weirflow.declarations import PARSED_TYPES, DeclaredColumn, DeclaredTable
 from weirflow.operators.frames import collect_metadata, literal_frame
 
+logger = logging.getLogger(__name__)
+
 DECLARED_SCHEMA = (
     "table_name string, column_name string, ordinal int, declared_type string, "
     "is_nullable boolean, is_primary_key boolean"
 )
+CATALOG_SCHEMA = (
+    "database_name string, table_name string, column_name string, ordinal int, data_type string, "
+    "is_nullable boolean"
+)
 _TABLE = ["database_name", "table_name"]
 _COLUMN = [*_TABLE, "column_name"]
 
@@ -39,6 +46,27 @@ def declarations_from(declared: DataFrame) -> dict[str, DeclaredTable]:
     }
 
 
+def adopt_proposal(proposal: DataFrame, reserved: Sequence[str]) -> dict[str, DeclaredTable]:
+    """Proposed columns as declared tables, the most often filled column first.
+
+    Spark cannot tell names apart by case, so of such twins only the first becomes a column, and a
+    field that is named like a `reserved` column does not.
+    """
+    rows = collect_metadata(proposal, "proposed columns")
+    rows.sort(key=lambda row: (row.table_name, -row.non_null, row.column_name))
+    tables = {}
+    for table, proposed in groupby(rows, lambda row: row.table_name):
+        taken, columns = {name.lower() for name in reserved}, []
+        for row in proposed:
+            if row.column_name.lower() in taken:
+                logger.warning("Field %r cannot be a column of %s", row.column_name, table)
+            else:
+                taken.add(row.column_name.lower())
+                columns.append(DeclaredColumn(row.column_name, row.declared_type, row.is_nullable))
+        tables[table] = DeclaredTable(table, tuple(columns))
+    return tables
+
+
 def declared_frame(spark: SparkSession, tables: Iterable[DeclaredTable]) -> DataFrame:
     """Declared tables as one row per column; the inverse of `declarations_from`."""
     rows = [

@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.declarations import optional
-from weirflow.functions.messages import (
-    json_kind,
-    marked_field,
-    object_elements,
-    parse_message,
-    text_fields,
-)
+from weirflow.declarations import DeclaredTable, optional
+from weirflow.functions.messages import field_kind, object_elements, parse_message, text_fields
 from weirflow.functions.values import (
     fingerprint,
     readable_amount,
@@ -21,41 +15,91 @@ from weirflow.functions.values import (
     utc_date,
 )
 from weirflow.operators.frames import evaluate_once, first_per_key, quoted
+from weirflow.operators.joins import lookup
 from weirflow.operators.validation import good_rows, validate
 from weirflow.topics import APP_EVENTS, EVENT_IDENTITY
 
 PURCHASE_LINE = (optional("sku"), optional("units", "INTEGER"), optional("price", "FLOAT"))
+_ARRIVAL = ("msg_time", "partition_no", "msg_offset")
 
 
 def count_copies(stored: DataFrame) -> DataFrame:
-    """For each event: its lowest row_id, its rows (`copies`) and its different rows (`variants`).
+    """For each `event`: its lowest row_id, its rows (`copies`) and its different rows (`variants`).
 
     Rows are compared by digest, so the wide columns never leave the task that read them.
     """
     content = fingerprint(*(quoted(name) for name in stored.columns if name != "row_id"))
+    return stored.groupBy(_event()).agg(
+        F.min("row_id").alias("row_id"),
+        F.count("*").alias("copies"),
+        F.count_distinct(content).alias("variants"),
+    )
+
+
+def conflicts_by_column(stored: DataFrame, conflicting: DataFrame) -> DataFrame:
+    """For each column: the events whose copies differ in it, and what the first copy then lacks.
+
+    `conflicting` holds the rows of `count_copies` with several variants. `contradicting` counts the
+    events with two non-null values, and `only_in_later_copy` those whose first row has none.
+    """
+    columns = stored.drop("row_id").columns
+    rows = stored.select(_event(), "row_id", F.array(*map(quoted, columns)).alias("values"))
     return (
-        stored.groupBy(fingerprint(*EVENT_IDENTITY).alias("event"))
+        lookup(rows, conflicting.select("event"), ["event"])
+        .groupBy("event", "values")
+        .agg(F.min("row_id").alias("row_id"))
+        .select("event", "row_id", F.posexplode("values").alias("index", "value"))
+        .groupBy("event", "index")
+        .agg(
+            (F.min("value") != F.max("value")).alias("contradicts"),
+            (F.count("value") < F.count("*")).alias("has_null"),
+            F.min_by("value", "row_id").isNull().alias("first_is_null"),
+        )
+        .where("contradicts OR (has_null AND contradicts IS NOT NULL)")
+        .groupBy(F.get(F.lit(columns), "index").alias("column_name"))
         .agg(
-            F.min("row_id").alias("row_id"),
-            F.count("*").alias("copies"),
-            F.count_distinct(content).alias("variants"),
+            F.count("*").alias("events"),
+            F.count_if("contradicts").alias("contradicting"),
+            F.count_if("first_is_null").alias("only_in_later_copy"),
         )
-        .drop("event")
     )
 
 
+def _event() -> Column:
+    return fingerprint(*EVENT_IDENTITY).alias("event")
+
+
 def unseen_events(records: DataFrame, stored: DataFrame) -> DataFrame:
     """All declared fields of the events that are not stored, each from its earliest good record.
 
     Only the identity is parsed until it is clear which records are needed.
     """
-    arrival = ["msg_time", "partition_no", "msg_offset"]
-    candidates = good_rows(validate(records, APP_EVENTS.narrowed()), *arrival, "msg_value")
-    earliest = first_per_key(candidates, EVENT_IDENTITY, arrival, ["msg_value"])
+    candidates = good_rows(validate(records, APP_EVENTS.narrowed()), *_ARRIVAL, "msg_value")
+    earliest = first_per_key(candidates, EVENT_IDENTITY, _ARRIVAL, ["msg_value"])
     known = stored.select(*EVENT_IDENTITY).distinct()
     return good_rows(validate(earliest.join(known, list(EVENT_IDENTITY), "left_anti"), APP_EVENTS))
 
 
+def recover_added_values(records: DataFrame, stored: DataFrame, table: DeclaredTable) -> DataFrame:
+    """What stored rows would hold in the declared columns that their table lacks, a value a row.
+
+    The values come from the earliest good record of the row's event, if the log still has one.
+    """
+    added = [name for name in table.field_names if name not in stored.columns]
+    values = F.array(*map(quoted, added)).cast("array<string>").alias("values")
+    logged = good_rows(validate(records, table.narrowed(*added)), *_ARRIVAL)
+    candidates = logged.select(_event(), values, *_ARRIVAL)
+    earliest = first_per_key(candidates, ["event"], _ARRIVAL, ["values"])
+    telling = earliest.where(F.exists("values", F.isnotnull))
+    names = F.lit(added).cast("array<string>")
+    return (
+        lookup(stored.select(_event(), "row_id"), telling, ["event"])
+        .select("row_id", F.posexplode("values").alias("index", "recovered_value"))
+        .where(F.col("recovered_value").isNotNull())
+        .select("row_id", F.get(names, "index").alias("column_name"), "recovered_value")
+    )
+
+
 def with_types(stored: DataFrame) -> DataFrame:
     """Stored events with typed times, revenue and flags; null where the text is unreadable."""
     typed = stored.withColumns(
@@ -78,7 +122,7 @@ def unfold_purchases(stored: DataFrame) -> DataFrame:
         "order",
         text_fields(value, ["order_id", "lines"]),
     )
-    has_array = json_kind(marked_field(value, "lines")) == "array"
+    has_array = field_kind(value, "lines") == "array"
     elements = object_elements(F.when(has_array, F.col("order.lines")))
     lines = orders.select("row_id", "order.order_id", F.posexplode(elements).alias("index", "text"))
     return evaluate_once(lines, "line", parse_message(F.col("text"), PURCHASE_LINE)).select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weirflow.declarations import DeclaredTable
 from weirflow.functions.keys import sender
-from weirflow.functions.messages import field_names, parse_message
+from weirflow.functions.messages import SYNTAX_FAULT, field_names, parse_message
 from weirflow.functions.values import as_text, utc_date
 from weirflow.operators.frames import evaluate_once
 
@@ -40,9 +40,14 @@ def required_probe(table: DeclaredTable) -> Column:
     return F.concat(*(F.col("fields")[name].cast("string") for name in table.required_names))
 
 
+def flatten(validated: DataFrame, *carried: Column | str) -> DataFrame:
+    """The carried columns of every record, then its declared fields."""
+    return validated.select(*carried, "fields.*").drop(SYNTAX_FAULT)
+
+
 def good_rows(validated: DataFrame, *carried: Column | str) -> DataFrame:
     """The destination's rows: the carried columns, then the declared fields."""
-    return validated.where("is_good").select(*carried, "fields.*")
+    return flatten(validated.where("is_good"), *carried)
 
 
 def bad_rows(
@@ -51,7 +56,14 @@ def bad_rows(
     path_from: PathSource = "key",
     processed_at: Column | None = None,
 ) -> DataFrame:
-    """The quarantine's rows: the carried columns, raw text, reason, path and day of processing.
+    """The quarantine's rows: the carried columns, then the `reject_columns`."""
+    return validated.where("NOT is_good").select(*carried, *reject_columns(path_from, processed_at))
+
+
+def reject_columns(
+    path_from: PathSource = "key", processed_at: Column | None = None
+) -> list[Column]:
+    """What the quarantine keeps of a record: raw text, reason, path and day of processing.
 
     The quarantine allows no nulls, so a missing value or key is stored as ''.
     """
@@ -59,13 +71,12 @@ def bad_rows(
     if path_from not in paths:
         raise ValueError(f"path_from must be one of {sorted(paths)}, not {path_from!r}")
     now = F.current_timestamp() if processed_at is None else processed_at
-    return validated.where(~F.col("is_good")).select(
-        *carried,
+    return [
         F.coalesce(as_text(F.col("msg_value")), F.lit("")).alias("json_data_string"),
         F.lit(REJECT_REASON).alias("error_reason"),
         paths[path_from].alias("path"),
         utc_date(now).alias("event_time"),
-    )
+    ]
 
 
 def daily_route_totals(records: DataFrame, table: DeclaredTable) -> DataFrame:

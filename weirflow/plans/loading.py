@@ -58,7 +58,8 @@ def diagnose_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_json_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the JSON text in event_value against a small typed schema with required fields."""
     checked = validate(read_table(spark, data_dir, "stored_events"), ITEM_EVENT, "event_value")
-    return checked.select("row_id", "event_name", "fields.*", F.col("is_good").alias("is_valid"))
+    fields = (f"fields.{name}" for name in ITEM_EVENT.field_names)
+    return checked.select("row_id", "event_name", *fields, F.col("is_good").alias("is_valid"))
 
 
 def validate_and_route_batch(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.operators import delivery, log_health
-from weirflow.sources.captured import read_log, read_table
+from weirflow.sources.captured import read_log, read_log_spread, read_table
 from weirflow.topics import APP_EVENTS, APP_TOPIC
 
 
@@ -14,6 +14,11 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.partition_load(read_log(spark, data_dir))
 
 
+def miskeyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find records whose key is not their bundle id, and so lie outside their app's order."""
+    return log_health.find_miskeyed(read_log_spread(spark, data_dir))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the offsets missing inside each partition, which a consumer would meet as lost data."""
     return log_health.find_offset_gaps(read_log(spark, data_dir))

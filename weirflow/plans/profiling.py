@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.operators import profiling
-from weirflow.sources.captured import read_declarations, read_log, read_log_spread
+from weirflow.sources.captured import read_declaration, read_declarations, read_log, read_log_spread
 from weirflow.topics import APP_EVENTS, APP_TOPIC
 
 
 def field_presence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each declared field of an app event is omitted, null, empty or filled."""
-    table = read_declarations(spark, data_dir)[APP_EVENTS.name]
+    table = read_declaration(spark, data_dir, APP_EVENTS.name)
     return profiling.field_presence(read_log_spread(spark, data_dir, APP_TOPIC), table)
 
 
 def required_field_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records that would change sides if one column became required or optional."""
-    table = read_declarations(spark, data_dir)[APP_EVENTS.name]
+    table = read_declaration(spark, data_dir, APP_EVENTS.name)
     return profiling.switch_impact(read_log_spread(spark, data_dir, APP_TOPIC), table)
 
 
@@ -27,6 +27,12 @@ def undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.dropped_fields(read_log_spread(spark, data_dir), tables)
 
 
+def rescue_undeclared_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the values that the loader drops, by log position, before the log expires."""
+    tables = list(read_declarations(spark, data_dir).values())
+    return profiling.dropped_values(read_log_spread(spark, data_dir), tables)
+
+
 def type_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values that typed parsing turns into null, by column and kind of JSON."""
     tables = list(read_declarations(spark, data_dir).values())

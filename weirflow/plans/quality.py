@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weirflow.operators import quality
 from weirflow.operators.validation import good_rows, validate
 from weirflow.sources.captured import read_log, read_table
-from weirflow.topics import APP_EVENTS, APP_TOPIC
+from weirflow.topics import APP_EVENTS, APP_TOPIC, PLAY_TOPIC, PLAY_TRANSACTIONS
 
 DRIFT_COLUMNS = (
     "event_name",
@@ -39,3 +40,10 @@ def field_value_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     validated = validate(read_log(spark, data_dir, APP_TOPIC), APP_EVENTS.narrowed(*DRIFT_COLUMNS))
     stored = read_table(spark, data_dir, "stored_events")
     return quality.value_shift(good_rows(validated), stored, DRIFT_COLUMNS)
+
+
+def order_state_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find store orders whose states cannot be right, which points to lost or rejected notices."""
+    records = read_log(spark, data_dir, PLAY_TOPIC)
+    changes = good_rows(validate(records, PLAY_TRANSACTIONS.narrowed()), "msg_time")
+    return quality.implausible_orders(changes, now=records.agg(F.max("msg_time")).scalar())

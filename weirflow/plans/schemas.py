@@ -11,7 +11,7 @@ from weirflow.operators import schemas
 from weirflow.operators.frames import filled_flags, literal_frame
 from weirflow.operators.validation import good_rows, validate
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
-from weirflow.sources.captured import read_declarations, read_log, read_log_spread, read_table
+from weirflow.sources.captured import read_declaration, read_log, read_log_spread, read_table
 from weirflow.storage import new_run_folder, write_and_read
 from weirflow.topics import ALLOWED_TOPICS, APP_EVENTS, APP_TOPIC
 
@@ -62,12 +62,13 @@ def topic_table_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evolve_stored_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Widen a copy of the stored events, append the log, and count old and new values by column."""
-    table = read_declarations(spark, data_dir)[APP_EVENTS.name]
+    table = read_declaration(spark, data_dir, APP_EVENTS.name)
     warehouse = ParquetWarehouse(spark, folder or new_run_folder(spark, "evolved"))
     warehouse.copy_in(table.name, read_table(spark, data_dir, "stored_events"))
     added = warehouse.reconcile(table)
-    records = read_log_spread(spark, data_dir, APP_TOPIC)
-    warehouse.append(table.name, good_rows(validate(records, table)), "log")
+    if table.fields:
+        records = read_log_spread(spark, data_dir, APP_TOPIC)
+        warehouse.append(table.name, good_rows(validate(records, table)), "log")
     if still_missing := warehouse.reconcile(table):
         raise RuntimeError(f"Table {table.name} did not keep its new columns {still_missing}")
 

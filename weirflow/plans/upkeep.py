@@ -22,11 +22,24 @@ def dedupe_stored_events(
     """Rewrite the stored events without the copies left by retries and replayed batches."""
     folder = folder or new_run_folder(spark, "deduplicated")
     stored = read_table(spark, data_dir, "stored_events")
-    tally = write_and_read(upkeep.count_copies(stored), f"{folder}/copies")
+    tally = write_and_read(upkeep.count_copies(stored).drop("event"), f"{folder}/copies")
     kept = write_and_read(stored.join(tally, "row_id", "left_semi"), f"{folder}/{APP_EVENTS.name}")
     return kept.select("row_id", *EVENT_IDENTITY, "event_source").join(tally, "row_id")
 
 
+def retry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before removing copies, show the columns in which they differ and what would be lost."""
+    stored = read_table(spark, data_dir, "stored_events")
+    conflicting = upkeep.count_copies(stored).where(F.col("variants") > 1)
+    return upkeep.conflicts_by_column(stored, materialize(conflicting, "conflicting-events"))
+
+
+def recover_added_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find in the log the values of newly declared columns for rows stored before they existed."""
+    stored = read_table(spark, data_dir, "stored_events")
+    return upkeep.recover_added_values(read_log(spark, data_dir, APP_TOPIC), stored, APP_EVENTS)
+
+
 def merge_events(records: DataFrame, warehouse: Warehouse, load_id: str) -> None:
     """Insert the events that the destination does not hold yet. Existing rows are not touched."""
     warehouse.reconcile(APP_EVENTS)

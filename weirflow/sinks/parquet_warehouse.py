@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weirflow.sinks.warehouse import Warehouse
-from weirflow.storage import StoragePath
+from weirflow.sinks.warehouse import DIVERTED, Warehouse
+from weirflow.storage import OwnFolders, StoragePath
+
+_SIDE = "is_diverted_row"
 
 
 class ParquetWarehouse(Warehouse):
@@ -17,8 +20,9 @@ class ParquetWarehouse(Warehouse):
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+        self.spark = spark
         self._root = StoragePath(spark, path)
+        self._routing = OwnFolders(self._root / "_routing")
 
     def tables(self) -> list[str]:
         return [name for name in self._root.names() if self._schemas(name).names()]
@@ -39,14 +43,40 @@ class ParquetWarehouse(Warehouse):
         self._save_schema(table, T.StructType([*self.schema(table), *columns]))
 
     def append(self, table: str, rows: DataFrame, load_id: str) -> None:
+        self._check_columns(table, rows)
+        self._load(table, load_id).create_once(rows.write.parquet)
+
+    def append_routed(self, table: str, side_table: str, rows: DataFrame, load_id: str) -> None:
+        """Write both sides in one pass and with no cache, so that a load may be of any size.
+
+        The main side's files are then moved into their table; only the diverted rows are copied.
+        """
+        if self._load(side_table, load_id).exists():
+            return
+        self._check_columns(table, rows.drop(DIVERTED))
+        sided = rows.withColumn(_SIDE, F.col(DIVERTED).isNotNull())
+        routed = self._routing.create(load_id, sided.write.partitionBy(_SIDE).parquet)
+        main, side = (routed / f"{_SIDE}={flag}" for flag in ("false", "true"))
+        if not self._load(table, load_id).exists():
+            main.make_folder()
+            main.move_to(self._load(table, load_id))
+        side.make_folder()
+        diverted = self.spark.read.schema(rows.select(DIVERTED).schema).parquet(str(side))
+        self.append(side_table, diverted.select(f"{DIVERTED}.*"), load_id)
+        self._routing.remove(load_id)
+
+    def read(self, table: str, load_id: str | None = None) -> DataFrame:
+        folder = self._load(table, load_id) if load_id else self._root / table
+        reader = self.spark.read.schema(self.schema(table))
+        return reader.parquet(str(folder), recursiveFileLookup=True)
+
+    def _load(self, table: str, load_id: str) -> StoragePath:
+        return self._root / f"{table}/load={load_id}"
+
+    def _check_columns(self, table: str, rows: DataFrame) -> None:
         types = {field.name: field.dataType.simpleString() for field in self.schema(table)}
         if misfits := [name for name, kind in rows.dtypes if types.get(name) != kind]:
             raise ValueError(f"Table {table} lacks these columns or has other types: {misfits}")
-        (self._root / f"{table}/load={load_id}").create_once(rows.write.parquet)
-
-    def read(self, table: str) -> DataFrame:
-        reader = self._spark.read.schema(self.schema(table))
-        return reader.parquet(f"{self._root}/{table}", recursiveFileLookup=True)
 
     def _schemas(self, table: str) -> StoragePath:
         return self._root / f"{table}/_schema"

@@ -6,17 +6,24 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weirflow.declarations import DeclaredTable
+from weirflow.declarations import DeclaredTable, declared_type_of
+from weirflow.operators.frames import cached, literal_frame
+from weirflow.operators.schemas import CATALOG_SCHEMA
 
 logger = logging.getLogger(__name__)
 
+DIVERTED = "__diverted"
+
 
 class Warehouse(ABC):
     """Tables that only ever grow, by rows and by columns."""
 
+    spark: SparkSession
+
     @abstractmethod
     def tables(self) -> list[str]:
         """The names of the existing tables."""
@@ -38,8 +45,27 @@ class Warehouse(ABC):
         """Append rows by column name. However often a load is repeated, the table holds it once."""
 
     @abstractmethod
-    def read(self, table: str) -> DataFrame:
-        """All rows of a table, with null in the columns that came after them."""
+    def read(self, table: str, load_id: str | None = None) -> DataFrame:
+        """The rows of a table, or of one load, with null in the columns that came after them."""
+
+    def append_routed(self, table: str, side_table: str, rows: DataFrame, load_id: str) -> None:
+        """Append each row to one of two tables, computing it only once.
+
+        A row in which the struct `DIVERTED` is non-null goes to the side table, as that struct.
+        """
+        diverted = F.col(DIVERTED).isNotNull()
+        with cached(rows):
+            self.append(table, rows.where(~diverted).drop(DIVERTED), load_id)
+            self.append(side_table, rows.where(diverted).select(f"{DIVERTED}.*"), load_id)
+
+    def catalog(self, database_name: str) -> DataFrame:
+        """The existing columns, one row each, for comparing with declarations."""
+        rows = [
+            (database_name, table, field.name, no, declared_type_of(field.dataType), field.nullable)
+            for table in self.tables()
+            for no, field in enumerate(self.schema(table), start=1)
+        ]
+        return literal_frame(self.spark, rows, CATALOG_SCHEMA)
 
     def reconcile(self, declared: DeclaredTable, extra: Iterable[T.StructField] = ()) -> list[str]:
         """Create a declared table or add the columns that it lacks; return the added names.
@@ -60,17 +86,21 @@ class Warehouse(ABC):
             self.create(table, wanted, generated_key)
             logger.info("Created table %s", table)
             return []
-        existing = self.schema(table).names
-        missing = T.StructType([field for field in wanted if field.name not in existing])
+        missing = self.missing_columns(table, wanted)
         if not missing:
             logger.info("Table %s lacks no column", table)
             return []
-        _refuse_case_twins(table, existing + missing.names)
+        _refuse_case_twins(table, self.schema(table).names + missing.names)
         self.add_columns(table, missing.toNullable())
         for name in missing.names:
             logger.info("Table %s has the new column %s", table, name)
         return missing.names
 
+    def missing_columns(self, table: str, wanted: T.StructType) -> T.StructType:
+        """The wanted columns that an existing table lacks, by exact name."""
+        existing = self.schema(table).names
+        return T.StructType([field for field in wanted if field.name not in existing])
+
     def copy_in(self, table: str, rows: DataFrame) -> None:
         """Start a table as a copy of existing rows."""
         self.ensure(table, rows.schema)

@@ -50,6 +50,11 @@ def read_declarations(spark: SparkSession, data_dir: str) -> dict[str, DeclaredT
     return declarations_from(read_table(spark, data_dir, "declared_columns"))
 
 
+def read_declaration(spark: SparkSession, data_dir: str, name: str) -> DeclaredTable:
+    """One declared table, which has no columns if the capture declares none for it."""
+    return read_declarations(spark, data_dir).get(name, DeclaredTable(name, ()))
+
+
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """The captured posts in a Parquet file or in any tree of them."""
     return spark.read.schema(REQUEST_SCHEMA).parquet(path, recursiveFileLookup=True)

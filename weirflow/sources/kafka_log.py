@@ -46,11 +46,12 @@ class KafkaAdmin:
             described = client.describeTopics(names).allTopicNames().get()
             return {name: described[name].partitions().size() for name in described}
 
-    def create(self, topics: Sequence[str], partitions: int) -> None:
-        """Create topics with the cluster's default replication factor."""
+    def create(self, topics: Sequence[str], partitions: int, replicas: int | None = None) -> None:
+        """Create topics; without a number of replicas, the cluster's default applies."""
         optional = self._jvm.java.util.Optional
+        copies = optional.empty() if replicas is None else _optional_short(self._jvm, replicas)
         new_topic = self._jvm.org.apache.kafka.clients.admin.NewTopic
-        wanted = [new_topic(name, optional.of(partitions), optional.empty()) for name in topics]
+        wanted = [new_topic(name, optional.of(partitions), copies) for name in topics]
         with self._client() as client:
             client.createTopics(wanted).all().get()
 
@@ -74,6 +75,7 @@ class KafkaLog(TopicLog):
     spark: SparkSession
     bootstrap_servers: str
     max_batch_records: int | None = None
+    replicas: int | None = None
     client_settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def batch(self, *topics: str) -> DataFrame:
@@ -91,7 +93,7 @@ class KafkaLog(TopicLog):
         existing = admin.partition_counts()
         missing = [topic for topic in topics if topic not in existing]
         if missing:
-            admin.create(missing, partitions)
+            admin.create(missing, partitions, self.replicas)
             logger.info("Created topics %s with %d partitions", ", ".join(missing), partitions)
         return missing
 
@@ -148,3 +150,10 @@ def to_connector(messages: DataFrame) -> DataFrame:
     columns = ("topic", "msg_key", "msg_value", "headers")
     ordered = messages.sortWithinPartitions("sequence")
     return ordered.select(*(F.col(name).alias(CONNECTOR_COLUMNS[name]) for name in columns))
+
+
+def _optional_short(jvm: Any, number: int) -> Any:
+    # A Short that passes through Python comes back as an Integer, so it is made inside a Java list.
+    mapper = jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    shorts = mapper.getTypeFactory().constructFromCanonical("java.util.List<java.lang.Short>")
+    return mapper.readValue(f"[{number}]", shorts).stream().findFirst()

@@ -93,10 +93,14 @@ class StoragePath:
         parent = self._fs.makeQualified(self._path).getParent().toString()
         staging = StoragePath(self._spark, f"{parent}/_staging-{uuid.uuid4().hex}")
         write(str(staging))
-        if not self._fs.rename(staging._path, self._path):
-            raise OSError(f"Could not move {staging} to {self}")
+        staging.move_to(self)
         return True
 
+    def move_to(self, target: StoragePath) -> None:
+        """Rename this file or folder to a path that is still free."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}")
+
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
         try:
@@ -130,13 +134,19 @@ class OwnFolders:
         self._parent = parent
         self._made: dict[str, StoragePath] = {}
 
-    def create(self, name: str, write: Callable[[str], None]) -> None:
+    def create(self, name: str, write: Callable[[str], None]) -> StoragePath:
+        """The named folder, which is written now unless an earlier run has left it."""
         folder = self._parent / name
         if folder.create_once(write):
             self._made[name] = folder
+        return folder
+
+    def remove(self, name: str) -> None:
+        """Remove the named folder if this run made it."""
+        if folder := self._made.pop(name, None):
+            folder._fs.delete(folder._path, True)
 
     def remove_before(self, name: str) -> None:
         """Remove this run's folders whose names sort before the given one."""
         for earlier in [made for made in self._made if made < name]:
-            folder = self._made.pop(earlier)
-            folder._fs.delete(folder._path, True)
+            self.remove(earlier)

@@ -54,9 +54,14 @@ def for_each_batch(
     """Start a checkpointed query that hands every batch to `handle`, again if it failed."""
     spark = stream.sparkSession
     # Batch numbers begin at 0 with every new checkpoint, so alone they could not name a load.
-    stream_id = StoragePath(spark, f"{checkpoint}/stream-id.json").remember(lambda: uuid.uuid4().hex)
+    folder = StoragePath(spark, checkpoint)
+    stream_id = (folder / "stream-id.json").remember(lambda: uuid.uuid4().hex)
+    planned_earlier = set((folder / "offsets").names())
 
     def run(rows: DataFrame, number: int) -> None:
+        if str(number) in planned_earlier:
+            # Sinks skip a load that they hold, but Spark saves state only for a batch that is read.
+            rows.write.format("noop").mode("append").save()
         handle(Batch(rows, number, f"{stream_id}-{number:08d}"))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)

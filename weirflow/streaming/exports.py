@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weirflow.declarations import DeclaredTable
 from weirflow.operators.frames import literal_frame, spread
 from weirflow.operators.records import records_as_text
-from weirflow.operators.validation import good_rows, validate
+from weirflow.operators.validation import flatten, good_rows, validate
 from weirflow.sinks.console import ROWS_SHOWN, console_writer
 from weirflow.sinks.csv_folder import csv_writer, read_csv
 from weirflow.sources.captured import captured_log
@@ -54,7 +54,7 @@ def watch(
     on_batch: Callable[[int, int], None] | None = None,
 ) -> StreamingQuery:
     """Print each batch's verdicts and parsed fields. Nothing is kept, not even a checkpoint."""
-    parsed = validate(records, table).select("partition_no", "msg_offset", "is_good", "fields.*")
+    parsed = flatten(validate(records, table), "partition_no", "msg_offset", "is_good")
     return start_query(console_writer(parsed, on_batch=on_batch), None, interval)
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirflow.declarations import DeclaredTable
 from weirflow.functions.headers import header_number
 from weirflow.operators.admission import REQUEST_ID_HEADER
 from weirflow.operators.frames import union_by_name
@@ -20,7 +21,13 @@ from weirflow.storage import new_run_folder
 from weirflow.streaming.collector import Collector
 from weirflow.streaming.control import await_first_to_end
 from weirflow.streaming.loader import Loader
-from weirflow.topics import APP_TOPIC, DEFAULT_PARTITIONS, QUARANTINE, table_name_of
+from weirflow.topics import (
+    APP_TOPIC,
+    DEFAULT_DECLARATIONS,
+    DEFAULT_PARTITIONS,
+    QUARANTINE,
+    table_name_of,
+)
 
 
 class Ingestion:
@@ -36,12 +43,13 @@ class Ingestion:
         folder: str,
         loaded_topics: Sequence[str] = (APP_TOPIC,),
         partitions: int = DEFAULT_PARTITIONS,
+        declarations: Mapping[str, DeclaredTable] = DEFAULT_DECLARATIONS,
     ) -> None:
         self._log = log
         self._request_id = header_number(F.col("headers"), REQUEST_ID_HEADER)
         self._collector = Collector(log, f"{folder}/collector", partitions)
         traced = {"request_id": self._request_id}
-        self._loader = Loader(warehouse, loaded_topics, extra_columns=traced)
+        self._loader = Loader(warehouse, loaded_topics, declarations, extra_columns=traced)
         self._start_loader = partial(
             self._loader.start, log, f"{folder}/loader/checkpoint", "earliest"
         )

@@ -4,24 +4,25 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from weirflow.declarations import DeclaredTable
 from weirflow.operators.frames import cached, collect_metadata, literal_frame, spread
-from weirflow.operators.validation import PathSource, bad_rows, good_rows, validate
-from weirflow.sinks.warehouse import Warehouse
+from weirflow.operators.validation import PathSource, flatten, reject_columns, validate
+from weirflow.sinks.warehouse import DIVERTED, Warehouse
 from weirflow.sources.log import LOG_SCHEMA, POSITION, StartPosition, TopicLog
 from weirflow.streaming.control import Batch, first_start_position, for_each_batch
 from weirflow.topics import DEFAULT_DECLARATIONS, QUARANTINE, table_name_of, tables_for
 
 logger = logging.getLogger(__name__)
 
+LOG_POSITION = ("log_topic", "log_partition", "log_offset")
 PROGRESS_TABLE = "loadprogress"
 PROGRESS_SCHEMA = (
     "batch_id bigint, topic string, input_rows bigint, good_rows bigint, bad_rows bigint, "
@@ -68,21 +69,21 @@ class Loader:
 
         `starting` applies to the first start only; from then on the checkpoint decides.
         """
-        self.reconcile(log.spark)
+        self.reconcile()
         position = first_start_position(log, self.topics, starting, checkpoint)
         records = log.stream(*self.topics, starting=position)
         prepared = prepare(records) if prepare else records
-        return for_each_batch(prepared, self._load, checkpoint, interval)
+        return for_each_batch(prepared, self._load_micro_batch, checkpoint, interval)
 
     def backfill(self, log: TopicLog, load_id: str) -> None:
         """Load all that the topics hold as one batch. Repeating a `load_id` adds nothing."""
-        self.reconcile(log.spark)
+        self.reconcile()
         self._load(Batch(log.batch(*self.topics), 0, load_id))
 
-    def reconcile(self, spark: SparkSession) -> None:
+    def reconcile(self) -> None:
         """Create the tables that are missing and add the columns that existing ones lack."""
         for table in (*tables_for(self.topics, self.declarations).values(), QUARANTINE):
-            self._reconcile_table(spark, table)
+            self._reconcile_table(table)
         if self.report_progress:
             self.warehouse.ensure(PROGRESS_TABLE, StructType.fromDDL(PROGRESS_SCHEMA))
 
@@ -90,54 +91,52 @@ class Loader:
         extra = (column.alias(name) for name, column in self.extra_columns.items())
         return [*log_position(), *extra]
 
-    def _reconcile_table(self, spark: SparkSession, table: DeclaredTable) -> None:
+    def _reconcile_table(self, table: DeclaredTable) -> None:
         if table.name not in self._reconciled:
-            carried = literal_frame(spark, [], LOG_SCHEMA).select(self._carried()).schema
-            self.warehouse.reconcile(table, carried.toNullable())
+            carried = literal_frame(self.warehouse.spark, [], LOG_SCHEMA).select(self._carried())
+            self.warehouse.reconcile(table, carried.schema.toNullable())
             self._reconciled.add(table.name)
 
-    def _load(self, batch: Batch) -> None:
-        records = spread(batch.rows, *POSITION)
+    def _load_micro_batch(self, batch: Batch) -> None:
         if len(self.topics) == 1:
-            self._load_topic(records, self.topics[0], batch)
+            self._load(batch)
             return
-        with cached(records):
-            for topic, count in sorted(collect_metadata(records.groupBy("topic").count(), "topics")):
-                if table_name_of(topic) in self.declarations.keys() - {QUARANTINE.name}:
-                    self._load_topic(records.where(F.col("topic") == topic), topic, batch)
-                else:
-                    logger.warning("Topic %s has no declared table: %d records left", topic, count)
+        # A filter on the topic cannot reach the source of a micro-batch, so that is read only once.
+        with cached(batch.rows):
+            self._load(batch)
+
+    def _load(self, batch: Batch) -> None:
+        for topic in self.topics or self._declared_topics(batch.rows):
+            self._load_topic(batch.rows.where(F.col("topic") == topic), topic, batch)
+
+    def _declared_topics(self, records: DataFrame) -> Iterator[str]:
+        for topic, count in sorted(collect_metadata(records.groupBy("topic").count(), "topics")):
+            if table_name_of(topic) in self.declarations.keys() - {QUARANTINE.name}:
+                yield topic
+            else:
+                logger.warning("Topic %s has no declared table: %d records left", topic, count)
 
     def _load_topic(self, records: DataFrame, topic: str, batch: Batch) -> None:
         began = time.monotonic()
         load_id = f"{batch.load_id}-{topic}"
         table = self.declarations[table_name_of(topic)]
-        self._reconcile_table(records.sparkSession, table)
-        validated = validate(records, table)
+        self._reconcile_table(table)
+        validated = validate(spread(records, *POSITION), table)
         if self.keep is not None:
             validated = validated.where(self.keep)
-        # Only the quarantine needs the raw text, so that of good records stays out of the cache.
-        routed = validated.select(
-            F.struct(*self._carried()).alias("carried"),
-            "topic",
-            "msg_key",
-            F.when(~F.col("is_good"), F.col("msg_value")).alias("msg_value"),
-            "fields",
-            "is_good",
-        )
-        with cached(routed):
-            self.warehouse.append(table.name, good_rows(routed, "carried.*"), load_id)
-            rejects = bad_rows(routed, "carried.*", path_from=self.path_from)
-            self.warehouse.append(QUARANTINE.name, rejects, load_id)
-            if self.report_progress:
-                report = _progress(routed, batch.number, time.monotonic() - began)
-                self.warehouse.append(PROGRESS_TABLE, report, load_id)
+        carried = self._carried()
+        reject = F.when(~F.col("is_good"), F.struct(*carried, *reject_columns(self.path_from)))
+        routed = flatten(validated, reject.alias(DIVERTED), *carried)
+        self.warehouse.append_routed(table.name, QUARANTINE.name, routed, load_id)
+        if self.report_progress:
+            sides = (self.warehouse.read(name, load_id) for name in (table.name, QUARANTINE.name))
+            report = _progress(*sides, batch.number, time.monotonic() - began)
+            self.warehouse.append(PROGRESS_TABLE, report, load_id)
 
 
 def log_position() -> list[Column]:
     """A record's place in the log, under names that no declared field is likely to have."""
-    names = ("log_topic", "log_partition", "log_offset")
-    return [F.col(column).alias(name) for column, name in zip(POSITION, names)]
+    return [F.col(column).alias(name) for column, name in zip(POSITION, LOG_POSITION)]
 
 
 def record_position() -> list[Column]:
@@ -145,18 +144,23 @@ def record_position() -> list[Column]:
     return [F.col("log_partition").alias("partition_no"), F.col("log_offset").alias("msg_offset")]
 
 
-def _progress(routed: DataFrame, batch_no: int, seconds: float) -> DataFrame:
+def _progress(good: DataFrame, bad: DataFrame, batch_no: int, seconds: float) -> DataFrame:
     def by_partition(offset: str) -> Column:
         entries = F.sort_array(F.collect_list(F.struct("log_partition", offset)))
         return F.to_json(F.map_from_entries(entries))
 
+    def positions(rows: DataFrame, is_good: bool) -> DataFrame:
+        return rows.select(*LOG_POSITION, F.lit(is_good).alias("is_good"))
+
     return (
-        routed.groupBy("topic", "carried.log_partition")
+        positions(good, is_good=True)
+        .unionByName(positions(bad, is_good=False))
+        .groupBy(F.col("log_topic").alias("topic"), "log_partition")
         .agg(
             F.count("*").alias("rows"),
             F.count_if("is_good").alias("good"),
-            F.min("carried.log_offset").alias("first_offset"),
-            F.max("carried.log_offset").alias("last_offset"),
+            F.min("log_offset").alias("first_offset"),
+            F.max("log_offset").alias("last_offset"),
         )
         .groupBy(F.lit(batch_no).cast("bigint").alias("batch_id"), "topic")
         .agg(
