@@ -1,0 +1,24 @@
+import pytest
+
+from weirflow.operators.frames import MAX_METADATA_ROWS, cached, collect_metadata, spread
+
+
+def test_only_an_input_with_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(100, numPartitions=cores)
+    assert spread(wide, "id") is wide
+    narrow = spread(spark.range(100, numPartitions=1), "id")
+    assert (narrow.rdd.getNumPartitions() > 1) == (cores > 2)
+
+
+def test_a_table_too_large_for_metadata_is_refused_rather_than_cut(spark):
+    with pytest.raises(ValueError, match="numbers"):
+        collect_metadata(spark.range(MAX_METADATA_ROWS + 1), "numbers")
+
+
+def test_a_cache_is_released_after_a_failure(spark):
+    rows = spark.range(7)
+    with pytest.raises(ZeroDivisionError), cached(rows):
+        assert rows.storageLevel.useDisk
+        raise ZeroDivisionError
+    assert not rows.storageLevel.useDisk

@@ -3,7 +3,7 @@
 A message is an *object* if it begins with a complete JSON object; single quotes are tolerated and
 whatever follows the object is ignored. Anything else has no fields at all. Names are
 case-sensitive and the last of a repeated name counts. Read *as text*, a string gives its content
-and any other value gives compact JSON.
+and any other value gives compact JSON, in which Spark escapes characters beyond U+FFFF.
 
 Text alone cannot tell `"41"` from `41`, and Spark's variant type refuses repeated names. Where the
 kind of a value matters it is therefore read from a *marked* copy of the message, in which every
