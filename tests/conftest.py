@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from concurrent.futures import Future
 from pathlib import Path
@@ -62,6 +63,14 @@ def feed(tmp_path: Path) -> Capture:
     return Capture(tmp_path / "feed")
 
 
+@pytest.fixture
+def namespace(spark: SparkSession) -> str:
+    """A new, empty namespace in the session's catalog."""
+    name = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE NAMESPACE {name}")
+    return name
+
+
 def _wanted_by(test: pytest.Item) -> tuple[str, str]:
     return test.get_closest_marker("job").args[0], test.callspec.params["capture"]
 

@@ -50,7 +50,7 @@ def test_days_and_hours_are_those_of_utc(spark):
 
 def test_milliseconds_are_floored_on_both_sides_of_zero(spark):
     expected = {at("2025-02-10 12:00:00.0019"): 1, at("2025-02-10 11:59:59.9999"): -1}
-    assert_gives(spark, lambda time: values.millis_between(F.lit(NOON), time), expected, "timestamp")
+    assert_gives(spark, lambda end: values.millis_between(F.lit(NOON), end), expected, "timestamp")
 
 
 def test_invalid_bytes_read_as_the_replacement_character(spark):
@@ -69,6 +69,7 @@ def test_fingerprints_keep_borders_and_nulls_apart(spark):
 
 def test_a_number_survives_a_header(spark):
     def there_and_back(number):
-        return header_number(F.concat(number_header("x", F.lit(1)), number_header("n", number)), "n")
+        headers = F.concat(number_header("x", F.lit(1)), number_header("n", number))
+        return header_number(headers, "n")
 
     assert_gives(spark, there_and_back, {0: 0, -(2**63): -(2**63)}, "bigint")

@@ -6,10 +6,10 @@ import pytest
 
 from tests.support.compare import physical_plan
 from weirflow.jobs import all_jobs
+from weirflow.offsets import at_or_after
 from weirflow.operators.admission import accepted_messages, screen_requests
 from weirflow.operators.validation import bad_rows, good_rows, validate
 from weirflow.sources.captured import read_log, read_table
-from weirflow.sources.log import at_or_after
 from weirflow.topics import APP_EVENTS, APP_TOPIC
 
 

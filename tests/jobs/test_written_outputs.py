@@ -74,7 +74,8 @@ def test_repaired_rows_move_from_the_quarantine_to_the_destination(spark, data_d
     upkeep.repair_quarantine(spark, data_dir, folder)
     tables = ParquetWarehouse(spark, folder)
     moved = tables.read(APP_EVENTS.name).where("row_id IS NULL")
-    assert bag(moved, "appsflyer_id", "bundle_id", "city") == {("mended", "com.example.a", "Bern"): 1}
+    values = bag(moved, "appsflyer_id", "bundle_id", "city")
+    assert values == {("mended", "com.example.a", "Bern"): 1}
     assert bag(tables.read(QUARANTINE.name), "row_id", "json_data_string") == {(2, "{"): 1}
 
 
@@ -85,7 +86,7 @@ def test_a_rerun_replaces_the_typed_days_and_the_unreadable_rows(spark, data_dir
     assert bag(spark.read.parquet(f"{folder}/unreadable"), "row_id") == {3: 1}
 
 
-def test_a_reconciled_catalog_is_reported_and_needs_no_second_change(spark, captures, folder, caplog):
+def test_a_reconciled_catalog_is_reported_and_complete(spark, captures, folder, caplog):
     awkward = str(captures["awkward"])
     with caplog.at_level(logging.INFO, "weirflow"):
         reconciled = schemas.reconcile_schemas(spark, awkward, folder)

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plain
-from tests.support.compare import bag, fetch
+from tests.support.compare import fetch
+from weirflow.frames import literal_frame
 from weirflow.operators import ordering
-from weirflow.operators.frames import literal_frame
 
 SLICINGS = {
     "by sequence": lambda rows: ordering.slice_by_sequence(rows, "step", bits=4),
@@ -48,19 +48,26 @@ def test_a_whole_table_is_numbered_without_gaps(steps):
     assert [row["number"] for row in fetch(numbered.orderBy(order))] == list(range(1, 302))
 
 
-def test_one_large_group_is_cut_into_even_slices(spark):
-    # Spark merges slices of less than a megabyte, so the group has to be this large.
-    rows = spark.range(2_000_000).select(F.lit("all").alias("team"), F.xxhash64("id").alias("step"))
-    sizes = ordering.slice_by_range(rows, ["team"], ["step"]).groupBy(ordering.SLICE).count()
-    assert max(bag(sizes, "count")) < 500_000
+def test_one_large_group_is_cut_into_bounded_slices_that_follow_its_order(spark):
+    rows = spark.range(500_000).select(F.lit("all").alias("team"), F.xxhash64("id").alias("step"))
+    slices = (
+        ordering.slice_by_range(rows, ["team"], ["step"])
+        .groupBy(ordering.SLICE)
+        .agg(F.count("*").alias("rows"), F.array(F.min("step"), F.max("step")).alias("ends"))
+        .orderBy(ordering.SLICE)
+        .collect()
+    )
+    assert max(found.rows for found in slices) <= 2**ordering.SLICE_BITS
+    ends = [end for found in slices for end in found.ends]
+    assert ends == sorted(ends)
 
 
 def test_percentiles_are_values_that_occur_at_the_exact_place(steps):
     valued, percents = steps.where("value IS NOT NULL"), (1, 50, 95, 100)
     percentiles = F.array(*(ordering.exact_percentile("value", p) for p in percents))
     found = ordering.rank_values(valued, ["team"], "value").groupBy("team").agg(percentiles)
-    expected = {
-        team: [sorted(r["value"] for r in rows)[math.ceil(len(rows) * p / 100) - 1] for p in percents]
-        for team, rows in plain.grouped(fetch(valued), lambda row: row["team"]).items()
-    }
+    expected = {}
+    for team, rows in plain.grouped(fetch(valued), lambda row: row["team"]).items():
+        ascending = sorted(row["value"] for row in rows)
+        expected[team] = [ascending[math.ceil(len(rows) * p / 100) - 1] for p in percents]
     assert dict(found.collect()) == expected

@@ -18,7 +18,8 @@ def test_a_reopened_bloom_filter_knows_its_keys_and_few_others(spark, tmp_path,
 
 
 def test_cardinality_beyond_what_the_sketch_counts_exactly(spark):
-    rows = spark.range(100_000).selectExpr("string(id) AS `a.b`", "'' AS blank", "string(NULL) AS no")
+    columns = ["string(id) AS `a.b`", "'' AS blank", "string(NULL) AS no"]
+    rows = spark.range(100_000).selectExpr(*columns)
     found = {row["column_name"]: row for row in fetch(column_cardinality(rows, rows.columns))}
     assert found["a.b"]["distinct_estimate"] == pytest.approx(100_000, rel=0.03)
     assert (found["blank"]["distinct_estimate"], found["blank"]["max_length"]) == (1, 0)

@@ -5,10 +5,10 @@ from tests.support import plain
 from tests.support.captures import frame
 from tests.support.compare import bag, fetch
 from tests.support.rows import NOON, record
-from weirflow.operators.frames import literal_frame
+from weirflow.frames import literal_frame
+from weirflow.offsets import at_or_after
 from weirflow.operators.records import reassign_partitions
 from weirflow.sources.file_log import FileLog
-from weirflow.sources.log import at_or_after
 
 MESSAGE_SCHEMA = (
     "topic string, msg_key binary, msg_value binary, msg_time timestamp, "

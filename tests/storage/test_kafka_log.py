@@ -67,7 +67,7 @@ def test_the_replication_factor_reaches_java_as_a_short(spark):
 
 def test_the_connector_s_columns_become_those_of_the_log(spark):
     expected = record(7, event(), headers=[{"key": "via", "value": b"relay"}])
-    names = ["offset", "topic", "partition", "key", "value", "timestamp", "timestampType", "headers"]
+    names = "offset topic partition key value timestamp timestampType headers".split()
     delivered = frame(spark, "topic_log", [expected]).toDF(*names)
     assert fetch(kafka_log.from_connector(delivered)) == [expected]
 

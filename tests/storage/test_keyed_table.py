@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from weirflow.operators.frames import literal_frame
+from weirflow.frames import literal_frame
 from weirflow.sinks.keyed_table import REWRITE_BELOW_BYTES, KeyedTable
 
 SCHEMA = "word string, uses bigint"

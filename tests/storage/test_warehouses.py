@@ -1,4 +1,4 @@
-"""Both kinds of warehouse keep the same promises."""
+"""All kinds of warehouse keep the same promises."""
 
 from datetime import date
 
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.support.compare import bag
 from tests.support.rows import NOON
 from weirflow.declarations import DeclaredTable, generated_key, optional, required
-from weirflow.operators.frames import literal_frame
+from weirflow.frames import literal_frame
 from weirflow.operators.schemas import declared_frame, plan_migration
+from weirflow.sinks.catalog_warehouse import CatalogWarehouse
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sinks.sql_warehouse import Database, SqlWarehouse, embedded_database
 from weirflow.sinks.warehouse import DIVERTED
@@ -30,7 +31,12 @@ def database(spark, tmp_path):
     return SqlWarehouse(spark, embedded_database(spark, str(tmp_path / "database")))
 
 
-@pytest.fixture(params=["files", "database"])
+@pytest.fixture
+def catalog(spark, namespace):
+    return CatalogWarehouse(spark, namespace)
+
+
+@pytest.fixture(params=["files", "database", "catalog"])
 def warehouse(request):
     return request.getfixturevalue(request.param)
 
@@ -79,7 +85,8 @@ def test_routing_puts_each_row_into_one_table_even_if_a_side_is_empty(spark, war
     warehouse.reconcile(ASIDE)
     number = F.col("text").try_cast("int")
     diverted = F.when(number.isNotNull(), F.struct(number.alias("text")))
-    for load_id, texts in [("both", "a1"), ("main", "b"), ("side", "2"), ("none", ""), ("both", "a1")]:
+    loads = [("both", "a1"), ("main", "b"), ("side", "2"), ("none", ""), ("both", "a1")]
+    for load_id, texts in loads:
         rows = notes(spark, *texts).withColumn(DIVERTED, diverted)
         warehouse.append_routed("notes", "aside", rows, load_id)
     assert bag(warehouse.read("notes"), "text") == {"a": 1, "b": 1}

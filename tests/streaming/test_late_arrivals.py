@@ -58,4 +58,5 @@ def test_a_streak_grows_across_runs_until_its_own_sender_recovers(deliver):
     assert deliver(stream_reject_streaks, record(0, {}), record(1, {})).isEmpty()
     ongoing = deliver(stream_reject_streaks, record(2, event(), key='"other"'), record(9, {}))
     assert bag(ongoing, *columns) == {(0, 9, 3, False): 1}
-    assert bag(deliver(stream_reject_streaks, record(10, event())), *columns) == {(0, 9, 3, True): 1}
+    ended = deliver(stream_reject_streaks, record(10, event()))
+    assert bag(ended, *columns) == {(0, 9, 3, True): 1}

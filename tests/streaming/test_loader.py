@@ -107,7 +107,7 @@ def test_a_backlog_is_loaded_in_bounded_batches(spark, feed, warehouse, tmp_path
 def test_a_backfill_is_done_once_and_reports_topics_without_a_table(spark, feed, warehouse, caplog):
     feed.add(topic_log=[*views(0, 1), record(0, {}, "gossip"), record(0, {}, "bad-data-table")])
     for _ in range(2):
-        loader = Loader(warehouse, declarations={table.name: table for table in (VIEWS, QUARANTINE)})
+        loader = Loader(warehouse, declarations={VIEWS.name: VIEWS, QUARANTINE.name: QUARANTINE})
         loader.backfill(captured_log(spark, str(feed)), "history")
     assert_holds(warehouse, 0, 1)
     assert "Topic gossip has no declared table: 1 records left" in caplog.messages

@@ -1,6 +1,6 @@
 """A small capture that is as awkward as its tables allow.
 
-One install sends a third of everything, times tie and lie on borders, and the rest is sprinkled with
+One install sends a third of everything, times tie and lie on borders, and the rest is full of
 odd values. All of it, including the deliberately broken messages, is made up for the tests.
 """
 
@@ -206,13 +206,15 @@ def _log(chance: random.Random) -> list[Row]:
         sent += [(_moment(chance, "2025-02-13", 14), topic, text) for text in ODD_MESSAGES + lax]
     sent += [(at("2025-02-14"), APPLE_TOPIC, text) for text in (None, "[1]", '{"flag": ')]
 
+    # Offsets begin just below powers of two, so that each partition spans several slices.
+    starts = [(0, 2**14 - 100)] * 3 + [(1, 2**32 - 50), (40, 2**17 - 9)]
+    keys = ['"com.example.a"'] * 6 + ['"com.example.b"', '"no bundle id"', "", None]
     records, next_offsets = [], {}
     for time, topic, text in sorted(sent, key=lambda message: message[0]):
-        # Offsets begin just below powers of two, so that each partition spans several slices.
-        partition, first = chance.choice([(0, 2**14 - 100)] * 3 + [(1, 2**32 - 50), (40, 2**17 - 9)])
+        partition, first = chance.choice(starts)
         offset = next_offsets.get((topic, partition), first)
         next_offsets[topic, partition] = offset + chance.choice([1] * 30 + [2, 7])
-        key = chance.choice(['"com.example.a"'] * 6 + ['"com.example.b"', '"no bundle id"', "", None])
+        key = chance.choice(keys)
         behind = timedelta(seconds=chance.choice([0] * 20 + [600, 600.000001, 90_000]))
         headers = chance.choice(_HEADERS)
         records.append(record(offset, text, topic, partition, key, time - behind, headers))
@@ -304,7 +306,7 @@ def _declared_columns() -> list[Row]:
 
 def _catalog(chance: random.Random, declared: list[Row]) -> list[Row]:
     def existing(database: str, column: Row, **changes: object) -> Row:
-        return {**column, "database_name": database, "data_type": column["declared_type"], **changes}
+        return column | {"database_name": database, "data_type": column["declared_type"]} | changes
 
     drifts = [{}, {"data_type": "TEXT"}, {"is_nullable": False}, {"ordinal": 0}]
     return [

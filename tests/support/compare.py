@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support.rows import Row
-from weirflow.operators.frames import literal_frame
+from weirflow.frames import literal_frame
 
 
 def fetch(frame: DataFrame) -> list[Row]:

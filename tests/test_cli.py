@@ -5,6 +5,7 @@ from tests.support.rows import event, record, request
 from weirflow.cli import main
 from weirflow.cli.arguments import start_position
 from weirflow.jobs import all_jobs
+from weirflow.sinks.catalog_warehouse import CatalogWarehouse
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sinks.sql_warehouse import SqlWarehouse, embedded_database
 from weirflow.topics import APP_EVENTS, QUARANTINE
@@ -30,10 +31,10 @@ def assert_loaded(warehouse):
     assert bag(warehouse.read(QUARANTINE.name), "json_data_string") == {"{}": 1}
 
 
-def test_collect_and_load_as_two_streams(spark, weirflow, tmp_path):
+def test_collect_and_load_into_the_catalog_as_two_streams(spark, weirflow, namespace):
     weirflow("collect --requests ~/feed/collector_requests.parquet --log ~/log --checkpoint ~/a")
-    weirflow("load --log ~/log --tables ~/tables --checkpoint ~/b --starting earliest")
-    assert_loaded(ParquetWarehouse(spark, str(tmp_path / "tables")))
+    weirflow(f"load --log ~/log --namespace {namespace} --checkpoint ~/b --starting earliest")
+    assert_loaded(CatalogWarehouse(spark, namespace))
 
 
 def test_publish_and_backfill_into_a_database(spark, weirflow, tmp_path):

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import types as T
 
 from weirflow.declarations import DeclaredTable, generated_key, optional, required
-from weirflow.operators.frames import literal_frame
+from weirflow.frames import literal_frame
 from weirflow.operators.schemas import adopt_proposal, declarations_from, declared_frame
 from weirflow.sources.captured import read_declarations
 from weirflow.topics import APPLE_TOPIC, DEFAULT_DECLARATIONS, tables_for

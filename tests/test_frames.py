@@ -1,6 +1,6 @@
 import pytest
 
-from weirflow.operators.frames import MAX_METADATA_ROWS, cached, collect_metadata, spread
+from weirflow.frames import MAX_METADATA_ROWS, cached, collect_metadata, spread
 
 
 def test_only_an_input_with_few_splits_is_spread(spark):

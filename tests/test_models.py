@@ -65,7 +65,8 @@ def test_a_value_is_unusual_for_one_app_and_usual_for_another(spark, tmp_path):
     second = event(bundle_id="second", app_id="id2", platform="android")
     history = stored(spark, [first, second] * 1_500)
     usual = oddities.UsualValues.learn(history, str(tmp_path / "model"))
-    new = stored(spark, [first, second, first | {"platform": "android"}, first | {"bundle_id": "new"}])
+    mixed_up, of_unknown_app = first | {"platform": "android"}, first | {"bundle_id": "new"}
+    new = stored(spark, [first, second, mixed_up, of_unknown_app])
     scored = plain.grouped(fetch(usual.score(new, ["row_id"])), lambda row: row["row_id"])
     assert [scored[n][0]["is_unusual"] for n in range(4)] == [False, False, True, False]
     assert [scored[n][0]["is_known_app"] for n in range(4)] == [True, True, True, False]

@@ -96,6 +96,8 @@ def _warehouse(parser: ArgumentParser) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--tables", help="the tables as Parquet folders")
     where.add_argument("--database", help="the tables in a database: its JDBC URL")
+    where.add_argument("--namespace", help="the tables in Spark's catalog: their namespace")
+    parser.add_argument("--table-format", default="parquet", help="the format of catalog tables")
     parser.add_argument("--user", help="the database user")
     parser.add_argument("--password-file", help="a local file that holds the user's password")
     parser.add_argument("--connections", type=int, default=8, help="the most writers at a time")

@@ -13,6 +13,7 @@ from weirflow.declarations import DeclaredTable
 from weirflow.jobs import all_jobs, keeps_a_folder, purpose_of
 from weirflow.operators.schemas import DECLARED_SCHEMA, declarations_from
 from weirflow.plans.collecting import publish_requests
+from weirflow.sinks.catalog_warehouse import CatalogWarehouse
 from weirflow.sinks.csv_folder import csv_writer
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sinks.sql_warehouse import Database, SqlWarehouse
@@ -124,6 +125,8 @@ def _log(spark: SparkSession, options: Namespace) -> TopicLog:
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     if options.tables:
         return ParquetWarehouse(spark, options.tables)
+    if options.namespace:
+        return CatalogWarehouse(spark, options.namespace, options.table_format)
     password = None
     if options.password_file:
         password = Path(options.password_file).read_text(encoding="utf-8").rstrip("\r\n")
@@ -139,7 +142,8 @@ def _declarations(spark: SparkSession, options: Namespace) -> Mapping[str, Decla
         return DEFAULT_DECLARATIONS
     reader = spark.read.schema(DECLARED_SCHEMA)
     if path.endswith(".csv"):
-        return declarations_from(reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST"))
+        strict = reader.options(header=True, enforceSchema=False, mode="FAILFAST")
+        return declarations_from(strict.csv(path))
     return declarations_from(reader.parquet(path))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -76,10 +77,17 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def filled_flags(names: Sequence[str]) -> Column:
-    """An array that says for each of the named columns whether it is non-null."""
-    tests = ", ".join(f"{quoted(name)} IS NOT NULL" for name in names)
-    return F.expr(f"array({tests})").cast("array<boolean>")
+def for_each_column(sql: str, names: Sequence[str]) -> Column:
+    """An array with the result of an SQL expression for each column, which it refers to as {0}.
+
+    For a wide table this is built in one call to the JVM instead of several hundred.
+    """
+    return F.expr(f"array({', '.join(sql.format(quoted(name)) for name in names)})")
+
+
+def text_array(texts: Sequence[str]) -> Column:
+    """A constant array of texts, of any length and in one call to the JVM."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
 def first_per_key(

@@ -150,19 +150,29 @@ def field_names(message: Column) -> Column:
     return F.array_distinct(F.map_keys(field_map(message)))
 
 
-def members(message: Column, *, marked: bool = False) -> Column:
-    """All top-level fields as an array of (name, text); null if the message is no object.
+def members(
+    message: Column, *, marked: bool = False, named: Callable[[Column], Column] | None = None
+) -> Column:
+    """The top-level fields as an array of (name, text); null if the message is no object.
 
-    With `marked`, each member also has its marked value, at the price of a second pass.
+    With `marked`, each member also has its marked value, at the price of a second pass. `named` is
+    a condition on the name that keeps only some members, which is cheaper than filtering later.
     """
 
     def listed(plain: Column) -> Column:
-        parts = [F.map_keys(plain).alias("name"), F.map_values(plain).alias("text")]
-        if marked:
-            parts.append(F.map_values(field_map(mark_strings(message))).alias("marked"))
-        return F.arrays_zip(*parts)
-
-    return bind(bind(field_map(message), listed), _last_of_each_name)
+        return F.arrays_zip(
+            F.map_keys(plain).alias("name"),
+            F.map_values(plain).alias("text"),
+            F.map_values(field_map(mark_strings(message))).alias("marked"),
+        )
+
+    if marked:
+        sent = bind(field_map(message), listed)
+    else:
+        sent = F.map_entries(field_map(message)).cast("array<struct<name:string,text:string>>")
+    if named:
+        sent = F.filter(sent, lambda member: named(member["name"]))
+    return bind(sent, _last_of_each_name)
 
 
 def filled_names(message: Column) -> Column:

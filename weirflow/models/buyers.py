@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.frames import literal_frame
 from weirflow.functions.values import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between, total
 from weirflow.operators.events import INSTALL_ID, events_of_installs
-from weirflow.operators.frames import literal_frame
 
 OBSERVED_HOURS = 24
 LABEL_UNTIL_HOURS = 192
@@ -48,14 +46,15 @@ def train_buyer_model(examples: DataFrame, path: str) -> None:
     blank = [0.0] * len(FEATURES)
     prior = literal_frame(examples.sparkSession, [(0.0, *blank), (1.0, *blank)], schema)
     training = examples.select(F.col("label").cast("double"), *FEATURES).unionByName(prior)
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4),
-    ]
-    Pipeline(stages=stages).fit(training).save(path)
+    regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
+    regression.fit(_with_vector(training)).save(path)
 
 
 def score_buyers(examples: DataFrame, path: str) -> DataFrame:
     """Add `score`, the chance of a later purchase under the model saved at `path`."""
-    scored = PipelineModel.load(path).transform(examples)
+    scored = LogisticRegressionModel.load(path).transform(_with_vector(examples))
     return scored.select(*examples.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+
+
+def _with_vector(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.array(*FEATURES)))

@@ -7,9 +7,9 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.frames import cached, evaluate_once
 from weirflow.functions.messages import filled_names
 from weirflow.functions.values import fingerprint
-from weirflow.operators.frames import cached, evaluate_once
 from weirflow.operators.joins import lookup
 from weirflow.storage import materialize
 
@@ -46,7 +46,9 @@ def find_families(records: DataFrame, families: int = FAMILIES) -> tuple[DataFra
 
 
 def _cluster(shapes: DataFrame, families: int) -> DataFrame:
-    hashing = HashingTF(inputCol="names", outputCol="features", numFeatures=_DIMENSIONS, binary=True)
+    hashing = HashingTF(
+        inputCol="names", outputCol="features", numFeatures=_DIMENSIONS, binary=True
+    )
     with cached(hashing.transform(materialize(shapes, "shapes"))) as vectors:
         if vectors.isEmpty():
             return vectors.drop("features").withColumn("cluster_no", F.lit(0))

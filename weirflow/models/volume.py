@@ -28,10 +28,11 @@ def forecast_next_week(records: DataFrame, learn_from: datetime, weeks: int) ->
     learning_hours = weeks * HOURS_PER_WEEK
     last_hour = learning_hours + HOURS_PER_WEEK - 1
     hour = F.col("hour")
+    hours_since_start = period_no(F.col("msg_time"), SECONDS_PER_HOUR) - first_hour
     counts = (
         records.where(F.col("msg_time") >= _start_of(F.lit(first_hour)))
         .where(F.col("msg_time") < _start_of(F.lit(first_hour + last_hour + 1)))
-        .groupBy("topic", (period_no(F.col("msg_time"), SECONDS_PER_HOUR) - first_hour).alias("hour"))
+        .groupBy("topic", hours_since_start.alias("hour"))
         .count()
     )
     every_hour = (

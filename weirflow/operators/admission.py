@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.frames import evaluate_once
 from weirflow.functions.headers import number_header
 from weirflow.functions.keys import message_key
 from weirflow.functions.messages import is_strict_json, strict_object
 from weirflow.functions.nested import content_digest
 from weirflow.functions.values import total, utc_hour
-from weirflow.operators.frames import evaluate_once
 from weirflow.operators.ordering import accumulate, number_rows, running_sum, slice_by_range
 from weirflow.topics import ALLOWED_TOPICS
 

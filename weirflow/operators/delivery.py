@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from weirflow.declarations import DeclaredTable
 from weirflow.functions.values import millis_between, readable_time, total
+from weirflow.offsets import PARTITION, POSITION, at_or_after, collect_offsets
 from weirflow.operators.joins import join_small
 from weirflow.operators.ordering import accumulate, running_sum, slice_by_sequence
 from weirflow.operators.validation import good_rows, validate
-from weirflow.sources.log import PARTITION, POSITION, at_or_after, collect_offsets
 from weirflow.storage import materialize
 from weirflow.topics import APP_EVENTS, EVENT_IDENTITY
 
@@ -38,7 +38,8 @@ def lag_behind_log(records: DataFrame, checkpoints: DataFrame) -> DataFrame:
     reader = ["query_name", *PARTITION]
     next_offset = F.col("next_offset")
     positions = checkpoints.groupBy(*reader).agg(_committed_end().alias("next_offset"))
-    slowest = collect_offsets(positions, F.when(F.every(next_offset.isNotNull()), F.min(next_offset)))
+    all_have_begun = F.every(next_offset.isNotNull())
+    slowest = collect_offsets(positions, F.when(all_have_begun, F.min(next_offset)))
     unread = records.where(at_or_after(slowest)).select(
         *POSITION, "msg_time", F.octet_length("msg_value").alias("bytes")
     )
@@ -74,9 +75,13 @@ def batch_sizes(records: DataFrame, checkpoints: DataFrame) -> DataFrame:
     borders = checkpoints.select(*batch, *PARTITION, ends.alias("msg_offset", "sign"))
     line = materialize(sizes, "record-sizes").unionByName(borders, allowMissingColumns=True)
     # A border has a null `record` and so sorts before the record with the same offset.
-    totals = {"records_below": running_sum(F.col("record")), "bytes_below": running_sum(F.col("bytes"))}
+    order = ["msg_offset", "record"]
+    totals = {
+        "records_below": running_sum(F.col("record")),
+        "bytes_below": running_sum(F.col("bytes")),
+    }
     volumes = (
-        accumulate(slice_by_sequence(line, "msg_offset"), PARTITION, ["msg_offset", "record"], totals)
+        accumulate(slice_by_sequence(line, "msg_offset"), PARTITION, order, totals)
         .where(F.col("sign").isNotNull())
         .groupBy(*batch, *PARTITION)
         .agg(
@@ -104,6 +109,7 @@ def _ranges_read_by_one(checkpoints: DataFrame) -> DataFrame:
     ends = F.stack(F.lit(2), "start_offset", F.lit(1), "end_offset", F.lit(-1))
     upwards = Window.partitionBy(*PARTITION).orderBy("from_offset")
     by_good, by_bad = (F.sum(query).over(upwards) > 0 for query in (GOOD_QUERY, BAD_QUERY))
+    sole_reader = F.when(by_good & ~by_bad, GOOD_QUERY).when(by_bad & ~by_good, BAD_QUERY)
     return (
         checkpoints.where("committed_at IS NOT NULL AND start_offset < end_offset")
         .select(*PARTITION, "query_name", ends.alias("from_offset", "opened"))
@@ -119,13 +125,15 @@ def _ranges_read_by_one(checkpoints: DataFrame) -> DataFrame:
             *PARTITION,
             "from_offset",
             F.lead("from_offset").over(upwards).alias("until_offset"),
-            F.when(by_good & ~by_bad, GOOD_QUERY).when(by_bad & ~by_good, BAD_QUERY).alias("read_by"),
+            sole_reader.alias("read_by"),
         )
         .where(F.col("read_by").isNotNull())
     )
 
 
-def read_by_one_query(records: DataFrame, checkpoints: DataFrame, table: DeclaredTable) -> DataFrame:
+def read_by_one_query(
+    records: DataFrame, checkpoints: DataFrame, table: DeclaredTable
+) -> DataFrame:
     """The records that only one of the two queries read; `unwritten` if it was the wrong one."""
     ranges = materialize(_ranges_read_by_one(checkpoints), "one-sided-ranges")
     nearby = at_or_after(collect_offsets(ranges, F.min("from_offset"))) & ~at_or_after(

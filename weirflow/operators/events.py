@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.frames import first_per_key
 from weirflow.functions.values import readable_amount, readable_time
-from weirflow.operators.frames import first_per_key
 from weirflow.operators.joins import lookup
 
 INSTALL_ID = "appsflyer_id"
@@ -22,7 +22,7 @@ def timed_events(events: DataFrame) -> DataFrame:
 
 
 def distinct_events(stored: DataFrame) -> DataFrame:
-    """Each timed event once, with the readable `revenue` of the first row that was stored for it."""
+    """Each timed event once, with the readable `revenue` of its first stored row."""
     revenue = F.min_by(readable_amount(F.col("event_revenue_usd")), "row_id")
     return (
         timed_events(stored)

@@ -5,7 +5,7 @@ Every pass is written to the shared folder, which cuts the lineage and survives
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,23 +22,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     time and finished components drop out of it, so all passes together cost a few times the first.
     """
     edges = _distinct_edges(links)
-    passes = []
-    while not edges.isEmpty():
-        ranked = (
-            F.struct(F.xxhash64(F.lit(len(passes)), end).alias("rank"), F.col(end).alias("id"))
-            for end in ("a", "b")
-        )
-        leaders = materialize(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
-            .groupBy("node")
-            .agg(F.min("best")["id"].alias("component")),
-            "component-leaders",
-        )
-        passes.append(leaders)
-        edges = _distinct_edges(_renamed(_renamed(edges, "a", leaders), "b", leaders, edges))
-    if not passes:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return reduce(lambda later, earlier: _renamed(earlier, "component", later), reversed(passes))
+    passes: list[tuple[DataFrame, int]] = []
+    while edge_count := edges.count():
+        leaders = materialize(_leaders(edges, seed=len(passes)), "component-leaders")
+        passes.append((leaders, 2 * edge_count))
+        edges = _distinct_edges(_renamed(edges, edge_count, ["a", "b"], leaders))
+    components = edges.toDF("node", "component")
+    for leaders, most_nodes in reversed(passes):
+        components = _renamed(leaders, most_nodes, ["component"], components)
+    return components
 
 
 def _distinct_edges(links: DataFrame) -> DataFrame:
@@ -46,18 +38,34 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
     return materialize(ordered.where("a <> b").distinct(), "component-edges")
 
 
-def _renamed(
-    rows: DataFrame, column: str, leaders: DataFrame, counted_on: DataFrame | None = None
-) -> DataFrame:
-    """Replace the nodes in a column by their components; those without one stay."""
-    names = leaders.select(F.col("node").alias(column), F.col("component").alias("new_name"))
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one among itself and its neighbours that has the least hash."""
+    ranked = (
+        F.struct(F.xxhash64(F.lit(str(seed)), end).alias("rank"), F.col(end).alias("id"))
+        for end in ("a", "b")
+    )
     return (
-        lookup(rows, names, [column], "left", counted_on=counted_on)
-        .withColumn(column, F.coalesce("new_name", column))
-        .drop("new_name")
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
+        .groupBy("node")
+        .agg(F.min("best")["id"].alias("component"))
     )
 
 
+def _renamed(
+    rows: DataFrame, at_most: int, columns: Sequence[str], leaders: DataFrame
+) -> DataFrame:
+    """Replace the nodes in the columns by their components; those without one stay."""
+    renamed = rows
+    for column in columns:
+        names = leaders.select(F.col("node").alias(column), F.col("component").alias("new_name"))
+        renamed = (
+            lookup(renamed, names, [column], "left", counted_on=rows, at_most=at_most)
+            .withColumn(column, F.coalesce("new_name", column))
+            .drop("new_name")
+        )
+    return renamed
+
+
 def trace_roots(parents: DataFrame) -> DataFrame:
     """For rows of unique `node` and nullable `parent`, add the `root`, its `depth` and `in_loop`.
 
@@ -74,11 +82,13 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     )
     latest = known = materialize(start, "chain-links")
     closed = latest.where("NOT is_open")
-    while True:
+    open_before, still_open = 0, latest.where("is_open").count()
+    while still_open not in (0, open_before):
         onward = known.select(
             F.col("node").alias("ahead"), F.struct("ahead", "depth", "is_open").alias("onward")
         )
-        jumped = lookup(latest.where("is_open"), onward, ["ahead"], "left").select(
+        paired = lookup(latest.where("is_open"), onward, ["ahead"], "left", at_most=still_open)
+        jumped = paired.select(
             "node",
             F.coalesce("onward.ahead", "ahead").alias("ahead"),
             (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
@@ -86,9 +96,8 @@ def trace_roots(parents: DataFrame) -> DataFrame:
         )
         latest = materialize(jumped, "chain-links")
         known = closed.unionByName(latest)
-        if latest.where("NOT is_open").isEmpty():
-            break
         closed = known.where("NOT is_open")
+        open_before, still_open = still_open, latest.where("is_open").count()
     return known.select(
         "node",
         F.when(~F.col("is_open"), F.col("ahead")).alias("root"),

@@ -21,15 +21,19 @@ def lookup(
     how: str = "inner",
     *,
     counted_on: DataFrame | None = None,
+    at_most: int | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join distinct rows to a table with one row per key, as an inner or a left join.
 
     The rows of the most frequent keys are dealt over several tasks, each of which gets a copy of
     the table's row; all other keys join as usual. Only the bounded list of those keys is broadcast.
-    Finding them reads `rows` a second time, unless `counted_on` is a cheaper source of the keys.
+    Finding them reads `rows` a second time, unless `counted_on` is a cheaper source of the keys
+    or the caller knows the rows to be `at_most` so few that no key can be hot.
     """
     keys = list(keys)
+    if at_most is not None and at_most <= rows_per_salt:
+        return rows.join(table, keys, how)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
     hot_keys = F.broadcast(
         (rows if counted_on is None else counted_on)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.frames import evaluate_once
 from weirflow.functions.messages import text_fields
 from weirflow.functions.values import ascii_lower
 from weirflow.operators.events import INSTALL_ID
-from weirflow.operators.frames import evaluate_once
 from weirflow.operators.graphs import connected_components, trace_roots
 from weirflow.operators.joins import lookup
 from weirflow.storage import materialize
@@ -24,8 +24,8 @@ def _identifiers() -> Column:
         F.when(phone.rlike("[^0-]"), F.concat(F.lit("phone:"), ascii_lower(phone)))
         for phone in (F.col("advertising_id"), F.col("idfa"))
     )
-    real_account = F.when(~account.isin(*PLACEHOLDER_ACCOUNTS), F.concat(F.lit("account:"), account))
-    return F.array(real_account, *phones)
+    is_real = ~account.isin(*PLACEHOLDER_ACCOUNTS)
+    return F.array(F.when(is_real, F.concat(F.lit("account:"), account)), *phones)
 
 
 def cluster_installs(stored: DataFrame) -> DataFrame:

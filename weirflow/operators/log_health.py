@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weirflow.frames import evaluate_once
 from weirflow.functions.keys import message_key
 from weirflow.functions.messages import field_map
 from weirflow.functions.values import SECONDS_PER_DAY, as_text, millis_between, readable_time, total
-from weirflow.operators.frames import evaluate_once
+from weirflow.offsets import PARTITION, POSITION
 from weirflow.operators.ordering import SLICE, exact_percentile, rank_values, slice_by_sequence
 from weirflow.operators.validation import good_rows, validate
-from weirflow.sources.log import PARTITION, POSITION
 from weirflow.topics import APP_EVENTS
 
+SIZE_PERMILLES = (500, 900, 990, 999)
 # A size quantile is off by at most one place in this many.
 SIZE_QUANTILE_ACCURACY = 20_000
 
@@ -114,7 +115,7 @@ def summarize_headers(records: DataFrame) -> DataFrame:
     )
 
 
-def size_quantiles(records: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:
+def size_quantiles(records: DataFrame, permilles: Sequence[int] = SIZE_PERMILLES) -> DataFrame:
     """Estimated quantiles of each topic's message size in bytes, from a summary of bounded size."""
     quantiles = F.percentile_approx(
         F.octet_length("msg_value").cast("bigint"),

@@ -101,9 +101,10 @@ def retention_by_cohort(stored: DataFrame) -> DataFrame:
     )
     # By now an install has one row per day, however many events it sent.
     first_install_day = F.min(F.when(F.col("installed"), F.col("event_date")))
+    cohort_date = first_install_day.over(Window.partitionBy(INSTALL_ID))
     so_far = Window.partitionBy("cohort_date").orderBy("day_no")
     return (
-        active_days.withColumn("cohort_date", first_install_day.over(Window.partitionBy(INSTALL_ID)))
+        active_days.withColumn("cohort_date", cohort_date)
         .withColumn("day_no", F.datediff("event_date", "cohort_date"))
         .where(F.col("day_no") >= 0)
         .groupBy("cohort_date", "day_no")

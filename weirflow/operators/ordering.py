@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from weirflow.storage import materialize
 
 SLICE = "slice_no"
-NARROW_SLICE_BITS = 14
-# Slices of whole records are larger, because each of them becomes an output file.
-FILE_SLICE_BITS = 17
+SLICE_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -42,18 +40,19 @@ def running_min(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-def slice_by_sequence(rows: DataFrame, sequence: str, bits: int = NARROW_SLICE_BITS) -> DataFrame:
+def slice_by_sequence(rows: DataFrame, sequence: str, bits: int = SLICE_BITS) -> DataFrame:
     """Slice by a counter such as an offset, 2**bits values to a slice. This costs nothing."""
     return rows.withColumn(SLICE, F.shiftright(sequence, bits))
 
 
 def slice_by_range(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Slice evenly by any order, however its values are distributed.
+    """Slice by any order, at most 2**SLICE_BITS rows to a slice however the values are spread.
 
     Spark samples the borders anew for each evaluation, so the sliced rows are written down.
     """
-    ranged = rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id())
-    return materialize(ranged, "slices")
+    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    slice_no = F.shiftright(F.monotonically_increasing_id(), SLICE_BITS)
+    return materialize(ranged.withColumn(SLICE, slice_no), "slices")
 
 
 def accumulate(

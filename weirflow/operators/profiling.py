@@ -11,19 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.declarations import PARSED_TYPES, DeclaredTable
-from weirflow.functions.messages import (
-    field_names,
-    filled_names,
-    json_integer,
-    json_kind,
-    members,
-    typed_value,
-)
+from weirflow.frames import evaluate_once, quoted, text_array
+from weirflow.functions.messages import field_names, json_integer, json_kind, members, typed_value
 from weirflow.functions.nested import LEAF_COUNTS_SCHEMA, count_leaves
 from weirflow.functions.values import ascii_lower, bind, fingerprint, total
-from weirflow.operators.frames import evaluate_once
+from weirflow.offsets import POSITION
 from weirflow.operators.schemas import declared_frame, table_of_topic
-from weirflow.sources.log import POSITION
+from weirflow.operators.validation import validate
 
 _DIGEST_BYTES = 32
 
@@ -45,6 +39,23 @@ def _members_and_marker(*, marked: bool = False) -> Column:
     return F.inline(F.array_append(members(_message(), marked=marked), None))
 
 
+def _undeclared_members(records: DataFrame, tables: list[DeclaredTable]) -> DataFrame:
+    """Each record of a declared topic once for every member that its table does not take."""
+
+    def is_undeclared(name: Column) -> Column:
+        by_table = (
+            F.when(F.col("table_name") == table.name, ~name.isin(table.field_names))
+            for table in tables
+        )
+        return F.coalesce(*by_table, F.lit(False))
+
+    return (
+        _records_of(records, tables)
+        .select("*", table_of_topic())
+        .select("*", F.inline(members(_message(), named=is_undeclared)))
+    )
+
+
 def field_presence(records: DataFrame, table: DeclaredTable) -> DataFrame:
     """For each declared field: how many objects omit it, send null, send '' or fill it."""
     name, text, sent = F.col("name"), F.col("text"), F.col("count")
@@ -65,12 +76,13 @@ def field_presence(records: DataFrame, table: DeclaredTable) -> DataFrame:
         F.count_if(length > 0).alias("distinct_values"),
     )
     counts = by_field.columns[1:]
+    totals = (total(count).alias(count) for count in counts)
     return (
         _declared_fields(records, [table])
         .select("column_name")
         .unionByName(by_field, allowMissingColumns=True)
         .groupBy("column_name")
-        .agg(*(total(count).alias(count) for count in counts), F.count("column_name").alias("named"))
+        .agg(*totals, F.count("column_name").alias("named"))
         .where(F.col("named") > 0)
         .withColumn("absent", objects - F.col("json_null") - F.col("empty") - F.col("filled"))
         .select("column_name", "absent", *counts)
@@ -83,13 +95,11 @@ def dropped_fields(records: DataFrame, tables: list[DeclaredTable]) -> DataFrame
     `case_twin` is a declared field that differs only in case, and so was probably meant.
     """
     fields = _declared_fields(records, tables)
-    taken = fields.select("table_name", F.col("column_name").alias("field_name"))
     twins = fields.groupBy("table_name", ascii_lower(F.col("column_name")).alias("folded")).agg(
         F.min("column_name").alias("case_twin")
     )
     sent = (
-        _records_of(records, tables)
-        .select("topic", "msg_time", F.inline(members(_message())))
+        _undeclared_members(records, tables)
         .groupBy("topic", F.col("name").alias("field_name"))
         .agg(
             F.count("*").alias("records"),
@@ -100,8 +110,6 @@ def dropped_fields(records: DataFrame, tables: list[DeclaredTable]) -> DataFrame
     )
     return (
         sent.select("*", table_of_topic(), ascii_lower(F.col("field_name")).alias("folded"))
-        .join(taken.withColumn("is_taken", F.lit(True)), ["table_name", "field_name"], "left")
-        .where(F.col("is_taken").isNull())
         .join(twins, ["table_name", "folded"], "left")
         .select(*sent.columns, "case_twin")
     )
@@ -109,15 +117,9 @@ def dropped_fields(records: DataFrame, tables: list[DeclaredTable]) -> DataFrame
 
 def dropped_values(records: DataFrame, tables: list[DeclaredTable]) -> DataFrame:
     """One row per non-null value that its topic's table does not take. Nothing is shuffled."""
-    is_declared = (
-        F.when(F.col("table_name") == table.name, F.col("name").isin(table.field_names))
-        for table in tables
-    )
     return (
-        _records_of(records, tables)
-        .select(*POSITION, table_of_topic(), "msg_value")
-        .select(*POSITION, "table_name", F.inline(members(_message())))
-        .where(F.col("text").isNotNull() & ~F.coalesce(*is_declared, F.lit(True)))
+        _undeclared_members(records, tables)
+        .where(F.col("text").isNotNull())
         .select(*POSITION, F.col("name").alias("field_name"), F.col("text").alias("field_text"))
     )
 
@@ -192,7 +194,7 @@ def propose_columns(records: DataFrame, declared_names: Iterable[str]) -> DataFr
         F.when(F.size(F.array_except("value_types", F.lit(taken))) == 0, proposed)
         for proposed, taken in _PROPOSED_TYPES.items()
     )
-    declared_type = F.coalesce(F.when(F.col("non_null") > 0, F.coalesce(*all_fit)), F.lit("VARCHAR"))
+    first_fit = F.when(F.col("non_null") > 0, F.coalesce(*all_fit))
     return (
         by_type.groupBy("table_name", F.col("name").alias("column_name"))
         .agg(
@@ -205,7 +207,7 @@ def propose_columns(records: DataFrame, declared_names: Iterable[str]) -> DataFr
         .select(
             "table_name",
             "column_name",
-            declared_type.alias("declared_type"),
+            F.coalesce(first_fit, F.lit("VARCHAR")).alias("declared_type"),
             (F.col("non_null") < F.col("objects")).alias("is_nullable"),
             "non_null",
         )
@@ -216,21 +218,26 @@ def switch_impact(records: DataFrame, table: DeclaredTable) -> DataFrame:
     """For each field: the records and senders that would change sides if it alone were switched.
 
     A good record would be lost to any of its null fields; a bad one would be won back only by its
-    single null required field.
+    single null required field. Records are counted by their pattern of nulls, a digit to a field,
+    before the patterns are unfolded.
     """
+    digits = "".join(f", if(fields.{quoted(name)} IS NULL, '1', '0')" for name in table.field_names)
+    names, required = (text_array(listed) for listed in (table.field_names, table.required_names))
 
-    def deciding_fields(filled: Column) -> Column:
-        lacking = F.array_except(F.lit(table.required_names).cast("array<string>"), filled)
-        all_names = F.lit(table.field_names).cast("array<string>")
-        return F.when(F.size(lacking) == 0, F.array_except(all_names, filled)).when(
-            F.size(lacking) == 1, lacking
-        )
+    def null_fields(pattern: Column) -> Column:
+        return F.filter(names, lambda _, index: pattern[index] == "1")
 
-    deciding = bind(F.coalesce(filled_names(_message()), F.array()), deciding_fields)
+    lacking = F.array_intersect("null_fields", required)
+    is_good, is_nearly_good = F.size(lacking) == 0, F.size(lacking) == 1
+    deciding = F.when(is_good, F.col("null_fields")).when(is_nearly_good, lacking)
     moved = (
-        records.select("msg_key", F.explode(deciding).alias("column_name"))
-        .groupBy("column_name", "msg_key")
+        validate(records, table)
+        .groupBy("msg_key", F.expr(f"concat(''{digits})").alias("pattern"))
         .count()
+        .withColumn("null_fields", bind(F.split("pattern", ""), null_fields))
+        .select("msg_key", "count", F.explode(deciding).alias("column_name"))
+        .groupBy("column_name", "msg_key")
+        .agg(F.sum("count").alias("count"))
         .groupBy("column_name")
         .agg(F.sum("count").alias("records_moved"), F.count("msg_key").alias("senders_moved"))
     )

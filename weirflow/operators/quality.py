@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirflow.declarations import DeclaredTable
+from weirflow.frames import literal_frame
 from weirflow.functions.keys import sender
 from weirflow.functions.values import (
     MICROS_PER_SECOND,
@@ -20,7 +21,6 @@ from weirflow.functions.values import (
     readable_time,
     utc_date,
 )
-from weirflow.operators.frames import literal_frame
 from weirflow.operators.validation import validate
 
 ALERT_LOOKBACK_DAYS = 7

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.declarations import DeclaredTable
+from weirflow.frames import quoted
 from weirflow.functions.headers import headers_as_text, number_header
 from weirflow.functions.keys import KEY_FIELD, partition_of, string_key
 from weirflow.functions.values import as_text
-from weirflow.operators.frames import quoted
-from weirflow.operators.ordering import FILE_SLICE_BITS, SLICE, number_rows
+from weirflow.operators.ordering import SLICE, SLICE_BITS, number_rows
 
 ROW_ID_HEADER = "row-id"
 OLD_POSITION_SCHEMA = "old_partition int, old_offset bigint"
@@ -52,12 +52,14 @@ def reassign_partitions(records: DataFrame, partitions: int) -> DataFrame:
     A key goes where a producer would put it, and a record without one keeps its partition number
     as far as that exists. New offsets follow the old positions, so each key keeps its order.
     """
-    moved = records.withColumnsRenamed({"partition_no": "old_partition", "msg_offset": "old_offset"})
+    moved = records.withColumnsRenamed(
+        {"partition_no": "old_partition", "msg_offset": "old_offset"}
+    )
     by_key = partition_of(F.col("msg_key"), partitions)
     sliced = moved.withColumns(
         {
             "partition_no": F.coalesce(by_key, F.pmod("old_partition", F.lit(partitions))),
-            SLICE: F.struct("old_partition", F.shiftright("old_offset", FILE_SLICE_BITS)),
+            SLICE: F.struct("old_partition", F.shiftright("old_offset", SLICE_BITS)),
         }
     )
     numbered = number_rows(sliced, ["topic", "partition_no"], ["old_offset"], "msg_offset")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirflow.frames import evaluate_once, first_per_key
 from weirflow.functions.messages import field_kind, members, text_fields
 from weirflow.functions.values import ascii_lower, bind
-from weirflow.operators.frames import evaluate_once, first_per_key
 from weirflow.operators.joins import lookup
 from weirflow.operators.validation import flatten, validate
 from weirflow.storage import materialize
@@ -76,11 +76,9 @@ def _loose(name: Column) -> Column:
 
 def _candidates(message: Column) -> Column:
     """The non-null members whose names resemble that of any required field."""
-    wanted = [_loose(F.lit(name)) for name in EVENT_IDENTITY]
-    return F.filter(
-        members(message),
-        lambda member: member["text"].isNotNull() & _loose(member["name"]).isin(*wanted),
-    )
+    spellings = "|".join("_*".join(name.replace("_", "")) for name in EVENT_IDENTITY)
+    alike = members(message, named=lambda name: name.rlike(rf"(?i)\A_*({spellings})_*\z"))
+    return F.filter(alike, lambda member: member["text"].isNotNull())
 
 
 def _best_candidate(name: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirflow.declarations import PARSED_TYPES, DeclaredColumn, DeclaredTable
-from weirflow.operators.frames import collect_metadata, literal_frame
+from weirflow.frames import collect_metadata, for_each_column, literal_frame
 
 logger = logging.getLogger(__name__)
 
@@ -208,3 +208,30 @@ def map_topics(records: DataFrame, declared: DataFrame, allowed: Sequence[str])
             "records",
         )
     )
+
+
+def filled_before_and_after(rows: DataFrame, old_key: str, added: Sequence[str]) -> DataFrame:
+    """For each column of a widened table, its non-null values in the old and in the new rows.
+
+    The old rows are those with a value in `old_key`, which is itself left out.
+    """
+    places = [(name, no, name in added) for no, name in enumerate(rows.columns, start=1)]
+    schema = "column_name string, column_no int, added boolean"
+    is_old, filled = F.col("is_old"), F.col("filled")
+    counts = (
+        rows.groupBy(F.col(old_key).isNotNull().alias("is_old"))
+        .agg(for_each_column("count({0})", rows.columns).alias("counts"))
+        .select("is_old", F.posexplode("counts").alias("index", "filled"))
+        .groupBy((F.col("index") + 1).alias("column_no"))
+        .agg(
+            F.sum(F.when(is_old, filled)).alias("old_filled"),
+            F.sum(F.when(~is_old, filled)).alias("new_filled"),
+        )
+    )
+    return (
+        literal_frame(rows.sparkSession, places, schema)
+        .where(F.col("column_name") != old_key)
+        .join(counts, "column_no", "left")
+        .select("column_name", "column_no", "added", "old_filled", "new_filled")
+        .fillna(0)
+    )

@@ -10,15 +10,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirflow.frames import for_each_column, literal_frame
 from weirflow.functions.values import utc_date
 from weirflow.operators.events import INSTALL_ID, timed_events
-from weirflow.operators.frames import literal_frame, quoted
 from weirflow.operators.joins import MAX_BROADCAST_ROWS, lookup
 from weirflow.storage import StoragePath, materialize
 
 # HyperLogLog with 2**14 registers: at most 16 KB, with a standard error of 0.8%.
 REGISTER_BITS = 14
 DAYS_PER_WEEK = 7
+# The sketches of all input splits would be too many for one task, so this many share the merging.
+_MERGING_TASKS = 1_024
 
 
 def daily_install_sketches(stored: DataFrame) -> DataFrame:
@@ -47,16 +49,21 @@ def active_installs_from(sketches: DataFrame) -> DataFrame:
 
 def column_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each text column: its non-null values, about how many differ, and the longest."""
-    values = rows.select(F.posexplode(F.array(*map(quoted, columns))).alias("index", "value"))
     # The sketch would ignore '', so it is given hashes.
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), REGISTER_BITS))
+    summary = (
+        "struct(count({0}) AS filled, max(length({0})) AS longest, "
+        f"hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {REGISTER_BITS}) AS sketch)"
+    )
+    distinct = F.hll_sketch_estimate(F.hll_union_agg("summary.sketch"))
     profiles = (
-        values.where(F.col("value").isNotNull())
+        rows.groupBy(F.spark_partition_id() % _MERGING_TASKS)
+        .agg(for_each_column(summary, columns).alias("summaries"))
+        .select(F.posexplode("summaries").alias("index", "summary"))
         .groupBy("index")
         .agg(
-            F.count("*").alias("non_null"),
-            F.least(distinct, F.count("*")).alias("distinct_estimate"),
-            F.max(F.length("value")).alias("max_length"),
+            F.sum("summary.filled").alias("non_null"),
+            F.least(distinct, F.sum("summary.filled")).alias("distinct_estimate"),
+            F.max("summary.longest").alias("max_length"),
         )
     )
     names = literal_frame(rows.sparkSession, [*enumerate(columns)], "index int, column_name string")
@@ -70,8 +77,8 @@ def column_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 class BloomFilter:
     """A split-block Bloom filter kept as a table, so that it can outgrow any one machine.
 
-    A key picks a block of eight 64-bit words and sets one bit in each. With 32 keys to a block, that
-    is two bytes per key, about one unknown key in a thousand is taken for a known one.
+    A key picks a block of eight 64-bit words and sets one bit in each. With 32 keys to a block,
+    or two bytes per key, about one unknown key in a thousand is taken for a known one.
     """
 
     KEYS_PER_BLOCK = 32

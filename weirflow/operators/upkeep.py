@@ -6,6 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.declarations import DeclaredTable, optional
+from weirflow.frames import (
+    evaluate_once,
+    first_per_key,
+    for_each_column,
+    quoted,
+    text_array,
+    union_by_name,
+)
 from weirflow.functions.messages import field_kind, object_elements, parse_message, text_fields
 from weirflow.functions.values import (
     fingerprint,
@@ -14,9 +22,9 @@ from weirflow.functions.values import (
     readable_time,
     utc_date,
 )
-from weirflow.operators.frames import evaluate_once, first_per_key, quoted
 from weirflow.operators.joins import lookup
 from weirflow.operators.validation import good_rows, validate
+from weirflow.storage import materialize
 from weirflow.topics import APP_EVENTS, EVENT_IDENTITY
 
 PURCHASE_LINE = (optional("sku"), optional("units", "INTEGER"), optional("price", "FLOAT"))
@@ -43,7 +51,7 @@ def conflicts_by_column(stored: DataFrame, conflicting: DataFrame) -> DataFrame:
     events with two non-null values, and `only_in_later_copy` those whose first row has none.
     """
     columns = stored.drop("row_id").columns
-    rows = stored.select(_event(), "row_id", F.array(*map(quoted, columns)).alias("values"))
+    rows = stored.select(_event(), "row_id", for_each_column("{0}", columns).alias("values"))
     return (
         lookup(rows, conflicting.select("event"), ["event"])
         .groupBy("event", "values")
@@ -56,7 +64,7 @@ def conflicts_by_column(stored: DataFrame, conflicting: DataFrame) -> DataFrame:
             F.min_by("value", "row_id").isNull().alias("first_is_null"),
         )
         .where("contradicts OR (has_null AND contradicts IS NOT NULL)")
-        .groupBy(F.get(F.lit(columns), "index").alias("column_name"))
+        .groupBy(F.get(text_array(columns), "index").alias("column_name"))
         .agg(
             F.count("*").alias("events"),
             F.count_if("contradicts").alias("contradicting"),
@@ -72,12 +80,20 @@ def _event() -> Column:
 def unseen_events(records: DataFrame, stored: DataFrame) -> DataFrame:
     """All declared fields of the events that are not stored, each from its earliest good record.
 
-    Only the identity is parsed until it is clear which records are needed.
+    The choice is made on digests and positions alone. Only the chosen records are parsed in full,
+    and if they are few, as in a table that is nearly up to date, no message is shuffled.
     """
-    candidates = good_rows(validate(records, APP_EVENTS.narrowed()), *_ARRIVAL, "msg_value")
-    earliest = first_per_key(candidates, EVENT_IDENTITY, _ARRIVAL, ["msg_value"])
-    known = stored.select(*EVENT_IDENTITY).distinct()
-    return good_rows(validate(earliest.join(known, list(EVENT_IDENTITY), "left_anti"), APP_EVENTS))
+    candidates = good_rows(validate(records, APP_EVENTS.narrowed()), *_ARRIVAL)
+    known = stored.select(_event(), F.lit(True).alias("is_stored"))
+    chosen = (
+        union_by_name(candidates.select(_event(), F.struct(*_ARRIVAL).alias("arrival")), known)
+        .groupBy("event")
+        .agg(F.min("arrival").alias("first"), F.count("is_stored").alias("stored_rows"))
+        .where(F.col("stored_rows") == 0)
+        .select("first.partition_no", "first.msg_offset")
+    )
+    unseen = records.join(materialize(chosen, "unseen-events"), chosen.columns, "left_semi")
+    return good_rows(validate(unseen, APP_EVENTS))
 
 
 def recover_added_values(records: DataFrame, stored: DataFrame, table: DeclaredTable) -> DataFrame:
@@ -91,12 +107,11 @@ def recover_added_values(records: DataFrame, stored: DataFrame, table: DeclaredT
     candidates = logged.select(_event(), values, *_ARRIVAL)
     earliest = first_per_key(candidates, ["event"], _ARRIVAL, ["values"])
     telling = earliest.where(F.exists("values", F.isnotnull))
-    names = F.lit(added).cast("array<string>")
     return (
         lookup(stored.select(_event(), "row_id"), telling, ["event"])
         .select("row_id", F.posexplode("values").alias("index", "recovered_value"))
         .where(F.col("recovered_value").isNotNull())
-        .select("row_id", F.get(names, "index").alias("column_name"), "recovered_value")
+        .select("row_id", F.get(text_array(added), "index").alias("column_name"), "recovered_value")
     )
 
 

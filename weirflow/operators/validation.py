@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.declarations import DeclaredTable
+from weirflow.frames import evaluate_once
 from weirflow.functions.keys import sender
 from weirflow.functions.messages import SYNTAX_FAULT, field_names, parse_message
 from weirflow.functions.values import as_text, utc_date
-from weirflow.operators.frames import evaluate_once
 
 # The reason that the quarantine gives for every record.
 REJECT_REASON = "Required fields are missing"

@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirflow.frames import cached, collect_metadata, spread
 from weirflow.functions.headers import header_number
 from weirflow.functions.values import as_text
 from weirflow.operators import admission
-from weirflow.operators.frames import cached, collect_metadata, spread
 from weirflow.operators.records import (
     OLD_POSITION_SCHEMA,
     ROW_ID_HEADER,

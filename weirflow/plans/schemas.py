@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.operators import schemas
-from weirflow.operators.frames import filled_flags, literal_frame
 from weirflow.operators.validation import good_rows, validate
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sources.captured import read_declaration, read_log, read_log_spread, read_table
@@ -41,12 +40,16 @@ def reconcile_schemas(spark: SparkSession, data_dir: str, folder: str | None = N
         schemas.reconcile_catalog(*_declared_and_catalog(spark, data_dir)),
         folder or new_run_folder(spark, "reconciled-catalog"),
     )
-    added = reconciled.where(F.col("action") == "added")
+    if logger.isEnabledFor(logging.INFO):
+        _log_added(reconciled.where(F.col("action") == "added"))
+    return reconciled
+
+
+def _log_added(added: DataFrame) -> None:
     if added.isEmpty():
         logger.info("No table lacks a column")
     for column in added.select("database_name", "table_name", "column_name").toLocalIterator():
         logger.info("Table %s.%s has the new column %s", *column)
-    return reconciled
 
 
 def unapplied_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,21 +74,4 @@ def evolve_stored_table(spark: SparkSession, data_dir: str, folder: str | None =
         warehouse.append(table.name, good_rows(validate(records, table)), "log")
     if still_missing := warehouse.reconcile(table):
         raise RuntimeError(f"Table {table.name} did not keep its new columns {still_missing}")
-
-    written = warehouse.read(table.name)
-    places = [(name, no, name in added) for no, name in enumerate(written.columns, start=1)]
-    columns = literal_frame(spark, places, "column_name string, column_no int, added boolean")
-    flags = filled_flags(written.columns)
-    is_old = F.col("row_id").isNotNull()
-    counts = (
-        written.select("row_id", F.posexplode(flags).alias("index", "is_filled"))
-        .where("is_filled")
-        .groupBy((F.col("index") + 1).alias("column_no"))
-        .agg(F.count_if(is_old).alias("old_filled"), F.count_if(~is_old).alias("new_filled"))
-    )
-    return (
-        columns.where(F.col("column_name") != "row_id")
-        .join(counts, "column_no", "left")
-        .select(*columns.columns, "old_filled", "new_filled")
-        .fillna(0)
-    )
+    return schemas.filled_before_and_after(warehouse.read(table.name), "row_id", added)

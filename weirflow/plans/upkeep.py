@@ -1,4 +1,4 @@
-"""Maintenance of the stored tables. Each job leaves its input alone and writes to its own folder."""
+"""Maintenance of the stored tables. Each job writes to its own folder and not to its input."""
 
 from __future__ import annotations
 

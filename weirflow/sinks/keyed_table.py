@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from weirflow.operators.frames import literal_frame
+from weirflow.frames import literal_frame
 from weirflow.storage import OwnFolders, StoragePath
 
 Merge = Callable[[DataFrame], DataFrame]

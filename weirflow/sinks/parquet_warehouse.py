@@ -43,7 +43,7 @@ class ParquetWarehouse(Warehouse):
         self._save_schema(table, T.StructType([*self.schema(table), *columns]))
 
     def append(self, table: str, rows: DataFrame, load_id: str) -> None:
-        self._check_columns(table, rows)
+        self.check_columns(table, rows)
         self._load(table, load_id).create_once(rows.write.parquet)
 
     def append_routed(self, table: str, side_table: str, rows: DataFrame, load_id: str) -> None:
@@ -53,7 +53,7 @@ class ParquetWarehouse(Warehouse):
         """
         if self._load(side_table, load_id).exists():
             return
-        self._check_columns(table, rows.drop(DIVERTED))
+        self.check_columns(table, rows.drop(DIVERTED))
         sided = rows.withColumn(_SIDE, F.col(DIVERTED).isNotNull())
         routed = self._routing.create(load_id, sided.write.partitionBy(_SIDE).parquet)
         main, side = (routed / f"{_SIDE}={flag}" for flag in ("false", "true"))
@@ -73,11 +73,6 @@ class ParquetWarehouse(Warehouse):
     def _load(self, table: str, load_id: str) -> StoragePath:
         return self._root / f"{table}/load={load_id}"
 
-    def _check_columns(self, table: str, rows: DataFrame) -> None:
-        types = {field.name: field.dataType.simpleString() for field in self.schema(table)}
-        if misfits := [name for name, kind in rows.dtypes if types.get(name) != kind]:
-            raise ValueError(f"Table {table} lacks these columns or has other types: {misfits}")
-
     def _schemas(self, table: str) -> StoragePath:
         return self._root / f"{table}/_schema"
 

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weirflow.declarations import DeclaredTable, declared_type_of
-from weirflow.operators.frames import cached, literal_frame
+from weirflow.frames import cached, literal_frame
 from weirflow.operators.schemas import CATALOG_SCHEMA
 
 logger = logging.getLogger(__name__)
 
 DIVERTED = "__diverted"
+# The column in which a store without a folder per load keeps the load of each row.
+LOAD_COLUMN = "load_id"
 
 
 class Warehouse(ABC):
@@ -101,6 +103,12 @@ class Warehouse(ABC):
         existing = self.schema(table).names
         return T.StructType([field for field in wanted if field.name not in existing])
 
+    def check_columns(self, table: str, rows: DataFrame) -> None:
+        """Refuse rows that the table could not take without losing or converting a value."""
+        types = {field.name: field.dataType.simpleString() for field in self.schema(table)}
+        if misfits := [name for name, kind in rows.dtypes if types.get(name) != kind]:
+            raise ValueError(f"Table {table} lacks these columns or has other types: {misfits}")
+
     def copy_in(self, table: str, rows: DataFrame) -> None:
         """Start a table as a copy of existing rows."""
         self.ensure(table, rows.schema)

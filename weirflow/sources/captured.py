@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.declarations import DeclaredTable
-from weirflow.operators.frames import spread
+from weirflow.frames import spread
+from weirflow.offsets import POSITION
 from weirflow.operators.schemas import declarations_from
 from weirflow.sources.file_log import BATCH_BYTES_PER_CORE, FileLog
-from weirflow.sources.log import POSITION
 
 REQUEST_SCHEMA = (
     "request_id bigint, received_at timestamp, path_name string, remote_ip string, body string"

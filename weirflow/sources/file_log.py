@@ -9,18 +9,11 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirflow.frames import literal_frame
 from weirflow.functions.keys import partition_of
-from weirflow.operators.frames import literal_frame
-from weirflow.operators.ordering import FILE_SLICE_BITS, number_rows, slice_by_sequence
-from weirflow.sources.log import (
-    LOG_SCHEMA,
-    PARTITION,
-    StartPosition,
-    TopicLog,
-    at_or_after,
-    checked_start,
-    collect_offsets,
-)
+from weirflow.offsets import PARTITION, at_or_after, collect_offsets
+from weirflow.operators.ordering import number_rows, slice_by_sequence
+from weirflow.sources.log import LOG_SCHEMA, StartPosition, TopicLog, checked_start
 from weirflow.storage import StoragePath
 
 logger = logging.getLogger(__name__)
@@ -107,7 +100,7 @@ class FileLog(TopicLog):
             "topic string, partition_no int, end_offset bigint",
         )
         placed = messages.withColumn("partition_no", partition_no)
-        sliced = slice_by_sequence(placed, "sequence", FILE_SLICE_BITS)
+        sliced = slice_by_sequence(placed, "sequence")
         numbered = number_rows(sliced, PARTITION, ["sequence"], "place")
         offset = F.coalesce("end_offset", F.lit(0)) + F.col("place") - 1
         unknown_topic = F.raise_error(F.concat(F.lit("No such topic: "), "topic"))
@@ -124,7 +117,7 @@ class FileLog(TopicLog):
 
     def append(self, records: DataFrame, load_id: str) -> None:
         """Add records that already have their partitions and offsets."""
-        # The folders are named by copies of the two columns, so that every file holds whole records.
+        # Copies of the two columns name the folders, so that every file holds whole records.
         folders = {"topic_name": F.col("topic"), "partition": F.col("partition_no")}
         writer = records.withColumns(folders).write.partitionBy(*folders)
         (self._root / f"load={load_id}").create_once(writer.parquet)

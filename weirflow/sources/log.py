@@ -2,29 +2,21 @@
 
 from __future__ import annotations
 
-import operator
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from weirflow.operators.frames import collect_metadata
+from weirflow.offsets import Offsets
 
 LOG_SCHEMA = (
     "topic string, partition_no int, msg_offset bigint, msg_key binary, msg_value binary, "
     "msg_time timestamp, timestamp_type int, headers array<struct<key:string,value:binary>>"
 )
-PARTITION = ("topic", "partition_no")
-POSITION = (*PARTITION, "msg_offset")
 
-Offsets = Mapping[tuple[str, int], int]
 StartPosition = Literal["earliest", "latest"] | Offsets
 
-_MAX_PUSHED_COMPARISONS = 256
-
 
 class TopicLog(ABC):
     """Topics of keyed records, read as DataFrames with the columns of `LOG_SCHEMA`.
@@ -76,26 +68,3 @@ def checked_start(starting: StartPosition) -> StartPosition:
     if isinstance(starting, str) and starting not in ("earliest", "latest"):
         raise ValueError(f"Start at 'earliest', 'latest' or given offsets, not {starting!r}")
     return starting
-
-
-def collect_offsets(rows: DataFrame, offset: Column) -> dict[tuple[str, int], int]:
-    """The aggregate `offset` of each partition; partitions where it is null are left out."""
-    found = collect_metadata(rows.groupBy(*PARTITION).agg(offset), "partitions")
-    return {(topic, number): value for topic, number, value in found if value is not None}
-
-
-def at_or_after(offsets: Offsets) -> Column:
-    """Whether a record lies at or above its partition's offset; true if there is none.
-
-    Plain comparisons reach the Parquet scan, which then skips what lies below. With very many
-    partitions they would swamp the planner, so the offsets are looked up in a map instead.
-    """
-    topic, number, offset = map(F.col, POSITION)
-    if len(offsets) <= _MAX_PUSHED_COMPARISONS:
-        checks = ((topic != t) | (number != n) | (offset >= o) for (t, n), o in offsets.items())
-        return reduce(operator.and_, checks, F.lit(True))
-    by_partition = F.map_from_arrays(
-        F.lit([f"{t}/{n}" for t, n in offsets]), F.lit(list(offsets.values()))
-    )
-    start = F.try_element_at(by_partition, F.concat_ws("/", topic, number.cast("string")))
-    return F.coalesce(offset >= start, F.lit(True))

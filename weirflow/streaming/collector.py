@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirflow.frames import cached
 from weirflow.operators import admission
-from weirflow.operators.frames import cached
 from weirflow.sinks.keyed_table import KeyedTable
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sources.captured import stream_requests, table_path

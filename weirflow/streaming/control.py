@@ -37,7 +37,7 @@ class Batch:
 def start_query(
     writer: DataStreamWriter, checkpoint: str | None, interval: str | None = None
 ) -> StreamingQuery:
-    """Run a batch every `interval`, such as '30 seconds'; without one, drain the source and stop."""
+    """Run a batch every `interval`, such as '30 seconds'; without one, drain and stop."""
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from weirflow.declarations import DeclaredTable
-from weirflow.operators.frames import literal_frame, spread
+from weirflow.frames import literal_frame, spread
+from weirflow.offsets import POSITION
 from weirflow.operators.records import records_as_text
 from weirflow.operators.validation import flatten, good_rows, validate
 from weirflow.sinks.console import ROWS_SHOWN, console_writer
 from weirflow.sinks.csv_folder import csv_writer, read_csv
 from weirflow.sources.captured import captured_log
-from weirflow.sources.log import POSITION
 from weirflow.storage import new_run_folder
 from weirflow.streaming.control import start_query
 from weirflow.topics import APP_EVENTS, APP_TOPIC, EVENT_IDENTITY

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.declarations import DeclaredTable
+from weirflow.frames import union_by_name
 from weirflow.functions.headers import header_number
 from weirflow.operators.admission import REQUEST_ID_HEADER
-from weirflow.operators.frames import union_by_name
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sinks.warehouse import Warehouse
 from weirflow.sources.captured import stream_requests, table_path

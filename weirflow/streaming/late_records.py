@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from weirflow.frames import cached
 from weirflow.functions.values import MICROS_PER_SECOND, micros_between, millis_between
-from weirflow.operators.frames import cached
+from weirflow.offsets import PARTITION, POSITION
 from weirflow.operators.ordering import accumulate, running_max, slice_by_sequence
 from weirflow.sinks.keyed_table import KeyedTable
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
+from weirflow.sinks.warehouse import DIVERTED
 from weirflow.sources.captured import captured_log
-from weirflow.sources.log import LOG_SCHEMA, PARTITION, POSITION, TopicLog
+from weirflow.sources.log import LOG_SCHEMA, TopicLog
 from weirflow.storage import new_run_folder
 from weirflow.streaming.control import Batch, for_each_batch
 
@@ -62,9 +64,9 @@ class LatenessRouter:
             cached(_late(times.unionByName(self._clocks.read(before=batch.number)))) as late,
         ):
             logger.info("Batch %d has %d late records", batch.number, late.count())
-            timely = records.join(late, list(POSITION), "left_anti")
-            self._tables.append(TIMELY_TABLE, timely, batch.load_id)
-            self._tables.append(LATE_TABLE, records.join(late, list(POSITION)), batch.load_id)
+            diverted = F.when(F.col("high_time").isNotNull(), F.struct("*")).alias(DIVERTED)
+            routed = records.join(late, list(POSITION), "left").select(*records.columns, diverted)
+            self._tables.append_routed(TIMELY_TABLE, LATE_TABLE, routed, batch.load_id)
             self._clocks.upsert(times, batch.number)
 
 

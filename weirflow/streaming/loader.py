@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from weirflow.declarations import DeclaredTable
-from weirflow.operators.frames import cached, collect_metadata, literal_frame, spread
+from weirflow.frames import cached, collect_metadata, literal_frame, spread
+from weirflow.offsets import POSITION
 from weirflow.operators.validation import PathSource, flatten, reject_columns, validate
 from weirflow.sinks.warehouse import DIVERTED, Warehouse
-from weirflow.sources.log import LOG_SCHEMA, POSITION, StartPosition, TopicLog
+from weirflow.sources.log import LOG_SCHEMA, StartPosition, TopicLog
 from weirflow.streaming.control import Batch, first_start_position, for_each_batch
 from weirflow.topics import DEFAULT_DECLARATIONS, QUARANTINE, table_name_of, tables_for
 

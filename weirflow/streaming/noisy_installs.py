@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirflow.frames import evaluate_once
 from weirflow.functions.messages import text_fields
 from weirflow.operators.events import INSTALL_ID
-from weirflow.operators.frames import evaluate_once
 from weirflow.sinks.keyed_table import KeyedTable
 from weirflow.sources.captured import captured_log
 from weirflow.sources.log import TopicLog

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirflow.frames import cached, evaluate_once
 from weirflow.functions.messages import text_fields
 from weirflow.functions.values import MICROS_PER_SECOND, SECONDS_PER_HOUR
-from weirflow.operators.frames import cached, evaluate_once
 from weirflow.operators.ordering import accumulate, running_min, running_sum, slice_by_range
 from weirflow.operators.validation import good_rows, validate
 from weirflow.sinks.keyed_table import KeyedTable
@@ -89,13 +89,14 @@ def count_confirmations(notices: DataFrame) -> DataFrame:
     }
     sliced = slice_by_range(points, ["order"], order)
     confirmations = F.sum(-sign * F.col("later"))
+    first_confirmed = F.when(confirmations > 0, F.timestamp_micros(F.min("next")))
     return (
         accumulate(sliced, ["order"], order, from_here_on, descending=True)
         .where(sign != 0)
         .groupBy(*_PURCHASE)
         .agg(
             confirmations.alias("confirmations"),
-            F.when(confirmations > 0, F.timestamp_micros(F.min("next"))).alias("first_confirmed_at"),
+            first_confirmed.alias("first_confirmed_at"),
         )
     )
 

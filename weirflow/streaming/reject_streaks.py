@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from weirflow.frames import cached
 from weirflow.functions.keys import sender
-from weirflow.operators.frames import cached
 from weirflow.operators.ordering import accumulate, running_min, slice_by_sequence
 from weirflow.operators.validation import validate
 from weirflow.sinks.keyed_table import KeyedTable
