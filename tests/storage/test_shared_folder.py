@@ -21,7 +21,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_failed_write_leaves_nothing_visible_and_can_be_repeated(spark, tmp_path):
+def test_a_failed_write_leaves_nothing_and_can_be_repeated(spark, tmp_path):
     def fail_halfway(path):
         make(path)
         raise ConnectionError
@@ -29,7 +29,7 @@ def test_a_failed_write_leaves_nothing_visible_and_can_be_repeated(spark, tmp_pa
     root = StoragePath(spark, str(tmp_path))
     with pytest.raises(ConnectionError):
         (root / "output").create_once(fail_halfway)
-    assert root.names() == []
+    assert not any(tmp_path.iterdir())
     assert (root / "output").create_once(make)
     assert not (root / "output").create_once(fail_halfway)
     assert root.names() == ["output"]

@@ -13,7 +13,7 @@ from weirflow.frames import literal_frame
 from weirflow.operators.schemas import declared_frame, plan_migration
 from weirflow.sinks.catalog_warehouse import CatalogWarehouse
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
-from weirflow.sinks.sql_warehouse import Database, SqlWarehouse, embedded_database
+from weirflow.sinks.sql_warehouse import DIALECTS, Database, SqlWarehouse, embedded_database
 from weirflow.sinks.warehouse import DIVERTED
 
 NOTES = DeclaredTable("notes", (generated_key(), required("text")))
@@ -148,3 +148,9 @@ def test_connection_options_follow_the_url_and_the_password_is_not_shown():
     assert "made-up" not in repr(remote)
     with pytest.raises(ValueError, match="postgresql"):
         Database("jdbc:unknown:events").options()
+
+
+def test_a_nul_character_cannot_block_a_load_into_postgresql(spark):
+    rows = notes(spark, "a\0b", None)
+    assert bag(DIALECTS["postgresql"].storable(rows), "text") == {"a\ufffdb": 1, None: 1}
+    assert DIALECTS["derby"].storable(rows) is rows

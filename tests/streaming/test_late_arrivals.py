@@ -6,6 +6,8 @@ import pytest
 
 from tests.support.compare import bag
 from tests.support.rows import NOON, event, order_change, record, time_text
+from weirflow.sources.captured import captured_log
+from weirflow.streaming.late_records import LatenessRouter
 from weirflow.streaming.purchases import stream_match_purchases
 from weirflow.streaming.reject_streaks import stream_reject_streaks
 from weirflow.streaming.sessions import stream_sessions
@@ -60,3 +62,17 @@ def test_a_streak_grows_across_runs_until_its_own_sender_recovers(deliver):
     assert bag(ongoing, *columns) == {(0, 9, 3, False): 1}
     ended = deliver(stream_reject_streaks, record(10, event()))
     assert bag(ended, *columns) == {(0, 9, 3, True): 1}
+
+
+def test_a_partition_s_clock_outlasts_a_run_and_no_record_is_dropped(spark, feed, tmp_path):
+    def route(*records):
+        feed.add(topic_log=records)
+        router = LatenessRouter(spark, str(tmp_path / "state"))
+        return router.catch_up(captured_log(spark, str(feed))), router.timely()
+
+    route(record(0, "first", time=after(11)))
+    late, timely = route(
+        record(1, "late"), record(2, "just in time", time=after(1)), record(0, "apart", partition=1)
+    )
+    assert bag(late, "msg_value", "late_seconds") == {(b"late", 660): 1}
+    assert bag(timely, "msg_value") == {b"first": 1, b"just in time": 1, b"apart": 1}

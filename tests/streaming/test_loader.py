@@ -5,14 +5,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.compare import bag
-from tests.support.rows import record
+from tests.support.rows import NOON, order_change, record
 from weirflow.declarations import DeclaredTable, optional, required
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sources.captured import captured_log
 from weirflow.sources.file_log import FileLog
 from weirflow.streaming.control import await_first_to_end
 from weirflow.streaming.loader import PROGRESS_TABLE, Loader
-from weirflow.topics import QUARANTINE
+from weirflow.topics import PLAY_TOPIC, PLAY_TRANSACTIONS, QUARANTINE
 
 TOPIC = "page-views"
 VIEWS = DeclaredTable("pageviews", (required("page"), optional("seconds", "INTEGER")))
@@ -94,6 +94,17 @@ def test_the_two_sides_can_run_as_queries_of_their_own(feed, warehouse, drain):
     assert_holds(warehouse, 0, 2, 3)
 
 
+def test_retries_are_told_by_their_typed_values_and_bad_records_all_stay(spark, feed, warehouse):
+    same = ["2025-02-10T12:00:00Z", "2025-02-10T13:00:00+01:00"]
+    times = [*same, "2025-02-10T12:00:00.000001Z", "never", "never"]
+    changes = (order_change(changed_at=time) for time in times)
+    feed.add(topic_log=[record(n, change, PLAY_TOPIC) for n, change in enumerate(changes)])
+    Loader(warehouse, drop_retries=True).backfill(captured_log(spark, str(feed)), "history")
+    stored = bag(warehouse.read(PLAY_TRANSACTIONS.name), "changed_at")
+    assert stored == {NOON: 1, NOON.replace(microsecond=1): 1}
+    assert bag(warehouse.read(QUARANTINE.name), "log_offset") == {3: 1, 4: 1}
+
+
 def test_a_backlog_is_loaded_in_bounded_batches(spark, feed, warehouse, tmp_path):
     for first in (0, 3):
         feed.add(topic_log=views(first, first + 1, first + 2))

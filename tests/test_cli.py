@@ -4,10 +4,12 @@ from tests.support.compare import bag
 from tests.support.rows import event, record, request
 from weirflow.cli import main
 from weirflow.cli.arguments import start_position
+from weirflow.cli.commands import MONITORS
 from weirflow.jobs import all_jobs
 from weirflow.sinks.catalog_warehouse import CatalogWarehouse
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sinks.sql_warehouse import SqlWarehouse, embedded_database
+from weirflow.streaming.monitor import Monitor
 from weirflow.topics import APP_EVENTS, QUARANTINE
 
 DECLARATIONS = """\
@@ -72,6 +74,12 @@ def test_watch_and_export(weirflow, tmp_path, capsys):
     assert file.read_text() == "partition_no,msg_offset,event_name\n0,5,app_open\n"
 
 
+def test_a_monitor_shows_its_result_once_the_log_is_drained(weirflow, capsys):
+    weirflow("monitor install-profiles --log ~/feed/topic_log.parquet --checkpoint ~/state")
+    assert "install-1" in capsys.readouterr().out
+    assert set(MONITORS.values()) == set(Monitor.__subclasses__())
+
+
 def test_run_writes_the_result_of_a_job(spark, weirflow, tmp_path):
     weirflow("run route_totals ~/feed --output ~/totals")
     assert bag(spark.read.parquet(str(tmp_path / "totals")), "good", "bad") == {(1, 1): 1}

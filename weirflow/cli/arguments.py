@@ -40,6 +40,8 @@ def build_parser() -> ArgumentParser:
     command(commands.watch, _log, _one_topic, _starting, _interval)
     export = command(commands.export, _log, _one_topic, _checkpoint, _starting, _interval)
     export.add_argument("--output", required=True, help="the folder of the CSV files")
+    monitor = command(commands.monitor, _log, _checkpoint, _interval)
+    monitor.add_argument("name", choices=commands.MONITORS)
     command(commands.jobs)
     run = command(commands.run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name that `jobs` lists")
@@ -115,6 +117,9 @@ def _loader(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--path-from", choices=["key", "topic"], default="key", help="the quarantine's `path`"
     )
+    parser.add_argument(
+        "--drop-retries", action="store_true", help="store equal required fields only once"
+    )
     parser.add_argument(
         "--report-progress", action="store_true", help="add a row per batch to `loadprogress`"
     )

@@ -26,9 +26,31 @@ from weirflow.streaming import exports
 from weirflow.streaming.collector import Collector
 from weirflow.streaming.control import first_start_position, start_query
 from weirflow.streaming.ingest import Ingestion
+from weirflow.streaming.late_records import LatenessRouter
 from weirflow.streaming.loader import Loader
+from weirflow.streaming.monitor import Monitor
+from weirflow.streaming.noisy_installs import NoisyInstalls
+from weirflow.streaming.orders import OrderBook
+from weirflow.streaming.profiles import InstallProfiles
+from weirflow.streaming.purchases import PurchaseMatches
+from weirflow.streaming.reject_rate import SlidingRejectRate
+from weirflow.streaming.reject_streaks import RejectStreaks
+from weirflow.streaming.sessions import Sessions
+from weirflow.streaming.silences import SenderSilences
 from weirflow.topics import DEFAULT_DECLARATIONS, tables_for
 
+MONITORS: dict[str, type[Monitor]] = {
+    "install-profiles": InstallProfiles,
+    "late-records": LatenessRouter,
+    "noisy-installs": NoisyInstalls,
+    "orders": OrderBook,
+    "purchase-matches": PurchaseMatches,
+    "reject-rate": SlidingRejectRate,
+    "reject-streaks": RejectStreaks,
+    "sessions": Sessions,
+    "silences": SenderSilences,
+}
+
 
 def collect(spark: SparkSession, options: Namespace) -> None:
     """Follow the captured posts, and publish the accepted ones to their topics."""
@@ -95,6 +117,13 @@ def export(spark: SparkSession, options: Namespace) -> None:
     query.awaitTermination()
 
 
+def monitor(spark: SparkSession, options: Namespace) -> None:
+    """Keep one of the stateful results up to date, and show it once the log is drained."""
+    stream = MONITORS[options.name](spark, options.checkpoint)
+    stream.start(_log(spark, options), options.interval).awaitTermination()
+    stream.read().show()
+
+
 def jobs() -> None:
     """List the jobs that `run` knows."""
     for module, found in groupby(all_jobs().values(), lambda job: job.__module__):
@@ -157,5 +186,6 @@ def _loader(spark: SparkSession, options: Namespace) -> Loader:
         options.topics,
         _declarations(spark, options),
         path_from=options.path_from,
+        drop_retries=options.drop_retries,
         report_progress=options.report_progress,
     )

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
+# The options under which Spark writes times to JSON and CSV without losing the microseconds.
+EXACT_UTC_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"

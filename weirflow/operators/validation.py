@@ -29,10 +29,14 @@ def validate(records: DataFrame, table: DeclaredTable, message: str = "msg_value
     it stays a struct so that a field named `topic` or `key` cannot clash with the record's own.
     """
     parsed = parse_message(F.col(message).cast("string"), table.fields)
-    present = (F.col("fields")[name].isNotNull() for name in table.required_names)
-    return evaluate_once(records, "fields", parsed).withColumn(
-        "is_good", reduce(operator.and_, present, F.lit(True))
-    )
+    is_good = has_required(F.col("fields"), table)
+    return evaluate_once(records, "fields", parsed).withColumn("is_good", is_good)
+
+
+def has_required(fields: Column, table: DeclaredTable) -> Column:
+    """Whether every required field of a parsed message is non-null."""
+    present = (fields[name].isNotNull() for name in table.required_names)
+    return reduce(operator.and_, present, F.lit(True))
 
 
 def required_probe(table: DeclaredTable) -> Column:

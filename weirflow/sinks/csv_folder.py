@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from weirflow.functions.values import EXACT_UTC_TIMES
+
 # RFC 4180 quoting. Null is an empty field and '' is a pair of quotes; no text has special meaning.
 _FORMAT = {
     "header": "true",
@@ -15,8 +17,7 @@ _FORMAT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timeZone": "UTC",
+    **EXACT_UTC_TIMES,
 }
 
 

@@ -92,7 +92,11 @@ class StoragePath:
             return False
         parent = self._fs.makeQualified(self._path).getParent().toString()
         staging = StoragePath(self._spark, f"{parent}/_staging-{uuid.uuid4().hex}")
-        write(str(staging))
+        try:
+            write(str(staging))
+        except Exception:
+            self._fs.delete(staging._path, True)
+            raise
         staging.move_to(self)
         return True
 

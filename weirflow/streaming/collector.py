@@ -14,7 +14,8 @@ from weirflow.sources.captured import stream_requests, table_path
 from weirflow.sources.file_log import FileLog
 from weirflow.sources.log import TopicLog
 from weirflow.storage import new_run_folder
-from weirflow.streaming.control import Batch, drop_repeats, for_each_batch
+from weirflow.streaming.control import Batch, for_each_batch
+from weirflow.streaming.repeats import drop_repeats
 from weirflow.topics import ALLOWED_TOPICS, DEFAULT_PARTITIONS
 
 REFUSED_TABLE = "refusedrequests"

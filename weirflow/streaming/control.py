@@ -8,7 +8,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirflow.sources.log import StartPosition, TopicLog
@@ -21,7 +20,6 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-COPY_SALTS = 64
 _POLL_SECONDS = 1
 
 
@@ -92,16 +90,6 @@ def first_start_position(
     return saved if isinstance(saved, str) else {tuple(where): offset for where, offset in saved}
 
 
-def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key for the whole life of a stream, across batches and restarts.
-
-    Spark does not thin out copies before it shuffles them, so a flood of one key would land in one
-    task. Copies are therefore first dropped among those that were read together, which leaves few.
-    """
-    dealt = stream.withColumn("copy_salt", F.spark_partition_id() % COPY_SALTS)
-    return dealt.dropDuplicates([*keys, "copy_salt"]).drop("copy_salt").dropDuplicates(list(keys))
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state defaults that the session leaves open while a query copies its settings."""

@@ -18,8 +18,8 @@ from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sinks.warehouse import DIVERTED
 from weirflow.sources.captured import captured_log
 from weirflow.sources.log import LOG_SCHEMA, TopicLog
-from weirflow.storage import new_run_folder
 from weirflow.streaming.control import Batch, for_each_batch
+from weirflow.streaming.monitor import Monitor
 
 logger = logging.getLogger(__name__)
 
@@ -30,37 +30,38 @@ LATE_SCHEMA = f"{LOG_SCHEMA}, high_time timestamp, late_seconds bigint"
 CLOCK_SCHEMA = "topic string, partition_no int, msg_offset bigint, msg_time timestamp"
 
 
-class LatenessRouter:
+class LatenessRouter(Monitor):
     """Writes every record to the timely table or, instead of dropping it, to the late one.
 
     A partition's clock is the greatest time at a lower offset. Unlike a watermark it moves with
     every record and for each partition alone, so the borders of batches do not matter.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._checkpoint = f"{folder}/checkpoint"
-        self._tables = ParquetWarehouse(spark, f"{folder}/tables")
-        self._clocks = KeyedTable(spark, f"{folder}/clocks", CLOCK_SCHEMA, _furthest)
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self._tables = ParquetWarehouse(spark, f"{self.folder}/tables")
+        self._clocks = KeyedTable(spark, f"{self.folder}/clocks", CLOCK_SCHEMA, _furthest)
 
     def start(self, log: TopicLog, interval: str | None = None) -> StreamingQuery:
         self._tables.ensure(TIMELY_TABLE, StructType.fromDDL(LOG_SCHEMA))
         self._tables.ensure(LATE_TABLE, StructType.fromDDL(LATE_SCHEMA))
         records = log.stream(in_offset_order=True)
-        return for_each_batch(records, self._route, self._checkpoint, interval)
+        return for_each_batch(records, self._route, self.checkpoint, interval)
 
     def timely(self) -> DataFrame:
+        """The records that were not late, unchanged."""
         return self._tables.read(TIMELY_TABLE)
 
-    def late(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The late records, with the clock that they met and how far behind it they were."""
         return self._tables.read(LATE_TABLE)
 
     def _route(self, batch: Batch) -> None:
         # Lateness is decided on positions and times alone. Late records are normally few enough for
-        # Spark to broadcast their positions, and then no message is shuffled.
-        times = batch.rows.select(*POSITION, "msg_time")
+        # Spark to broadcast their positions, and then no message is cached or shuffled.
+        records = batch.rows
         with (
-            cached(batch.rows) as records,
+            cached(records.select(*POSITION, "msg_time")) as times,
             cached(_late(times.unionByName(self._clocks.read(before=batch.number)))) as late,
         ):
             logger.info("Batch %d has %d late records", batch.number, late.count())
@@ -91,6 +92,5 @@ def _furthest(times: DataFrame) -> DataFrame:
 
 def stream_late_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Divert records that arrive far behind their partition's clock to a side table."""
-    router = LatenessRouter(spark, folder or new_run_folder(spark, "late-records"))
-    router.start(captured_log(spark, data_dir)).awaitTermination()
-    return router.late().select(*POSITION, "msg_time", "high_time", "late_seconds")
+    late = LatenessRouter(spark, folder).catch_up(captured_log(spark, data_dir))
+    return late.select(*POSITION, "msg_time", "high_time", "late_seconds")

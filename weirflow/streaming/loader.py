@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from weirflow.operators.validation import PathSource, flatten, reject_columns, v
 from weirflow.sinks.warehouse import DIVERTED, Warehouse
 from weirflow.sources.log import LOG_SCHEMA, StartPosition, TopicLog
 from weirflow.streaming.control import Batch, first_start_position, for_each_batch
+from weirflow.streaming.repeats import without_retries
 from weirflow.topics import DEFAULT_DECLARATIONS, QUARANTINE, table_name_of, tables_for
 
 logger = logging.getLogger(__name__)
@@ -46,6 +47,7 @@ class Loader:
         extra_columns: More columns for the rows of both sides, computed from the record.
         keep: A condition on the record and its `is_good`; other records are not written.
         path_from: Whether the quarantine's `path` is the record's key or its topic.
+        drop_retries: Whether good records with equal required fields are stored only once.
         report_progress: Whether each batch adds a row to the table `loadprogress`.
     """
 
@@ -55,6 +57,7 @@ class Loader:
     extra_columns: Mapping[str, Column] = field(default_factory=dict)
     keep: Column | None = None
     path_from: PathSource = "key"
+    drop_retries: bool = False
     report_progress: bool = False
     _reconciled: set[str] = field(default_factory=set, init=False, repr=False)
 
@@ -64,22 +67,20 @@ class Loader:
         checkpoint: str,
         starting: StartPosition = "latest",
         interval: str | None = None,
-        prepare: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Reconcile the tables and stream into them, after `prepare` if that is given.
+        """Reconcile the tables and stream into them.
 
         `starting` applies to the first start only; from then on the checkpoint decides.
         """
         self.reconcile()
         position = first_start_position(log, self.topics, starting, checkpoint)
-        records = log.stream(*self.topics, starting=position)
-        prepared = prepare(records) if prepare else records
-        return for_each_batch(prepared, self._load_micro_batch, checkpoint, interval)
+        records = self._distinct(log.stream(*self.topics, starting=position))
+        return for_each_batch(records, self._load_micro_batch, checkpoint, interval)
 
     def backfill(self, log: TopicLog, load_id: str) -> None:
         """Load all that the topics hold as one batch. Repeating a `load_id` adds nothing."""
         self.reconcile()
-        self._load(Batch(log.batch(*self.topics), 0, load_id))
+        self._load(Batch(self._distinct(log.batch(*self.topics)), 0, load_id))
 
     def reconcile(self) -> None:
         """Create the tables that are missing and add the columns that existing ones lack."""
@@ -88,6 +89,12 @@ class Loader:
         if self.report_progress:
             self.warehouse.ensure(PROGRESS_TABLE, StructType.fromDDL(PROGRESS_SCHEMA))
 
+    def _distinct(self, records: DataFrame) -> DataFrame:
+        if not self.drop_retries:
+            return records
+        tables = tables_for(self.topics, self.declarations) or self.declarations
+        return without_retries(records, tables.values())
+
     def _carried(self) -> list[Column]:
         extra = (column.alias(name) for name, column in self.extra_columns.items())
         return [*log_position(), *extra]

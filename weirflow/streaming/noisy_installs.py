@@ -12,8 +12,8 @@ from weirflow.operators.events import INSTALL_ID
 from weirflow.sinks.keyed_table import KeyedTable
 from weirflow.sources.captured import captured_log
 from weirflow.sources.log import TopicLog
-from weirflow.storage import new_run_folder
 from weirflow.streaming.control import Batch, for_each_batch
+from weirflow.streaming.monitor import Monitor
 from weirflow.topics import APP_TOPIC
 
 NOISY_SHARE = 0.004
@@ -23,16 +23,16 @@ _CANDIDATES = 500
 SUMMARY_SCHEMA = "candidates array<struct<item:string,count:bigint>>, total_records bigint"
 
 
-class NoisyInstalls:
+class NoisyInstalls(Monitor):
     """The installs with more than `NOISY_SHARE` of the records, valid or not.
 
     The whole state is one frequent-items sketch of fixed size. Every task fills its own, and the
     stream merges them into the one that it keeps in its checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._checkpoint = f"{folder}/checkpoint"
-        self._summary = KeyedTable(spark, f"{folder}/summary", SUMMARY_SCHEMA)
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self._summary = KeyedTable(spark, f"{self.folder}/summary", SUMMARY_SCHEMA)
 
     def start(self, log: TopicLog, interval: str | None = None) -> StreamingQuery:
         install_id = text_fields(F.col("msg_value").cast("string"), [INSTALL_ID])[INSTALL_ID]
@@ -42,7 +42,7 @@ class NoisyInstalls:
             .where(F.col(INSTALL_ID).isNotNull())
             .agg(most_frequent.alias("candidates"), F.count("*").alias("total_records"))
         )
-        return for_each_batch(summary, self._publish, self._checkpoint, interval, "complete")
+        return for_each_batch(summary, self._publish, self.checkpoint, interval, "complete")
 
     def read(self) -> DataFrame:
         """One row per noisy install, with its estimated records and the exact total."""
@@ -60,6 +60,4 @@ def approx_noisy_installs(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Find the installs that flood the topic while the stream runs, in bounded memory."""
-    noisy = NoisyInstalls(spark, folder or new_run_folder(spark, "noisy-installs"))
-    noisy.start(captured_log(spark, data_dir)).awaitTermination()
-    return noisy.read()
+    return NoisyInstalls(spark, folder).catch_up(captured_log(spark, data_dir))

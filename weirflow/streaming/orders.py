@@ -12,8 +12,8 @@ from weirflow.sinks.keyed_table import KeyedTable
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sources.captured import captured_log
 from weirflow.sources.log import TopicLog
-from weirflow.storage import new_run_folder
 from weirflow.streaming.control import Batch, for_each_batch
+from weirflow.streaming.monitor import Monitor
 from weirflow.topics import PLAY_TOPIC, PLAY_TRANSACTIONS, QUARANTINE
 
 ORDER_SCHEMA = (
@@ -22,21 +22,21 @@ ORDER_SCHEMA = (
 )
 
 
-class OrderBook:
+class OrderBook(Monitor):
     """Upserts each order's latest change and quarantines the bad records.
 
     The latest change is the one with the greatest changed_at, and of a tie the last in the log.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._checkpoint = f"{folder}/checkpoint"
-        self._tables = ParquetWarehouse(spark, f"{folder}/tables")
-        self._orders = KeyedTable(spark, f"{folder}/orders", ORDER_SCHEMA, _latest_change)
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self._tables = ParquetWarehouse(spark, f"{self.folder}/tables")
+        self._orders = KeyedTable(spark, f"{self.folder}/orders", ORDER_SCHEMA, _latest_change)
 
     def start(self, log: TopicLog, interval: str | None = None) -> StreamingQuery:
         self._tables.reconcile(QUARANTINE)
         validated = validate(log.stream(PLAY_TOPIC), PLAY_TRANSACTIONS.narrowed("price"))
-        return for_each_batch(validated, self._upsert, self._checkpoint, interval)
+        return for_each_batch(validated, self._upsert, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
         """One row per order, with the number of `notices` that were received for it."""
@@ -64,6 +64,4 @@ def _latest_change(changes: DataFrame) -> DataFrame:
 
 def upsert_order_state(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep one current row per store order by upserting the stream of its state changes."""
-    orders = OrderBook(spark, folder or new_run_folder(spark, "orders"))
-    orders.start(captured_log(spark, data_dir)).awaitTermination()
-    return orders.read()
+    return OrderBook(spark, folder).catch_up(captured_log(spark, data_dir))

@@ -11,8 +11,8 @@ from weirflow.operators.validation import good_rows, validate
 from weirflow.sinks.keyed_table import KeyedTable
 from weirflow.sources.captured import captured_log, read_table
 from weirflow.sources.log import TopicLog
-from weirflow.storage import new_run_folder
 from weirflow.streaming.control import Batch, for_each_batch
+from weirflow.streaming.monitor import Monitor
 from weirflow.topics import APP_EVENTS, APP_TOPIC
 
 PROFILE_SCHEMA = (
@@ -22,16 +22,16 @@ PROFILE_SCHEMA = (
 )
 
 
-class InstallProfiles:
+class InstallProfiles(Monitor):
     """Each install's first and last event and its latest account.
 
     Every part of a profile is a minimum or a maximum, so repeats and the order of arrival do not
     matter, and history and log may overlap.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._checkpoint = f"{folder}/checkpoint"
-        self._profiles = KeyedTable(spark, f"{folder}/profiles", PROFILE_SCHEMA, _combine)
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self._profiles = KeyedTable(spark, f"{self.folder}/profiles", PROFILE_SCHEMA, _combine)
 
     def seed(self, stored: DataFrame) -> None:
         """Write the first profiles from the stored events, unless there are profiles already."""
@@ -39,7 +39,7 @@ class InstallProfiles:
 
     def start(self, log: TopicLog, interval: str | None = None) -> StreamingQuery:
         events = good_rows(validate(log.stream(APP_TOPIC), APP_EVENTS.narrowed("customer_user_id")))
-        return for_each_batch(_as_profiles(events), self._upsert, self._checkpoint, interval)
+        return for_each_batch(_as_profiles(events), self._upsert, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
         """One row per install."""
@@ -77,7 +77,6 @@ def stream_install_profiles(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Keep a profile per install, seeded from the stored events and upserted from the stream."""
-    profiles = InstallProfiles(spark, folder or new_run_folder(spark, "profiles"))
+    profiles = InstallProfiles(spark, folder)
     profiles.seed(read_table(spark, data_dir, "stored_events"))
-    profiles.start(captured_log(spark, data_dir)).awaitTermination()
-    return profiles.read()
+    return profiles.catch_up(captured_log(spark, data_dir))

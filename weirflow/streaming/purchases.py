@@ -15,8 +15,8 @@ from weirflow.sinks.keyed_table import KeyedTable
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sources.captured import captured_log
 from weirflow.sources.log import TopicLog
-from weirflow.storage import new_run_folder
 from weirflow.streaming.control import Batch, for_each_batch
+from weirflow.streaming.monitor import Monitor
 from weirflow.topics import APP_EVENTS, APP_TOPIC, PLAY_TOPIC
 
 TOLERANCE_MICROS = SECONDS_PER_HOUR * MICROS_PER_SECOND
@@ -28,7 +28,7 @@ MATCH_SCHEMA = (
 _PURCHASE = ("partition_no", "msg_offset", "order_id")
 
 
-class PurchaseMatches:
+class PurchaseMatches(Monitor):
     """For each purchase on Android, the confirmations of its order within an hour either way.
 
     A join of the two streams would pair every retry of a purchase with every repeat of its
@@ -36,16 +36,16 @@ class PurchaseMatches:
     again for the purchases near its own times, so either side may come first and however late.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._checkpoint = f"{folder}/checkpoint"
-        self._tables = ParquetWarehouse(spark, f"{folder}/tables")
-        self._matches = KeyedTable(spark, f"{folder}/matches", MATCH_SCHEMA, _best_known)
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self._tables = ParquetWarehouse(spark, f"{self.folder}/tables")
+        self._matches = KeyedTable(spark, f"{self.folder}/matches", MATCH_SCHEMA, _best_known)
 
     def start(self, log: TopicLog, interval: str | None = None) -> StreamingQuery:
         purchases = _purchases(log.stream(APP_TOPIC))
         notices = purchases.unionByName(_confirmations(log.stream(PLAY_TOPIC)))
         self._tables.ensure(NOTICES_TABLE, notices.schema)
-        return for_each_batch(notices, self._match, self._checkpoint, interval)
+        return for_each_batch(notices, self._match, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
         """One row per purchase record, matched or not."""
@@ -142,6 +142,4 @@ def stream_match_purchases(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Match the apps' purchases with the store's confirmations as both streams arrive."""
-    matches = PurchaseMatches(spark, folder or new_run_folder(spark, "purchase-matches"))
-    matches.start(captured_log(spark, data_dir)).awaitTermination()
-    return matches.read()
+    return PurchaseMatches(spark, folder).catch_up(captured_log(spark, data_dir))

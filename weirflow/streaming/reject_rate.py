@@ -10,8 +10,8 @@ from weirflow.operators.validation import validate
 from weirflow.sinks.keyed_table import KeyedTable
 from weirflow.sources.captured import captured_log
 from weirflow.sources.log import TopicLog
-from weirflow.storage import new_run_folder
 from weirflow.streaming.control import Batch, for_each_batch
+from weirflow.streaming.monitor import Monitor
 from weirflow.topics import APP_EVENTS, APP_TOPIC
 
 WINDOW_LENGTH = "1 hour"
@@ -19,12 +19,12 @@ WINDOW_STEP = "15 minutes"
 WINDOW_SCHEMA = "window_start timestamp, partition_no int, records bigint, bad bigint"
 
 
-class SlidingRejectRate:
+class SlidingRejectRate(Monitor):
     """Upserts the windows that each batch changes. There is no watermark, so late records count."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._checkpoint = f"{folder}/checkpoint"
-        self._windows = KeyedTable(spark, f"{folder}/windows", WINDOW_SCHEMA, _latest_counts)
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self._windows = KeyedTable(spark, f"{self.folder}/windows", WINDOW_SCHEMA, _latest_counts)
 
     def start(self, log: TopicLog, interval: str | None = None) -> StreamingQuery:
         counts = (
@@ -33,7 +33,7 @@ class SlidingRejectRate:
             .agg(F.count("*").alias("records"), F.count_if(~F.col("is_good")).alias("bad"))
             .select(F.col("window.start").alias("window_start"), "partition_no", "records", "bad")
         )
-        return for_each_batch(counts, self._upsert, self._checkpoint, interval, "update")
+        return for_each_batch(counts, self._upsert, self.checkpoint, interval, "update")
 
     def read(self) -> DataFrame:
         """One row per window and partition with records."""
@@ -54,6 +54,4 @@ def stream_sliding_reject_rate(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Monitor validation: records, rejects and their share per partition over a sliding hour."""
-    rate = SlidingRejectRate(spark, folder or new_run_folder(spark, "reject-rate"))
-    rate.start(captured_log(spark, data_dir)).awaitTermination()
-    return rate.read()
+    return SlidingRejectRate(spark, folder).catch_up(captured_log(spark, data_dir))

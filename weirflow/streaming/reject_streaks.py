@@ -15,8 +15,8 @@ from weirflow.sinks.keyed_table import KeyedTable
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sources.captured import captured_log
 from weirflow.sources.log import TopicLog
-from weirflow.storage import new_run_folder
 from weirflow.streaming.control import Batch, for_each_batch
+from weirflow.streaming.monitor import Monitor
 from weirflow.topics import APP_EVENTS, APP_TOPIC
 
 INCIDENT_LENGTH = 3
@@ -28,7 +28,7 @@ STREAK_SCHEMA = (
 _SENDER = ("partition_no", "sender")
 
 
-class RejectStreaks:
+class RejectStreaks(Monitor):
     """Unbroken runs of bad records of one sender in one partition.
 
     A run is named by the good record that ends it. That is a running minimum, which is computed in
@@ -36,10 +36,10 @@ class RejectStreaks:
     still open is carried into the next batch as if it were a single, heavier record.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._checkpoint = f"{folder}/checkpoint"
-        self._tables = ParquetWarehouse(spark, f"{folder}/tables")
-        self._open = KeyedTable(spark, f"{folder}/open-streaks", STREAK_SCHEMA)
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self._tables = ParquetWarehouse(spark, f"{self.folder}/tables")
+        self._open = KeyedTable(spark, f"{self.folder}/open-streaks", STREAK_SCHEMA)
 
     def start(self, log: TopicLog, interval: str | None = None) -> StreamingQuery:
         self._tables.ensure(ENDED_TABLE, StructType.fromDDL(STREAK_SCHEMA))
@@ -52,7 +52,7 @@ class RejectStreaks:
             F.lit(1).alias("records"),
             "is_good",
         )
-        return for_each_batch(verdicts, self._extend, self._checkpoint, interval)
+        return for_each_batch(verdicts, self._extend, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
         """One row per streak that is long enough for an incident, ended or not."""
@@ -88,6 +88,4 @@ def stream_reject_streaks(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Raise an incident when one sender's records fail validation several times in a row."""
-    streaks = RejectStreaks(spark, folder or new_run_folder(spark, "reject-streaks"))
-    streaks.start(captured_log(spark, data_dir)).awaitTermination()
-    return streaks.read()
+    return RejectStreaks(spark, folder).catch_up(captured_log(spark, data_dir))

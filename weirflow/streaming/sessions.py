@@ -12,8 +12,9 @@ from weirflow.operators.validation import good_rows, validate
 from weirflow.sinks.keyed_table import KeyedTable
 from weirflow.sources.captured import captured_log
 from weirflow.sources.log import TopicLog
-from weirflow.storage import new_run_folder
-from weirflow.streaming.control import Batch, drop_repeats, for_each_batch
+from weirflow.streaming.control import Batch, for_each_batch
+from weirflow.streaming.monitor import Monitor
+from weirflow.streaming.repeats import drop_repeats
 from weirflow.topics import APP_EVENTS, APP_TOPIC, EVENT_IDENTITY
 
 LONGEST_PAUSE_SECONDS = 30 * 60
@@ -23,16 +24,18 @@ SESSION_SCHEMA = (
 )
 
 
-class Sessions:
+class Sessions(Monitor):
     """Each install's distinct events, grouped wherever no pause between them is too long.
 
     Spark's session windows emit a session only once a watermark has closed it, and drop what comes
     later. Here each new event is upserted as a session of its own and merged with its neighbours.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._checkpoint = f"{folder}/checkpoint"
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", SESSION_SCHEMA, merge_sessions)
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self._sessions = KeyedTable(
+            spark, f"{self.folder}/sessions", SESSION_SCHEMA, merge_sessions
+        )
 
     def start(self, log: TopicLog, interval: str | None = None) -> StreamingQuery:
         events = timed_events(good_rows(validate(log.stream(APP_TOPIC), APP_EVENTS.narrowed())))
@@ -45,7 +48,7 @@ class Sessions:
             (F.col("event_name") == "purchase").cast("int").alias("purchases"),
         )
         new_events = drop_repeats(single_events, ["identity"]).drop("identity")
-        return for_each_batch(new_events, self._upsert, self._checkpoint, interval)
+        return for_each_batch(new_events, self._upsert, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
         """One row per session, including those that may still go on."""
@@ -83,6 +86,4 @@ def merge_sessions(sessions: DataFrame) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Group each install's events into sessions as they arrive, however late."""
-    sessions = Sessions(spark, folder or new_run_folder(spark, "sessions"))
-    sessions.start(captured_log(spark, data_dir)).awaitTermination()
-    return sessions.read()
+    return Sessions(spark, folder).catch_up(captured_log(spark, data_dir))

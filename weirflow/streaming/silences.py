@@ -16,8 +16,8 @@ from weirflow.functions.values import (
 from weirflow.sinks.keyed_table import KeyedTable
 from weirflow.sources.captured import captured_log
 from weirflow.sources.log import TopicLog
-from weirflow.storage import new_run_folder
 from weirflow.streaming.control import Batch, for_each_batch
+from weirflow.streaming.monitor import Monitor
 
 SILENCE_SECONDS = 12 * SECONDS_PER_HOUR
 ACTIVITY_SCHEMA = (
@@ -25,16 +25,16 @@ ACTIVITY_SCHEMA = (
 )
 
 
-class SenderSilences:
+class SenderSilences(Monitor):
     """Keeps each sender's first and last time in every period as long as a silence.
 
     No silence fits inside such a period, so these two times are all that matters about it, and a
     late record that splits or cancels a silence only has to update its own period.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._checkpoint = f"{folder}/checkpoint"
-        self._activity = KeyedTable(spark, f"{folder}/activity", ACTIVITY_SCHEMA, _outer_times)
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self._activity = KeyedTable(spark, f"{self.folder}/activity", ACTIVITY_SCHEMA, _outer_times)
 
     def start(self, log: TopicLog, interval: str | None = None) -> StreamingQuery:
         signs_of_life = log.stream().select(
@@ -45,7 +45,7 @@ class SenderSilences:
             F.col("msg_time").alias("last_seen"),
         )
         activity = _outer_times(signs_of_life)
-        return for_each_batch(activity, self._upsert, self._checkpoint, interval, "update")
+        return for_each_batch(activity, self._upsert, self.checkpoint, interval, "update")
 
     def read(self) -> DataFrame:
         """One row per silence. One that lasts to the newest record of the log has no end."""
@@ -78,6 +78,4 @@ def stream_silent_senders(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Detect senders that stop posting for hours, including those that have not come back."""
-    silences = SenderSilences(spark, folder or new_run_folder(spark, "silences"))
-    silences.start(captured_log(spark, data_dir)).awaitTermination()
-    return silences.read()
+    return SenderSilences(spark, folder).catch_up(captured_log(spark, data_dir))
