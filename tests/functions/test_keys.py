@@ -3,7 +3,7 @@ import random
 
 from tests.support import plain
 from tests.support.compare import assert_gives
-from weirflow.functions.keys import message_key, murmur2, partition_of, string_key
+from weirflow.functions.keys import message_key, murmur2, placement_hash, string_key
 from weirflow.functions.messages import field_map
 
 ODD_IDS = ["com.x", "", "41", "true", "null", "[a]", '{"a":1}', 'é😀"\\\n\x1f\x7f', "\\u00C9", "a/b"]
@@ -46,4 +46,4 @@ def test_keys_of_any_length_and_bytes_are_placed_like_a_producer_would(spark):
     keys = [random.Random(length).randbytes(length) for length in (*range(40), 5_000)]
     keys += [bytes(range(256)), b"\0" * 5, b"\xff" * 7]
     expected = {key: plain.partition_of(key, 1_000_003) for key in keys} | {None: None}
-    assert_gives(spark, lambda key: partition_of(key, 1_000_003), expected, "binary")
+    assert_gives(spark, lambda key: placement_hash(key) % 1_000_003, expected, "binary")

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import bag, fetch, physical_plan
-from weirflow.operators.joins import join_small, lookup
+from weirflow.operators.joins import join_small, lookup, memoized
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +41,10 @@ def test_a_small_table_is_broadcast_only_within_its_bound(rows, table, most):
     columns = ("id", "key", "found")
     assert bag(joined, *columns) == bag(rows.join(table, "key"), *columns)
     assert ("Broadcast" in physical_plan(joined)) == (most == 400)
+
+
+def test_a_memoized_value_is_right_for_frequent_rare_long_and_null_keys(spark):
+    key = "CASE WHEN id < 15000 THEN string(id) WHEN id < 16000 THEN repeat('x', 5000) END AS key"
+    value = F.xxhash64("key")
+    found = memoized(spark.range(17_000).selectExpr(key), "value", value, "key")
+    assert bag(found.select((F.col("value") == value).alias("right")), "right") == {True: 17_000}

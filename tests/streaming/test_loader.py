@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 
 import pytest
@@ -79,6 +80,15 @@ def test_a_crash_between_the_two_writes_leaves_each_record_once(
     assert_holds(warehouse, 0, 1, 2, 3, 4)
 
 
+def test_a_file_that_arrives_with_an_old_date_is_loaded(feed, warehouse, drain):
+    feed.add(topic_log=views(0))
+    drain(loader_for(warehouse), starting="earliest")
+    feed.add(topic_log=views(1))
+    os.utime(feed.path("topic_log") / "part-1.parquet", (1, 1))
+    drain(loader_for(warehouse))
+    assert_holds(warehouse, 0, 1)
+
+
 def test_a_wider_declaration_applies_to_new_rows_only(feed, warehouse, drain):
     feed.add(topic_log=views(0))
     drain(loader_for(warehouse, VIEWS.without("seconds")), starting="earliest")

@@ -107,6 +107,6 @@ def _murmur2(octets: Column, length: Column) -> Column:
     )
 
 
-def partition_of(key: Column, partitions: Column | int) -> Column:
-    """The partition in which a Kafka producer would place a key; null for a null key."""
-    return (murmur2(key).bitwiseAND(_LOW_31_BITS) % partitions).cast("int")
+def placement_hash(key: Column) -> Column:
+    """The number that a Kafka producer divides by the partitions to place a key; null for null."""
+    return murmur2(key).bitwiseAND(_LOW_31_BITS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 20_000
@@ -12,6 +12,7 @@ MAX_SALTS = 4_096
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 200_000
 _SALTS_WITHOUT_BROADCAST = 64
+_MAX_MEMOIZED_KEY_BYTES = 1_024
 
 
 def lookup(
@@ -73,3 +74,21 @@ def join_small(
     dealt = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
     copied = small.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "salt"]).drop("salt")
+
+
+def memoized(rows: DataFrame, name: str, value: Column, key: str) -> DataFrame:
+    """Add a costly `value` that depends on the text or binary column `key` alone.
+
+    It is computed once for each of the most frequent keys, whose bounded list is broadcast, and
+    row by row for any others.
+    """
+    known = (
+        rows.where(F.octet_length(key) <= _MAX_MEMOIZED_KEY_BYTES)
+        .groupBy(key)
+        .count()
+        .orderBy(F.desc("count"), key)
+        .limit(MAX_HOT_KEYS)
+        .select(key, value.alias(name))
+    )
+    joined = rows.join(F.broadcast(known), key, "left")
+    return joined.select(*rows.columns, F.coalesce(name, value).alias(name))

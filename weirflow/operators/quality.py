@@ -22,6 +22,7 @@ from weirflow.functions.values import (
     utc_date,
 )
 from weirflow.operators.validation import validate
+from weirflow.storage import materialize
 
 ALERT_LOOKBACK_DAYS = 7
 ALERT_MIN_RECORDS = 5
@@ -158,10 +159,11 @@ def value_shift(new: DataFrame, old: DataFrame, columns: Sequence[str]) -> DataF
     sides = new.select(*columns, F.lit(True).alias("is_new")).unionByName(
         old.select(*columns, F.lit(False).alias("is_new"))
     )
-    by_value = (
+    by_value = materialize(
         sides.unpivot("is_new", list(columns), "column_name", "value")
         .groupBy("column_name", "value")
-        .agg(F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("old"))
+        .agg(F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("old")),
+        "value-counts",
     )
     sizes = by_value.groupBy("column_name").agg(
         F.sum("new").alias("all_new"), F.sum("old").alias("all_old")

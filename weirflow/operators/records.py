@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.declarations import DeclaredTable
 from weirflow.frames import quoted
 from weirflow.functions.headers import headers_as_text, number_header
-from weirflow.functions.keys import KEY_FIELD, partition_of, string_key
+from weirflow.functions.keys import KEY_FIELD, placement_hash, string_key
 from weirflow.functions.values import as_text
+from weirflow.operators.joins import memoized
 from weirflow.operators.ordering import SLICE, SLICE_BITS, number_rows
 
 ROW_ID_HEADER = "row-id"
@@ -46,6 +47,16 @@ def rows_as_messages(stored: DataFrame, table: DeclaredTable, topic: str) -> Dat
     )
 
 
+def place_by_key(rows: DataFrame, partitions: Column | int, otherwise_by: str) -> DataFrame:
+    """Add the `partition_no` that a Kafka producer would choose for each `msg_key`.
+
+    Rows without a key are dealt out by the number in the column `otherwise_by`.
+    """
+    hashed = memoized(rows, "key_hash", placement_hash(F.col("msg_key")), key="msg_key")
+    partition_no = F.pmod(F.coalesce("key_hash", otherwise_by), F.lit(partitions)).cast("int")
+    return hashed.withColumn("partition_no", partition_no).drop("key_hash")
+
+
 def reassign_partitions(records: DataFrame, partitions: int) -> DataFrame:
     """Records as they would lie in topics of `partitions` partitions, with their old position.
 
@@ -55,12 +66,8 @@ def reassign_partitions(records: DataFrame, partitions: int) -> DataFrame:
     moved = records.withColumnsRenamed(
         {"partition_no": "old_partition", "msg_offset": "old_offset"}
     )
-    by_key = partition_of(F.col("msg_key"), partitions)
-    sliced = moved.withColumns(
-        {
-            "partition_no": F.coalesce(by_key, F.pmod("old_partition", F.lit(partitions))),
-            SLICE: F.struct("old_partition", F.shiftright("old_offset", SLICE_BITS)),
-        }
+    sliced = place_by_key(moved, partitions, otherwise_by="old_partition").withColumn(
+        SLICE, F.struct("old_partition", F.shiftright("old_offset", SLICE_BITS))
     )
     numbered = number_rows(sliced, ["topic", "partition_no"], ["old_offset"], "msg_offset")
     return numbered.withColumn("msg_offset", F.col("msg_offset") - 1)

@@ -17,7 +17,8 @@ from weirflow.declarations import DeclaredTable
 from weirflow.frames import spread
 from weirflow.offsets import POSITION
 from weirflow.operators.schemas import declarations_from
-from weirflow.sources.file_log import BATCH_BYTES_PER_CORE, FileLog
+from weirflow.sources.file_log import FileLog
+from weirflow.sources.files import default_batch_bytes, stream_files
 
 REQUEST_SCHEMA = (
     "request_id bigint, received_at timestamp, path_name string, remote_ip string, body string"
@@ -64,10 +65,4 @@ def stream_requests(
     spark: SparkSession, path: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
     """The captured posts as a stream that follows the files as they arrive."""
-    cores = spark.sparkContext.defaultParallelism
-    return (
-        spark.readStream.schema(REQUEST_SCHEMA)
-        .option("recursiveFileLookup", True)
-        .option("maxBytesPerTrigger", max_batch_bytes or cores * BATCH_BYTES_PER_CORE)
-        .parquet(path)
-    )
+    return stream_files(spark, path, REQUEST_SCHEMA, max_batch_bytes or default_batch_bytes(spark))

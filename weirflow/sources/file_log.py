@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.frames import literal_frame
-from weirflow.functions.keys import partition_of
 from weirflow.offsets import PARTITION, at_or_after, collect_offsets
 from weirflow.operators.ordering import number_rows, slice_by_sequence
+from weirflow.operators.records import place_by_key
+from weirflow.sources.files import default_batch_bytes, stream_files
 from weirflow.sources.log import LOG_SCHEMA, StartPosition, TopicLog, checked_start
 from weirflow.storage import StoragePath
 
 logger = logging.getLogger(__name__)
 
-BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
 _PRODUCER_TIME = 0
 
 
@@ -32,8 +32,7 @@ class FileLog(TopicLog):
     def __init__(self, spark: SparkSession, path: str, max_batch_bytes: int | None = None) -> None:
         self.spark = spark
         self._root = StoragePath(spark, path)
-        cores = spark.sparkContext.defaultParallelism
-        self._max_batch_bytes = max_batch_bytes or cores * BATCH_BYTES_PER_CORE
+        self._max_batch_bytes = max_batch_bytes or default_batch_bytes(spark)
         self._ends: dict[tuple[str, int], int] = {}
         self._scanned_for_ends: set[str] = set()
 
@@ -45,11 +44,9 @@ class FileLog(TopicLog):
     def stream(
         self, *topics: str, starting: StartPosition = "earliest", in_offset_order: bool = False
     ) -> DataFrame:
-        reader = self.spark.readStream.schema(LOG_SCHEMA).option("recursiveFileLookup", True)
-        if not in_offset_order:
-            # Files have no order among themselves, so an ordered batch must take all there are.
-            reader = reader.option("maxBytesPerTrigger", self._max_batch_bytes)
-        records = _only(reader.parquet(str(self._root)), topics)
+        # Files have no order among themselves, so an ordered batch must take all there are.
+        size = None if in_offset_order else self._max_batch_bytes
+        records = _only(stream_files(self.spark, str(self._root), LOG_SCHEMA, size), topics)
         pinned = self.pin(topics, starting)
         return records if pinned == "earliest" else records.where(at_or_after(pinned))
 
@@ -92,14 +89,12 @@ class FileLog(TopicLog):
 
     def publish(self, messages: DataFrame, load_id: str) -> None:
         partitions = self._partitions_of_topic()
-        without_key = F.pmod("sequence", partitions).cast("int")
-        partition_no = F.coalesce(partition_of(F.col("msg_key"), partitions), without_key)
         ends = literal_frame(
             messages.sparkSession,
             [(*partition, end) for partition, end in self.end_offsets().items()],
             "topic string, partition_no int, end_offset bigint",
         )
-        placed = messages.withColumn("partition_no", partition_no)
+        placed = place_by_key(messages, partitions, otherwise_by="sequence")
         sliced = slice_by_sequence(placed, "sequence")
         numbered = number_rows(sliced, PARTITION, ["sequence"], "place")
         offset = F.coalesce("end_offset", F.lit(0)) + F.col("place") - 1
