@@ -35,6 +35,12 @@ def test_a_lookup_gives_the_rows_of_a_plain_join_and_splits_the_hot_key(rows, ta
     assert max(bag(found, "task").values()) < 1_500
 
 
+def test_a_left_lookup_spreads_the_rows_without_a_key(rows, table):
+    joined = lookup(rows.withColumn("key", F.nullif("key", F.lit(0))), table, ["key"], "left")
+    tasks = bag(fetch(joined.withColumn("task", F.spark_partition_id())), "task")
+    assert tasks.total() == 6_000 and max(tasks.values()) < 1_500
+
+
 @pytest.mark.parametrize("most", [0, 400])
 def test_a_small_table_is_broadcast_only_within_its_bound(rows, table, most):
     joined = join_small(rows, table, ["key"], "id", max_broadcast_rows=most)

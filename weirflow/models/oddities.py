@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirflow.functions.values import fingerprint
 from weirflow.operators.joins import lookup
 from weirflow.storage import materialize
 
@@ -46,14 +47,23 @@ class UsualValues:
         return cls(stored.sparkSession, path)
 
     def score(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """For each event: its summed surprise in bits, its strangest value, and a verdict."""
-        narrow = materialize(events.select(*keys, "bundle_id", *WATCHED_FIELDS), "watched-values")
-        sent = _watched_values(narrow, keys)
+        """For each event: its summed surprise in bits, its strangest value, and a verdict.
+
+        Events repeat their combinations of values, so each combination is scored only once.
+        """
+        watched = ["bundle_id", *WATCHED_FIELDS]
+        combination = fingerprint(*watched).alias("combination")
+        narrow = materialize(events.select(*keys, *watched, combination), "watched-values")
+        scores = self._scores(narrow.select("combination", *watched).distinct())
+        return lookup(narrow.drop(*watched), scores, ["combination"]).drop("combination")
+
+    def _scores(self, combinations: DataFrame) -> DataFrame:
+        sent = _watched_values(materialize(combinations, "combinations"), ["combination"])
         triple = ["bundle_id", "field", "value"]
         surprises = materialize(self._surprises(sent.select(*triple).distinct()), "surprises")
         return (
             lookup(sent, surprises, triple)
-            .groupBy(*keys, "bundle_id", "is_known_app")
+            .groupBy("combination", "bundle_id", "is_known_app")
             .agg(
                 F.sum(F.col("bits").cast("decimal(18,6)")).cast("double").alias("score"),
                 F.max(F.struct("bits", "field", "value")).alias("strangest"),

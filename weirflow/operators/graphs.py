@@ -55,15 +55,13 @@ def _renamed(
     rows: DataFrame, at_most: int, columns: Sequence[str], leaders: DataFrame
 ) -> DataFrame:
     """Replace the nodes in the columns by their components; those without one stay."""
-    renamed = rows
+    # The old names stay until the end: they keep the rows distinct, which salting depends on.
+    joined = rows
     for column in columns:
-        names = leaders.select(F.col("node").alias(column), F.col("component").alias("new_name"))
-        renamed = (
-            lookup(renamed, names, [column], "left", counted_on=rows, at_most=at_most)
-            .withColumn(column, F.coalesce("new_name", column))
-            .drop("new_name")
-        )
-    return renamed
+        names = leaders.select("node", "component").toDF(column, f"new_{column}")
+        joined = lookup(joined, names, [column], "left", counted_on=rows, at_most=at_most)
+    new_names = {column: F.coalesce(f"new_{column}", column) for column in columns}
+    return joined.withColumns(new_names).select(*rows.columns)
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:

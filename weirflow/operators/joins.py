@@ -46,8 +46,11 @@ def lookup(
         .select(*keys, salts.alias("salts"))
     )
     key_salts = F.coalesce("salts", F.lit(1))
+    # A row with a null key matches nothing, so it can go to any task.
+    is_keyless = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    row_salts = F.when(is_keyless, MAX_SALTS).otherwise(key_salts)
     dealt = rows.join(hot_keys, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), key_salts).alias("salt")
+        *rows.columns, F.pmod(F.xxhash64(*rows.columns), row_salts).alias("salt")
     )
     copied = table.join(hot_keys, keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), key_salts - 1)).alias("salt")

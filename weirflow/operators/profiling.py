@@ -127,6 +127,7 @@ def dropped_values(records: DataFrame, tables: list[DeclaredTable]) -> DataFrame
 def mismatched_values(records: DataFrame, tables: list[DeclaredTable]) -> DataFrame:
     """The values that typed columns turn into null, by column and kind of JSON, with an example."""
     typed_tables = [table for table in tables if not all(f.is_text for f in table.fields)]
+    # These rows are literals of the plan, so their size does not depend on the log.
     typed_columns = _declared_fields(records, typed_tables).where(
         F.col("declared_type").isin(*PARSED_TYPES)
     )
@@ -140,7 +141,7 @@ def mismatched_values(records: DataFrame, tables: list[DeclaredTable]) -> DataFr
         .select("topic", table_of_topic(), "msg_value")
         .select("topic", "table_name", F.inline(members(_message(), marked=True)))
         .withColumnRenamed("name", "column_name")
-        .join(typed_columns, ["table_name", "column_name"])
+        .join(F.broadcast(typed_columns), ["table_name", "column_name"])
         .where(marked.isNotNull() & F.coalesce(*misfits))
         .groupBy("topic", "column_name", json_kind(marked).alias("json_kind"))
         .agg(

@@ -14,12 +14,13 @@ from weirflow.sources.log import StartPosition, TopicLog
 from weirflow.storage import StoragePath
 
 # Records count however late they are, so state is never evicted and belongs on disk, not the heap.
-_STATE_DEFAULTS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_FEWEST_CLUSTER_PARTITIONS = 200
 _POLL_SECONDS = 1
 
 
@@ -63,7 +64,7 @@ def for_each_batch(
         handle(Batch(rows, number, f"{stream_id}-{number:08d}"))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
-    with _state_on_disk(spark):
+    with _stream_defaults(spark):
         return start_query(writer, checkpoint, interval)
 
 
@@ -90,12 +91,20 @@ def first_start_position(
     return saved if isinstance(saved, str) else {tuple(where): offset for where, offset in saved}
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """A stream keeps this number for life, so a cluster that is still small gets some spare."""
+    context = spark.sparkContext
+    fewest = 1 if context.master.startswith("local") else _FEWEST_CLUSTER_PARTITIONS
+    return max(context.defaultParallelism, fewest)
+
+
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state defaults that the session leaves open while a query copies its settings."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults that the session leaves open while a query copies its settings."""
+    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": _state_partitions(spark)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
