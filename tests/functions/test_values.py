@@ -54,7 +54,7 @@ def test_milliseconds_are_floored_on_both_sides_of_zero(spark):
 
 
 def test_invalid_bytes_read_as_the_replacement_character(spark):
-    assert_gives(spark, values.as_text, {b"a\xffb": "a�b", b"": "", None: None}, "binary")
+    assert_gives(spark, values.as_text, {b"a\xffb": "a\ufffdb", b"": "", None: None}, "binary")
 
 
 def test_only_ascii_letters_are_lowered(spark):

@@ -12,28 +12,32 @@ from weirflow.declarations import DeclaredTable, optional, required
 from weirflow.operators.validation import bad_rows, flatten, good_rows, required_probe, validate
 from weirflow.topics import APP_TOPIC
 
-GREETINGS = DeclaredTable("greetings", (required("word"), required("times", "INTEGER")))
+PAIR = DeclaredTable("pair", (required("json_col1"), required("json_col2", "INTEGER")))
 
 
-def validated(spark, messages, table=GREETINGS, **envelope):
+def validated(spark, messages, table=PAIR, **envelope):
     records = [record(offset, message, **envelope) for offset, message in enumerate(messages)]
     return validate(frame(spark, "topic_log", records), table)
 
 
 def test_the_probe_is_null_exactly_for_bad_records(spark):
+    # Messages with their two parsed fields and the probe.
     expected = {
-        "{'word': 'hi', 'times': 3}": ("hi", 3, "hi3"),
-        "{'word': '', 'times': 0}": ("", 0, "0"),
-        "{'word': 'hi', 'times': 'three'}": ("hi", None, None),
-        "{'word': 'hi', 'times': null}": ("hi", None, None),
-        "{'word': 'hi'}": ("hi", None, None),
-        "{'word': 'hi', 'times': }": (None, None, None),
+        "{'json_col1': 'hello', 'json_col2': 32}": ("hello", 32, "hello32"),
+        "{'json_col1': 'hello', 'json_col2': 'world'}": ("hello", None, None),
+        "{'json_col1': 'hello', 'json_col2': null}": ("hello", None, None),
+        "{'json_col1': 'hello'}": ("hello", None, None),
+        "{'json_col1': 'hello','json_col2': 0}": ("hello", 0, "hello0"),
+        "{'json_col1': 'hello','json_col2': }": (None, None, None),
+        '{"json_col1": "", "json_col2": 1}': ("", 1, "1"),
+        '{"json_col1": "   ", "json_col2": 1}': ("   ", 1, "   1"),
         None: (None, None, None),
     }
-    probe = required_probe(GREETINGS).alias("probe")
+    probe = required_probe(PAIR).alias("probe")
     rows = fetch(flatten(validated(spark, expected), "msg_offset", "is_good", probe))
     rows.sort(key=lambda row: row["msg_offset"])
-    assert [(row["word"], row["times"], row["probe"]) for row in rows] == list(expected.values())
+    found = [(row["json_col1"], row["json_col2"], row["probe"]) for row in rows]
+    assert found == list(expected.values())
     assert [row["is_good"] for row in rows] == [row["probe"] is not None for row in rows]
 
 
@@ -55,7 +59,7 @@ def test_the_quarantine_keeps_the_raw_text_and_has_no_nulls(spark):
     )
     assert bag(bad, "json_data_string", "error_reason", "path", "event_time") == {
         ("", "Required fields are missing", "", date(2025, 3, 1)): 1,
-        (" {�", "Required fields are missing", "", date(2025, 3, 1)): 1,
+        (" {\ufffd", "Required fields are missing", "", date(2025, 3, 1)): 1,
     }
 
 

@@ -18,8 +18,8 @@ def export(spark, feed, folder, table):
 
 
 def test_any_text_survives_csv(spark, feed, tmp_path):
-    texts = [None, "", " ", "null", "\\N", "\\", '"', '""', '\\"', ",", "#", "first", "﻿", "\0"]
-    texts += ["\n", "\r", "\r\n", "a\r\nb\rc\n", " pad\t", "é😀", '"a",b', "x" * 200_000]
+    texts = [None, "", " ", "null", "\\N", "\\", '"', '""', '\\"', ",", "#", "first", "\0"]
+    texts += ["\ufeff", "\n", "\r", "\r\n", "a\r\nb\rc\n", " pad\t", "é😀", '"a",b', "x" * 200_000]
     feed.add(topic_log=[record(n, {"first": text, "last": text}) for n, text in enumerate(texts)])
     found = bag(export(spark, feed, tmp_path, TEXTS), "first", "last")
     assert found == {(text, text): 1 for text in texts}

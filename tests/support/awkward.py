@@ -60,6 +60,8 @@ ODD_MESSAGES = [
     json.dumps({"data": event(), "app_id": "id1"}),
 ]
 _FREE_TEXTS = [None, "", " pad ", "null", "\\N", 'a,"b"', "end\\", "a\r\nb\n", "#é😀", "x" * 70_000]
+# The last two sort one way by code point and the other way in UTF-16.
+_ODD_INSTALLS = {37: "", 38: "install-😀", 39: "install-\uffee"}
 _EVENT_NAMES = ["install", "app_open", "view_item", "add_to_cart", "purchase", "refund", "Install"]
 _ODD_TIMES = [
     "",
@@ -119,7 +121,7 @@ def _event(chance: random.Random, time: datetime) -> Row:
         return pick(values) if chance.random() < 0.1 else None
 
     return event(
-        appsflyer_id={37: "", 38: "install-😀", 39: "install-￮"}.get(install, f"install-{install}"),
+        appsflyer_id=_ODD_INSTALLS.get(install, f"install-{install}"),
         bundle_id=["com.example.a", "com.example.b", 'com.é"x', "  "][install % 4],
         app_id=f"id{install % 3}",
         event_name=pick(_EVENT_NAMES),

@@ -81,6 +81,11 @@ def _leaves(content: dict) -> list[tuple[str, str]]:
     return found
 
 
+def _storable(path: str) -> str:
+    """A name may spell half of a surrogate pair, which is no UTF-8; Spark's parser gives '?'."""
+    return path.encode(errors="replace").decode()
+
+
 def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For `mapInArrow` over (topic, msg_value): each batch's counts by leaf path and kind."""
     for batch in batches:
@@ -94,7 +99,10 @@ def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for leaf, repeats in Counter(shape).items():
                 leaves[topic, leaf] += messages * repeats
                 records[topic, leaf] += messages
-        rows = [(topic, *leaf, n, records[topic, leaf]) for (topic, leaf), n in leaves.items()]
+        rows = [
+            (topic, _storable(path), kind, count, records[topic, (path, kind)])
+            for (topic, (path, kind)), count in leaves.items()
+        ]
         if rows:
             names = ["topic", "leaf_path", "json_kind", "leaves", "records"]
             yield pa.record_batch([list(column) for column in zip(*rows)], names=names)
