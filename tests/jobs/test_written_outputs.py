@@ -8,9 +8,10 @@ from tests.support.captures import Capture
 from tests.support.compare import bag, fetch
 from tests.support.rows import ADDED_COLUMNS, NOON, event, record
 from weirflow.operators.schemas import reconcile_catalog
-from weirflow.plans import loading, schemas, upkeep
+from weirflow.plans import loading, profiling, schemas, upkeep
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sources.captured import read_table
+from weirflow.streaming.loads import route_all_topics
 from weirflow.topics import APP_EVENTS, QUARANTINE
 
 WRAPPED = (
@@ -79,6 +80,28 @@ def test_repaired_rows_move_from_the_quarantine_to_the_destination(spark, data_d
     assert bag(tables.read(QUARANTINE.name), "row_id", "json_data_string") == {(2, "{"): 1}
 
 
+def test_every_quarantined_row_is_either_released_or_kept_unchanged(spark, captures, folder):
+    awkward = captures["awkward"]
+    released = bag(upkeep.release_quarantine(spark, str(awkward), folder), "reject_row_id")
+    kept = fetch(ParquetWarehouse(spark, folder).read(QUARANTINE.name).orderBy("row_id"))
+    assert kept == [row for row in awkward.rows("stored_rejects") if row["row_id"] not in released]
+
+
+def test_declared_names_that_differ_only_in_case_stay_apart(spark, tmp_path):
+    column = {"table_name": APP_EVENTS.name, "ordinal": 1, "declared_type": "VARCHAR"}
+    flags = {"is_nullable": True, "is_primary_key": False}
+    twins = Capture.create(
+        tmp_path,
+        declared_columns=[{**column, **flags, "column_name": name} for name in ("City", "city")],
+        topic_log=[record(0, {"city": "Oslo"})],
+    )
+    impact = profiling.required_field_impact(spark, str(twins))
+    assert bag(impact, "column_name", "records_moved") == {("City", 1): 1, ("city", 0): 1}
+    exacting = spark.newSession()
+    exacting.conf.set("spark.sql.caseSensitive", True)
+    assert bag(route_all_topics(exacting, str(twins)), "filled_columns") == {1: 1}
+
+
 def test_a_rerun_replaces_the_typed_days_and_the_unreadable_rows(spark, data_dir, folder):
     upkeep.typed_events_by_day(spark, data_dir, folder)
     assert bag(upkeep.typed_events_by_day(spark, data_dir, folder), "row_id") == {1: 1, 2: 1}

@@ -80,8 +80,10 @@ def test_a_monitor_shows_its_result_once_the_log_is_drained(weirflow, capsys):
     assert set(MONITORS.values()) == set(Monitor.__subclasses__())
 
 
-def test_run_writes_the_result_of_a_job(spark, weirflow, tmp_path):
-    weirflow("run route_totals ~/feed --output ~/totals")
+def test_a_job_runs_on_an_archive_of_the_log(spark, weirflow, tmp_path):
+    source = "--log ~/feed/topic_log.parquet --checkpoint ~/checkpoint"
+    weirflow(f"archive {source} --output ~/captured/topic_log.parquet")
+    weirflow("run route_totals ~/captured --output ~/totals")
     assert bag(spark.read.parquet(str(tmp_path / "totals")), "good", "bad") == {(1, 1): 1}
     with pytest.raises(SystemExit, match="writes nothing"):
         weirflow("run route_totals ~/feed --folder ~/state")

@@ -28,6 +28,12 @@ def test_narrowing_keeps_the_required_fields():
         TABLE.narrowed("misspelt")
 
 
+def test_only_required_fields_can_be_relaxed():
+    assert TABLE.relaxed("at").required_names == []
+    with pytest.raises(KeyError, match="row_id"):
+        TABLE.relaxed("row_id")
+
+
 def test_an_allowed_topic_without_a_table_cannot_be_loaded():
     with pytest.raises(KeyError, match="applestoretransaction"):
         tables_for([APPLE_TOPIC])

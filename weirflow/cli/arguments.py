@@ -42,6 +42,11 @@ def build_parser() -> ArgumentParser:
     export.add_argument("--output", required=True, help="the folder of the CSV files")
     monitor = command(commands.monitor, _log, _checkpoint, _interval)
     monitor.add_argument("name", choices=commands.MONITORS)
+    archive = command(commands.archive, _log, _checkpoint, _interval)
+    archive.add_argument("--output", required=True, help="the folder of the copy")
+    offsets = command(commands.offsets)
+    offsets.add_argument("queries", type=setting, nargs="+", metavar="QUERY=CHECKPOINT")
+    offsets.add_argument("--output", required=True, help="a new Parquet folder")
     command(commands.jobs)
     run = command(commands.run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name that `jobs` lists")

@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from weirflow.declarations import DeclaredTable
+from weirflow.frames import union_by_name
 from weirflow.jobs import all_jobs, keeps_a_folder, purpose_of
 from weirflow.operators.schemas import DECLARED_SCHEMA, declarations_from
 from weirflow.plans.collecting import publish_requests
@@ -19,6 +20,7 @@ from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sinks.sql_warehouse import Database, SqlWarehouse
 from weirflow.sinks.warehouse import Warehouse
 from weirflow.sources.captured import read_requests, stream_requests
+from weirflow.sources.checkpoints import read_checkpoint
 from weirflow.sources.file_log import FileLog
 from weirflow.sources.kafka_log import KafkaLog
 from weirflow.sources.log import TopicLog
@@ -124,6 +126,18 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
     stream.read().show()
 
 
+def archive(spark: SparkSession, options: Namespace) -> None:
+    """Copy the log into Parquet files, such as the captured table topic_log."""
+    log, copy = _log(spark, options), FileLog(spark, options.output)
+    exports.archive(log, copy, options.checkpoint, options.interval).awaitTermination()
+
+
+def offsets(spark: SparkSession, options: Namespace) -> None:
+    """Turn the checkpoints of queries on Kafka into the captured table checkpoint_offsets."""
+    queries = (read_checkpoint(spark, folder, name) for name, folder in options.queries)
+    union_by_name(*queries).write.parquet(options.output)
+
+
 def jobs() -> None:
     """List the jobs that `run` knows."""
     for module, found in groupby(all_jobs().values(), lambda job: job.__module__):

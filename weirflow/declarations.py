@@ -94,6 +94,13 @@ class DeclaredTable:
         kept = (c for c in self.columns if not c.nullable or c.name in optional_names)
         return replace(self, columns=tuple(kept))
 
+    def relaxed(self, *names: str) -> DeclaredTable:
+        """This declaration with the named required columns made optional."""
+        if unknown := set(names) - set(self.required_names):
+            raise KeyError(f"Table {self.name} requires no column {sorted(unknown)}")
+        columns = (replace(c, nullable=True) if c.name in names else c for c in self.columns)
+        return replace(self, columns=tuple(columns))
+
     def without(self, *names: str) -> DeclaredTable:
         """This declaration as it was before the named columns were added."""
         return replace(self, columns=tuple(c for c in self.columns if c.name not in names))

@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.declarations import PARSED_TYPES, DeclaredTable
-from weirflow.frames import evaluate_once, quoted, text_array
+from weirflow.frames import evaluate_once, text_array
 from weirflow.functions.messages import field_names, json_integer, json_kind, members, typed_value
 from weirflow.functions.nested import LEAF_COUNTS_SCHEMA, count_leaves
 from weirflow.functions.values import ascii_lower, bind, fingerprint, total
 from weirflow.offsets import POSITION
 from weirflow.operators.schemas import declared_frame, table_of_topic
-from weirflow.operators.validation import validate
+from weirflow.operators.validation import flatten, validate
 
 _DIGEST_BYTES = 32
 
@@ -222,7 +222,9 @@ def switch_impact(records: DataFrame, table: DeclaredTable) -> DataFrame:
     single null required field. Records are counted by their pattern of nulls, a digit to a field,
     before the patterns are unfolded.
     """
-    digits = "".join(f", if(fields.{quoted(name)} IS NULL, '1', '0')" for name in table.field_names)
+    # Fields are addressed by their place, since two names may differ only in case.
+    places = [f"field_{place}" for place in range(len(table.fields))]
+    digits = "".join(f", if({place} IS NULL, '1', '0')" for place in places)
     names, required = (text_array(listed) for listed in (table.field_names, table.required_names))
 
     def null_fields(pattern: Column) -> Column:
@@ -232,7 +234,8 @@ def switch_impact(records: DataFrame, table: DeclaredTable) -> DataFrame:
     is_good, is_nearly_good = F.size(lacking) == 0, F.size(lacking) == 1
     deciding = F.when(is_good, F.col("null_fields")).when(is_nearly_good, lacking)
     moved = (
-        validate(records, table)
+        flatten(validate(records, table), "msg_key")
+        .toDF("msg_key", *places)
         .groupBy("msg_key", F.expr(f"concat(''{digits})").alias("pattern"))
         .count()
         .withColumn("null_fields", bind(F.split("pattern", ""), null_fields))

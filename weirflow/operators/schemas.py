@@ -49,8 +49,8 @@ def declarations_from(declared: DataFrame) -> dict[str, DeclaredTable]:
 def adopt_proposal(proposal: DataFrame, reserved: Sequence[str]) -> dict[str, DeclaredTable]:
     """Proposed columns as declared tables, the most often filled column first.
 
-    Spark cannot tell names apart by case, so of such twins only the first becomes a column, and a
-    field that is named like a `reserved` column does not.
+    Spark cannot tell names apart by case, so of such twins only the first becomes a column. Nor
+    does a `reserved` name, or one that begins with two underscores as the library's own do.
     """
     rows = collect_metadata(proposal, "proposed columns")
     rows.sort(key=lambda row: (row.table_name, -row.non_null, row.column_name))
@@ -58,7 +58,7 @@ def adopt_proposal(proposal: DataFrame, reserved: Sequence[str]) -> dict[str, De
     for table, proposed in groupby(rows, lambda row: row.table_name):
         taken, columns = {name.lower() for name in reserved}, []
         for row in proposed:
-            if row.column_name.lower() in taken:
+            if row.column_name.lower() in taken or row.column_name.startswith("__"):
                 logger.warning("Field %r cannot be a column of %s", row.column_name, table)
             else:
                 taken.add(row.column_name.lower())

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.functions.values import readable_time
 from weirflow.operators import repair, upkeep
+from weirflow.operators.validation import flatten, validate
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
-from weirflow.sinks.warehouse import Warehouse
+from weirflow.sinks.warehouse import DIVERTED, Warehouse
 from weirflow.sources.captured import read_log, read_table
 from weirflow.storage import materialize, new_run_folder, write_and_read
 from weirflow.topics import APP_EVENTS, APP_TOPIC, EVENT_IDENTITY, QUARANTINE
@@ -83,6 +85,29 @@ def repair_quarantine(spark: SparkSession, data_dir: str, folder: str | None = N
     return mended.select("reject.row_id", "repaired", *EVENT_IDENTITY)
 
 
+def release_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    now_optional: Sequence[str] = ("app_id",),
+) -> DataFrame:
+    """After a required column has become optional, let out the quarantined events that now pass.
+
+    They are written with all declared columns, and the others as a new quarantine.
+    """
+    table = APP_EVENTS.relaxed(*now_optional)
+    rejects = read_table(spark, data_dir, "stored_rejects")
+    origin = F.col("row_id").alias("reject_row_id")
+    warehouse = ParquetWarehouse(spark, folder or new_run_folder(spark, "released"))
+    warehouse.reconcile(table, rejects.select(origin).schema)
+    warehouse.ensure(QUARANTINE.name, rejects.schema)
+
+    still_bad = F.when(~F.col("is_good"), F.struct(*rejects.columns)).alias(DIVERTED)
+    routed = flatten(validate(rejects, table, "json_data_string"), still_bad, origin)
+    warehouse.append_routed(table.name, QUARANTINE.name, routed, "released")
+    return warehouse.read(table.name).select("reject_row_id", *EVENT_IDENTITY)
+
+
 def typed_events_by_day(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Turn the all-text events into a typed table split by day; a rerun replaces its days.
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from weirflow.sinks.warehouse import DIVERTED, Warehouse
 from weirflow.storage import OwnFolders, StoragePath
 
-_SIDE = "is_diverted_row"
+_SIDE = "__is_diverted"
 
 
 class ParquetWarehouse(Warehouse):

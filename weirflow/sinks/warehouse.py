@@ -19,6 +19,7 @@ logger = logging.getLogger(__name__)
 DIVERTED = "__diverted"
 # The column in which a store without a folder per load keeps the load of each row.
 LOAD_COLUMN = "load_id"
+_CASE_SENSITIVE = "spark.sql.caseSensitive"
 
 
 class Warehouse(ABC):
@@ -84,7 +85,7 @@ class Warehouse(ABC):
     ) -> list[str]:
         """Like `reconcile`, for a table described by a Spark schema."""
         if table not in self.tables():
-            _refuse_case_twins(table, wanted.names)
+            self._refuse_case_twins(table, wanted.names)
             self.create(table, wanted, generated_key)
             logger.info("Created table %s", table)
             return []
@@ -92,7 +93,7 @@ class Warehouse(ABC):
         if not missing:
             logger.info("Table %s lacks no column", table)
             return []
-        _refuse_case_twins(table, self.schema(table).names + missing.names)
+        self._refuse_case_twins(table, self.schema(table).names + missing.names)
         self.add_columns(table, missing.toNullable())
         for name in missing.names:
             logger.info("Table %s has the new column %s", table, name)
@@ -114,8 +115,8 @@ class Warehouse(ABC):
         self.ensure(table, rows.schema)
         self.append(table, rows, "initial")
 
-
-def _refuse_case_twins(table: str, names: list[str]) -> None:
-    folded = [name.lower() for name in names]
-    if twins := [name for name in names if folded.count(name.lower()) > 1]:
-        raise ValueError(f"Spark could not tell these columns of {table} apart: {twins}")
+    def _refuse_case_twins(self, table: str, names: list[str]) -> None:
+        folded = [name.lower() for name in names]
+        twins = [name for name in names if folded.count(name.lower()) > 1]
+        if twins and self.spark.conf.get(_CASE_SENSITIVE).lower() != "true":
+            raise ValueError(f"Set {_CASE_SENSITIVE} to tell the columns {twins} of {table} apart")

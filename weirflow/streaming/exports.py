@@ -15,11 +15,24 @@ from weirflow.operators.validation import flatten, good_rows, validate
 from weirflow.sinks.console import ROWS_SHOWN, console_writer
 from weirflow.sinks.csv_folder import csv_writer, read_csv
 from weirflow.sources.captured import captured_log
+from weirflow.sources.file_log import FileLog
+from weirflow.sources.log import TopicLog
 from weirflow.storage import new_run_folder
-from weirflow.streaming.control import start_query
+from weirflow.streaming.control import Batch, for_each_batch, start_query
 from weirflow.topics import APP_EVENTS, APP_TOPIC, EVENT_IDENTITY
 
 
+def archive(
+    log: TopicLog, copy: FileLog, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Copy every record once and byte for byte into a log of files, which outlasts retention."""
+
+    def append(batch: Batch) -> None:
+        copy.append(batch.rows, batch.load_id)
+
+    return for_each_batch(log.stream(), append, checkpoint, interval)
+
+
 def scan_topic_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive the app events as text, unvalidated, from a stream; a rerun adds only new records."""
     folder = folder or new_run_folder(spark, "archive")
