@@ -125,6 +125,12 @@ def test_files_never_adopt_a_folder_that_holds_something_else(files, tmp_path):
         files.reconcile(NOTES)
 
 
+@pytest.mark.parametrize("name", ["", "..", "_hidden", "a/b", "a*"])
+def test_files_refuse_a_table_name_that_would_hide_it_or_lead_elsewhere(files, name):
+    with pytest.raises(ValueError, match="name of a folder"):
+        files.ensure(name, NOTES.schema)
+
+
 def test_the_database_numbers_rows_and_enforces_required_columns(spark, database):
     database.reconcile(NOTES)
     database.append("notes", notes(spark, *"abc"), "load")

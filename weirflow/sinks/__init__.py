@@ -1 +1 @@
-"""Where rows go: Parquet and SQL tables, keyed tables, CSV folders and the console."""
+"""Where rows go: Parquet, catalog and SQL tables, keyed tables, CSV folders and the console."""

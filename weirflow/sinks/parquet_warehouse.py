@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +12,7 @@ from weirflow.sinks.warehouse import DIVERTED, Warehouse
 from weirflow.storage import OwnFolders, StoragePath
 
 _SIDE = "__is_diverted"
+_VISIBLE_FOLDER = re.compile(r"[^\W_][\w. -]*")
 
 
 class ParquetWarehouse(Warehouse):
@@ -35,6 +38,8 @@ class ParquetWarehouse(Warehouse):
         return T.StructType.fromJson((folder / versions[-1]).read_json())
 
     def create(self, table: str, schema: T.StructType, generated_key: str | None = None) -> None:
+        if not _VISIBLE_FOLDER.fullmatch(table):
+            raise ValueError(f"The table name {table!r} cannot be the name of a folder")
         if (self._root / table).names():
             raise FileExistsError(f"{self._root / table} holds files of something else")
         self._save_schema(table, schema)
