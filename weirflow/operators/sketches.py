@@ -19,8 +19,6 @@ from weirflow.storage import StoragePath, materialize
 # HyperLogLog with 2**14 registers: at most 16 KB, with a standard error of 0.8%.
 REGISTER_BITS = 14
 DAYS_PER_WEEK = 7
-# The sketches of all input splits would be too many for one task, so this many share the merging.
-_MERGING_TASKS = 1_024
 
 
 def daily_install_sketches(stored: DataFrame) -> DataFrame:
@@ -49,21 +47,16 @@ def active_installs_from(sketches: DataFrame) -> DataFrame:
 
 def column_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each text column: its non-null values, about how many differ, and the longest."""
+    values = rows.select(F.posexplode(for_each_column("{0}", columns)).alias("index", "value"))
     # The sketch would ignore '', so it is given hashes.
-    summary = (
-        "struct(count({0}) AS filled, max(length({0})) AS longest, "
-        f"hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {REGISTER_BITS}) AS sketch)"
-    )
-    distinct = F.hll_sketch_estimate(F.hll_union_agg("summary.sketch"))
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), REGISTER_BITS))
     profiles = (
-        rows.groupBy(F.spark_partition_id() % _MERGING_TASKS)
-        .agg(for_each_column(summary, columns).alias("summaries"))
-        .select(F.posexplode("summaries").alias("index", "summary"))
+        values.where(F.col("value").isNotNull())
         .groupBy("index")
         .agg(
-            F.sum("summary.filled").alias("non_null"),
-            F.least(distinct, F.sum("summary.filled")).alias("distinct_estimate"),
-            F.max("summary.longest").alias("max_length"),
+            F.count("*").alias("non_null"),
+            F.least(distinct, F.count("*")).alias("distinct_estimate"),
+            F.max(F.length("value")).alias("max_length"),
         )
     )
     names = literal_frame(rows.sparkSession, [*enumerate(columns)], "index int, column_name string")
