@@ -47,6 +47,18 @@ def test_offsets_follow_the_sequence_and_go_on_after_a_restart(spark, log, tmp_p
     assert reopened.end_offsets() == {("news", partition): 5}
 
 
+def test_the_records_of_one_key_are_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    log = FileLog(session, str(tmp_path))
+    log.create_topics(["news"], 5)
+    log.publish(messages(session, [0]), "first")
+    log.publish(messages(session, range(0, 2**20, 2**12)), "flood")
+    assert len(list(tmp_path.glob("load=flood/**/*.parquet"))) > 4
+    assert bag(log.batch(), "msg_offset") == dict.fromkeys(range(257), 1)
+
+
 def test_messages_without_a_key_are_dealt_over_all_partitions(spark, log):
     log.create_topics(["news"], 3)
     log.publish(messages(spark, range(-3, 3), key=None), "load")

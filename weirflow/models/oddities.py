@@ -11,7 +11,8 @@ from weirflow.functions.values import fingerprint
 from weirflow.operators.joins import lookup
 from weirflow.storage import materialize
 
-# Fields of which an app normally sends a few stable values.
+# Fields of which an app normally sends a few stable values. Versions are not among them,
+# since every release would look like a fault.
 WATCHED_FIELDS = (
     "app_id",
     "event_name",
@@ -22,7 +23,6 @@ WATCHED_FIELDS = (
     "language",
     "selected_currency",
     "media_source",
-    "sdk_version",
 )
 # A value is unusual if it is 2**UNUSUAL_BITS times less likely than the app's commonest one.
 UNUSUAL_BITS = 10.0

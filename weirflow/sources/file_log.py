@@ -89,6 +89,7 @@ class FileLog(TopicLog):
 
     def publish(self, messages: DataFrame, load_id: str) -> None:
         partitions = self._partitions_of_topic()
+        # One row per partition, which `collect_offsets` has bounded.
         ends = literal_frame(
             messages.sparkSession,
             [(*partition, end) for partition, end in self.end_offsets().items()],
@@ -99,7 +100,7 @@ class FileLog(TopicLog):
         numbered = number_rows(sliced, PARTITION, ["sequence"], "place")
         offset = F.coalesce("end_offset", F.lit(0)) + F.col("place") - 1
         unknown_topic = F.raise_error(F.concat(F.lit("No such topic: "), "topic"))
-        records = numbered.join(ends, list(PARTITION), "left").select(
+        records = numbered.join(F.broadcast(ends), list(PARTITION), "left").select(
             *PARTITION,
             F.when(partitions.isNull(), unknown_topic).otherwise(offset).alias("msg_offset"),
             "msg_key",

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirflow.frames import cached, evaluate_once
+from weirflow.frames import evaluate_once
 from weirflow.functions.messages import text_fields
 from weirflow.functions.values import MICROS_PER_SECOND, SECONDS_PER_HOUR
+from weirflow.operators.joins import lookup
 from weirflow.operators.ordering import accumulate, running_min, running_sum, slice_by_range
 from weirflow.operators.validation import good_rows, validate
 from weirflow.sinks.keyed_table import KeyedTable
@@ -33,7 +34,7 @@ class PurchaseMatches(Monitor):
 
     A join of the two streams would pair every retry of a purchase with every repeat of its
     confirmation. Instead both kinds of notice are kept in a narrow table, and each batch counts
-    again for the purchases near its own times, so either side may come first and however late.
+    again for its own orders around its own times, so either side may come first and however late.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
@@ -52,16 +53,18 @@ class PurchaseMatches(Monitor):
         return self._matches.read()
 
     def _match(self, batch: Batch) -> None:
-        with cached(batch.rows) as notices:
-            self._tables.append(NOTICES_TABLE, notices, batch.load_id)
-            first, last = notices.agg(F.min("at_micros"), F.max("at_micros")).first()
+        self._tables.append(NOTICES_TABLE, batch.rows, batch.load_id)
+        new = self._tables.read(NOTICES_TABLE, batch.load_id)
+        first, last = new.agg(F.min("at_micros"), F.max("at_micros")).first()
         if first is None:
             return
         # New confirmations reach purchases one tolerance away, whose own reach is one more.
         reach = 2 * TOLERANCE_MICROS
-        nearby = F.col("at_micros").between(first - reach, last + reach)
-        matches = count_confirmations(self._tables.read(NOTICES_TABLE).where(nearby))
-        self._matches.upsert(matches, batch.number)
+        is_near = F.col("at_micros").between(first - reach, last + reach)
+        nearby = self._tables.read(NOTICES_TABLE).where(is_near)
+        of_these_orders = lookup(nearby, new.select("order_id").distinct(), ["order_id"])
+        affected = of_these_orders.unionByName(new.where(F.col("order_id").isNull()))
+        self._matches.upsert(count_confirmations(affected), batch.number)
 
 
 def count_confirmations(notices: DataFrame) -> DataFrame:
