@@ -71,6 +71,12 @@ def namespace(spark: SparkSession) -> str:
     return name
 
 
+def pytest_itemcollected(item: pytest.Item) -> None:
+    """Let `-k` find a test by the name of its job."""
+    if marker := item.get_closest_marker("job"):
+        item.extra_keyword_matches.add(marker.args[0])
+
+
 def _wanted_by(test: pytest.Item) -> tuple[str, str]:
     return test.get_closest_marker("job").args[0], test.callspec.params["capture"]
 

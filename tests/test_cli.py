@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support.compare import bag
@@ -96,6 +99,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(len(words) > 5 for words in lines)
 
 
+def test_the_guide_lists_exactly_the_jobs_that_exist():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    sections = guide[guide.index("\n## ") :]
+    assert sorted(re.findall(r"^\| `(\w+)`", sections, re.MULTILINE)) == sorted(all_jobs())
+
+
 def test_start_positions_are_words_or_offsets():
     assert start_position("latest") == "latest"
     assert start_position('{"news": {"3": 17}}') == {("news", 3): 17}
