@@ -43,6 +43,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def captures(tmp_path_factory: pytest.TempPathFactory) -> dict[str, Capture]:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the samples sf0.01 and sf0.1", 4)
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "sample": Capture(samples / "sf0.01"),

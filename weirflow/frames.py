@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -58,6 +59,13 @@ def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
     return fetched
 
 
+def digest_of_rows(rows: DataFrame) -> str:
+    """A short name for exactly these rows, in whatever order and files they come."""
+    hashes = F.xxhash64(F.xxhash64("*"), for_each_column("{0} IS NULL", rows.columns))
+    count, total = rows.agg(F.count("*"), F.sum(hashes.cast("decimal(20)"))).first()
+    return hashlib.sha256(f"{count} {total}".encode()).hexdigest()[:16]
+
+
 def literal_frame(
     spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str
 ) -> DataFrame:

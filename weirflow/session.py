@@ -1,8 +1,9 @@
-"""A Spark session for running the jobs from the command line."""
+"""A Spark session for the command line, and settings that hold for one step of a job."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,16 @@ def build_session(
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel(log_level)
     return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """Inside the block, apply those of the defaults that the session leaves open."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from weirflow.session import default_settings
 from weirflow.sources.log import StartPosition, TopicLog
 from weirflow.storage import StoragePath
 
@@ -64,7 +64,9 @@ def for_each_batch(
         handle(Batch(rows, number, f"{stream_id}-{number:08d}"))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
-    with _stream_defaults(spark):
+    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": _state_partitions(spark)}
+    # A query copies its session's settings as it starts.
+    with default_settings(spark, defaults):
         return start_query(writer, checkpoint, interval)
 
 
@@ -96,17 +98,3 @@ def _state_partitions(spark: SparkSession) -> int:
     context = spark.sparkContext
     fewest = 1 if context.master.startswith("local") else _FEWEST_CLUSTER_PARTITIONS
     return max(context.defaultParallelism, fewest)
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults that the session leaves open while a query copies its settings."""
-    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": _state_partitions(spark)}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
