@@ -47,3 +47,13 @@ def test_a_long_run_keeps_only_its_last_two_snapshots(spark, tmp_path):
         table.replace(uses(spark, word), batch_no)
     assert dict(table.read().collect()) == {"d": 1}
     assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_short_runs_do_not_each_leave_a_copy_of_the_table(spark, tmp_path):
+    many = [f"word-{n}" for n in range(5_000)]
+    for batch_no, words in enumerate([many, "a", "b", many, "c", "d"]):
+        table = KeyedTable(spark, str(tmp_path), SCHEMA, add_up)
+        table.upsert(uses(spark, words), batch_no)
+    folders = sorted(folder.name for folder in tmp_path.iterdir())
+    assert [at for at, name in enumerate(folders) if name.endswith("snapshot")] == [0, 4]
+    assert table.outdated_folders() == folders[:4]

@@ -47,6 +47,6 @@ def test_a_run_removes_only_the_folders_that_it_made(spark, tmp_path):
     this_run = OwnFolders(root)
     for name in "123":
         this_run.create(name, make)
-    this_run.remove_before("3")
+    this_run.remove("2")
     this_run.remove("1")
     assert root.names() == ["1", "3"]

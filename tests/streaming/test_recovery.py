@@ -1,7 +1,8 @@
 """Batch borders, restarts and replays change the result of no streaming job.
 
 The awkward tables arrive in three parts. Each job is started anew after every part, and once it
-finds that its last batch was written but never committed.
+finds that its last batch was written but never committed. After a restart a keyed table is treated
+as a large one, so the monitors here write change files and fold them in.
 """
 
 from collections import Counter

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -85,6 +86,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(wanted: str, taken: Container[str]) -> str:
+    """The wanted name, with a number appended if its lower case is taken."""
+    numbered = (f"{wanted}_{number}" for number in itertools.count(2))
+    return next(name for name in itertools.chain([wanted], numbered) if name.lower() not in taken)
+
+
 def for_each_column(sql: str, names: Sequence[str]) -> Column:
     """An array with the result of an SQL expression for each column, which it refers to as {0}.
 

@@ -5,7 +5,7 @@ Every pass is written to the shared folder, which cuts the lineage and survives
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,20 +14,23 @@ from weirflow.operators.joins import lookup
 from weirflow.storage import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
+) -> DataFrame:
     """For links (a, b), each `node` linked to another, with a `component` that names its group.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node joins the neighbour
     with the least hash, under a new hash in every pass. The graph shrinks by a constant factor each
     time and finished components drop out of it, so all passes together cost a few times the first.
+    Once at most `finish_at` links are left, `finish` may label them in one step instead.
     """
     edges = _distinct_edges(links)
     passes: list[tuple[DataFrame, int]] = []
-    while edge_count := edges.count():
+    while (edge_count := edges.count()) > (finish_at if finish else 0):
         leaders = materialize(_leaders(edges, seed=len(passes)), "component-leaders")
         passes.append((leaders, 2 * edge_count))
         edges = _distinct_edges(_renamed(edges, edge_count, ["a", "b"], leaders))
-    components = edges.toDF("node", "component")
+    components = (finish(edges) if finish and edge_count else edges).toDF("node", "component")
     for leaders, most_nodes in reversed(passes):
         components = _renamed(leaders, most_nodes, ["component"], components)
     return components
@@ -64,32 +67,35 @@ def _renamed(
     return joined.withColumns(new_names).select(*rows.columns)
 
 
-def trace_roots(parents: DataFrame) -> DataFrame:
+def trace_roots(parents: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     """For rows of unique `node` and nullable `parent`, add the `root`, its `depth` and `in_loop`.
 
     A parent without a row is a root. Each pass doubles how far every open node has looked ahead.
     While any open node leads to a root, the one nearest to it closes in the next pass; so once a
-    pass closes none, all that are left lie on loops or lead into them.
+    pass closes none, all that are left lie on loops or lead into them. The `summed` columns are
+    replaced by their sums over the rows on the way to the root.
     """
+    sums = ["depth", *summed]
     has_parent = F.col("parent").isNotNull()
     start = parents.select(
         "node",
         F.coalesce("parent", "node").alias("ahead"),
         has_parent.cast("bigint").alias("depth"),
         has_parent.alias("is_open"),
+        *summed,
     )
     latest = known = materialize(start, "chain-links")
     closed = latest.where("NOT is_open")
     open_before, still_open = 0, latest.where("is_open").count()
     while still_open not in (0, open_before):
         onward = known.select(
-            F.col("node").alias("ahead"), F.struct("ahead", "depth", "is_open").alias("onward")
+            F.col("node").alias("ahead"), F.struct("ahead", "is_open", *sums).alias("onward")
         )
         paired = lookup(latest.where("is_open"), onward, ["ahead"], "left", at_most=still_open)
         jumped = paired.select(
             "node",
             F.coalesce("onward.ahead", "ahead").alias("ahead"),
-            (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
+            *((F.col(name) + F.coalesce(f"onward.{name}", F.lit(0))).alias(name) for name in sums),
             F.coalesce("onward.is_open", F.lit(False)).alias("is_open"),
         )
         latest = materialize(jumped, "chain-links")
@@ -99,6 +105,6 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     return known.select(
         "node",
         F.when(~F.col("is_open"), F.col("ahead")).alias("root"),
-        F.when(~F.col("is_open"), F.col("depth")).alias("depth"),
+        *(F.when(~F.col("is_open"), F.col(name)).alias(name) for name in sums),
         F.col("is_open").alias("in_loop"),
     )

@@ -17,6 +17,7 @@ from weirflow.storage import materialize
 
 SLICE = "slice_no"
 SLICE_BITS = 14
+_MAX_QUANTILES = 16_384
 
 
 @dataclass(frozen=True)
@@ -45,14 +46,39 @@ def slice_by_sequence(rows: DataFrame, sequence: str, bits: int = SLICE_BITS) ->
     return rows.withColumn(SLICE, F.shiftright(sequence, bits))
 
 
-def slice_by_range(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def slice_by_quantiles(rows: DataFrame, number: str, measured_on: DataFrame) -> DataFrame:
+    """Slice by a whole number whose values may lie far apart, such as hashed ids.
+
+    The borders are quantiles of that one column of `measured_on`, so no row is written down.
+    """
+    slices = min((measured_on.count() >> SLICE_BITS) + 1, _MAX_QUANTILES)
+    chosen = []
+    if shares := ", ".join(f"{rank} / {slices}" for rank in range(1, slices)):
+        quantiles = F.percentile_approx(number, F.expr(f"array({shares})"), 8 * slices)
+        chosen = measured_on.agg(quantiles).first()[0] or []
+    borders = F.from_json(F.lit(str(chosen)), "array<bigint>")
+
+    def bisect(below: Column, step: Column) -> Column:
+        is_passed = F.get(borders, below + step - 1) < F.col(number)
+        return F.when(is_passed, below + step).otherwise(below)
+
+    steps = [1 << bit for bit in range(len(chosen).bit_length(), -1, -1)]
+    return rows.withColumn(SLICE, F.aggregate(F.lit(steps), F.lit(0), bisect))
+
+
+def slice_by_range(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    store: Callable[[DataFrame, str], DataFrame] = materialize,
+) -> DataFrame:
     """Slice by any order, at most 2**SLICE_BITS rows to a slice however the values are spread.
 
     Spark samples the borders anew for each evaluation, so the sliced rows are written down.
     """
     ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     slice_no = F.shiftright(F.monotonically_increasing_id(), SLICE_BITS)
-    return materialize(ranged.withColumn(SLICE, slice_no), "slices")
+    return store(ranged.withColumn(SLICE, slice_no), "slices")
 
 
 def accumulate(
@@ -62,10 +88,12 @@ def accumulate(
     outputs: Mapping[str, Running],
     *,
     descending: bool = False,
+    exclusive: bool = False,
 ) -> DataFrame:
     """Add each output's running value as `name` and its value for the group as `name_overall`.
 
-    Group columns must not be null. The input is read twice, so it should be cheap to read.
+    Group columns must not be null. The input is read twice, so it should be cheap to read. With
+    `exclusive`, a row's running value leaves out the row itself.
     """
     direction = F.desc if descending else F.asc
     slices = Window.partitionBy(*group or [F.lit(0)]).orderBy(direction(SLICE))
@@ -74,7 +102,7 @@ def accumulate(
     own_slice = (
         Window.partitionBy(*group, SLICE)
         .orderBy(*map(direction, order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     )
 
     summaries, carried, results = [], [], {}

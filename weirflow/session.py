@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+CASE_SENSITIVE = "spark.sql.caseSensitive"
+
 
 def build_session(
     app_name: str = "weirflow",
@@ -39,3 +42,21 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str | int]) ->
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def confused_names(spark: SparkSession, names: Sequence[str]) -> list[str]:
+    """Those of a table's column names that this session cannot tell apart."""
+    folded = Counter(name.lower() for name in names)
+    twins = [name for name in names if folded[name.lower()] > 1]
+    return [] if twins and spark.conf.get(CASE_SENSITIVE).lower() == "true" else twins
+
+
+def session_for(spark: SparkSession, column_names: Iterable[Sequence[str]]) -> SparkSession:
+    """This session or, if some table's columns differ only in case, a case-sensitive copy of it."""
+    if not any(confused_names(spark, names) for names in column_names):
+        return spark
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    copy.conf.set(CASE_SENSITIVE, "true")
+    return copy

@@ -40,6 +40,9 @@ class KeyedTable:
     grouped beforehand. While the table is small, each batch is merged into a new snapshot. Once it
     is large a batch writes only its changes, which reads fold in until they are worth a snapshot,
     so the cost of a batch follows its own size. A batch that is replayed changes nothing.
+
+    A run removes the outdated folders that it wrote itself, and no others. So that restarts do not
+    each leave a copy behind, a snapshot of an earlier run is treated as large whatever its size.
     """
 
     def __init__(
@@ -48,13 +51,15 @@ class KeyedTable:
         path: str,
         schema: str,
         merge: Merge | None = None,
-        rewrite_below_bytes: int = REWRITE_BELOW_BYTES,
+        rewrite_below_bytes: int | None = None,
     ) -> None:
         self._spark = spark
         self._root = StoragePath(spark, path)
         self._schema = T.StructType.fromDDL(schema)
         self._merge = merge
-        self._rewrite_below_bytes = rewrite_below_bytes
+        self._rewrite_below_bytes = (
+            REWRITE_BELOW_BYTES if rewrite_below_bytes is None else rewrite_below_bytes
+        )
         self._own_folders = OwnFolders(self._root)
 
     def seed(self, rows: DataFrame) -> None:
@@ -73,9 +78,17 @@ class KeyedTable:
     def replace(self, rows: DataFrame, batch_no: int) -> None:
         """Make a batch's rows the whole content of the table."""
         self._write(rows, _Version(batch_no, "snapshot"))
-        # What preceded this batch stays, for its replay and for readers that are under way.
-        if previous := self._live_versions(before=batch_no):
-            self._own_folders.remove_before(previous[0].folder)
+        for folder in self.outdated_folders():
+            self._own_folders.remove(folder)
+
+    def outdated_folders(self) -> list[str]:
+        """The names of the folders that nothing reads any more, and that may be deleted.
+
+        What preceded the last batch is still needed, for its replay and by readers under way.
+        """
+        versions = self._versions()
+        needed = self._live_versions(before=versions[-1].batch_no) if versions else []
+        return [version.folder for version in versions if needed and version < needed[0]]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a batch."""
@@ -89,10 +102,13 @@ class KeyedTable:
         if all(written.batch_no < version.batch_no for written in self._live_versions()):
             self._own_folders.create(version.folder, rows.to(self._schema).write.parquet)
 
+    def _versions(self) -> list[_Version]:
+        return sorted(map(_Version.parse, self._root.names()))
+
     def _live_versions(self, before: int | None = None) -> list[_Version]:
         """The newest snapshot and the changes after it."""
         live: list[_Version] = []
-        for version in map(_Version.parse, self._root.names()):
+        for version in self._versions():
             if before is None or version.batch_no < before:
                 live = [version] if version.kind == "snapshot" else [*live, version]
         return live
@@ -100,7 +116,7 @@ class KeyedTable:
     def _worth_a_snapshot(self, live: list[_Version]) -> bool:
         snapshot, *pending = ((self._root / version.folder).size() for version in live)
         return (
-            snapshot < self._rewrite_below_bytes
+            (snapshot < self._rewrite_below_bytes and live[0].folder in self._own_folders)
             or len(pending) >= _MAX_PENDING_BATCHES
             or sum(pending) >= snapshot * _MAX_PENDING_SHARE
         )

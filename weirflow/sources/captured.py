@@ -19,6 +19,7 @@ from weirflow.offsets import POSITION
 from weirflow.operators.schemas import declarations_from
 from weirflow.sources.file_log import FileLog
 from weirflow.sources.files import default_batch_bytes, stream_files
+from weirflow.storage import folder_for_inputs
 
 REQUEST_SCHEMA = (
     "request_id bigint, received_at timestamp, path_name string, remote_ip string, body string"
@@ -33,6 +34,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def output_folder(
+    spark: SparkSession, data_dir: str, folder: str | None, purpose: str, *tables: str
+) -> str:
+    """The folder for a one-off job on the named tables; see `folder_for_inputs`."""
+    return folder_for_inputs(spark, folder, purpose, *(table_path(data_dir, t) for t in tables))
+
+
 def captured_log(spark: SparkSession, data_dir: str) -> FileLog:
     return FileLog(spark, table_path(data_dir, "topic_log"))
 

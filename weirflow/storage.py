@@ -5,11 +5,14 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirflow.frames import digest_of_rows
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,6 +34,21 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/weirflow/{purpose}-{uuid.uuid4().hex}"
 
 
+def folder_for_inputs(spark: SparkSession, folder: str | None, purpose: str, *inputs: str) -> str:
+    """The folder of a job whose output stands for exactly these input files; by default a new one.
+
+    A rerun on the same files goes on where the last stopped. Other files are refused, because the
+    job would take its finished output for theirs.
+    """
+    if not folder:
+        return new_run_folder(spark, purpose)
+    files = spark.read.format("binaryFile").load(list(inputs), recursiveFileLookup=True)
+    digest = digest_of_rows(files.drop("content"))
+    if StoragePath(spark, f"{folder}/_inputs.json").remember(lambda: digest) != digest:
+        raise FileExistsError(f"{folder} holds the output for other input files; name a new folder")
+    return folder
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as written. Fails if the path is taken."""
     rows.write.parquet(path)
@@ -42,6 +60,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_and_read(rows, new_run_folder(rows.sparkSession, f"scratch/{purpose}"))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A `materialize` whose tables are removed when the block ends, for work that recurs."""
+    own, names = OwnFolders(StoragePath(spark, f"{shared_folder(spark)}/weirflow/scratch")), []
+
+    def store(rows: DataFrame, purpose: str) -> DataFrame:
+        names.append(f"{purpose}-{uuid.uuid4().hex}")
+        folder = own.create(names[-1], rows.write.parquet)
+        return spark.read.schema(rows.schema).parquet(str(folder))
+
+    try:
+        yield store
+    finally:
+        for name in names:
+            own.remove(name)
+
+
 class StoragePath:
     """A file or folder on any file system that Spark can write to."""
 
@@ -138,6 +173,9 @@ class OwnFolders:
         self._parent = parent
         self._made: dict[str, StoragePath] = {}
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._made
+
     def create(self, name: str, write: Callable[[str], None]) -> StoragePath:
         """The named folder, which is written now unless an earlier run has left it."""
         folder = self._parent / name
@@ -149,8 +187,3 @@ class OwnFolders:
         """Remove the named folder if this run made it."""
         if folder := self._made.pop(name, None):
             folder._fs.delete(folder._path, True)
-
-    def remove_before(self, name: str) -> None:
-        """Remove this run's folders whose names sort before the given one."""
-        for earlier in [made for made in self._made if made < name]:
-            self.remove(earlier)
