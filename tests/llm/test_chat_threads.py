@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.made_up import Prose, table
 from tests.support.compare import assert_gives, fetch
+from weirflow.llm import chat_threads
 from weirflow.llm.chat_threads import as_transcripts, thread_messages, without_quotes
 from weirflow.storage import materialize
 
@@ -47,7 +48,10 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def threaded(spark):
-    return materialize(thread_messages(table(spark, reversed(ROWS), SCHEMA)), "threaded")
+    # The random tree then spans several stretches, and each other thread lies in one.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(chat_threads, "STOPS_PER_STRETCH", 64)
+        return materialize(thread_messages(table(spark, reversed(ROWS), SCHEMA)), "threaded")
 
 
 @pytest.fixture(scope="module")

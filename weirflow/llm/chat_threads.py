@@ -5,8 +5,8 @@ cut into passages (the block, its sentences and its lines), which are hashed wit
 punctuation or spacing, so that wrapped and partial quotes still match. A quoted passage is joined
 to the message of its conversation that first said it, and the shallowest quote names the parent.
 
-Everything runs as Spark expressions. No step gathers a conversation in one place: the order comes
-from ranking an Euler tour of the reply tree, in passes that grow with the logarithm of its size.
+Everything runs as Spark expressions. No step gathers a long conversation in one place: the order
+comes from ranking an Euler tour of the reply tree, stretch by stretch.
 """
 
 from __future__ import annotations
@@ -18,14 +18,23 @@ from weirflow.llm.corpus import pick
 from weirflow.llm.expressions import count_up_to, let, plain_words
 from weirflow.operators.graphs import trace_roots
 from weirflow.operators.joins import lookup
-from weirflow.operators.ordering import number_rows, slice_by_range, slice_by_sequence
+from weirflow.operators.ordering import (
+    accumulate,
+    number_rows,
+    running_max,
+    slice_by_range,
+    slice_by_sequence,
+)
 from weirflow.storage import materialize
 
+STOPS_PER_STRETCH = 4_096
 _QUOTE_MARKS = r"^[ \t>]*"
 _SENTENCE_END = r"(?<=[.!?])\s+|\n[ \t\r]*+\n"
 # How mail programs announce a quote in English, German, French and Spanish.
 _ATTRIBUTION = r"(?i)\b(wrote|writes|schrieb[^:]{0,200}|a écrit|escribió)\h?:\s*\z"
 _MESSAGE = ["thread", "place"]
+_MOVES = ("arrivals", "departures")
+_STOPS = "array<struct<stop: bigint, previous: bigint, arrivals: bigint, departures: bigint>>"
 
 
 def thread_messages(messages: DataFrame) -> DataFrame:
@@ -45,7 +54,6 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     numbered = _numbered(messages)
     replies = materialize(
         numbered.select(*_MESSAGE)
-        .where("place > 1")
         .join(_links_by_quote(numbered), _MESSAGE, "left")
         .select(
             *_MESSAGE,
@@ -56,7 +64,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     )
     turns = numbered.select("thread", "place", "turn").toDF("thread", "parent", "reply_to")
     return (
-        numbered.join(_reply_order(numbered, replies), _MESSAGE)
+        numbered.join(_reply_order(replies), _MESSAGE)
         .join(lookup(replies, turns, ["thread", "parent"]), _MESSAGE, "left")
         .select(
             "thread.conv_id",
@@ -192,33 +200,76 @@ def _links_by_quote(numbered: DataFrame) -> DataFrame:
     )
 
 
-def _reply_order(numbered: DataFrame, replies: DataFrame) -> DataFrame:
+def _reply_order(replies: DataFrame) -> DataFrame:
     """The `position` and `depth` of every message in a depth-first walk of its thread.
 
-    The walk stops at a message when it arrives and again after each of its replies. Every stop
-    knows the one before, and so can be ranked. Arriving takes one step down for each earlier
-    position, and one back up for each of those that is no ancestor, which gives the depth.
+    The arrivals up to a message's own give its position, and less the departures its depth. They
+    are first counted within stretches of the walk, which settles all but the longest threads.
     """
+    stops = F.sort_array(F.collect_list(F.struct("stop", "previous", *_MOVES))).alias("stops")
+    is_long = F.element_at("stops", -1)["stop"] >= STOPS_PER_STRETCH - 1
+    counted = materialize(
+        _walk(replies)
+        .groupBy("thread", F.floor(F.col("stop") / STOPS_PER_STRETCH))
+        .agg(stops)
+        .select("thread", is_long.alias("is_long"), _counted_back(F.col("stops")).alias("stops"))
+        .select("thread", "is_long", F.inline("stops")),
+        "thread-walks",
+    )
+    node, parent = (F.struct("thread", F.col(name).alias("stop")) for name in ("stop", "previous"))
+    long = counted.where("is_long").select(node.alias("node"), parent.alias("parent"), *_MOVES)
+    return (
+        trace_roots(long, _MOVES)
+        .select("node.*", *_MOVES)
+        .unionByName(counted.where("NOT is_long").select("thread", "stop", *_MOVES))
+        .where("stop % 2 = 0")
+        .selectExpr(
+            "thread",
+            "stop DIV 2 AS place",
+            "arrivals - 1 AS position",
+            "arrivals - departures - 1 AS depth",
+        )
+    )
+
+
+def _walk(replies: DataFrame) -> DataFrame:
+    """Each `stop` of the walk with the `previous` one, which is 0 for the first.
+
+    The walk arrives at a message at twice its place, and departs from it at the number after that.
+    """
+    place, parent = F.col("place"), F.col("parent")
+    family, elder = ["thread", "parent"], {"sibling": running_max(place)}
+    sliced = slice_by_sequence(replies, "place")
 
-    def stop(place: str, replies_done: Column) -> Column:
-        done = replies_done.cast("bigint").alias("replies_done")
-        return F.struct("thread", F.col(place).alias("place"), done)
-
-    family = ["thread", "parent"]
-    siblings = number_rows(slice_by_sequence(replies, "place"), family, ["place"], "nth")
-    counts = replies.groupBy(*family).count().toDF(*_MESSAGE, "n_replies")
-    nth, n_replies = F.col("nth"), F.coalesce("n_replies", F.lit(0))
-    down = F.struct(stop("place", F.lit(0)).alias("node"), stop("parent", nth - 1).alias("parent"))
-    up = F.struct(stop("parent", nth).alias("node"), stop("place", n_replies).alias("parent"))
-    steps = siblings.join(counts, _MESSAGE, "left").select(F.inline(F.array(down, up)))
-    arrivals = (
-        trace_roots(steps)
-        .where("node.replies_done = 0")
-        .select("node.thread", "node.place", F.col("depth").alias("steps"))
-        .unionByName(numbered.where("place = 1").select(*_MESSAGE, F.lit(0).alias("steps")))
+    def step(stop: Column, previous: Column) -> Column:
+        return F.struct(stop.alias("stop"), previous.alias("previous"))
+
+    steps = F.array(
+        step(2 * place, F.coalesce(2 * F.col("sibling") + 1, 2 * parent)),
+        step(2 * place + 1, 2 * place),
+        F.when(place == F.col("sibling_overall"), step(2 * parent + 1, 2 * place + 1)),
     )
-    ranked = number_rows(slice_by_sequence(arrivals, "steps"), ["thread"], ["steps"], "rank")
-    position = F.col("rank") - 1
-    return ranked.select(
-        *_MESSAGE, position.alias("position"), (2 * position - F.col("steps")).alias("depth")
+    return (
+        accumulate(sliced, family, ["place"], elder, exclusive=True)
+        .select("thread", F.inline(steps))
+        .where("stop > 1")
+        .groupBy("thread", "stop")
+        .agg(F.max("previous").alias("previous"))
+        .withColumns({"arrivals": 1 - F.col("stop") % 2, "departures": F.col("stop") % 2})
     )
+
+
+def _counted_back(stretch: Column) -> Column:
+    """Follow each stop back until it leaves its stretch, doubling the distance in every round."""
+
+    def doubled(stops: Column, _: Column) -> Column:
+        def jumped(own: Column) -> Column:
+            other = F.get(stops, (own["previous"] - stops[0]["stop"]).try_cast("int"))
+            sums = ((own[name] + other[name]).alias(name) for name in _MOVES)
+            ends = own["stop"].alias("stop"), other["previous"].alias("previous")
+            return F.when(other.isNull(), own).otherwise(F.struct(*ends, *sums))
+
+        return F.transform(stops, jumped)
+
+    rounds = count_up_to(F.ceil(F.log2(F.size(stretch))).cast("int"))
+    return F.aggregate(rounds, stretch.cast(_STOPS), doubled)
