@@ -8,6 +8,7 @@ import xxhash
 from tests.llm.made_up import ODD_TEXTS, Prose, assert_extras_survive, documents
 from tests.support.compare import bag, fetch
 from weirflow.frames import literal_frame
+from weirflow.llm import simhash
 from weirflow.llm.simhash import (
     SimHash,
     drop_near_duplicates,
@@ -67,7 +68,9 @@ def expected():
     ]
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark, expected):
+@pytest.mark.parametrize("links_per_task", [5, simhash.LINKS_PER_TASK])
+def test_groups_equal_those_of_comparing_all_pairs(spark, expected, links_per_task, monkeypatch):
+    monkeypatch.setattr(simhash, "LINKS_PER_TASK", links_per_task)
     found = near_duplicate_groups(documents(spark, ROWS))
     assert bag(found, "doc_id", "fingerprint", "component_id") == Counter(expected)
 

@@ -28,6 +28,9 @@ from weirflow.storage import materialize
 
 BITS = 64
 MEMBERS_PER_ROW = 128
+# The graph is contracted by joins until it has no more links than this.
+LINKS_PER_TASK = 500_000
+_LINKS = "a bigint, b bigint"
 _HASH_SEED = 42
 _HASHES_PER_VOTE = 1 << 15
 
@@ -117,7 +120,7 @@ def spanning_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> Da
 
     fetched = probes.join(_segment_tables(entries), "bucket")
     verified = evaluate_once(fetched, "near", F.filter("members", is_near)).where("size(near) > 0")
-    return verified.select("fingerprint", "near").mapInArrow(_forests, "a bigint, b bigint")
+    return verified.select("fingerprint", "near").mapInArrow(_forests, _LINKS)
 
 
 def _grouped(documents: DataFrame, settings: SimHash) -> DataFrame:
@@ -126,7 +129,8 @@ def _grouped(documents: DataFrame, settings: SimHash) -> DataFrame:
     prints = materialize(keyed(documents).select("doc_id", "doc_key", printed), "fingerprints")
     first = F.min(F.struct("doc_key", "doc_id")).alias("first")
     distinct = materialize(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
-    components = connected_components(spanning_links(distinct, settings))
+    links = spanning_links(distinct, settings)
+    components = connected_components(links, _label_few, LINKS_PER_TASK)
     linked = materialize(
         distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"),
         "linked-fingerprints",
@@ -173,16 +177,30 @@ def _segment_tables(entries: DataFrame) -> DataFrame:
 
 
 def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of (fingerprint, near) by a link from each node to its least relative."""
+    """Replace each batch of (fingerprint, near) by a forest that connects the same fingerprints."""
     for batch in batches:
         near = batch["near"]
         sources = np.repeat(batch["fingerprint"].to_numpy(), near.value_lengths().to_numpy())
-        nodes, ends = np.unique([sources, near.flatten().to_numpy()], return_inverse=True)
-        root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, jumped := root[root]):
-                root = jumped
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"a": nodes, "b": nodes[root]})
+        yield from _least_relatives(sources, near.flatten().to_numpy()).to_batches()
+
+
+def _label_few(links: DataFrame) -> DataFrame:
+    """The components of links that were counted and are few enough for one task."""
+
+    def label(found: pa.Table) -> pa.Table:
+        return _least_relatives(found["a"].to_numpy(), found["b"].to_numpy())
+
+    return links.repartition(1).groupBy().applyInArrow(label, _LINKS)
+
+
+def _least_relatives(a: np.ndarray, b: np.ndarray) -> pa.Table:
+    """One link from each end of the given links to the least value that it is connected with."""
+    nodes, ends = np.unique([a, b], return_inverse=True)
+    root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.table({"a": nodes, "b": nodes[root]})
