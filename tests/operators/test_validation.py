@@ -1,4 +1,4 @@
-"""Verdicts and the two sides. The broken messages are made up for the tests."""
+"""Verdicts and the two sides, on small example messages of which some are deliberately broken."""
 
 from datetime import date
 

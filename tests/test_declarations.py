@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import types as T
 
-from weirflow.declarations import DeclaredTable, generated_key, optional, required
+from weirflow.declarations import DeclaredColumn, DeclaredTable, generated_key, optional, required
 from weirflow.frames import literal_frame
 from weirflow.operators.schemas import adopt_proposal, declarations_from, declared_frame
 from weirflow.sources.captured import read_declarations
@@ -47,7 +47,7 @@ def test_the_built_in_declarations_are_those_of_the_sample(spark, captures):
     assert read_declarations(spark, str(captures["sample"])) == DEFAULT_DECLARATIONS
 
 
-def test_a_proposal_is_adopted_without_the_names_that_would_clash(spark):
+def test_a_proposal_is_adopted_with_numbers_on_the_names_that_would_clash(spark):
     proposal = literal_frame(
         spark,
         [
@@ -59,4 +59,5 @@ def test_a_proposal_is_adopted_without_the_names_that_would_clash(spark):
         "non_null bigint",
     )
     adopted = adopt_proposal(proposal, reserved=["log_offset"])
-    assert adopted == {"t": DeclaredTable("t", (required("id", "INTEGER"),))}
+    renamed = (DeclaredColumn(f"{name}_2", sent_as=name) for name in ("Log_Offset", "ID"))
+    assert adopted == {"t": DeclaredTable("t", (required("id", "INTEGER"), *renamed))}

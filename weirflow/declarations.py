@@ -24,12 +24,20 @@ def declared_type_of(data_type: T.DataType) -> str:
 
 @dataclass(frozen=True)
 class DeclaredColumn:
-    """One column. A message must fill it unless it is nullable or the primary key."""
+    """One column. A message must fill it unless it is nullable or the primary key.
+
+    `sent_as` is the name of its field in the messages, where that is not its own.
+    """
 
     name: str
     declared_type: str = "VARCHAR"
     nullable: bool = True
     primary_key: bool = False
+    sent_as: str | None = None
+
+    @property
+    def sent_name(self) -> str:
+        return self.name if self.sent_as is None else self.sent_as
 
     @property
     def is_text(self) -> bool:

@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weirflow.declarations import DeclaredColumn
+from weirflow.frames import unused_name
 from weirflow.functions.values import bind, iso_date, iso_time, readable_flag
 
 # The field in which the parser reports a fault. It stays, always null, at the end of a struct of
 # text fields, because building the struct anew without it would double the cost of a parse.
 SYNTAX_FAULT = "__syntax_fault"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LENIENT = {"allowNonNumericNumbers": "false"}
+_STRICT = {**_LENIENT, "allowSingleQuotes": "false"}
 _TEXT_BY_NAME = T.MapType(T.StringType(), T.StringType())
 
 # The epoch seconds of the first and last moment of the years 1 to 9999.
@@ -41,9 +43,10 @@ def text_fields(message: Column, names: Sequence[str], **options: str) -> Column
     """A struct of the named fields as text; null if the message is no object."""
     # Any value can be read as text, so with this schema every fault is one of syntax. The check is
     # needed because the parser keeps the fields that precede a fault inside a nested value.
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, SYNTAX_FAULT)])
-    parsed = F.from_json(message, schema, {**options, "columnNameOfCorruptRecord": SYNTAX_FAULT})
-    return _only_if(parsed, lambda fields: fields[SYNTAX_FAULT].isNull())
+    fault = unused_name(SYNTAX_FAULT, {name.lower() for name in names})
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, fault)])
+    parsed = F.from_json(message, schema, _LENIENT | options | {"columnNameOfCorruptRecord": fault})
+    return _only_if(parsed, lambda fields: fields[fault].isNull())
 
 
 def mark_strings(message: Column) -> Column:
@@ -111,28 +114,34 @@ def parse_message(message: Column, fields: Sequence[DeclaredColumn]) -> Column:
     A value that does not fit its type makes only that field null. A declaration of nothing but
     text needs no marked copy, and costs a single pass over the message.
     """
-    texts = [field.name for field in fields if field.is_text]
-    typed = [_marked_name(field.name) for field in fields if not field.is_text]
-    if texts and not typed:
+    texts = [field.sent_name for field in fields if field.is_text]
+    typed = [_marked_name(field.sent_name) for field in fields if not field.is_text]
+    if texts and not typed and all(field.sent_as is None for field in fields):
         return text_fields(message, texts)
 
+    def by_place(text: Column, names: list[str]) -> Column:
+        # Two names may differ only in case, so the fields are addressed by their places.
+        places = ", ".join(f"at_{place}: string" for place in range(len(names) + 1))
+        return text_fields(text, names).cast(f"struct<{places}>")
+
     def read(field: DeclaredColumn, both: Column) -> Column:
         if field.is_text:
-            return both["plain"][field.name]
-        return typed_value(both["marked"][_marked_name(field.name)], field.declared_type)
+            return both["plain"][f"at_{texts.index(field.sent_name)}"]
+        marked = both["marked"][f"at_{typed.index(_marked_name(field.sent_name))}"]
+        return typed_value(marked, field.declared_type)
 
     def assemble(both: Column) -> Column:
         values = F.struct(*(read(field, both).alias(field.name) for field in fields))
         return F.when(both["plain"].isNotNull(), values)
 
-    plain = text_fields(message, texts).alias("plain")
-    marked = text_fields(mark_strings(message), typed).alias("marked")
+    plain = by_place(message, texts).alias("plain")
+    marked = by_place(mark_strings(message), typed).alias("marked")
     return bind(F.struct(plain, marked), assemble)
 
 
 def field_map(message: Column) -> Column:
     """All fields as text, a repeated name once for each time it is sent; null for no object."""
-    return F.from_json(message, _TEXT_BY_NAME)
+    return F.from_json(message, _TEXT_BY_NAME, _LENIENT)
 
 
 def _last_of_each_name(sent: Column) -> Column:

@@ -6,10 +6,12 @@ with the tasks, so executors need no copy of the library.
 
 import hashlib
 import json
+import math
 import re
 import sys
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
@@ -24,10 +26,21 @@ LEAF_COUNTS_SCHEMA = (
 )
 
 _STRING = re.compile(r""" "(?:[^"\\]|\\.)*+"? | '((?:[^'\\]|\\.)*+)('?) """, re.VERBOSE)
+_MOST_DIGITS = 1_000
+
+
+@dataclass(frozen=True)
+class _Decimal:
+    """The exact value digits * 10**power, with no zero at the end of its digits."""
+
+    digits: int
+    power: int
+
+
 _LEAF_KINDS = {
     str: "string",
     int: "number",
-    float: "number",
+    _Decimal: "number",
     bool: "boolean",
     type(None): "null",
     dict: "empty",
@@ -35,9 +48,19 @@ _LEAF_KINDS = {
 }
 
 
-def _by_value(number_text: str) -> int | float:
-    number = float(number_text)
-    return int(number) if number.is_integer() else number
+def _by_value(number_text: str) -> int | _Decimal:
+    mantissa, _, exponent = number_text.lower().partition("e")
+    whole, _, fraction = mantissa.partition(".")
+    digits = (whole + fraction).rstrip("0")
+    if digits in ("", "-"):
+        return 0
+    power = int(exponent or 0) + len(whole) - len(digits)
+    is_integer = 0 <= power <= _MOST_DIGITS - len(digits.lstrip("-0"))
+    return int(digits) * 10**power if is_integer else _Decimal(int(digits), power)
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
 
 
 def _double_quoted(string: re.Match) -> str:
@@ -50,7 +73,7 @@ def _double_quoted(string: re.Match) -> str:
 
 def _objects(messages: pa.Array) -> Iterator[dict | None]:
     """Each message as a dict, or None if it is no object."""
-    decode = json.JSONDecoder(parse_float=_by_value).raw_decode
+    decode = json.JSONDecoder(parse_float=_by_value, parse_constant=_refuse).raw_decode
 
     def attempt(text: str) -> dict | None:
         try:
@@ -109,7 +132,11 @@ def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _digests(messages: pa.Array) -> pa.Array:
-    encode = json.JSONEncoder(sort_keys=True, check_circular=False).encode
+    def spelt(number: _Decimal) -> list:
+        # No message can hold a NaN, so no array in one is mistaken for this.
+        return [math.nan, number.digits, number.power]
+
+    encode = json.JSONEncoder(sort_keys=True, check_circular=False, default=spelt).encode
     digests = [
         None if content is None else hashlib.sha256(encode(content).encode()).digest()
         for content in _objects(messages)

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.frames import cached, evaluate_once
+from weirflow.frames import cached, collect_metadata, evaluate_once
 from weirflow.functions.messages import filled_names
 from weirflow.functions.values import fingerprint
 from weirflow.operators.joins import lookup
 from weirflow.storage import materialize
 
 FAMILIES = 8
-# Names are hashed into this many dimensions, so that senders cannot enlarge the model.
-_DIMENSIONS = 4_096
 _SEEDS = (1, 2)
 
 
@@ -46,10 +44,13 @@ def find_families(records: DataFrame, families: int = FAMILIES) -> tuple[DataFra
 
 
 def _cluster(shapes: DataFrame, families: int) -> DataFrame:
-    hashing = HashingTF(
-        inputCol="names", outputCol="features", numFeatures=_DIMENSIONS, binary=True
+    shapes = materialize(shapes, "shapes")
+    found = collect_metadata(shapes.select(F.explode("names")).distinct(), "field names")
+    # Every name has a dimension of its own. Without any name, one that stays zero is needed.
+    indexing = CountVectorizerModel.from_vocabulary(
+        sorted(name for (name,) in found) or [""], "names", "features", binary=True
     )
-    with cached(hashing.transform(materialize(shapes, "shapes"))) as vectors:
+    with cached(indexing.transform(shapes)) as vectors:
         if vectors.isEmpty():
             return vectors.drop("features").withColumn("cluster_no", F.lit(0))
         k_means = KMeans(k=families, weightCol="records", predictionCol="cluster_no", maxIter=15)

@@ -16,7 +16,7 @@ from weirflow.functions.messages import field_names, json_integer, json_kind, me
 from weirflow.functions.nested import LEAF_COUNTS_SCHEMA, count_leaves
 from weirflow.functions.values import ascii_lower, bind, fingerprint, total
 from weirflow.offsets import POSITION
-from weirflow.operators.schemas import declared_frame, table_of_topic
+from weirflow.operators.schemas import declared_frame, table_of_topic, topics_where
 from weirflow.operators.validation import flatten, validate
 
 _DIGEST_BYTES = 32
@@ -31,7 +31,8 @@ def _declared_fields(records: DataFrame, tables: Iterable[DeclaredTable]) -> Dat
 
 
 def _records_of(records: DataFrame, tables: Iterable[DeclaredTable]) -> DataFrame:
-    return records.where(table_of_topic().isin([table.name for table in tables]))
+    names = {table.name for table in tables}
+    return records.where(F.col("topic").isin(topics_where(records, lambda name: name in names)))
 
 
 def _members_and_marker(*, marked: bool = False) -> Column:
@@ -181,9 +182,11 @@ _PROPOSED_TYPES = {
 
 def propose_columns(records: DataFrame, declared_names: Iterable[str]) -> DataFrame:
     """A declaration for each topic without one, under which none of its objects loses a value."""
+    declared = set(declared_names)
+    undeclared = topics_where(records, lambda name: name not in declared)
     by_type = (
-        records.select(table_of_topic(), "msg_value")
-        .where(~F.col("table_name").isin(list(declared_names)))
+        records.where(F.col("topic").isin(undeclared))
+        .select(table_of_topic(), "msg_value")
         .select("table_name", _members_and_marker(marked=True))
         .groupBy("table_name", "name", _narrowest_type(F.col("marked")).alias("value_type"))
         .count()

@@ -6,17 +6,14 @@ exactly, so case matters.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirflow.declarations import PARSED_TYPES, DeclaredColumn, DeclaredTable
-from weirflow.frames import collect_metadata, for_each_column, literal_frame
-
-logger = logging.getLogger(__name__)
+from weirflow.frames import collect_metadata, for_each_column, literal_frame, unused_name
 
 DECLARED_SCHEMA = (
     "table_name string, column_name string, ordinal int, declared_type string, "
@@ -49,8 +46,8 @@ def declarations_from(declared: DataFrame) -> dict[str, DeclaredTable]:
 def adopt_proposal(proposal: DataFrame, reserved: Sequence[str]) -> dict[str, DeclaredTable]:
     """Proposed columns as declared tables, the most often filled column first.
 
-    Spark cannot tell names apart by case, so of such twins only the first becomes a column. Nor
-    does a `reserved` name, or one that begins with two underscores as the library's own do.
+    Every field gets a column. Its name is numbered, as in `Price_2`, if it is `reserved` or differs
+    from an earlier one only in case. Fractions are kept as text, because FLOAT has seven digits.
     """
     rows = collect_metadata(proposal, "proposed columns")
     rows.sort(key=lambda row: (row.table_name, -row.non_null, row.column_name))
@@ -58,11 +55,11 @@ def adopt_proposal(proposal: DataFrame, reserved: Sequence[str]) -> dict[str, De
     for table, proposed in groupby(rows, lambda row: row.table_name):
         taken, columns = {name.lower() for name in reserved}, []
         for row in proposed:
-            if row.column_name.lower() in taken or row.column_name.startswith("__"):
-                logger.warning("Field %r cannot be a column of %s", row.column_name, table)
-            else:
-                taken.add(row.column_name.lower())
-                columns.append(DeclaredColumn(row.column_name, row.declared_type, row.is_nullable))
+            name = unused_name(row.column_name, taken)
+            taken.add(name.lower())
+            kind = "NUMERIC" if row.declared_type == "FLOAT" else row.declared_type
+            sent_as = None if name == row.column_name else row.column_name
+            columns.append(DeclaredColumn(name, kind, row.is_nullable, sent_as=sent_as))
         tables[table] = DeclaredTable(table, tuple(columns))
     return tables
 
@@ -82,6 +79,15 @@ def table_of_topic() -> Column:
     return F.replace("topic", F.lit("-"), F.lit("")).alias("table_name")
 
 
+def topics_where(records: DataFrame, wants_table: Callable[[str], bool]) -> list[str]:
+    """The topics of the records whose table is wanted, found by reading that column alone.
+
+    A filter on these names reaches the scan, which one on `table_of_topic` would not.
+    """
+    found = records.select("topic").dropna().distinct().select("topic", table_of_topic())
+    return sorted(topic for topic, table in collect_metadata(found, "topics") if wants_table(table))
+
+
 def parse_schemas(declared: DataFrame) -> DataFrame:
     """Each table's fields in order, with the type they are parsed as and whether required."""
     parsed_as = (
