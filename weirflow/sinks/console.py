@@ -8,23 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 ROWS_SHOWN = 20
+CELL_WIDTH = 20
 
 
 def console_writer(
     stream: DataFrame,
     rows_shown: int = ROWS_SHOWN,
-    on_batch: Callable[[int, int], None] | None = None,
+    cell_width: int = CELL_WIDTH,
+    on_batch: Callable[[int, int, int], None] | None = None,
 ) -> DataStreamWriter:
-    """A writer that prints each batch's size and first rows; `on_batch` gets its number and size.
+    """A writer that prints each batch's size and first rows; a `cell_width` of 0 cuts no value.
 
-    Spark's console sink fetches the whole batch to print a few rows; this fetches only those.
+    `on_batch` gets a batch's number, its size and the number of rows printed. Spark's console sink
+    fetches the whole batch to print a few rows; this fetches only those.
     """
 
     def show(batch: DataFrame, batch_no: int) -> None:
-        size = batch.count()
+        size, first = batch.count(), batch.limit(rows_shown).toArrow()
         print(f"Batch {batch_no}: {size} rows")
-        batch.show(rows_shown)
+        batch.sparkSession.createDataFrame(first, batch.schema).show(rows_shown, cell_width)
         if on_batch:
-            on_batch(batch_no, size)
+            on_batch(batch_no, size, first.num_rows)
 
     return stream.writeStream.outputMode("append").foreachBatch(show)

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weirflow.sinks.warehouse import DIVERTED, Warehouse
+from weirflow.sinks.warehouse import DIVERTED, IS_DIVERTED, Warehouse
 from weirflow.storage import OwnFolders, StoragePath
 
-_SIDE = "__is_diverted"
 _VISIBLE_FOLDER = re.compile(r"[^\W_][\w. -]*")
 
 
@@ -55,13 +54,14 @@ class ParquetWarehouse(Warehouse):
         """Write both sides in one pass and with no cache, so that a load may be of any size.
 
         The main side's files are then moved into their table; only the diverted rows are copied.
+        Those files therefore keep the column `__diverted`, null throughout, which `read` hides.
         """
         if self._load(side_table, load_id).exists():
             return
         self.check_columns(table, rows.drop(DIVERTED))
-        sided = rows.withColumn(_SIDE, F.col(DIVERTED).isNotNull())
-        routed = self._routing.create(load_id, sided.write.partitionBy(_SIDE).parquet)
-        main, side = (routed / f"{_SIDE}={flag}" for flag in ("false", "true"))
+        sided = rows.withColumn(IS_DIVERTED, F.col(DIVERTED).isNotNull())
+        routed = self._routing.create(load_id, sided.write.partitionBy(IS_DIVERTED).parquet)
+        main, side = (routed / f"{IS_DIVERTED}={flag}" for flag in ("false", "true"))
         if not self._load(table, load_id).exists():
             main.make_folder()
             main.move_to(self._load(table, load_id))

@@ -11,21 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weirflow.declarations import DeclaredTable, declared_type_of
-from weirflow.frames import cached, literal_frame
+from weirflow.frames import cached, digest_of_rows, literal_frame, quoted
 from weirflow.operators.schemas import CATALOG_SCHEMA
+from weirflow.session import CASE_SENSITIVE, confused_names
 
 logger = logging.getLogger(__name__)
 
 DIVERTED = "__diverted"
+IS_DIVERTED = "__is_diverted"
 # The column in which a store without a folder per load keeps the load of each row.
-LOAD_COLUMN = "load_id"
-_CASE_SENSITIVE = "spark.sql.caseSensitive"
+LOAD_COLUMN = "__load_id"
+OWN_COLUMNS = (DIVERTED, IS_DIVERTED, LOAD_COLUMN)
 
 
 class Warehouse(ABC):
     """Tables that only ever grow, by rows and by columns."""
 
     spark: SparkSession
+    # Whether a loader may add columns of its own, such as the place of each row in the log.
+    takes_extra_columns = True
 
     @abstractmethod
     def tables(self) -> list[str]:
@@ -85,7 +89,7 @@ class Warehouse(ABC):
     ) -> list[str]:
         """Like `reconcile`, for a table described by a Spark schema."""
         if table not in self.tables():
-            self._refuse_case_twins(table, wanted.names)
+            self._check_names(table, wanted.names)
             self.create(table, wanted, generated_key)
             logger.info("Created table %s", table)
             return []
@@ -93,7 +97,7 @@ class Warehouse(ABC):
         if not missing:
             logger.info("Table %s lacks no column", table)
             return []
-        self._refuse_case_twins(table, self.schema(table).names + missing.names)
+        self._check_names(table, self.schema(table).names + missing.names)
         self.add_columns(table, missing.toNullable())
         for name in missing.names:
             logger.info("Table %s has the new column %s", table, name)
@@ -111,12 +115,17 @@ class Warehouse(ABC):
             raise ValueError(f"Table {table} lacks these columns or has other types: {misfits}")
 
     def copy_in(self, table: str, rows: DataFrame) -> None:
-        """Start a table as a copy of existing rows."""
+        """Start a table as a copy of existing rows. One that began with others is refused."""
+        existed = table in self.tables()
         self.ensure(table, rows.schema)
         self.append(table, rows, "initial")
-
-    def _refuse_case_twins(self, table: str, names: list[str]) -> None:
-        folded = [name.lower() for name in names]
-        twins = [name for name in names if folded.count(name.lower()) > 1]
-        if twins and self.spark.conf.get(_CASE_SENSITIVE).lower() != "true":
-            raise ValueError(f"Set {_CASE_SENSITIVE} to tell the columns {twins} of {table} apart")
+        if existed:
+            copy = self.read(table, "initial").select(*map(quoted, rows.columns))
+            if digest_of_rows(copy) != digest_of_rows(rows):
+                raise FileExistsError(f"Table {table} began as a copy of other rows")
+
+    def _check_names(self, table: str, names: list[str]) -> None:
+        if reserved := [name for name in names if name.lower() in OWN_COLUMNS]:
+            raise ValueError(f"The column names {reserved} of {table} are reserved")
+        if twins := confused_names(self.spark, names):
+            raise ValueError(f"Set {CASE_SENSITIVE} to tell the columns {twins} of {table} apart")

@@ -12,7 +12,7 @@ from weirflow.frames import literal_frame, spread
 from weirflow.offsets import POSITION
 from weirflow.operators.records import records_as_text
 from weirflow.operators.validation import flatten, good_rows, validate
-from weirflow.sinks.console import ROWS_SHOWN, console_writer
+from weirflow.sinks.console import CELL_WIDTH, ROWS_SHOWN, console_writer
 from weirflow.sinks.csv_folder import csv_writer, read_csv
 from weirflow.sources.captured import captured_log
 from weirflow.sources.file_log import FileLog
@@ -64,22 +64,26 @@ def watch(
     records: DataFrame,
     table: DeclaredTable,
     interval: str | None = None,
-    on_batch: Callable[[int, int], None] | None = None,
+    rows_shown: int = ROWS_SHOWN,
+    cell_width: int = CELL_WIDTH,
+    on_batch: Callable[[int, int, int], None] | None = None,
 ) -> StreamingQuery:
     """Print each batch's verdicts and parsed fields. Nothing is kept, not even a checkpoint."""
     parsed = flatten(validate(records, table), "partition_no", "msg_offset", "is_good")
-    return start_query(console_writer(parsed, on_batch=on_batch), None, interval)
+    return start_query(console_writer(parsed, rows_shown, cell_width, on_batch), None, interval)
 
 
-def stream_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_to_console(
+    spark: SparkSession, data_dir: str, rows_shown: int = ROWS_SHOWN, cell_width: int = CELL_WIDTH
+) -> DataFrame:
     """Watch the app events on the console, and return the size of each batch that was printed."""
     batches = []
 
-    def note(batch_no: int, size: int) -> None:
-        batches.append((batch_no, size, min(size, ROWS_SHOWN)))
+    def note(batch_no: int, size: int, printed: int) -> None:
+        batches.append((batch_no, size, printed))
 
     records = captured_log(spark, data_dir).stream(APP_TOPIC)
-    query = watch(records, APP_EVENTS.narrowed(), "200 milliseconds", note)
+    query = watch(records, APP_EVENTS, "200 milliseconds", rows_shown, cell_width, note)
     try:
         query.processAllAvailable()
     finally:
