@@ -4,12 +4,17 @@ import re
 
 import pytest
 
-from tests.support.compare import physical_plan
+from tests.support.captures import frame
+from tests.support.compare import bag, physical_plan
+from tests.support.rows import record
 from weirflow.jobs import all_jobs
 from weirflow.offsets import at_or_after
 from weirflow.operators.admission import accepted_messages, screen_requests
+from weirflow.operators.ordering import SLICE, number_rows, slice_by_quantiles
+from weirflow.operators.upkeep import count_copies, only_rows
 from weirflow.operators.validation import bad_rows, good_rows, validate
 from weirflow.sources.captured import read_log, read_table
+from weirflow.sources.file_log import FileLog
 from weirflow.topics import APP_EVENTS, APP_TOPIC
 
 
@@ -43,6 +48,40 @@ def test_a_start_offset_reaches_the_scan(spark, data_dir):
     assert "GreaterThanOrEqual(msg_offset,17)" in plan
 
 
+def test_the_lowest_of_very_many_start_offsets_reaches_the_scan(spark, data_dir):
+    offsets = {(APP_TOPIC, number): 17 + number for number in range(300)}
+    plan = physical_plan(read_log(spark, data_dir).where(at_or_after(offsets)))
+    assert "GreaterThanOrEqual(msg_offset,17)" in plan
+
+
+@pytest.mark.parametrize("job", ["type_mismatches", "propose_declaration", "undeclared_fields"])
+def test_a_profile_filters_its_topics_in_the_scan(spark, data_dir, job):
+    pushed = re.findall(r"PushedFilters: (.*)", physical_plan(all_jobs()[job](spark, data_dir)))
+    assert pushed and all(re.search(r"(EqualTo|In)\(topic,", filters) for filters in pushed)
+
+
+def test_a_published_log_is_read_only_in_the_folders_of_its_topics(spark, tmp_path):
+    log = FileLog(spark, str(tmp_path))
+    log.append(frame(spark, "topic_log", [record(0, "{}", t) for t in ("007", "a/b", "")]), "all")
+    assert re.search(r"PartitionFilters: .*topic_name", physical_plan(log.batch("007")))
+    assert bag(log.batch("007", ""), "topic") == {"007": 1, "": 1}
+    assert log.batch("a/b").schema == log.batch().schema
+
+
+def test_hashed_ids_fall_into_few_slices_that_follow_their_order(spark):
+    ids = spark.range(100_000).selectExpr("if(id % 2 = 0, id, xxhash64(id)) AS id")
+    sliced = slice_by_quantiles(ids, "id", ids)
+    sizes = bag(sliced, SLICE)
+    assert len(sizes) == 7 and max(sizes.values()) < 20_000
+    numbered = number_rows(sliced, [], ["id"], "place").orderBy("id")
+    assert numbered.toArrow()["place"].to_pylist() == list(range(1, 100_001))
+
+
+def test_removing_few_copies_does_not_shuffle_the_wide_table(spark, data_dir):
+    stored = read_table(spark, data_dir, "stored_events")
+    assert "hashpartitioning" not in physical_plan(only_rows(stored, count_copies(stored)))
+
+
 @pytest.mark.parametrize(
     ("job", "columns"),
     [

@@ -7,6 +7,7 @@ from tests.support.compare import bag, fetch
 from tests.support.rows import NOON, record
 from weirflow.frames import literal_frame
 from weirflow.offsets import at_or_after
+from weirflow.operators import ordering
 from weirflow.operators.records import reassign_partitions
 from weirflow.sources.file_log import FileLog
 
@@ -47,7 +48,8 @@ def test_offsets_follow_the_sequence_and_go_on_after_a_restart(spark, log, tmp_p
     assert reopened.end_offsets() == {("news", partition): 5}
 
 
-def test_the_records_of_one_key_are_written_by_several_tasks(spark, tmp_path):
+def test_the_records_of_one_key_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_BITS", 2)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

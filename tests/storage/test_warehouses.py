@@ -160,3 +160,11 @@ def test_a_nul_character_cannot_block_a_load_into_postgresql(spark):
     rows = notes(spark, "a\0b", None)
     assert bag(DIALECTS["postgresql"].storable(rows), "text") == {"a\ufffdb": 1, None: 1}
     assert DIALECTS["derby"].storable(rows) is rows
+
+
+def test_a_field_may_be_called_load_id_but_not_by_a_reserved_name(spark, warehouse):
+    warehouse.reconcile(DeclaredTable("loads", (optional("load_id"),)))
+    warehouse.append("loads", literal_frame(spark, [("sent",)], "load_id string"), "first")
+    assert bag(warehouse.read("loads", "first"), "load_id") == {"sent": 1}
+    with pytest.raises(ValueError, match="reserved"):
+        warehouse.reconcile(DeclaredTable("loads", (optional("__load_id"),)))

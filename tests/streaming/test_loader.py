@@ -109,7 +109,7 @@ def test_retries_are_told_by_their_typed_values_and_bad_records_all_stay(spark,
     times = [*same, "2025-02-10T12:00:00.000001Z", "never", "never"]
     changes = (order_change(changed_at=time) for time in times)
     feed.add(topic_log=[record(n, change, PLAY_TOPIC) for n, change in enumerate(changes)])
-    Loader(warehouse, drop_retries=True).backfill(captured_log(spark, str(feed)), "history")
+    Loader(warehouse, drop_retries=True).backfill(captured_log(spark, str(feed)))
     stored = bag(warehouse.read(PLAY_TRANSACTIONS.name), "changed_at")
     assert stored == {NOON: 1, NOON.replace(microsecond=1): 1}
     assert bag(warehouse.read(QUARANTINE.name), "log_offset") == {3: 1, 4: 1}
@@ -129,7 +129,7 @@ def test_a_backfill_is_done_once_and_reports_topics_without_a_table(spark, feed,
     feed.add(topic_log=[*views(0, 1), record(0, {}, "gossip"), record(0, {}, "bad-data-table")])
     for _ in range(2):
         loader = Loader(warehouse, declarations={VIEWS.name: VIEWS, QUARANTINE.name: QUARANTINE})
-        loader.backfill(captured_log(spark, str(feed)), "history")
+        loader.backfill(captured_log(spark, str(feed)))
     assert_holds(warehouse, 0, 1)
     assert "Topic gossip has no declared table: 1 records left" in caplog.messages
 

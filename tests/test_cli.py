@@ -44,13 +44,38 @@ def test_collect_and_load_into_the_catalog_as_two_streams(spark, weirflow, names
 
 def test_publish_and_backfill_into_a_database(spark, weirflow, tmp_path):
     database = embedded_database(spark, str(tmp_path / "database"))
-    weirflow("publish --requests ~/feed/collector_requests.parquet --log ~/log --load-id a")
-    weirflow(
-        f"backfill --log ~/log --database {database.url} --declarations ~/declared.csv --load-id a"
-    )
+    weirflow("publish --requests ~/feed/collector_requests.parquet --log ~/log")
+    weirflow(f"backfill --log ~/log --database {database.url} --declarations ~/declared.csv")
     assert_loaded(SqlWarehouse(spark, database))
 
 
+def test_an_insert_only_load_leaves_the_structure_of_the_tables_alone(spark, weirflow, tmp_path):
+    database = embedded_database(spark, str(tmp_path / "database"))
+    load = (
+        f"load --log ~/feed/topic_log.parquet --database {database.url} --insert-only "
+        "--declarations ~/declared.csv --checkpoint ~/state --starting earliest"
+    )
+    with pytest.raises(PermissionError, match="only its owner"):
+        weirflow(load)
+    rejects = ", ".join(map(database.dialect.column, QUARANTINE.schema))
+    owner = SqlWarehouse(spark, database)
+    owner.execute(
+        'CREATE TABLE "appsflyers2s" ("event_name" CLOB, "own" INT)',
+        f'CREATE TABLE "baddatatable" ({rejects})',
+    )
+
+    def structure():
+        reader = spark.read.format("jdbc").options(**database.options())
+        counts = (f"SELECT COUNT(*) n FROM SYS.SYS{kind}" for kind in ("COLUMNS", "CONGLOMERATES"))
+        return [reader.load(query=count).first() for count in counts]
+
+    before = structure()
+    weirflow(load)
+    weirflow(load)
+    assert structure() == before
+    assert_loaded(owner)
+
+
 def test_ingest_with_options_from_a_file(spark, weirflow, tmp_path):
     options = (f"--{name}={tmp_path}/{name}" for name in ("log", "tables", "checkpoint"))
     (tmp_path / "options").write_text("\n".join(options))

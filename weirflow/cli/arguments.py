@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from weirflow.cli import commands
 from weirflow.jobs import all_jobs
+from weirflow.sinks.console import CELL_WIDTH, ROWS_SHOWN
 from weirflow.sources.log import StartPosition
 from weirflow.topics import APP_TOPIC, DEFAULT_PARTITIONS
 
@@ -29,15 +30,17 @@ def build_parser() -> ArgumentParser:
         return added
 
     command(commands.collect, _requests, _log, _checkpoint, _interval)
-    command(commands.publish, _requests, _log, _load_id)
+    command(commands.publish, _requests, _log)
     command(commands.load, _log, _warehouse, _loader, _checkpoint, _starting, _interval)
-    command(commands.backfill, _log, _warehouse, _loader, _load_id)
+    command(commands.backfill, _log, _warehouse, _loader)
     ingest = command(commands.ingest, _requests, _log, _warehouse, _checkpoint, _interval)
     _declarations(ingest)
     ingest.add_argument("--topics", nargs="+", default=[APP_TOPIC], help="the topics to load")
     reconcile = command(commands.reconcile, _warehouse, _declarations)
     reconcile.add_argument("--dry-run", action="store_true", help="only list what is missing")
-    command(commands.watch, _log, _one_topic, _starting, _interval)
+    watch = command(commands.watch, _log, _one_topic, _starting, _interval)
+    watch.add_argument("--rows", type=int, default=ROWS_SHOWN, help="the rows shown of each batch")
+    watch.add_argument("--cell-width", type=int, default=CELL_WIDTH, help="0 shows whole values")
     export = command(commands.export, _log, _one_topic, _checkpoint, _starting, _interval)
     export.add_argument("--output", required=True, help="the folder of the CSV files")
     monitor = command(commands.monitor, _log, _checkpoint, _interval)
@@ -108,6 +111,11 @@ def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--user", help="the database user")
     parser.add_argument("--password-file", help="a local file that holds the user's password")
     parser.add_argument("--connections", type=int, default=8, help="the most writers at a time")
+    parser.add_argument(
+        "--insert-only",
+        action="store_true",
+        help="only insert declared columns into a database's tables; a crash may repeat rows",
+    )
 
 
 def _declarations(parser: ArgumentParser) -> None:
@@ -139,10 +147,6 @@ def _checkpoint(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="the folder that keeps the progress")
 
 
-def _load_id(parser: ArgumentParser) -> None:
-    parser.add_argument("--load-id", required=True, help="a name that makes a retry harmless")
-
-
 def _starting(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--starting",

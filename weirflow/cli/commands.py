@@ -14,10 +14,11 @@ from weirflow.frames import union_by_name
 from weirflow.jobs import all_jobs, keeps_a_folder, purpose_of
 from weirflow.operators.schemas import DECLARED_SCHEMA, declarations_from
 from weirflow.plans.collecting import publish_requests
+from weirflow.session import session_for
 from weirflow.sinks.catalog_warehouse import CatalogWarehouse
 from weirflow.sinks.csv_folder import csv_writer
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
-from weirflow.sinks.sql_warehouse import Database, SqlWarehouse
+from weirflow.sinks.sql_warehouse import Database, InsertOnlyTables, SqlWarehouse
 from weirflow.sinks.warehouse import Warehouse
 from weirflow.sources.captured import read_requests, stream_requests
 from weirflow.sources.checkpoints import read_checkpoint
@@ -61,24 +62,27 @@ def collect(spark: SparkSession, options: Namespace) -> None:
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
-    """Publish all accepted posts as one batch."""
+    """Publish, as one batch, the accepted posts that the log does not hold yet."""
     requests = read_requests(spark, options.requests)
-    publish_requests(requests, _log(spark, options), options.partitions, options.load_id)
+    publish_requests(requests, _log(spark, options), options.partitions)
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
     """Stream topics into their declared tables, and their bad records into the quarantine."""
+    spark = _session(spark, options)
     loader, log = _loader(spark, options), _log(spark, options)
     loader.start(log, options.checkpoint, options.starting, options.interval).awaitTermination()
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
-    """Load all that the topics hold as one batch."""
-    _loader(spark, options).backfill(_log(spark, options), options.load_id)
+    """Load, as one batch, the records that the tables do not hold yet."""
+    spark = _session(spark, options)
+    _loader(spark, options).backfill(_log(spark, options))
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Run the collector and the loader together."""
+    spark = _session(spark, options)
     ingestion = Ingestion(
         _log(spark, options),
         _warehouse(spark, options),
@@ -92,7 +96,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 
 def reconcile(spark: SparkSession, options: Namespace) -> None:
     """Create the declared tables that are missing, and add the columns that existing ones lack."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(_session(spark, options), options)
     existing = warehouse.tables()
     for table in _declarations(spark, options).values():
         if not options.dry_run:
@@ -105,9 +109,10 @@ def reconcile(spark: SparkSession, options: Namespace) -> None:
 
 
 def watch(spark: SparkSession, options: Namespace) -> None:
-    """Print the verdicts and required fields of a topic's records as they arrive."""
+    """Print the verdicts and declared fields of a topic's records as they arrive."""
     records = _log(spark, options).stream(options.topic, starting=options.starting)
-    exports.watch(records, _table(spark, options).narrowed(), options.interval).awaitTermination()
+    layout = options.rows, options.cell_width
+    exports.watch(records, _table(spark, options), options.interval, *layout).awaitTermination()
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
@@ -158,6 +163,10 @@ def run(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
+def _session(spark: SparkSession, options: Namespace) -> SparkSession:
+    return session_for(spark, (t.field_names for t in _declarations(spark, options).values()))
+
+
 def _log(spark: SparkSession, options: Namespace) -> TopicLog:
     if options.log:
         return FileLog(spark, options.log, options.max_batch_bytes)
@@ -166,6 +175,8 @@ def _log(spark: SparkSession, options: Namespace) -> TopicLog:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    if options.insert_only and not options.database:
+        raise SystemExit("--insert-only needs --database")
     if options.tables:
         return ParquetWarehouse(spark, options.tables)
     if options.namespace:
@@ -176,7 +187,7 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     database = Database(
         options.database, options.user, password, max_connections=options.connections
     )
-    return SqlWarehouse(spark, database)
+    return (InsertOnlyTables if options.insert_only else SqlWarehouse)(spark, database)
 
 
 def _declarations(spark: SparkSession, options: Namespace) -> Mapping[str, DeclaredTable]:

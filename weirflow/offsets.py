@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
 
@@ -29,7 +30,8 @@ def at_or_after(offsets: Offsets) -> Column:
     """Whether a record lies at or above its partition's offset; true if there is none.
 
     Plain comparisons reach the Parquet scan, which then skips what lies below. With very many
-    partitions they would swamp the planner, so the offsets are looked up in a map instead.
+    partitions they would swamp the planner, so the offsets are looked up in a map, and only the
+    lowest of each topic is handed to the scan.
     """
     topic, number, offset = map(F.col, POSITION)
     if len(offsets) <= _MAX_PUSHED_COMPARISONS:
@@ -39,4 +41,11 @@ def at_or_after(offsets: Offsets) -> Column:
         F.lit([f"{t}/{n}" for t, n in offsets]), F.lit(list(offsets.values()))
     )
     start = F.try_element_at(by_partition, F.concat_ws("/", topic, number.cast("string")))
-    return F.coalesce(offset >= start, F.lit(True))
+    by_topic = defaultdict(dict)
+    for (t, n), o in offsets.items():
+        by_topic[t][n] = o
+    lower_bounds = (
+        (topic != t) | ~number.isin(*starts) | (offset >= min(starts.values()))
+        for t, starts in list(by_topic.items())[:_MAX_PUSHED_COMPARISONS]
+    )
+    return reduce(operator.and_, lower_bounds, F.coalesce(offset >= start, F.lit(True)))

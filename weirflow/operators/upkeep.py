@@ -28,6 +28,7 @@ from weirflow.storage import materialize
 from weirflow.topics import APP_EVENTS, EVENT_IDENTITY
 
 PURCHASE_LINE = (optional("sku"), optional("units", "INTEGER"), optional("price", "FLOAT"))
+MAX_BROADCAST_IDS = 5_000_000
 _ARRIVAL = ("msg_time", "partition_no", "msg_offset")
 
 
@@ -44,6 +45,14 @@ def count_copies(stored: DataFrame) -> DataFrame:
     )
 
 
+def only_rows(stored: DataFrame, kept: DataFrame) -> DataFrame:
+    """The stored rows whose row_id is kept. If few are not, the wide table is not shuffled."""
+    dropped = materialize(stored.select("row_id").join(kept, "row_id", "left_anti"), "dropped-rows")
+    if dropped.count() <= MAX_BROADCAST_IDS:
+        dropped = F.broadcast(dropped)
+    return stored.join(dropped, "row_id", "left_anti")
+
+
 def conflicts_by_column(stored: DataFrame, conflicting: DataFrame) -> DataFrame:
     """For each column: the events whose copies differ in it, and what the first copy then lacks.
 

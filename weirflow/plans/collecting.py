@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from weirflow.operators.records import (
     reassign_partitions,
     rows_as_messages,
 )
-from weirflow.sources.captured import read_log, read_log_spread, read_table
+from weirflow.sources.captured import output_folder, read_log, read_log_spread, read_table
 from weirflow.sources.file_log import FileLog
 from weirflow.sources.log import TopicLog
 from weirflow.storage import new_run_folder
@@ -26,13 +27,26 @@ from weirflow.topics import ALLOWED_TOPICS, APP_EVENTS, APP_TOPIC, DEFAULT_PARTI
 logger = logging.getLogger(__name__)
 
 
-def publish_requests(requests: DataFrame, log: TopicLog, partitions: int, load_id: str) -> int:
-    """Publish each accepted post once, creating missing topics first; return how many."""
+def publish_new(messages: DataFrame, log: TopicLog, id_header: str, *topics: str) -> None:
+    """Publish the messages whose `sequence` no record of the topics has in its id header yet.
+
+    So the same input again adds nothing, and one that is new or has grown adds what is new.
+    """
+    ids = log.batch(*topics).select(header_number(F.col("headers"), id_header).alias("sequence"))
+    if ids.isEmpty():
+        log.publish(messages, uuid.uuid4().hex)
+        return
+    with cached(messages.join(ids.dropna(), "sequence", "left_anti")) as new:
+        log.publish(new, uuid.uuid4().hex)
+
+
+def publish_requests(requests: DataFrame, log: TopicLog, partitions: int) -> int:
+    """Publish each accepted post once, creating missing topics first; return how many there are."""
     log.create_topics(ALLOWED_TOPICS, partitions)
     screened = admission.screen_requests(admission.distinct_requests(requests))
     with cached(admission.accepted_messages(screened)) as messages:
         accepted = messages.count()
-        log.publish(messages, load_id)
+        publish_new(messages, log, admission.REQUEST_ID_HEADER, *ALLOWED_TOPICS)
     logger.info("Accepted %d requests", accepted)
     return accepted
 
@@ -45,7 +59,7 @@ def collect_and_publish(
 ) -> DataFrame:
     """Publish the accepted posts to partitioned topics, keyed by bundle id, and read them back."""
     log = FileLog(spark, folder or new_run_folder(spark, "published"))
-    publish_requests(read_table(spark, data_dir, "collector_requests"), log, partitions, "posts")
+    publish_requests(read_table(spark, data_dir, "collector_requests"), log, partitions)
     return log.batch().select(
         header_number(F.col("headers"), admission.REQUEST_ID_HEADER).alias("request_id"),
         "topic",
@@ -82,7 +96,7 @@ def republish_stored_rows(
     log = FileLog(spark, folder or new_run_folder(spark, "republished"))
     log.create_topics([APP_TOPIC], partitions)
     stored = read_table(spark, data_dir, "stored_events")
-    log.publish(rows_as_messages(stored, APP_EVENTS, APP_TOPIC), "history")
+    publish_new(rows_as_messages(stored, APP_EVENTS, APP_TOPIC), log, ROW_ID_HEADER, APP_TOPIC)
     value_text = as_text(F.col("msg_value"))
     return log.batch(APP_TOPIC).select(
         header_number(F.col("headers"), ROW_ID_HEADER).alias("row_id"),
@@ -99,7 +113,7 @@ def repartition_topics(
     """Copy the log into topics with more partitions, keeping the order of every key."""
     records = read_log(spark, data_dir)
     topics = collect_metadata(records.select("topic").distinct(), "topics")
-    copy = FileLog(spark, folder or new_run_folder(spark, "repartitioned"))
+    copy = FileLog(spark, output_folder(spark, data_dir, folder, "repartitioned", "topic_log"))
     copy.create_topics([row.topic for row in topics], partitions)
     copy.append(reassign_partitions(records, partitions), "copy")
     return copy.batch(extra_columns=OLD_POSITION_SCHEMA).select(

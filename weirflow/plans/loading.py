@@ -69,7 +69,7 @@ def validate_and_route_batch(
     warehouse = ParquetWarehouse(spark, folder or new_run_folder(spark, "backfill"))
     warehouse.copy_in(APP_EVENTS.name, read_table(spark, data_dir, "stored_events"))
     warehouse.copy_in(QUARANTINE.name, read_table(spark, data_dir, "stored_rejects"))
-    Loader(warehouse, [APP_TOPIC]).backfill(captured_log(spark, data_dir), "backfill")
+    Loader(warehouse, [APP_TOPIC]).backfill(captured_log(spark, data_dir))
 
     def rows_by_sender(table: str, sender: str) -> DataFrame:
         return (

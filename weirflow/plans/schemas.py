@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from weirflow.operators import schemas
 from weirflow.operators.validation import good_rows, validate
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
-from weirflow.sources.captured import read_declaration, read_log, read_log_spread, read_table
+from weirflow.sources.captured import (
+    output_folder,
+    read_declaration,
+    read_log,
+    read_log_spread,
+    read_table,
+)
 from weirflow.storage import new_run_folder, write_and_read
 from weirflow.topics import ALLOWED_TOPICS, APP_EVENTS, APP_TOPIC
 
@@ -66,7 +72,8 @@ def topic_table_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolve_stored_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Widen a copy of the stored events, append the log, and count old and new values by column."""
     table = read_declaration(spark, data_dir, APP_EVENTS.name)
-    warehouse = ParquetWarehouse(spark, folder or new_run_folder(spark, "evolved"))
+    inputs = ("declared_columns", "stored_events", "topic_log")
+    warehouse = ParquetWarehouse(spark, output_folder(spark, data_dir, folder, "evolved", *inputs))
     warehouse.copy_in(table.name, read_table(spark, data_dir, "stored_events"))
     added = warehouse.reconcile(table)
     if table.fields:

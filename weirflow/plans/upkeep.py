@@ -13,8 +13,8 @@ from weirflow.operators import repair, upkeep
 from weirflow.operators.validation import flatten, validate
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sinks.warehouse import DIVERTED, Warehouse
-from weirflow.sources.captured import read_log, read_table
-from weirflow.storage import materialize, new_run_folder, write_and_read
+from weirflow.sources.captured import output_folder, read_log, read_table
+from weirflow.storage import StoragePath, materialize, new_run_folder, write_and_read
 from weirflow.topics import APP_EVENTS, APP_TOPIC, EVENT_IDENTITY, QUARANTINE
 
 
@@ -25,7 +25,7 @@ def dedupe_stored_events(
     folder = folder or new_run_folder(spark, "deduplicated")
     stored = read_table(spark, data_dir, "stored_events")
     tally = write_and_read(upkeep.count_copies(stored).drop("event"), f"{folder}/copies")
-    kept = write_and_read(stored.join(tally, "row_id", "left_semi"), f"{folder}/{APP_EVENTS.name}")
+    kept = write_and_read(upkeep.only_rows(stored, tally), f"{folder}/{APP_EVENTS.name}")
     return kept.select("row_id", *EVENT_IDENTITY, "event_source").join(tally, "row_id")
 
 
@@ -69,7 +69,8 @@ def repair_quarantine(spark: SparkSession, data_dir: str, folder: str | None = N
     The rest are written as a new quarantine, which is run through the repairs again to make sure
     that nothing in it could still be moved.
     """
-    warehouse = ParquetWarehouse(spark, folder or new_run_folder(spark, "repaired"))
+    inputs = ("stored_events", "stored_rejects")
+    warehouse = ParquetWarehouse(spark, output_folder(spark, data_dir, folder, "repaired", *inputs))
     stored = read_table(spark, data_dir, "stored_events")
     warehouse.copy_in(APP_EVENTS.name, stored)
     warehouse.reconcile(APP_EVENTS)
@@ -98,7 +99,11 @@ def release_quarantine(
     table = APP_EVENTS.relaxed(*now_optional)
     rejects = read_table(spark, data_dir, "stored_rejects")
     origin = F.col("row_id").alias("reject_row_id")
-    warehouse = ParquetWarehouse(spark, folder or new_run_folder(spark, "released"))
+    folder = output_folder(spark, data_dir, folder, "released", "stored_rejects")
+    required = StoragePath(spark, f"{folder}/_required.json").remember(lambda: table.required_names)
+    if required != table.required_names:
+        raise FileExistsError(f"{folder} holds a release that requires {required}; name a new one")
+    warehouse = ParquetWarehouse(spark, folder)
     warehouse.reconcile(table, rejects.select(origin).schema)
     warehouse.ensure(QUARANTINE.name, rejects.schema)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weirflow.frames import literal_frame
 from weirflow.offsets import PARTITION, at_or_after, collect_offsets
-from weirflow.operators.ordering import number_rows, slice_by_sequence
+from weirflow.operators.ordering import number_rows, slice_by_quantiles
 from weirflow.operators.records import place_by_key
 from weirflow.sources.files import default_batch_bytes, stream_files
 from weirflow.sources.log import LOG_SCHEMA, StartPosition, TopicLog, checked_start
@@ -39,12 +39,17 @@ class FileLog(TopicLog):
     def batch(self, *topics: str, extra_columns: str = "") -> DataFrame:
         """All records of the topics; `extra_columns` declares more that were appended with them."""
         schema = f"{LOG_SCHEMA}, {extra_columns}" if extra_columns else LOG_SCHEMA
-        return _only(self._scan([str(self._root)], schema), topics)
+        if not topics or not self._is_all_appended():
+            return _only(self._scan([str(self._root)], schema), topics)
+        records = self.spark.read.schema(f"{schema}, topic_name string").parquet(str(self._root))
+        in_folders = F.col("topic_name").isin(*topics) | F.col("topic_name").isNull()
+        return _only(records.where(in_folders).drop("load", "topic_name", "partition"), topics)
 
     def stream(
         self, *topics: str, starting: StartPosition = "earliest", in_offset_order: bool = False
     ) -> DataFrame:
         # Files have no order among themselves, so an ordered batch must take all there are.
+        # `for_each_step` then cuts it by offset.
         size = None if in_offset_order else self._max_batch_bytes
         records = _only(stream_files(self.spark, str(self._root), LOG_SCHEMA, size), topics)
         pinned = self.pin(topics, starting)
@@ -96,7 +101,7 @@ class FileLog(TopicLog):
             "topic string, partition_no int, end_offset bigint",
         )
         placed = place_by_key(messages, partitions, otherwise_by="sequence")
-        sliced = slice_by_sequence(placed, "sequence")
+        sliced = slice_by_quantiles(placed, "sequence", measured_on=messages)
         numbered = number_rows(sliced, PARTITION, ["sequence"], "place")
         offset = F.coalesce("end_offset", F.lit(0)) + F.col("place") - 1
         unknown_topic = F.raise_error(F.concat(F.lit("No such topic: "), "topic"))
@@ -118,6 +123,10 @@ class FileLog(TopicLog):
         writer = records.withColumns(folders).write.partitionBy(*folders)
         (self._root / f"load={load_id}").create_once(writer.parquet)
 
+    def _is_all_appended(self) -> bool:
+        """Whether every file lies in a folder of `append`, whose name tells its topic."""
+        return all(name.startswith("load=") for name in self._root.names())
+
     def _scan(self, paths: Sequence[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -14,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from weirflow.declarations import DeclaredTable
 from weirflow.frames import cached, collect_metadata, literal_frame, spread
+from weirflow.functions.messages import SYNTAX_FAULT
 from weirflow.offsets import POSITION
 from weirflow.operators.validation import PathSource, flatten, reject_columns, validate
-from weirflow.sinks.warehouse import DIVERTED, Warehouse
+from weirflow.sinks.warehouse import DIVERTED, OWN_COLUMNS, Warehouse
 from weirflow.sources.log import LOG_SCHEMA, StartPosition, TopicLog
 from weirflow.streaming.control import Batch, first_start_position, for_each_batch
 from weirflow.streaming.repeats import without_retries
@@ -25,6 +27,7 @@ from weirflow.topics import DEFAULT_DECLARATIONS, QUARANTINE, table_name_of, tab
 logger = logging.getLogger(__name__)
 
 LOG_POSITION = ("log_topic", "log_partition", "log_offset")
+RESERVED_NAMES = ("", SYNTAX_FAULT, *OWN_COLUMNS, *LOG_POSITION)
 PROGRESS_TABLE = "loadprogress"
 PROGRESS_SCHEMA = (
     "batch_id bigint, topic string, input_rows bigint, good_rows bigint, bad_rows bigint, "
@@ -40,7 +43,7 @@ class Loader:
     One query writes both sides from a single parse of each batch, so no record can be seen by one
     side and missed by the other. Each write is named after its batch, so a batch that is replayed
     after a crash leaves every record exactly once. Rows keep their place in the log in the columns
-    log_topic, log_partition and log_offset.
+    log_topic, log_partition and log_offset, unless the warehouse takes only declared columns.
 
     Attributes:
         topics: The topics to load. With none, every topic that has a declared table is loaded.
@@ -77,10 +80,13 @@ class Loader:
         records = self._distinct(log.stream(*self.topics, starting=position))
         return for_each_batch(records, self._load_micro_batch, checkpoint, interval)
 
-    def backfill(self, log: TopicLog, load_id: str) -> None:
-        """Load all that the topics hold as one batch. Repeating a `load_id` adds nothing."""
+    def backfill(self, log: TopicLog) -> None:
+        """Load, as one batch, all records of the topics whose places the tables do not hold yet."""
         self.reconcile()
-        self._load(Batch(self._distinct(log.batch(*self.topics)), 0, load_id))
+        load_id = uuid.uuid4().hex
+        for topic in self.topics or self._declared_topics(log.batch()):
+            records = self._not_loaded(self._distinct(log.batch(topic)), topic)
+            self._load_topic(records, topic, Batch(records, 0, load_id))
 
     def reconcile(self) -> None:
         """Create the tables that are missing and add the columns that existing ones lack."""
@@ -97,7 +103,16 @@ class Loader:
 
     def _carried(self) -> list[Column]:
         extra = (column.alias(name) for name, column in self.extra_columns.items())
-        return [*log_position(), *extra]
+        return [*(log_position() if self.warehouse.takes_extra_columns else ()), *extra]
+
+    def _not_loaded(self, records: DataFrame, topic: str) -> DataFrame:
+        if not self.warehouse.takes_extra_columns:
+            return records
+        table = self.declarations[table_name_of(topic)]
+        self._reconcile_table(table)
+        good, bad = (self.warehouse.read(t.name).select(*LOG_POSITION) for t in (table, QUARANTINE))
+        loaded = good.union(bad).toDF(*POSITION).where(F.col("topic") == topic)
+        return records if loaded.isEmpty() else records.join(loaded, list(POSITION), "left_anti")
 
     def _reconcile_table(self, table: DeclaredTable) -> None:
         if table.name not in self._reconciled:
