@@ -37,7 +37,7 @@ class Collector:
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Create the missing topics and follow a stream of posts."""
         self._log.create_topics(ALLOWED_TOPICS, self._partitions)
-        screened = admission.screen_requests(drop_repeats(requests, ["request_id"]))
+        screened = admission.screen_requests(drop_repeats(requests, "request_id"))
         self._tables.ensure(REFUSED_TABLE, admission.refusals(screened).schema)
         return for_each_batch(screened, self._publish, self._checkpoint, interval)
 

@@ -18,8 +18,9 @@ from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sinks.warehouse import DIVERTED
 from weirflow.sources.captured import captured_log
 from weirflow.sources.log import LOG_SCHEMA, TopicLog
-from weirflow.streaming.control import Batch, for_each_batch
+from weirflow.streaming.control import Batch
 from weirflow.streaming.monitor import Monitor
+from weirflow.streaming.steps import for_each_step
 
 logger = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ class LatenessRouter(Monitor):
         self._tables.ensure(TIMELY_TABLE, StructType.fromDDL(LOG_SCHEMA))
         self._tables.ensure(LATE_TABLE, StructType.fromDDL(LATE_SCHEMA))
         records = log.stream(in_offset_order=True)
-        return for_each_batch(records, self._route, self.checkpoint, interval)
+        return for_each_step(records, self._route, self.checkpoint, interval)
 
     def timely(self) -> DataFrame:
         """The records that were not late, unchanged."""

@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirflow.frames import evaluate_once
+from weirflow.frames import cached, collect_metadata, evaluate_once
 from weirflow.functions.messages import text_fields
-from weirflow.functions.values import MICROS_PER_SECOND, SECONDS_PER_HOUR
+from weirflow.functions.values import MICROS_PER_SECOND, SECONDS_PER_HOUR, period_no
 from weirflow.operators.joins import lookup
 from weirflow.operators.ordering import accumulate, running_min, running_sum, slice_by_range
 from weirflow.operators.validation import good_rows, validate
 from weirflow.sinks.keyed_table import KeyedTable
-from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sources.captured import captured_log
 from weirflow.sources.log import TopicLog
+from weirflow.storage import StoragePath, materialize, scratch_tables
 from weirflow.streaming.control import Batch, for_each_batch
 from weirflow.streaming.monitor import Monitor
 from weirflow.topics import APP_EVENTS, APP_TOPIC, PLAY_TOPIC
 
 TOLERANCE_MICROS = SECONDS_PER_HOUR * MICROS_PER_SECOND
-NOTICES_TABLE = "ordernotices"
 MATCH_SCHEMA = (
     "partition_no int, msg_offset bigint, order_id string, "
     "confirmations bigint, first_confirmed_at timestamp"
 )
+_HOURS_PER_DAY = 24
 _PURCHASE = ("partition_no", "msg_offset", "order_id")
 
 
@@ -35,17 +37,17 @@ class PurchaseMatches(Monitor):
     A join of the two streams would pair every retry of a purchase with every repeat of its
     confirmation. Instead both kinds of notice are kept in a narrow table, and each batch counts
     again for its own orders around its own times, so either side may come first and however late.
+    The notices lie in a folder per day, sorted by hour, so a batch reads only the hours near it.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self._tables = ParquetWarehouse(spark, f"{self.folder}/tables")
+        self._notices = StoragePath(spark, f"{self.folder}/notices")
         self._matches = KeyedTable(spark, f"{self.folder}/matches", MATCH_SCHEMA, _best_known)
 
     def start(self, log: TopicLog, interval: str | None = None) -> StreamingQuery:
         purchases = _purchases(log.stream(APP_TOPIC))
         notices = purchases.unionByName(_confirmations(log.stream(PLAY_TOPIC)))
-        self._tables.ensure(NOTICES_TABLE, notices.schema)
         return for_each_batch(notices, self._match, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
@@ -53,21 +55,31 @@ class PurchaseMatches(Monitor):
         return self._matches.read()
 
     def _match(self, batch: Batch) -> None:
-        self._tables.append(NOTICES_TABLE, batch.rows, batch.load_id)
-        new = self._tables.read(NOTICES_TABLE, batch.load_id)
-        first, last = new.agg(F.min("at_micros"), F.max("at_micros")).first()
-        if first is None:
-            return
-        # New confirmations reach purchases one tolerance away, whose own reach is one more.
-        reach = 2 * TOLERANCE_MICROS
-        is_near = F.col("at_micros").between(first - reach, last + reach)
-        nearby = self._tables.read(NOTICES_TABLE).where(is_near)
-        of_these_orders = lookup(nearby, new.select("order_id").distinct(), ["order_id"])
-        affected = of_these_orders.unionByName(new.where(F.col("order_id").isNull()))
-        self._matches.upsert(count_confirmations(affected), batch.number)
-
-
-def count_confirmations(notices: DataFrame) -> DataFrame:
+        with cached(batch.rows) as new, scratch_tables(new.sparkSession) as store:
+            touched = collect_metadata(new.select("hour_no").dropna().distinct(), "hours")
+            if not touched:
+                return
+            by_day = new.withColumn("day_no", F.floor(F.col("hour_no") / _HOURS_PER_DAY))
+            in_order = by_day.hint("rebalance", "day_no").sortWithinPartitions("day_no", "hour_no")
+            in_order.write.partitionBy("day_no").parquet(str(self._notices), mode="append")
+            nearby = self._notices_around([row.hour_no for row in touched], new)
+            of_these_orders = lookup(nearby, new.select("order_id").distinct(), ["order_id"])
+            # A replayed batch appends its notices again.
+            affected = of_these_orders.distinct().unionByName(new.where("order_id IS NULL"))
+            self._matches.upsert(count_confirmations(affected, store), batch.number)
+
+    def _notices_around(self, touched: list[int], like: DataFrame) -> DataFrame:
+        # New confirmations reach purchases one hour away, whose own reach is one more.
+        hours = sorted({hour + shift for hour in touched for shift in range(-2, 3)})
+        days = (self._notices / f"day_no={day}" for day in {h // _HOURS_PER_DAY for h in hours})
+        folders = [str(day) for day in days if day.exists()]
+        notices = like.sparkSession.read.schema(like.schema).parquet(*folders)
+        return notices.where(f"hour_no IN ({', '.join(map(str, hours))})")
+
+
+def count_confirmations(
+    notices: DataFrame, store: Callable[[DataFrame, str], DataFrame] = materialize
+) -> DataFrame:
     """Count each purchase's confirmations without forming pairs.
 
     The two ends of each purchase's time span are sorted in among the confirmations of its order.
@@ -90,7 +102,7 @@ def count_confirmations(notices: DataFrame) -> DataFrame:
         "later": running_sum((sign == 0).cast("int")),
         "next": running_min(F.when(sign == 0, F.col("point"))),
     }
-    sliced = slice_by_range(points, ["order"], order)
+    sliced = slice_by_range(points, ["order"], order, store)
     confirmations = F.sum(-sign * F.col("later"))
     first_confirmed = F.when(confirmations > 0, F.timestamp_micros(F.min("next")))
     return (
@@ -110,6 +122,7 @@ def _notice(order_id: Column, is_purchase: bool) -> list[Column]:
         F.col("msg_offset"),
         order_id.alias("order_id"),
         F.unix_micros("msg_time").alias("at_micros"),
+        period_no(F.col("msg_time"), SECONDS_PER_HOUR).alias("hour_no"),
         F.lit(is_purchase).alias("is_purchase"),
     ]
 

@@ -15,8 +15,9 @@ from weirflow.sinks.keyed_table import KeyedTable
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sources.captured import captured_log
 from weirflow.sources.log import TopicLog
-from weirflow.streaming.control import Batch, for_each_batch
+from weirflow.streaming.control import Batch
 from weirflow.streaming.monitor import Monitor
+from weirflow.streaming.steps import for_each_step
 from weirflow.topics import APP_EVENTS, APP_TOPIC
 
 INCIDENT_LENGTH = 3
@@ -44,15 +45,7 @@ class RejectStreaks(Monitor):
     def start(self, log: TopicLog, interval: str | None = None) -> StreamingQuery:
         self._tables.ensure(ENDED_TABLE, StructType.fromDDL(STREAK_SCHEMA))
         records = log.stream(APP_TOPIC, in_offset_order=True)
-        verdicts = validate(records, APP_EVENTS.narrowed()).select(
-            "partition_no",
-            sender(F.col("msg_key")).alias("sender"),
-            F.col("msg_offset").alias("first_offset"),
-            F.col("msg_offset").alias("last_offset"),
-            F.lit(1).alias("records"),
-            "is_good",
-        )
-        return for_each_batch(verdicts, self._extend, self.checkpoint, interval)
+        return for_each_step(records, self._extend, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
         """One row per streak that is long enough for an incident, ended or not."""
@@ -61,12 +54,25 @@ class RejectStreaks(Monitor):
 
     def _extend(self, batch: Batch) -> None:
         carried = self._open.read(before=batch.number).withColumnRenamed("recovered", "is_good")
-        with cached(batch.rows.unionByName(carried)) as pieces, cached(_streaks(pieces)) as streaks:
+        pieces = _verdicts(batch.rows).unionByName(carried)
+        with cached(pieces), cached(_streaks(pieces)) as streaks:
             ended = streaks.where(F.col("recovered") & (F.col("records") >= INCIDENT_LENGTH))
             self._tables.append(ENDED_TABLE, ended, batch.load_id)
             self._open.replace(streaks.where(~F.col("recovered")), batch.number)
 
 
+def _verdicts(records: DataFrame) -> DataFrame:
+    """Each record as a run of length one."""
+    return validate(records, APP_EVENTS.narrowed()).select(
+        "partition_no",
+        sender(F.col("msg_key")).alias("sender"),
+        F.col("msg_offset").alias("first_offset"),
+        F.col("msg_offset").alias("last_offset"),
+        F.lit(1).alias("records"),
+        "is_good",
+    )
+
+
 def _streaks(pieces: DataFrame) -> DataFrame:
     ended_by = {"ended_by": running_min(F.when(F.col("is_good"), F.col("last_offset")))}
     sliced = slice_by_sequence(pieces, "last_offset")

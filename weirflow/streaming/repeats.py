@@ -2,37 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirflow.declarations import DeclaredTable
+from weirflow.frames import evaluate_once, first_per_key
 from weirflow.functions.messages import parse_message
 from weirflow.functions.values import EXACT_UTC_TIMES, bind, fingerprint
 from weirflow.offsets import POSITION
 from weirflow.operators.schemas import table_of_topic
 from weirflow.operators.validation import has_required
 
-COPY_SALTS = 64
 
+def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key for the whole life of a stream, which stores each key once."""
+    return thin_out_copies(stream, key).dropDuplicates([key])
 
-def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key for the whole life of a stream, across batches and restarts.
 
-    Spark does not thin out copies before it shuffles them, so a flood of one key would land in one
-    task. Copies are therefore first dropped among those that were read together, which leaves few.
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key among those that are read together, with no shuffle and no state.
+
+    A stream does not do this before it shuffles, so a flood of one key would land in one task.
     """
-    dealt = stream.withColumn("copy_salt", F.spark_partition_id() % COPY_SALTS)
-    return dealt.dropDuplicates([*keys, "copy_salt"]).drop("copy_salt").dropDuplicates(list(keys))
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
+            yield batch.take(np.unique(codes, return_index=True)[1])
+
+    return rows.mapInArrow(firsts, rows.schema)
 
 
 def without_retries(records: DataFrame, tables: Iterable[DeclaredTable]) -> DataFrame:
-    """One record per event, which its table's required fields identify. All other records pass."""
-    events = (_event_of(table) for table in tables if table.required_names)
-    record = fingerprint(*(F.col(name).cast("string") for name in POSITION))
-    identified = records.withColumn("identity", F.coalesce(*events, record))
-    return drop_repeats(identified, ["identity"]).drop("identity")
+    """One record per event, which its table's required fields identify.
+
+    All other records pass, and leave nothing in the state.
+    """
+    events = [_event_of(table) for table in tables if table.required_names]
+    if not events:
+        return records
+    identified = evaluate_once(records, "identity", F.coalesce(*events))
+    good = identified.where("identity IS NOT NULL")
+    if records.isStreaming:
+        distinct = drop_repeats(good, "identity")
+    else:
+        distinct = first_per_key(good, ["identity"], POSITION, records.columns)
+    return distinct.unionByName(identified.where("identity IS NULL")).drop("identity")
 
 
 def _event_of(table: DeclaredTable) -> Column:

@@ -47,7 +47,7 @@ class Sessions(Monitor):
             F.lit(1).alias("events"),
             (F.col("event_name") == "purchase").cast("int").alias("purchases"),
         )
-        new_events = drop_repeats(single_events, ["identity"]).drop("identity")
+        new_events = drop_repeats(single_events, "identity").drop("identity")
         return for_each_batch(new_events, self._upsert, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
