@@ -13,7 +13,8 @@ line, removed or not, reaches the threshold. The result is exact; the steps are:
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from weirflow.frames import evaluate_once
 from weirflow.llm.batches import as_bytes, places_in_runs, portions, run_starts, runs, split_words
 from weirflow.llm.corpus import DOC_KEY_TYPE, broadcast_if_few, keyed, restore
-from weirflow.llm.expressions import count_up_to, has_word, let, spaced_words
+from weirflow.llm.expressions import count_up_to, has_word, let
 from weirflow.llm.set_join import (
     Jaccard,
     all_candidates,
@@ -137,9 +138,9 @@ def _word_frequencies(texts: DataFrame) -> np.ndarray:
                 totals[at] += np.frombuffer(counts.as_buffer(), np.float32)
         yield as_rows({at: (5 * np.log2(1 + n)).astype(np.uint8) for at, n in totals.items()})
 
-    partial = texts.select("text").mapInArrow(count, _COUNTS)
+    by_task = texts.select("text").mapInArrow(count, _COUNTS)
     frequencies = np.zeros((COUNTERS // _COUNTERS_PER_ROW, _COUNTERS_PER_ROW), dtype=np.uint8)
-    for at, counts in partial.repartition("block").mapInArrow(add_up, _COUNTS).collect():
+    for at, counts in by_task.repartition("block").mapInArrow(add_up, _COUNTS).collect():
         frequencies[at] = np.frombuffer(counts, np.uint8)
     return frequencies.ravel()
 
@@ -205,21 +206,32 @@ def _sets_with_an_earlier_match(sets: DataFrame, texts: DataFrame, jaccard: Jacc
     candidates = materialize(first_candidates(sets, jaccard), "line-candidates")
     matched = _confirmed(candidates.where("partner_no IS NOT NULL"), sets, texts, jaccard)
     undecided = materialize(
-        candidates.where("partner_no IS NULL").join(matched, "set_no", "left_anti"),
-        "undecided-lines",
+        candidates.where("partner_no IS NULL")
+        .join(matched, "set_no", "left_anti")
+        .join(sets, "set_no"),
+        "undecided-sets",
     )
-    if n_undecided := undecided.count():
-        probes = sets.join(broadcast_if_few(undecided, n_undecided), "set_no", "left_semi")
-        rest = all_candidates(materialize(probes, "undecided-sets"), sets, jaccard)
-        rest = materialize(rest, "line-candidates")
-        matched = matched.unionByName(_confirmed(rest, sets, texts, jaccard))
-    return broadcast_if_few(matched, matched.count())
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The `set_no` of the candidates whose partner is an earlier line and is truly similar."""
+    if undecided.isEmpty():
+        return matched
+    rest = materialize(all_candidates(undecided, sets, jaccard), "line-candidates")
+    # The first candidates grow with the corpus. These are rare, and often not worth moving it for.
+    side = partial(broadcast_if_few, at_most=2 * rest.count())
+    return matched.unionByName(_confirmed(rest, sets, texts, jaccard, side))
+
+
+def _confirmed(
+    pairs: DataFrame,
+    sets: DataFrame,
+    texts: DataFrame,
+    jaccard: Jaccard,
+    side: Callable[[DataFrame], DataFrame] = lambda keys: keys,
+) -> DataFrame:
+    """The `set_no` of the candidates whose partner is an earlier line and is truly similar.
+
+    `side` prepares the keys, at most two per pair, with which sets and texts are fetched.
+    """
     numbers = pairs.select(F.explode(F.array("set_no", "partner_no")).alias("set_no")).distinct()
-    outlines = sets.join(broadcast_if_few(numbers, 2 * pairs.count()), "set_no", "left_semi")
+    outlines = sets.join(side(numbers), "set_no", "left_semi")
     outlines = outlines.select("set_no", F.struct("place", "size", "prefix"))
     ours, theirs = F.col("ours"), F.col("theirs")
     likely = materialize(
@@ -229,35 +241,39 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, jaccard: Jac
         .select("set_no", ours["place"].alias("place"), theirs["place"].alias("earlier")),
         "likely-line-pairs",
     )
-    places = likely.select(F.explode(F.array("place", "earlier")).alias("place"))
-    words = materialize(_words_at(places, 2 * likely.count(), texts), "line-words")
-    overlap, size, their_size = (
-        F.size(tokens).cast("bigint") for tokens in (F.array_intersect(ours, theirs), ours, theirs)
+    wanted = (
+        likely.select(F.inline(F.array("place", "earlier")))
+        .groupBy("doc_key")
+        .agg(F.collect_set("line_no").alias("numbers"))
+    )
+    lines = (
+        texts.join(side(wanted), "doc_key")
+        .select(F.inline(let(F.split("text", "\n"), _numbered_lines)))
+        .distinct()
     )
     return materialize(
-        likely.join(words.toDF("earlier", "theirs"), "earlier")
-        .join(words.toDF("place", "ours"), "place")
-        .where(jaccard.holds(overlap, size, their_size))
-        .select("set_no")
-        .distinct(),
+        likely.join(lines.toDF("earlier", "theirs"), "earlier")
+        .join(lines.toDF("place", "ours"), "place")
+        .where(_are_similar(ours, theirs, jaccard))
+        .dropDuplicates(["place", "set_no"])
+        .select("set_no"),
         "matched-lines",
     )
 
 
-def _words_at(places: DataFrame, at_most: int, texts: DataFrame) -> DataFrame:
-    """Each distinct `place` with the distinct words of its line."""
-    wanted = places.groupBy("place.doc_key").agg(F.collect_set("place.line_no").alias("numbers"))
+def _are_similar(line: Column, other: Column, jaccard: Jaccard) -> Column:
+    def verdicts(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        pairs = ((set(a.split()), set(b.split())) for a, b in zip(as_bytes(ours), as_bytes(theirs)))
+        return pa.array([jaccard.holds(len(a & b), len(a), len(b)) for a, b in pairs], pa.bool_())
 
-    def chosen(lines: Column) -> Column:
-        def line(number: Column) -> Column:
-            place = F.struct("doc_key", number.alias("line_no"))
-            return F.struct(place.alias("place"), lines[number].alias("line"))
+    return F.arrow_udf(verdicts, "boolean")(line, other)
 
-        return F.transform("numbers", line)
 
-    return (
-        texts.join(broadcast_if_few(wanted, at_most), "doc_key")
-        .select(F.inline(let(F.split("text", "\n"), chosen)))
-        .distinct()
-        .select("place", F.array_distinct(spaced_words(F.col("line"))).alias("words"))
-    )
+def _numbered_lines(lines: Column) -> Column:
+    """The `place` and the text of those of a document's lines that are in its `numbers`."""
+
+    def line(number: Column) -> Column:
+        place = F.struct("doc_key", number.alias("line_no"))
+        return F.struct(place.alias("place"), lines[number].alias("line"))
+
+    return F.transform("numbers", line)
