@@ -1,3 +1,3 @@
 """Collect JSON messages, validate them against declared tables and load them, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
