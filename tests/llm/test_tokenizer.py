@@ -8,7 +8,7 @@ from tests.llm.made_up import ODD_TEXTS, Prose
 from weirflow.llm import tokenizer as tokenizer_module
 from weirflow.llm.tokenizer import SharedTokenizer
 
-PARTS = [*" \t\n\x0b\x0c\r\x1c\x85\xa0́aAΣİ1.'", "'s", "<|endoftext|>", "word"]
+PARTS = [*" \t\n\x0b\x0c\r\x1c\x85\xa0́aAΣİ1.'", *"ÉßÿÀ×!#", "'s", "<|endoftext|>", "word"]
 TEXTS = st.none() | st.text() | st.lists(st.sampled_from(PARTS)).map("".join)
 
 

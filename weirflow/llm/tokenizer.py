@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +21,9 @@ DEFAULT_FILE = "word_bpe_49k.json"
 MAX_REMEMBERED_WORDS = 2_000_000
 _TEXTS_PER_CALL = 2_000
 _IDS = pa.list_(pa.uint32())
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?#$%&*"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]*)([{_MARKS}]*)")
 _SPACING_PROBE = " It's 12  o'clock ,\tsaid\n\nÉmile .\x0b(a\x0cb)\r\n's  the end "
 
 
@@ -70,6 +75,8 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._ignores_white_space()
+        self._model = self._tokenizer.model
+        self._spelling = self._plain_spelling() if self._by_word else {}
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -86,6 +93,27 @@ class _Encoder:
         apart = self._encode_each(pa.array(_SPACING_PROBE.split())).flatten()
         return whole.equals(apart) and all(token.split() == [token] for token in added)
 
+    def _plain_spelling(self) -> dict[int, str]:
+        """What the model is handed for each character of a plain word; empty if that varies."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if not (normalizer and splitter and all(token.strip(_LETTERS + _MARKS) for token in added)):
+            return {}
+        spelling = {}
+        for character in _LETTERS + _MARKS:
+            parts = splitter.pre_tokenize_str(normalizer.normalize_str(character))
+            spelling[ord(character)] = "".join(part for part, _ in parts)
+        probes = [_LETTERS + _MARKS, _LETTERS[::-1], *(f"aBc{mark * 3}" for mark in _MARKS)]
+        agrees = all(self._encode_word(p, spelling) == self._encode_word(p, {}) for p in probes)
+        return spelling if agrees else {}
+
+    def _encode_word(self, word: str, spelling: dict[int, str]) -> list[int]:
+        """Letters and trailing marks go straight to the model, which saves most of the time."""
+        if not (spelling and (plain := _PLAIN_WORD.fullmatch(word))):
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+        tokenize = self._model.tokenize
+        return [t.id for run in plain.groups() if run for t in tokenize(run.translate(spelling))]
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         ids = []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
@@ -109,6 +137,8 @@ class _Encoder:
         new = np.flatnonzero(rows < 0)
         rows[new] = len(self._words) + np.arange(len(new))
         new_words = vocabulary.take(new)
-        ids = pa.concat_arrays([self._ids, self._encode_each(new_words)])
+        decoded = (word.decode(errors="replace") for word in as_bytes(new_words))
+        encoded = (self._encode_word(word, self._spelling) for word in decoded)
+        ids = pa.concat_arrays([self._ids, pa.array(encoded, _IDS)])
         self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return self._ids.take(rows)
