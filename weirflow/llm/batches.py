@@ -22,10 +22,15 @@ class Words(NamedTuple):
 
 
 def portions(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of a few megabytes, which bound the memory that a task needs."""
+    """Runs of whole texts of a few megabytes, which bound the memory that a task needs.
+
+    Arrow's pool hands back what each run has freed, or an idle worker would hold on to its peak.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     starts = run_starts(np.cumsum(sizes, dtype=np.int64) // PORTION_BYTES)
-    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
+    for start, end in pairwise([*starts.tolist(), len(texts)]):
+        yield slice(start, end)
+        pa.default_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

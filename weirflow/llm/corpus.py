@@ -6,19 +6,36 @@ other columns: none can clash with those that an operator uses along the way.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirflow.llm.batches import PORTION_BYTES
 from weirflow.operators.joins import MAX_BROADCAST_ROWS
+from weirflow.session import default_settings
 
 DOC_KEY_TYPE = "struct<rank: bigint, digest: bigint>"
 _LAST_RANK = 2**63 - 1
+_FRUGAL_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": PORTION_BYTES,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def frugal_steps(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for steps that each end in a table, unless the session has its own.
+
+    Their shuffle files go at once instead of piling up, and texts reach Python in batches of a few
+    megabytes, since the JVM and the worker each hold several copies of a batch outside the heap.
+    """
+    return default_settings(spark, _FRUGAL_SETTINGS)
+
+
 def with_original(rows: DataFrame, **types: str) -> DataFrame:
     """The named columns in the given types, and the whole row as the struct `original`."""
     if missing := [name for name in types if name not in rows.columns]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirflow.frames import digest_of_rows, literal_frame
-from weirflow.llm.corpus import pick
+from weirflow.llm.corpus import frugal_steps, pick
 from weirflow.llm.tokenizer import SharedTokenizer
 from weirflow.storage import StoragePath, write_and_read
 
@@ -67,8 +67,9 @@ class TokenLedger:
             StoragePath(self._spark, f"{path}/content.json").create_json(content)
 
         target = self._folder / f"batch-{quote(batch, safe='')}"
-        if target.create_once(write):
-            return True
+        with frugal_steps(self._spark):
+            if target.create_once(write):
+                return True
         if (target / "content.json").read_json() != content:
             raise ValueError(f"The batch {batch!r} was committed before with other rows")
         return False
