@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirflow.llm.corpus import pick
+from weirflow.llm.corpus import frugal_steps, pick
 from weirflow.llm.expressions import count_up_to, let, plain_words
 from weirflow.operators.graphs import trace_roots
 from weirflow.operators.joins import lookup
@@ -51,27 +51,22 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     are quoted equally, the later is the parent. Other columns are ignored and an empty table gives
     no rows.
     """
-    numbered = _numbered(messages)
-    replies = materialize(
-        numbered.select(*_MESSAGE)
-        .join(_links_by_quote(numbered), _MESSAGE, "left")
-        .select(
-            *_MESSAGE,
-            F.coalesce("link.parent", F.col("place") - 1).alias("parent"),
-            F.coalesce("link.linked_by", F.lit("order")).alias("linked_by"),
-        ),
-        "replies",
-    )
-    turns = numbered.select("thread", "place", "turn").toDF("thread", "parent", "reply_to")
+    with frugal_steps(messages.sparkSession):
+        parsed = materialize(_parsed(messages), "parsed-messages")
+        numbered = materialize(_numbered(parsed), "messages")
+        replies = materialize(_replies(parsed, numbered), "replies")
+        order = _reply_order(replies)
+    turns = numbered.select(*_MESSAGE, "key.turn").toDF("thread", "parent", "reply_to")
     return (
-        numbered.join(_reply_order(replies), _MESSAGE)
+        numbered.join(order, _MESSAGE)
         .join(lookup(replies, turns, ["thread", "parent"]), _MESSAGE, "left")
+        .join(_once_per_message(parsed, "text"), "key")
         .select(
             "thread.conv_id",
             "position",
-            "turn",
-            "role",
-            without_quotes(F.col("text")).alias("text"),
+            "key.turn",
+            "key.role",
+            "text",
             "reply_to",
             "depth",
             "linked_by",
@@ -141,38 +136,55 @@ def _blocks(lines: Column) -> Column:
     return let(F.filter(count_up_to(F.size(lines)), opens_block), blocks)
 
 
-def _numbered(messages: DataFrame) -> DataFrame:
-    """The distinct messages, with their `thread` and their `place` in it, from 1."""
-    order = ["turn", "role", "digest"]
-    distinct = (
-        pick(messages, conv_id="bigint", turn="bigint", role="string", text="string")
-        .distinct()
-        # As a struct, a null id is a key like any other.
-        .withColumns({"thread": F.struct("conv_id"), "digest": F.xxhash64("text")})
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each row's `key`, own `text` and `passages`. From here on, quotes travel only as hashes."""
+    text = F.col("text")
+    return pick(messages, conv_id="bigint", turn="bigint", role="string", text="string").select(
+        # In a struct, a null is a key like any other.
+        F.struct("conv_id", "turn", "role", F.xxhash64(text).alias("digest")).alias("key"),
+        without_quotes(text).alias("text"),
+        F.flatten(F.transform(let(_lines(text), _blocks), _passages)).alias("passages"),
     )
-    numbered = number_rows(slice_by_range(distinct, ["thread"], order), ["thread"], order, "place")
-    return materialize(numbered.select(*_MESSAGE, "turn", "role", "text"), "messages")
 
 
-def _passages(numbered: DataFrame) -> DataFrame:
-    """The hash and the number of words of every passage, with its message and quote level."""
-    body = F.col("body")
+def _passages(block: Column) -> Column:
+    """The quote level, the hash and the number of words of every passage of a block."""
+    body = block["body"]
     pieces = F.concat(F.array(body), F.split(body, _SENTENCE_END), F.split(body, "\n"))
 
     def hashed(words: Column) -> Column:
-        return F.struct(F.xxhash64(words).alias("passage"), F.size(words).alias("words"))
+        level = block["level"].alias("level")
+        return F.struct(level, F.xxhash64(words).alias("passage"), F.size(words).alias("words"))
 
     passages = F.transform(F.array_distinct(pieces), lambda piece: let(plain_words(piece), hashed))
-    return (
-        numbered.select(*_MESSAGE, F.inline(let(_lines(F.col("text")), _blocks)))
-        .select(*_MESSAGE, "level", F.inline(F.array_distinct(passages)))
-        .where("words > 0")
+    return F.filter(F.array_distinct(passages), lambda passage: passage["words"] > 0)
+
+
+def _numbered(parsed: DataFrame) -> DataFrame:
+    """The `key` of each distinct message, with its `thread` and its `place` in it, from 1."""
+    order = ["turn", "role", "digest"]
+    keys = parsed.select("key").distinct().select("key", "key.*")
+    sliced = slice_by_range(keys.withColumn("thread", F.struct("conv_id")), ["thread"], order)
+    return number_rows(sliced, ["thread"], order, "place").select("key", *_MESSAGE)
+
+
+def _once_per_message(parsed: DataFrame, column: str) -> DataFrame:
+    return parsed.select("key", column).dropDuplicates(["key"])
+
+
+def _replies(parsed: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The `parent` of every message, which is 0 for the first, and what it was `linked_by`."""
+    passages = numbered.join(_once_per_message(parsed, "passages"), "key")
+    stored = materialize(passages.select(*_MESSAGE, F.inline("passages")), "passages")
+    return numbered.join(_links_by_quote(stored), _MESSAGE, "left").select(
+        *_MESSAGE,
+        F.coalesce("link.parent", F.col("place") - 1).alias("parent"),
+        F.coalesce("link.linked_by", F.lit("order")).alias("linked_by"),
     )
 
 
-def _links_by_quote(numbered: DataFrame) -> DataFrame:
+def _links_by_quote(passages: DataFrame) -> DataFrame:
     """The `link` of each message whose parent a quote reveals."""
-    passages = materialize(_passages(numbered), "passages")
     originals = (
         passages.where("level = 0").groupBy("thread", "passage").agg(F.min("place").alias("source"))
     )
