@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from weirflow.frames import evaluate_once
 from weirflow.llm.batches import as_bytes, places_in_runs, portions, run_starts, runs, split_words
-from weirflow.llm.corpus import DOC_KEY_TYPE, broadcast_if_few, keyed, restore
+from weirflow.llm.corpus import DOC_KEY_TYPE, broadcast_if_few, frugal_steps, keyed, restore
 from weirflow.llm.expressions import count_up_to, has_word, let
 from weirflow.llm.set_join import (
     Jaccard,
@@ -34,15 +34,12 @@ from weirflow.llm.set_join import (
     prefixes_allow,
     sketch_bits,
 )
-from weirflow.session import default_settings
 from weirflow.storage import materialize
 
 MIN_SIMILARITY = 0.8
 # Words that share a counter seem more common than they are, which costs time but no match.
 COUNTERS = 1 << 22
 _COUNTERS_PER_ROW = 1 << 10
-# Each step ends in a table, so its shuffle files can go at once and need not pile up.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _COUNTS = "block int, counts binary"
 _LINES = (
     f"doc_key {DOC_KEY_TYPE}, line_no int, size bigint, sketch bigint, prefix array<int>, "
@@ -83,7 +80,7 @@ def _cleaned(documents: DataFrame, threshold: float) -> DataFrame:
     jaccard = Jaccard.at_least(threshold)
     rows = keyed(documents)
     texts = rows.select("doc_key", "text")
-    with default_settings(documents.sparkSession, _RELEASE_SHUFFLES):
+    with frugal_steps(documents.sparkSession):
         sets = materialize(_first_of_each_set(texts, jaccard), "line-sets")
         matched = _sets_with_an_earlier_match(sets, texts, jaccard)
     kept = (

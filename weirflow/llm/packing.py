@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from weirflow.llm.batches import portions
-from weirflow.llm.corpus import pick
+from weirflow.llm.corpus import frugal_steps, pick
 from weirflow.llm.tokenizer import SharedTokenizer
 from weirflow.storage import materialize
 
@@ -94,7 +94,8 @@ def pack_documents(
 
     schema = from_arrow_schema(_PIECES)
     texts = pick(documents, doc_id="bigint", text="string")
-    packed = materialize(texts.mapInArrow(pack, schema), "pieces")
+    with frugal_steps(documents.sparkSession):
+        packed = materialize(texts.mapInArrow(pack, schema), "pieces")
     merge_no = F.floor(F.shiftright("sequence_id", _PARTITION_SHIFT) / _PARTITIONS_PER_MERGE)
     leftovers = packed.where("is_leftover").withColumn("merge_no", merge_no)
     merged = leftovers.groupBy("merge_no").applyInArrow(merge, schema)

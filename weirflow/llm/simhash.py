@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from weirflow.frames import evaluate_once
 from weirflow.llm.batches import as_bytes, portions
-from weirflow.llm.corpus import broadcast_if_few, keyed, restore
+from weirflow.llm.corpus import broadcast_if_few, frugal_steps, keyed, restore
 from weirflow.operators.graphs import connected_components
 from weirflow.operators.joins import lookup
 from weirflow.storage import materialize
@@ -126,7 +126,8 @@ def spanning_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> Da
 def _grouped(documents: DataFrame, settings: SimHash) -> DataFrame:
     """The id, key and fingerprint of each row, and the `leader` of its group."""
     printed = fingerprint(F.col("text"), settings.shingle_words).alias("fingerprint")
-    prints = materialize(keyed(documents).select("doc_id", "doc_key", printed), "fingerprints")
+    with frugal_steps(documents.sparkSession):
+        prints = materialize(keyed(documents).select("doc_id", "doc_key", printed), "fingerprints")
     first = F.min(F.struct("doc_key", "doc_id")).alias("first")
     distinct = materialize(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
     links = spanning_links(distinct, settings)
