@@ -30,6 +30,7 @@ SYNTAX_FAULT = "__syntax_fault"
 _LENIENT = {"allowNonNumericNumbers": "false"}
 _STRICT = {**_LENIENT, "allowSingleQuotes": "false"}
 _TEXT_BY_NAME = T.MapType(T.StringType(), T.StringType())
+_EXACT_NUMBER = T.DecimalType(38, 25)
 
 # The epoch seconds of the first and last moment of the years 1 to 9999.
 _EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -64,6 +65,25 @@ def field_kind(message: Column, name: str) -> Column:
     return bind(marked, json_kind)
 
 
+def nested_object(message: Column, name: str) -> Column:
+    """One field as a message of its own; null unless it is an object, as a string of JSON is not."""
+    return F.when(field_kind(message, name) == "object", text_fields(message, [name])[name])
+
+
+def exact_number(message: Column, name: str) -> Column:
+    """One field to 25 decimals, never through a float; null unless it is a number below 10^13."""
+    marked = text_fields(mark_strings(message), [_marked_name(name)])[_marked_name(name)]
+    schema = T.StructType([T.StructField(name, _EXACT_NUMBER)])
+
+    def read(sent: Column) -> Column:
+        # The rough size comes first, since an absurd exponent would take for ever to write out.
+        size = F.when(sent.rlike(r"\A-?\d"), F.abs(sent.try_cast("double")))
+        exact = F.from_json(message, schema, _LENIENT)[name]
+        return F.when(size == 0, F.lit(0).cast(_EXACT_NUMBER)).when(size < 1e13, exact)
+
+    return bind(marked, read)
+
+
 def json_kind(marked: Column) -> Column:
     """The kind of a marked value: null, string, object, array, boolean, integer or fraction."""
     return (
