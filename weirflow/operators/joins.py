@@ -11,6 +11,8 @@ ROWS_PER_SALT = 20_000
 MAX_SALTS = 4_096
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 128 << 20
+_BYTES_PER_BROADCAST_ROW = 64
 _SALTS_WITHOUT_BROADCAST = 64
 _MAX_MEMOIZED_KEY_BYTES = 1_024
 
@@ -58,6 +60,22 @@ def lookup(
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def flag_listed(rows: DataFrame, listed: DataFrame, flag: str) -> DataFrame:
+    """Add whether a row's key is in a stored table of one text or binary column without repeats.
+
+    The list is measured and broadcast if it is small, so that wide rows stay where they are.
+    Otherwise the join is a `lookup`, which splits hot keys.
+    """
+    (key,) = listed.columns
+    size = listed.agg(F.sum(F.octet_length(key) + _BYTES_PER_BROADCAST_ROW)).first()[0] or 0
+    flags = listed.withColumn(flag, F.lit(True))
+    if size <= MAX_BROADCAST_BYTES:
+        joined = rows.join(F.broadcast(flags), key, "left")
+    else:
+        joined = lookup(rows, flags, [key], "left")
+    return joined.withColumn(flag, F.col(flag).isNotNull())
+
+
 def join_small(
     rows: DataFrame,
     small: DataFrame,
