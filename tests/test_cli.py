@@ -47,6 +47,8 @@ def test_publish_and_backfill_into_a_database(spark, weirflow, tmp_path):
     weirflow("publish --requests ~/feed/collector_requests.parquet --log ~/log")
     weirflow(f"backfill --log ~/log --database {database.url} --declarations ~/declared.csv")
     assert_loaded(SqlWarehouse(spark, database))
+    weirflow(f"mirror {APP_EVENTS.name} --database {database.url} --output ~/copy")
+    assert bag(spark.read.parquet(str(tmp_path / "copy")), "event_name") == {"app_open": 1}
 
 
 def test_an_insert_only_load_leaves_the_structure_of_the_tables_alone(spark, weirflow, tmp_path):

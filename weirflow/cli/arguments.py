@@ -47,6 +47,10 @@ def build_parser() -> ArgumentParser:
     monitor.add_argument("name", choices=commands.MONITORS)
     archive = command(commands.archive, _log, _checkpoint, _interval)
     archive.add_argument("--output", required=True, help="the folder of the copy")
+    mirror = command(commands.mirror, _database_access)
+    mirror.add_argument("table", help="a table with an integer primary key")
+    mirror.add_argument("--database", required=True, help="the database's JDBC URL")
+    mirror.add_argument("--output", required=True, help="the folder of the copy")
     offsets = command(commands.offsets)
     offsets.add_argument("queries", type=setting, nargs="+", metavar="QUERY=CHECKPOINT")
     offsets.add_argument("--output", required=True, help="a new Parquet folder")
@@ -108,9 +112,7 @@ def _warehouse(parser: ArgumentParser) -> None:
     where.add_argument("--database", help="the tables in a database: its JDBC URL")
     where.add_argument("--namespace", help="the tables in Spark's catalog: their namespace")
     parser.add_argument("--table-format", default="parquet", help="the format of catalog tables")
-    parser.add_argument("--user", help="the database user")
-    parser.add_argument("--password-file", help="a local file that holds the user's password")
-    parser.add_argument("--connections", type=int, default=8, help="the most writers at a time")
+    _database_access(parser)
     parser.add_argument(
         "--insert-only",
         action="store_true",
@@ -118,6 +120,12 @@ def _warehouse(parser: ArgumentParser) -> None:
     )
 
 
+def _database_access(parser: ArgumentParser) -> None:
+    parser.add_argument("--user", help="the database user")
+    parser.add_argument("--password-file", help="a local file that holds the user's password")
+    parser.add_argument("--connections", type=int, default=8, help="the most open at a time")
+
+
 def _declarations(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--declarations", help="a Parquet or CSV table of declared columns; default: the built-in"

@@ -19,6 +19,7 @@ from weirflow.sinks.catalog_warehouse import CatalogWarehouse
 from weirflow.sinks.csv_folder import csv_writer
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sinks.sql_warehouse import Database, InsertOnlyTables, SqlWarehouse
+from weirflow.sinks.table_export import TableExport
 from weirflow.sinks.warehouse import Warehouse
 from weirflow.sources.captured import read_requests, stream_requests
 from weirflow.sources.checkpoints import read_checkpoint
@@ -137,6 +138,11 @@ def archive(spark: SparkSession, options: Namespace) -> None:
     exports.archive(log, copy, options.checkpoint, options.interval).awaitTermination()
 
 
+def mirror(spark: SparkSession, options: Namespace) -> None:
+    """Copy the rows of a database table that its Parquet files do not hold yet."""
+    TableExport(SqlWarehouse(spark, _database(options)), options.table, options.output).run()
+
+
 def offsets(spark: SparkSession, options: Namespace) -> None:
     """Turn the checkpoints of queries on Kafka into the captured table checkpoint_offsets."""
     queries = (read_checkpoint(spark, folder, name) for name, folder in options.queries)
@@ -181,13 +187,14 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
         return ParquetWarehouse(spark, options.tables)
     if options.namespace:
         return CatalogWarehouse(spark, options.namespace, options.table_format)
+    return (InsertOnlyTables if options.insert_only else SqlWarehouse)(spark, _database(options))
+
+
+def _database(options: Namespace) -> Database:
     password = None
     if options.password_file:
         password = Path(options.password_file).read_text(encoding="utf-8").rstrip("\r\n")
-    database = Database(
-        options.database, options.user, password, max_connections=options.connections
-    )
-    return (InsertOnlyTables if options.insert_only else SqlWarehouse)(spark, database)
+    return Database(options.database, options.user, password, max_connections=options.connections)
 
 
 def _declarations(spark: SparkSession, options: Namespace) -> Mapping[str, DeclaredTable]:
