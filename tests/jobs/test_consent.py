@@ -1,7 +1,10 @@
 """Erasure for installs that refused. All ids and broken texts are made up for the tests."""
 
+import re
+
 import pytest
 
+from tests.support import plain
 from tests.support.captures import Capture
 from tests.support.compare import bag, fetch
 from tests.support.rows import at, event, record
@@ -9,6 +12,7 @@ from weirflow.operators import joins
 from weirflow.operators.consent import PERSONAL_IDS
 from weirflow.plans.consent import erase_without_consent
 from weirflow.sources.captured import read_table
+from weirflow.topics import APP_EVENTS, APP_TOPIC, QUARANTINE
 
 # Install, hour, whether the GDPR applies, and the answer.
 STATEMENTS = [
@@ -23,7 +27,8 @@ STATEMENTS = [
     ("abroad", 1, False, False),
     ("", 1, True, False),
 ]
-INSTALLS = {"no-1": True, "tie é": True} | dict.fromkeys(["NO-1", "yes-1", "abroad", "", None], False)
+UNTOUCHED = ("NO-1", "yes-1", "abroad", "", None)
+INSTALLS = {"no-1": True, "tie é": True} | dict.fromkeys(UNTOUCHED, False)
 TEXTS = {
     '{"appsflyer_id": "no-1", "cut': True,
     "note=no-1_copy": True,
@@ -68,5 +73,34 @@ def test_only_the_ids_of_refusing_installs_go(spark, tmp_path, monkeypatch, broa
         assert bag(fetch(written)) == bag(expected)
 
 
-def test_empty_tables_stay_empty(spark, captures):
-    assert erase_without_consent(spark, str(captures["empty"])).collect() == []
+def refusing_ids(capture):
+    statements = []
+    for row in capture.rows("topic_log"):
+        sent = plain.read_object(row["msg_value"]) or {}
+        names = ("appsflyer_id", "gdpr_applies", "ad_user_data_enabled")
+        install, applies, answer = (plain.field_text(sent.get(name)) for name in names)
+        is_statement = install and applies == "true" and answer in ("true", "false")
+        if row["topic"] == APP_TOPIC and is_statement:
+            statements.append((row["msg_time"], answer == "false", install))
+    latest = {install: refuses for _, refuses, install in sorted(statements)}
+    return set(filter(latest.get, latest))
+
+
+@pytest.mark.job("erase_without_consent")
+def test_the_result_equals_an_erasure_row_by_row(capture, result):
+    refusing, expected = refusing_ids(capture), []
+    nothing = dict.fromkeys((*PERSONAL_IDS, "json_data_string"))
+
+    def expect(table, row, changes):
+        before = {name: row.get(name) for name in nothing}
+        key = {"table_name": table.name, "row_id": row["row_id"]}
+        expected.append(key | {"erased": before | changes != before} | before | changes)
+
+    for row in capture.rows("stored_events"):
+        expect(APP_EVENTS, row, nothing if row["appsflyer_id"] in refusing else {})
+    for row in capture.rows("stored_rejects"):
+        text = row["json_data_string"] or ""
+        field = plain.field_text((plain.read_object(text) or {}).get("appsflyer_id"))
+        named = {field, *re.findall("[A-Za-z0-9-]+", text)}
+        expect(QUARANTINE, row, {"json_data_string": ""} if named & refusing else {})
+    assert bag(result) == bag(expected)

@@ -1,9 +1,13 @@
 """The ledger of both stores. The orders, and the broken notices, are made up for the tests."""
 
 import json
-from datetime import date
-from decimal import Decimal
+from collections import defaultdict
+from datetime import date, datetime, timezone
+from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+
+from tests.support import plain
 from tests.support.captures import Capture
 from tests.support.rows import order_change, record
 from weirflow.operators.sales import read_notices
@@ -15,6 +19,11 @@ from weirflow.topics import APPLE_TOPIC, PLAY_TOPIC
 APP, DAY, NEXT_DAY = "com.example.a", date(2025, 2, 10), date(2025, 2, 11)
 APPLE_DATA = {"bundleId": APP, "order": {"id": "order-1", "currency": "EUR"}}
 
+PATHS = {
+    PLAY_TOPIC: "order_id bundle_id currency order_state changed_at price",
+    APPLE_TOPIC: "data.order.id data.bundleId data.order.currency noticeType signedAt price",
+}
+
 
 def play(offset, partition=0, **fields):
     sent = order_change(**{"currency": "EUR", "price": 2} | fields)
@@ -26,6 +35,49 @@ def apple(offset, **fields):
     return record(offset, sent | fields, APPLE_TOPIC)
 
 
+def value_at(content, path):
+    for name in path.split("."):
+        content = content.get(name) if isinstance(content, dict) else None
+    return content
+
+
+def moment(sent):
+    try:
+        if type(sent) is int:
+            return datetime.fromtimestamp(sent, timezone.utc)
+        time = datetime.fromisoformat(sent)
+        return time.replace(tzinfo=time.tzinfo or timezone.utc).astimezone(timezone.utc)
+    except (TypeError, ValueError):
+        return None
+
+
+@pytest.mark.job("book_store_sales")
+@pytest.mark.parametrize("capture", ["sample", "empty"], indirect=True)
+def test_the_report_equals_one_worked_out_notice_by_notice(capture, result):
+    notices = defaultdict(list)
+    for row in capture.rows("topic_log"):
+        if row["topic"] not in PATHS:
+            continue
+        content = plain.read_object(row["msg_value"])
+        *texts, sent_at, price = (value_at(content, path) for path in PATHS[row["topic"]].split())
+        order, app, currency, state = map(plain.field_text, texts)
+        is_priced = type(price) in (int, float) and 0 <= price <= 10**12
+        if is_priced and None not in texts and (time := moment(sent_at)):
+            notice = (time, row["partition_no"], row["msg_offset"], app, currency, price)
+            notices[row["topic"], order, state.lower()].append(notice)
+    days = defaultdict(lambda: {"purchased": [], "refunded": []})
+    for (topic, _, state), found in notices.items():
+        time, _, _, app, currency, price = min(found)
+        if state in ("purchased", "refunded"):
+            amount = Decimal(str(price)).quantize(Decimal("0.000001"), ROUND_HALF_UP)
+            days[topic, app, currency, time.date()][state].append(amount)
+    expected = []
+    for key, amounts in days.items():
+        gross, refunded = map(sum, amounts.values())
+        expected.append((*key, *map(len, amounts.values()), gross, refunded, gross - refunded))
+    assert sorted(tuple(row.values()) for row in result) == sorted(expected)
+
+
 def test_each_state_of_an_order_is_booked_once_from_its_earliest_notice(spark, tmp_path):
     unusable = [
         play(20, price="1", changed_at="2025-02-01T00:00:00Z"),
@@ -86,7 +138,3 @@ def test_prices_keep_all_their_digits_until_they_are_rounded(spark, tmp_path):
     notices = read_notices(read_log(spark, str(Capture.create(tmp_path, topic_log=log))))
     found = [row.price for row in notices.orderBy("msg_offset").collect()]
     assert found == [text and Decimal(text) for text in prices.values()]
-
-
-def test_an_empty_log_books_nothing(spark, captures):
-    assert book_store_sales(spark, str(captures["empty"])).collect() == []

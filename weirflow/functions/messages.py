@@ -66,7 +66,7 @@ def field_kind(message: Column, name: str) -> Column:
 
 
 def nested_object(message: Column, name: str) -> Column:
-    """One field as a message of its own; null unless it is an object, as a string of JSON is not."""
+    """One field as a message of its own; null unless it is an object. A string is none."""
     return F.when(field_kind(message, name) == "object", text_fields(message, [name])[name])
 
 
