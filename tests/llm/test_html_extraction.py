@@ -41,6 +41,33 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_text(page) == " ".join(BLOCKS)
 
 
+HEAD, BODY = ARTICLE.split("</p>", 1)
+TEASER = "<article><h1>Teaser</h1><p>x</p></article>"
+SCATTERED = {
+    "teaser in an aside": f"<div class=post>{ARTICLE}</div><aside>{TEASER}</aside>",
+    "labelled teaser": f"<div class=related>{TEASER}</div><div class=post>{ARTICLE}</div>",
+    "body beside the article": f"<article>{HEAD}</article><div>{BODY}</div>",
+    "two articles": f"<article>{ARTICLE.replace('<p>Yes.', '</article><article><p>Yes.')}",
+}
+
+
+@pytest.mark.parametrize("layout", SCATTERED)
+def test_text_outside_the_article_element_is_found(layout):
+    assert main_text(SCATTERED[layout]) == " ".join(BLOCKS)
+
+
+def test_a_teaser_with_the_only_h1_stays_out():
+    page = f"<div>{ARTICLE.replace('h1>', 'h2>')}</div><aside>{TEASER}</aside>"
+    assert main_text(page) == " ".join(BLOCKS)
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_small_dense_region_is_kept_and_sparse_lines_are_not(tag):
+    first = f"<{tag}>{ARTICLE}{BODY * 5}</{tag}>"
+    page = f"{first}{LINKS}<div>Buy one now.</div>{LINKS}<section>{BODY}</section>"
+    assert main_text(page) == " ".join(BLOCKS + BLOCKS[2:] * 6)
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

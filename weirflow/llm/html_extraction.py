@@ -2,8 +2,9 @@
 
 A *line* is the text between two block-level tags, so minified markup reads like any other. Each
 line gets the ratio of its characters to its tags. The ratios are smoothed with a Gaussian and split
-into a high and a low cluster, and the high cluster is snapped to the element that holds it, which
-brings the article's short paragraphs along. Pages are independent, so nothing is shuffled.
+into a high and a low cluster. Every line of the high cluster is kept, wherever it lies, and the
+elements that hold those lines bring their short paragraphs along. Lines that the markup marks as
+menus, adverts and the like have the ratio 0. Pages are independent, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ _UNSEEN = set(
 )
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PROSE = _HEADINGS | set("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
-_FURNITURE = set("aside dialog footer form header menu nav".split())
+_ASIDES = set("aside dialog footer menu nav".split())
+_FURNITURE = _ASIDES | {"form", "header"}
 _PAGE = {"", "html", "body"}
 _LANDMARKS = {"article", "main"}
 _LAYOUT = set(
@@ -72,8 +74,8 @@ def extract_text(pages: DataFrame, *, smoothing: float = SMOOTHING_LINES) -> Dat
 
     A page whose html is null, empty or nothing but menus and the like gets the empty text. Broken
     markup is read as far as it goes and pages of any length are read whole. Every row gives one
-    row, repeated or not, and other columns pass through, null or not. If two regions tie, the text
-    covers both.
+    row, repeated or not, and other columns pass through, null or not. If a page has several dense
+    regions, the text covers them all.
     """
     if smoothing <= 0:
         raise ValueError("The smoothing must be positive")
@@ -98,7 +100,7 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
         return ""
     ratios = _smoothed(plain / [max(line.tags, 1) for line in lines], smoothing)
     content = plain * (ratios >= _cluster_threshold(ratios[plain > 0]))
-    chosen = np.flatnonzero(_content_region(page, content, eligible) & eligible)
+    chosen = np.flatnonzero(_content_regions(page, content, eligible) & eligible)
     return " ".join(lines[at].text for at in chosen if not lines[at].is_link)
 
 
@@ -165,14 +167,24 @@ class _PageReader(HTMLParser):
 
     @cached_property
     def headline(self) -> _Element | None:
-        """The `h1` that is most likely the article's, and not the name of the site."""
-
-        def doubt(heading: _Element) -> tuple[bool, bool]:
-            in_landmark = any(block.tag in _LANDMARKS for block in heading.lineage())
-            return not in_landmark, heading.is_furniture or heading.parent.is_furniture
-
-        found = (line.block for line in self.lines if line.block.tag == "h1" and line.plain_chars)
-        return min(found, key=doubt, default=None)
+        """The `h1` that heads the most text, unlike the name of the site or a teaser's title."""
+        furniture: dict[_Element, _Element | None] = {}
+        for block in self.blocks:
+            furniture[block] = block if block.is_furniture else furniture.get(block.parent)
+        heading, headed = None, Counter()
+        for line in self.lines:
+            if line.block.tag == "h1" and line.plain_chars:
+                heading = line.block
+            around = furniture[line.block]
+            if heading and (not around or around.first <= heading.first):
+                headed[heading] += line.plain_chars
+
+        def doubt(heading: _Element) -> tuple[bool, int]:
+            tags = {block.tag for block in heading.lineage()}
+            is_marked = heading.is_furniture or heading.parent.is_furniture
+            return bool(tags & _ASIDES) or (is_marked and not tags & _LANDMARKS), -headed[heading]
+
+        return min(headed, key=doubt, default=None)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open[-1].is_unseen:
@@ -261,15 +273,14 @@ def _furniture_lines(page: _PageReader, plain: np.ndarray) -> np.ndarray:
     around = list(page.headline.lineage()) if page.headline else []
     landmarks = [block for block in around if block.tag in _LANDMARKS]
     # A form or a "has-sidebar" around the headline and its article is a wrapper, not furniture.
-    if landmarks:
+    wrappers = {block for block in around if 4 * plain[block.lines].sum() >= plain.sum()}
+    is_teaser = any(block.tag in _ASIDES and block not in wrappers for block in around)
+    if heads_landmark := bool(landmarks) and not is_teaser:
         wrappers = set(landmarks[0].lineage())
-    else:
-        wrappers = {block for block in around if 4 * plain[block.lines].sum() >= plain.sum()}
     furniture = [block for block in page.blocks if block.is_furniture and block not in wrappers]
     is_furniture = _lines_in(furniture, len(page.lines))
-    if landmarks:
+    if heads_landmark:
         is_furniture[page.headline.lines] = False
-        is_furniture |= ~_lines_in(landmarks[-1:], len(page.lines))
     return is_furniture
 
 
@@ -287,35 +298,42 @@ def _cluster_threshold(ratios: np.ndarray) -> float:
     return threshold
 
 
-def _content_region(page: _PageReader, content: np.ndarray, eligible: np.ndarray) -> np.ndarray:
-    """Whether each line lies in the region that holds the characters of the high cluster."""
+def _content_regions(page: _PageReader, content: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+    """Whether each line is in the high cluster, or in a container that a part of it extends to."""
+    containers, high = _containers(page), np.flatnonzero(content)
     before = np.concatenate([[0], content.cumsum()]).tolist()
-    held = {block: before[block.end] - before[block.first] for block in page.blocks}
+    # The block with most of the cluster also holds the sections that have only short paragraphs.
     core = next(
         block
         for block in reversed(page.blocks)
-        if held[block] >= _REGION_SHARE * before[-1] and block.tag not in _PROSE
+        if before[block.end] - before[block.first] >= _REGION_SHARE * before[-1]
     )
-    region = _whole_article(page, core)
-    if region.tag in _PAGE:
-        return _run_of_prose(page.lines, np.flatnonzero(content), eligible)
-    look = (region.tag, region.labels, region.parent)
-    alike = [b for b in page.blocks if held[b] and b.labels and (b.tag, b.labels, b.parent) == look]
-    return _lines_in([region, *alike, *filter(None, [page.headline])], len(page.lines))
-
-
-def _whole_article(page: _PageReader, core: _Element) -> _Element:
-    """The `article` around the core, or else the block that the core shares with its headline."""
-    around = [block for block in core.lineage() if block.tag not in _PAGE]
-    articles = (block for block in around if block.tag == "article")
-    headed = (block for block in around if page.headline and block is page.headline.parent)
-    return next(articles, None) or next(headed, core)
-
-
-def _run_of_prose(lines: Sequence[_Line], content: np.ndarray, eligible: np.ndarray) -> np.ndarray:
-    """On a page without containers: the span of the high cluster and the prose that adjoins it."""
+    held = {containers[core], *(containers[page.lines[at].block] for at in high)}
+    if page.headline and eligible[page.headline.lines].any():
+        around = containers[page.headline]
+        held.add(around if around.tag == "article" else page.headline)
+    chosen = _lines_in([block for block in held if block.tag not in _PAGE], len(page.lines))
+    if loose := [at for at in high if containers[page.lines[at].block].tag in _PAGE]:
+        chosen |= _run_of_prose(page.lines, loose, eligible)
+    return chosen
+
+
+def _containers(page: _PageReader) -> dict[_Element, _Element]:
+    """For each block its `article`, or the block it shares with the headline, or its layout box."""
+    headed = page.headline.parent if page.headline else None
+    containers: dict[_Element, _Element] = {}
+    for block in page.blocks:
+        outer = containers.get(block.parent, block)
+        is_whole = outer.tag == "article" or (outer is headed and outer.tag not in _PAGE)
+        is_part = block.tag != "article" and (is_whole or block.tag in _PROSE)
+        containers[block] = outer if is_part else block
+    return containers
+
+
+def _run_of_prose(lines: Sequence[_Line], high: Sequence[int], eligible: np.ndarray) -> np.ndarray:
+    """Outside any container: the span of the high cluster and the prose that adjoins it."""
     stops = np.flatnonzero(~(eligible & [line.block.tag in _PROSE for line in lines]))
     places = np.arange(len(lines))
-    after = stops[stops < content[0]].max(initial=-1)
-    until = stops[stops > content[-1]].min(initial=len(lines))
+    after = stops[stops < high[0]].max(initial=-1)
+    until = stops[stops > high[-1]].min(initial=len(lines))
     return (after < places) & (places < until)
