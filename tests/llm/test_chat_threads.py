@@ -2,6 +2,8 @@
 
 import textwrap
 from collections import defaultdict
+from functools import partial
+from random import Random
 
 import pytest
 
@@ -9,6 +11,7 @@ from tests.llm.made_up import Prose, table
 from tests.support.compare import assert_gives, fetch
 from weirflow.llm import chat_threads
 from weirflow.llm.chat_threads import as_transcripts, thread_messages, without_quotes
+from weirflow.operators.ordering import slice_by_sequence
 from weirflow.storage import materialize
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -90,6 +93,77 @@ def test_a_random_tree_comes_back_depth_first(threads):
     assert shown(threads[2], "turn", "reply_to", "depth", "text") == list(walk(0, 0))
 
 
+TWICE = ["Tea?", "Yes.", "Good.", "Well.", "Cake?", "Yes."]
+X = "A rather long sentence."
+# Each conversation, and the turn that each of its messages after the first answers.
+REPEATS = {
+    "later copy": ([*TWICE, ">> Cake?\n> Yes.\nHere."], [0, 1, 2, 3, 4, 5]),
+    "earlier copy": ([*TWICE, ">> Tea?\n> Yes.\nHere."], [0, 1, 2, 3, 4, 1]),
+    "nested copy": ([*TWICE, ">> Yes.\n> Well.\nHere."], [0, 1, 1, 3, 4, 3]),
+    "copy that answers another": (
+        ["Tea?", "Cake?", "Yes.", "> Cake?\nYes.", ">> Tea?\n> Yes.\nHere."],
+        [0, 0, 1, 2],
+    ),
+    "shared sentence": (
+        ["Tea?", "Yes. Green.", "Cake?", "Yes. Lemon.", ">> Tea?\n> Yes.\nHere."],
+        [0, 1, 2, 1],
+    ),
+    "whole quote later": ([f"{X} Z.", f"{X} Y. W.", f"> {X} Y.\nSo."], [0, 1]),
+    "whole quote earlier": ([f"{X} Y. W.", f"{X} Z.", "Y. V.", f"> {X} Y.\nSo."], [0, 1, 0]),
+    "many copies": (
+        ["Ping.", "> Ping.\nPong."]
+        + [">> Ping.\n> Pong.\nPing.", ">> Pong.\n> Ping.\nPong."] * 499,
+        list(range(999)),
+    ),
+}
+
+
+def overlapping_messages():
+    """The sentences that each message says and quotes, all drawn from the same few."""
+    random, sentences = Random(2), [f"{'word ' * (n % 3)}s{n}." for n in range(12)]
+    return [(random.sample(sentences, 3), random.sample(sentences, 3)) for _ in range(150)]
+
+
+OVERLAPPING = overlapping_messages()
+
+
+@pytest.fixture(scope="module")
+def answered(spark):
+    texts = {name: thread for name, (thread, _) in REPEATS.items()}
+    texts["overlapping"] = [
+        f"> {' '.join(quotes)}\n{' '.join(says)} Bye." for says, quotes in OVERLAPPING
+    ]
+    rows = [
+        (conv_id, turn, "user", text)
+        for conv_id, thread in enumerate(texts.values())
+        for turn, text in enumerate(thread)
+    ]
+    # The long threads then span many slices.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(chat_threads, "slice_by_sequence", partial(slice_by_sequence, bits=4))
+        threaded = thread_messages(table(spark, rows, SCHEMA))
+    names, found = list(texts), defaultdict(list)
+    for row in fetch(threaded.where("turn > 0").orderBy("turn")):
+        found[names[row["conv_id"]]].append(row["reply_to"])
+    return found
+
+
+@pytest.mark.parametrize("case", REPEATS)
+def test_a_quote_of_repeated_text_finds_the_message_it_means(answered, case):
+    assert answered[case] == REPEATS[case][1]
+
+
+def test_parents_equal_those_of_comparing_all_pairs(answered):
+    def parent(turn):
+        def shared_words(earlier):
+            shared = set(OVERLAPPING[earlier][0]) & set(OVERLAPPING[turn][1])
+            return len(" ".join(shared).split()), earlier
+
+        return max(range(turn), key=shared_words)
+
+    assert answered["overlapping"] == list(map(parent, range(1, len(OVERLAPPING))))
+
+
 def test_nulls_ties_and_repeats(threads):
     assert shown(threads[3], "conv_id", "turn", "role", "text") == [ODD[0], ODD[3], ODD[1]]
     assert shown(threads[None], "turn", "linked_by") == [(5, None), (9, "order")]

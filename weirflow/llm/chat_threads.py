@@ -2,8 +2,8 @@
 
 Lines that begin with `>` are quotes, one level deeper for each mark. Every block of one level is
 cut into passages (the block, its sentences and its lines), which are hashed without case,
-punctuation or spacing, so that wrapped and partial quotes still match. A quoted passage is joined
-to the message of its conversation that first said it, and the shallowest quote names the parent.
+punctuation or spacing, so that wrapped and partial quotes still match. A quote is traced to the
+earlier message of its conversation that holds most of it, and the shallowest names the parent.
 
 Everything runs as Spark expressions. No step gathers a long conversation in one place: the order
 comes from ranking an Euler tour of the reply tree, stretch by stretch.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from weirflow.llm.corpus import frugal_steps, pick
 from weirflow.llm.expressions import count_up_to, let, plain_words
+from weirflow.llm.quote_sources import quote_sources
 from weirflow.operators.graphs import trace_roots
 from weirflow.operators.joins import lookup
 from weirflow.operators.ordering import (
@@ -48,8 +49,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     Rows that are equal in these four columns are one message. Turns that tie are ordered by role
     and a hash of the text, and null turns come first. Rows without a `conv_id` form a conversation
     of their own. A null or empty text stays as it is, and a long one is read whole. If two messages
-    are quoted equally, the later is the parent. Other columns are ignored and an empty table gives
-    no rows.
+    are quoted equally, the parent is the one that answers the quote one level deeper, or else the
+    later. Other columns are ignored and an empty table gives no rows.
     """
     with frugal_steps(messages.sparkSession):
         parsed = materialize(_parsed(messages), "parsed-messages")
@@ -185,17 +186,7 @@ def _replies(parsed: DataFrame, numbered: DataFrame) -> DataFrame:
 
 def _links_by_quote(passages: DataFrame) -> DataFrame:
     """The `link` of each message whose parent a quote reveals."""
-    originals = (
-        passages.where("level = 0").groupBy("thread", "passage").agg(F.min("place").alias("source"))
-    )
-    sources = (
-        lookup(passages.where("level > 0"), originals, ["thread", "passage"])
-        .where("source < place")
-        .groupBy(*_MESSAGE, "level", "source")
-        .agg(F.sum("words").alias("words"))
-        .groupBy(*_MESSAGE, "level")
-        .agg(F.max(F.struct("words", "source"))["source"].alias("source"))
-    )
+    sources = quote_sources(passages)
     # The shallowest quote tells whom the message answers, and each next level whom that one did.
     outer = F.lag(F.struct("level", "source")).over(Window.partitionBy(*_MESSAGE).orderBy("level"))
     is_own = F.col("outer").isNull()
