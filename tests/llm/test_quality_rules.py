@@ -81,6 +81,16 @@ def test_references_are_distributions_over_the_common_words(references):
         assert sum(reference.class_shares) == pytest.approx(1)
 
 
+def test_the_most_used_words_are_common_whatever_their_length(spark):
+    prose = Prose(1)
+    texts = [f"{prose.text(80)} notwithstanding" for _ in range(40)]
+    uses = Counter(word for text in texts for word in set(text.split()))
+    most_used = sorted(uses, key=lambda word: (-uses[word], word))[:24]
+    (english,) = fit_references(table(spark, [(1, "en", text) for text in texts], SCHEMA))
+    assert "notwithstanding" in english.words
+    assert list(english.words) == sorted(most_used)
+
+
 def test_given_references_give_the_jensen_shannon_distance_in_one_native_pass(spark, references):
     words, english = ENGLISH.words(200), references[1]
     shares = [words.count(word) / 200 for word in english.words]

@@ -23,7 +23,6 @@ from weirflow.storage import materialize
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _REPEAT_WINDOW = 5
-_MAX_COMMON_WORD_LENGTH = 5
 _SYMBOLS = "#*$%&|<>"
 # The classes besides a to z, white space and "anything else", which are found by subtraction.
 _CLASSES = (r"\p{Ll}", r"\p{Lu}\p{Lt}", r"\p{Lo}\p{Lm}\p{M}", r"\p{N}", ".,;:", "!?", _SYMBOLS)
@@ -117,12 +116,11 @@ def _fit(documents: DataFrame, rules: Rules) -> tuple[DataFrame, list[Reference]
 
 
 def _common_words(texts: DataFrame, rules: Rules) -> dict[str, list[str]]:
-    """For each language, the short words that most of its documents use."""
+    """For each language, the words that most of its documents use."""
     by_use = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     ranked = (
         texts.where("lang IS NOT NULL")
         .select("lang", F.explode(F.array_distinct(spaced_words(F.col("text")))).alias("word"))
-        .where(F.length("word") <= _MAX_COMMON_WORD_LENGTH)
         .groupBy("lang", "word")
         .count()
         .withColumn("count", F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("count")))
