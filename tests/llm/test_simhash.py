@@ -8,13 +8,13 @@ import xxhash
 from tests.llm.made_up import ODD_TEXTS, Prose, assert_extras_survive, documents
 from tests.support.compare import bag, fetch
 from weirflow.frames import literal_frame
-from weirflow.llm import simhash
 from weirflow.llm.simhash import (
     SimHash,
     drop_near_duplicates,
     near_duplicate_groups,
     spanning_links,
 )
+from weirflow.operators import graphs
 
 
 def drifting_rows():
@@ -68,13 +68,23 @@ def expected():
     ]
 
 
-@pytest.mark.parametrize("links_per_task", [5, simhash.LINKS_PER_TASK])
-def test_groups_equal_those_of_comparing_all_pairs(spark, expected, links_per_task, monkeypatch):
-    monkeypatch.setattr(simhash, "LINKS_PER_TASK", links_per_task)
+def test_groups_equal_those_of_comparing_all_pairs(spark, expected):
     found = near_duplicate_groups(documents(spark, ROWS))
     assert bag(found, "doc_id", "fingerprint", "component_id") == Counter(expected)
 
 
+def test_joins_contract_the_links_until_none_is_left(spark, monkeypatch):
+    distinct_edges, passes = graphs._distinct_edges, []
+
+    def recorded(links):
+        passes.append(distinct_edges(links))
+        return passes[-1]
+
+    monkeypatch.setattr(graphs, "_distinct_edges", recorded)
+    near_duplicate_groups(documents(spark, ROWS))
+    assert passes[0].count() > passes[-1].count() == 0
+
+
 def test_exactly_one_row_of_each_group_stays(spark, expected):
     found = fetch(drop_near_duplicates(documents(spark, ROWS)))
     leaders = {row for row, (doc_id, _, leader) in zip(ROWS, expected) if doc_id == leader}

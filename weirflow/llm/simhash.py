@@ -28,8 +28,6 @@ from weirflow.storage import materialize
 
 BITS = 64
 MEMBERS_PER_ROW = 128
-# The graph is contracted by joins until it has no more links than this.
-LINKS_PER_TASK = 500_000
 _LINKS = "a bigint, b bigint"
 _HASH_SEED = 42
 _HASHES_PER_VOTE = 1 << 15
@@ -131,7 +129,7 @@ def _grouped(documents: DataFrame, settings: SimHash) -> DataFrame:
     first = F.min(F.struct("doc_key", "doc_id")).alias("first")
     distinct = materialize(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
     links = spanning_links(distinct, settings)
-    components = connected_components(links, _label_few, LINKS_PER_TASK)
+    components = connected_components(links)
     linked = materialize(
         distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"),
         "linked-fingerprints",
@@ -185,15 +183,6 @@ def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _least_relatives(sources, near.flatten().to_numpy()).to_batches()
 
 
-def _label_few(links: DataFrame) -> DataFrame:
-    """The components of links that were counted and are few enough for one task."""
-
-    def label(found: pa.Table) -> pa.Table:
-        return _least_relatives(found["a"].to_numpy(), found["b"].to_numpy())
-
-    return links.repartition(1).groupBy().applyInArrow(label, _LINKS)
-
-
 def _least_relatives(a: np.ndarray, b: np.ndarray) -> pa.Table:
     """One link from each end of the given links to the least value that it is connected with."""
     nodes, ends = np.unique([a, b], return_inverse=True)

@@ -5,7 +5,7 @@ Every pass is written to the shared folder, which cuts the lineage and survives
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,23 +14,20 @@ from weirflow.operators.joins import lookup
 from weirflow.storage import materialize
 
 
-def connected_components(
-    links: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
-) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For links (a, b), each `node` linked to another, with a `component` that names its group.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node joins the neighbour
     with the least hash, under a new hash in every pass. The graph shrinks by a constant factor each
     time and finished components drop out of it, so all passes together cost a few times the first.
-    Once at most `finish_at` links are left, `finish` may label them in one step instead.
     """
     edges = _distinct_edges(links)
     passes: list[tuple[DataFrame, int]] = []
-    while (edge_count := edges.count()) > (finish_at if finish else 0):
+    while (edge_count := edges.count()) > 0:
         leaders = materialize(_leaders(edges, seed=len(passes)), "component-leaders")
         passes.append((leaders, 2 * edge_count))
         edges = _distinct_edges(_renamed(edges, edge_count, ["a", "b"], leaders))
-    components = (finish(edges) if finish and edge_count else edges).toDF("node", "component")
+    components = edges.toDF("node", "component")
     for leaders, most_nodes in reversed(passes):
         components = _renamed(leaders, most_nodes, ["component"], components)
     return components
