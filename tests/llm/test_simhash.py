@@ -8,6 +8,7 @@ import xxhash
 from tests.llm.made_up import ODD_TEXTS, Prose, assert_extras_survive, documents
 from tests.support.compare import bag, fetch, physical_plan
 from weirflow.frames import literal_frame
+from weirflow.llm import simhash
 from weirflow.llm.simhash import (
     SimHash,
     drop_near_duplicates,
@@ -117,5 +118,18 @@ def test_the_probes_are_shuffled_even_if_their_fingerprints_could_be_broadcast(s
     assert "Broadcast" not in physical_plan(links)
 
 
+def test_grouping_documents_broadcasts_neither_side_of_the_search(spark, monkeypatch):
+    plans = []
+
+    def recorded(links):
+        plans.append(physical_plan(links))
+        return graphs.connected_components(links)
+
+    monkeypatch.setattr(simhash, "connected_components", recorded)
+    found = near_duplicate_groups(documents(spark, [(1, "one"), (2, "ONE"), (3, "no other")]))
+    assert bag(found, "doc_id", "component_id") == {(1, 1): 1, (2, 1): 1, (3, 3): 1}
+    assert "Join" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert fetch(drop_near_duplicates(documents(spark, []))) == []
