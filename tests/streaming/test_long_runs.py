@@ -1,19 +1,23 @@
 """What a stream keeps, and how much it takes at once."""
 
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.compare import assert_same_table, bag, fetch
+from tests.support.captures import Capture
+from tests.support.compare import assert_same_table, bag, fetch, shuffled_columns
 from tests.support.rows import at, event, order_change, record
 from tests.support.running import run_side_by_side
 from weirflow.definitions import sql_definition
 from weirflow.jobs import all_jobs
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sources.captured import captured_log
-from weirflow.streaming import steps
+from weirflow.storage import write_by_value
+from weirflow.streaming import late_records, steps
 from weirflow.streaming.loader import Loader
 from weirflow.streaming.noisy_installs import approx_noisy_installs
 from weirflow.streaming.purchases import stream_match_purchases
@@ -70,6 +74,60 @@ def test_the_ordered_jobs_return_the_same_rows_in_steps(spark, captures, monkeyp
         assert_same_table(done[job].result(), capture.query(sql_definition(job)))
 
 
+def disorderly_log():
+    """Some records are late, and so are all that follow offset 1,100 in its partition."""
+    random, start, rows = Random(1), at("2025-02-01 12:00"), []
+    for n in range(1_500):
+        minutes = 10**6 if n == 1_100 else n - random.choice([0, 0, 0, 12, 13, 40])
+        rows.append(record(n, {"n": n}, partition=n % 2, time=start + timedelta(minutes=minutes)))
+    return random.sample(rows, len(rows))
+
+
+def route_in_two_steps(spark, folder, monkeypatch):
+    """Check both outputs, and tell for each step whether its messages were shuffled or copied."""
+    rows, append_routed, moves = disorderly_log(), ParquetWarehouse.append_routed, []
+    capture = Capture.create(folder / "capture", topic_log=rows)
+
+    def recorded(warehouse, table, side_table, routed, load_id):
+        is_copied = any((folder / "checkpoint").rglob("*.parquet"))
+        moves.append({"shuffled": "msg_value" in shuffled_columns(routed), "copied": is_copied})
+        append_routed(warehouse, table, side_table, routed, load_id)
+
+    monkeypatch.setattr(ParquetWarehouse, "append_routed", recorded)
+    limit_steps(spark, monkeypatch, len(rows) / 1.5)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    router = late_records.LatenessRouter(session, str(folder))
+    late = router.catch_up(captured_log(session, str(capture)))
+    expected = capture.query(sql_definition("stream_late_records"))
+    assert_same_table(late.select(expected.column_names).toArrow(), expected)
+    kept = ("msg_offset", "msg_value")
+    assert bag(late, *kept) + bag(router.timely(), *kept) == bag(rows, *kept)
+    return moves
+
+
+def test_a_few_steps_neither_shuffle_nor_copy_the_messages(spark, tmp_path, monkeypatch):
+    moves = route_in_two_steps(spark, tmp_path, monkeypatch)
+    assert moves == [{"shuffled": False, "copied": False}] * 2
+
+
+def test_a_backlog_of_many_steps_is_copied_without_a_shuffle(spark, tmp_path, monkeypatch):
+    def checked(rows, column, path):
+        assert "msg_value" not in shuffled_columns(rows)
+        write_by_value(rows, column, path)
+
+    monkeypatch.setattr(steps, "write_by_value", checked)
+    monkeypatch.setattr(steps, "MAX_STEPS_WITHOUT_COPY", 1)
+    moves = route_in_two_steps(spark, tmp_path, monkeypatch)
+    assert moves == [{"shuffled": False, "copied": True}] * 2
+
+
+def test_clocks_too_many_to_broadcast_give_the_same_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(late_records, "MAX_BROADCAST_CLOCK_BYTES", -1)
+    moves = route_in_two_steps(spark, tmp_path, monkeypatch)
+    assert moves == [{"shuffled": True, "copied": False}] * 2
+
+
 def test_matching_reads_no_distant_day_and_leaves_no_scratch_table(spark, feed, tmp_path):
     def scratch_tables():
         return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("weirflow/scratch/*"))

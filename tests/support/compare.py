@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
@@ -38,6 +39,12 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(frame: DataFrame) -> set[str]:
+    """The names of all columns that pass through a shuffle."""
+    inputs = re.findall(r"\) Exchange\nInput .*", physical_plan(frame))
+    return set(re.findall(r"(\w+)#\d", " ".join(inputs)))
+
+
 def evaluate(
     spark: SparkSession,
     expression: Callable[[Column], Column],

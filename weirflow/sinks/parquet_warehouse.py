@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weirflow.sinks.warehouse import DIVERTED, IS_DIVERTED, Warehouse
-from weirflow.storage import OwnFolders, StoragePath
+from weirflow.storage import OwnFolders, StoragePath, write_by_value
 
 _VISIBLE_FOLDER = re.compile(r"[^\W_][\w. -]*")
 
@@ -60,7 +61,7 @@ class ParquetWarehouse(Warehouse):
             return
         self.check_columns(table, rows.drop(DIVERTED))
         sided = rows.withColumn(IS_DIVERTED, F.col(DIVERTED).isNotNull())
-        routed = self._routing.create(load_id, sided.write.partitionBy(IS_DIVERTED).parquet)
+        routed = self._routing.create(load_id, partial(write_by_value, sided, IS_DIVERTED))
         main, side = (routed / f"{IS_DIVERTED}={flag}" for flag in ("false", "true"))
         if not self._load(table, load_id).exists():
             main.make_folder()

@@ -12,8 +12,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from weirflow.frames import digest_of_rows
+from weirflow.session import default_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 32}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,6 +57,15 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_by_value(rows: DataFrame, column: str, path: str) -> None:
+    """Write a new Parquet table with a folder for each value of a column.
+
+    A task keeps a file open for each value that it meets, and sorts its rows only if it meets many.
+    """
+    with default_settings(rows.sparkSession, _OPEN_FILES):
+        rows.write.partitionBy(column).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, into the shared folder, and so cut their lineage."""
     return write_and_read(rows, new_run_folder(rows.sparkSession, f"scratch/{purpose}"))

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from weirflow.frames import cached
-from weirflow.functions.values import MICROS_PER_SECOND, micros_between, millis_between
+from weirflow.functions.values import MICROS_PER_SECOND, micros_between, millis_between, total
 from weirflow.offsets import PARTITION, POSITION
-from weirflow.operators.ordering import accumulate, running_max, slice_by_sequence
+from weirflow.operators.ordering import SLICE, accumulate, running_max, slice_by_sequence
 from weirflow.sinks.keyed_table import KeyedTable
 from weirflow.sinks.parquet_warehouse import ParquetWarehouse
 from weirflow.sinks.warehouse import DIVERTED
@@ -29,6 +29,11 @@ TIMELY_TABLE = "timelyrecords"
 LATE_TABLE = "laterecords"
 LATE_SCHEMA = f"{LOG_SCHEMA}, high_time timestamp, late_seconds bigint"
 CLOCK_SCHEMA = "topic string, partition_no int, msg_offset bigint, msg_time timestamp"
+MAX_BROADCAST_CLOCK_BYTES = 64 << 20
+_BYTES_PER_RANGE = 160
+_BYTES_PER_CLOCK = 32
+_RANGE_BITS = 8
+_RANGE = (*PARTITION, SLICE)
 
 
 class LatenessRouter(Monitor):
@@ -58,30 +63,58 @@ class LatenessRouter(Monitor):
         return self._tables.read(LATE_TABLE)
 
     def _route(self, batch: Batch) -> None:
-        # Lateness is decided on positions and times alone. Late records are normally few enough for
-        # Spark to broadcast their positions, and then no message is cached or shuffled.
-        records = batch.rows
+        # The clocks are worked out on positions and times alone, and then brought to the messages.
+        records, earlier = batch.rows, self._clocks.read(before=batch.number)
         with (
             cached(records.select(*POSITION, "msg_time")) as times,
-            cached(_late(times.unionByName(self._clocks.read(before=batch.number)))) as late,
+            cached(_missed_clocks(times.unionByName(earlier))) as missed,
         ):
-            logger.info("Batch %d has %d late records", batch.number, late.count())
-            diverted = F.when(F.col("high_time").isNotNull(), F.struct("*")).alias(DIVERTED)
-            routed = records.join(late, list(POSITION), "left").select(*records.columns, diverted)
+            size = _BYTES_PER_RANGE + _BYTES_PER_CLOCK * F.size("clocks")
+            n_late, n_bytes = missed.agg(total("n_late"), total(size)).first()
+            logger.info("Batch %d has %d late records", batch.number, n_late)
+            join = "broadcast" if n_bytes <= MAX_BROADCAST_CLOCK_BYTES else "shuffle_hash"
+            routed = _routed(records, missed.hint(join))
             self._tables.append_routed(TIMELY_TABLE, LATE_TABLE, routed, batch.load_id)
             self._clocks.upsert(times, batch.number)
 
 
-def _late(times: DataFrame) -> DataFrame:
-    """The positions of the late records. A record's own time can never make it late."""
+def _is_late() -> Column:
+    return micros_between("msg_time", "high_time") > ALLOWED_LATENESS_SECONDS * MICROS_PER_SECOND
+
+
+def _missed_clocks(times: DataFrame) -> DataFrame:
+    """For each short range of offsets, the `clocks` that its late records met, and `since` where.
+
+    A record's own time can never make it late. Records that are late for the same clock share one
+    entry, so a time far in the future, which makes all that follow it late, costs one per range.
+    """
     sliced = slice_by_sequence(times, "msg_offset")
     clock = {"high_time": running_max(F.col("msg_time"))}
-    behind = micros_between("msg_time", "high_time")
-    late_seconds = F.floor(millis_between("msg_time", "high_time") / 1000)
+    late = accumulate(sliced, PARTITION, ["msg_offset"], clock).where(_is_late())
+    clocks = F.collect_list(F.struct("high_time", "since")).alias("clocks")
+    return (
+        slice_by_sequence(late, "msg_offset", _RANGE_BITS)
+        .groupBy(*_RANGE, "high_time")
+        .agg(F.min("msg_offset").alias("since"), F.count("*").alias("n_late"))
+        .groupBy(*_RANGE)
+        .agg(clocks, F.sum("n_late").alias("n_late"))
+    )
+
+
+def _routed(records: DataFrame, missed: DataFrame) -> DataFrame:
+    """Hold each record to the last missed clock that its range has reached, and divert it if late.
+
+    For a late record that is the very clock it met. For a timely one it may be an earlier clock,
+    which leaves it timely.
+    """
+    reached = F.filter("clocks", lambda clock: clock["since"] <= F.col("msg_offset"))
+    late_seconds = F.floor(millis_between("msg_time", "high_time") / 1000).alias("late_seconds")
+    diverted = F.when(_is_late(), F.struct(*records.columns, "high_time", late_seconds))
     return (
-        accumulate(sliced, PARTITION, ["msg_offset"], clock)
-        .where(behind > ALLOWED_LATENESS_SECONDS * MICROS_PER_SECOND)
-        .select(*POSITION, "high_time", late_seconds.alias("late_seconds"))
+        slice_by_sequence(records, "msg_offset", _RANGE_BITS)
+        .join(missed, list(_RANGE), "left")
+        .withColumn("high_time", F.array_max(reached)["high_time"])
+        .select(*records.columns, diverted.alias(DIVERTED))
     )
 
 

@@ -1,25 +1,30 @@
 """Working through a log in the order of its offsets, in steps of a bounded size.
 
 Files have no order among themselves, so an ordered stream gets its whole backlog as one
-micro-batch. A large one is written down in ranges of offsets, which are then handled and committed
+micro-batch. A large one is cut into ranges of offsets, which are then handled and committed
 one after the other. A failure costs only the step that it interrupts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirflow.offsets import PARTITION
+from weirflow.frames import cached
+from weirflow.offsets import PARTITION, POSITION
+from weirflow.operators.joins import join_small
 from weirflow.operators.ordering import accumulate, running_sum, slice_by_sequence
-from weirflow.storage import OwnFolders, StoragePath
+from weirflow.storage import OwnFolders, StoragePath, write_by_value
 from weirflow.streaming.control import Batch, for_each_batch
 
 STEP_RECORDS_PER_CORE = 500_000
+# Each of so few steps reads the backlog for itself. For more, it is copied once, split by step.
+MAX_STEPS_WITHOUT_COPY = 8
 _MAX_STEPS = 1_000_000
 
 
@@ -46,22 +51,40 @@ def for_each_step(
         if steps <= 1:
             handle(Batch(batch.rows, first_number, batch.load_id))
             return
-        by_step = _with_step_numbers(batch.rows, steps).write.partitionBy("step")
-        backlog = backlogs.create(f"backlog-{batch.number}", by_step.parquet)
-        for step in range(steps):
-            files, commit = backlog / f"step={step}", backlog / f"_done-{step}.json"
-            if files.exists() and not commit.exists():
-                rows = spark.read.schema(records.schema).parquet(str(files))
-                handle(Batch(rows, first_number + step, f"{batch.load_id}-{step:06d}"))
-                commit.create_json(step)
-        backlogs.remove(f"backlog-{batch.number}")
+        name = f"backlog-{batch.number}"
+        with (
+            cached(batch.rows.select(*POSITION)) as positions,
+            cached(_step_ranges(positions, steps)) as ranges,
+        ):
+            placed = _with_step_numbers(batch.rows, ranges)
+            if steps > MAX_STEPS_WITHOUT_COPY:
+                backlog = backlogs.create(name, partial(write_by_value, placed, "step"))
+                placed = spark.read.schema(placed.schema).parquet(str(backlog))
+            else:
+                backlog = backlogs.create(name, lambda path: StoragePath(spark, path).make_folder())
+            for (step,) in sorted(ranges.select("step").distinct().collect()):
+                commit = backlog / f"_done-{step}.json"
+                if not commit.exists():
+                    rows = placed.where(F.col("step") == step).drop("step")
+                    handle(Batch(rows, first_number + step, f"{batch.load_id}-{step:06d}"))
+                    commit.create_json(step)
+        backlogs.remove(name)
 
     return for_each_batch(records, run, checkpoint, interval)
 
 
-def _with_step_numbers(records: DataFrame, steps: int) -> DataFrame:
+def _with_step_numbers(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Look up each record's step, so that no message has to be sorted for it."""
+    is_inside = "msg_offset >= start_offset AND (end_offset IS NULL OR msg_offset < end_offset)"
+    placed = join_small(records, ranges, PARTITION, "msg_offset").where(is_inside)
+    return placed.select(*records.columns, "step")
+
+
+def _step_ranges(positions: DataFrame, steps: int) -> DataFrame:
     """Cut every partition into as many ranges of equal count as there are steps."""
-    sliced = slice_by_sequence(records, "msg_offset")
+    sliced = slice_by_sequence(positions, "msg_offset")
     placed = accumulate(sliced, PARTITION, ["msg_offset"], {"place": running_sum(F.lit(1))})
     step = F.expr(f"(place - 1) * {steps} DIV place_overall").alias("step")
-    return placed.select(*records.columns, step)
+    starts = placed.groupBy(*PARTITION, step).agg(F.min("msg_offset").alias("start_offset"))
+    in_order = Window.partitionBy(*PARTITION).orderBy("step")
+    return starts.withColumn("end_offset", F.lead("start_offset").over(in_order))
