@@ -4,9 +4,9 @@ from fractions import Fraction
 import pytest
 
 from tests.llm.made_up import ODD_TEXTS, Prose, assert_extras_survive, documents, table
-from tests.support.compare import bag, fetch
+from tests.support.compare import bag, fetch, shuffled_columns
 from tests.support.running import run_side_by_side
-from weirflow.llm import corpus, set_join
+from weirflow.llm import corpus, line_dedup, set_join
 from weirflow.llm.line_dedup import keep_new_lines, remove_repeated_lines
 
 
@@ -70,10 +70,32 @@ def test_sliced_buckets_and_shuffled_joins_lose_no_match(spark, monkeypatch):
     monkeypatch.setattr(set_join, "POSTINGS_PER_CELL", 10)
     monkeypatch.setattr(set_join, "_CROWDED_FACTOR", 1)
     monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(set_join, "MAX_BROADCAST_ROWS", -1)
     found = fetch(remove_repeated_lines(documents(spark, ROWS)))
     assert outcomes(found) == by_comparing_all_pairs(ROWS, "0.8")
 
 
+def test_postings_are_not_shuffled_one_by_one(spark):
+    # 5,000 sets with ten postings each; only the first and the last share their tokens.
+    prefix = "transform(sequence(0, 9), n -> int(id % 4999 * 10 + n)) AS prefix"
+    sets = spark.range(0, 5_000, 1, 2).selectExpr(
+        prefix, "45L AS size", "0L AS sketch", "id AS rank", "id AS set_no"
+    )
+    candidates = set_join.first_candidates(sets, set_join.Jaccard(4, 5))
+    assert shuffled_columns(candidates) == {"cell", "postings", "set_no", "partner_no"}
+    assert bag(candidates, "set_no", "partner_no") == {(4_999, 0): 1}
+
+
+def test_a_word_has_one_counter_wherever_it_stands_and_each_of_its_bytes_counts():
+    words = [b"a" * at + b"b" + b"a" * rest for at in range(20) for rest in (0, 1, 7, 8)]
+    words += ["漢字".encode(), b"a\x00", b"\x1c", b"x" * 100_000]
+    alone = [line_dedup._counters([word]).item() for word in words]
+    assert len(set(alone)) == len(words)
+    texts = [b" ".join(words), b"", b" \t\n\x0b\x0c\r".join(words), *words]
+    assert line_dedup._counters(texts).tolist() == 3 * alone
+    assert line_dedup._counters([]).size == 0
+
+
 def test_the_filter_drops_emptied_documents_and_breaks_ties_between_equal_ids(spark):
     rows = [
         (1, "a b\nc d", 99),

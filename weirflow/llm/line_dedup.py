@@ -38,7 +38,9 @@ from weirflow.storage import materialize
 
 MIN_SIMILARITY = 0.8
 # Words that share a counter seem more common than they are, which costs time but no match.
-COUNTERS = 1 << 22
+_COUNTER_BITS = 22
+COUNTERS = 1 << _COUNTER_BITS
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _COUNTERS_PER_ROW = 1 << 10
 _COUNTS = "block int, counts binary"
 _LINES = (
@@ -105,10 +107,36 @@ def _rewritten(lines: Column) -> Column:
     return let(F.array_except(with_words, kept), result)
 
 
-def _word_hashes(vocabulary: pa.BinaryArray) -> np.ndarray:
+def _word_hashes(words: list[bytes]) -> np.ndarray:
     """Two independent 64-bit hashes for each word."""
-    digests = b"".join(map(xxhash.xxh3_128_digest, as_bytes(vocabulary)))
-    return np.frombuffer(digests, np.int64).reshape(-1, 2)
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.int64).reshape(-1, 2)
+
+
+def _counters(texts: list[bytes]) -> np.ndarray:
+    """The counter of every word of the texts, in order.
+
+    Words are hashed where they lie, eight bytes at a time, which is cheaper than cutting them out.
+    """
+    data = np.frombuffer(b" ".join([b"", *texts, b" " * 7]), np.uint8)
+    eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+
+    def mixed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        value = eight_from[at] << (8 * np.maximum(8 - left, 0)).view(np.uint64)
+        value += left.view(np.uint64)
+        value *= _MIXER
+        value ^= value >> 32
+        value *= _MIXER
+        return value
+
+    hashes = mixed(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    word, done = np.repeat(long, further), 8 * (places_in_runs(further) + 1)
+    np.add.at(hashes, word, mixed(starts[word] + done, lengths[word] - done))
+    return (hashes >> (64 - _COUNTER_BITS)).view(np.int64)
 
 
 def _word_frequencies(texts: DataFrame) -> np.ndarray:
@@ -119,12 +147,10 @@ def _word_frequencies(texts: DataFrame) -> np.ndarray:
         return pa.record_batch({"block": pa.array(blocks.keys(), pa.int32()), "counts": counts})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, dtype=np.float32)
+        counts = np.zeros(COUNTERS, dtype=np.uint32)
         for batch in batches:
             for part in portions(batch["text"]):
-                _, code, vocabulary = split_words(batch["text"][part])
-                counters = _word_hashes(vocabulary)[:, 0] % COUNTERS
-                np.add.at(counts, counters, np.bincount(code).astype(np.float32))
+                np.add.at(counts, _counters(as_bytes(batch["text"][part])), np.uint32(1))
         blocks = counts.reshape(-1, _COUNTERS_PER_ROW)
         yield as_rows({at: blocks[at] for at in np.flatnonzero(blocks.any(axis=1)).tolist()})
 
@@ -132,7 +158,7 @@ def _word_frequencies(texts: DataFrame) -> np.ndarray:
         totals = defaultdict(lambda: np.zeros(_COUNTERS_PER_ROW))
         for batch in batches:
             for at, counts in zip(batch["block"].to_pylist(), batch["counts"]):
-                totals[at] += np.frombuffer(counts.as_buffer(), np.float32)
+                totals[at] += np.frombuffer(counts.as_buffer(), np.uint32)
         yield as_rows({at: (5 * np.log2(1 + n)).astype(np.uint8) for at, n in totals.items()})
 
     by_task = texts.select("text").mapInArrow(count, _COUNTS)
@@ -170,19 +196,20 @@ def _describe_lines(
     """For each line with a word: its place, and the size, sketch, prefix and digest of its set."""
     lines = pc.split_pattern(documents["text"].fill_null(""), "\n")
     owner, code, vocabulary = split_words(lines.flatten())
-    hashes = _word_hashes(vocabulary)
-    by_rarity = np.lexsort([hashes[:, 0].astype(np.int32), frequencies[hashes[:, 0] % COUNTERS]])
+    words = as_bytes(vocabulary)
+    hashes, frequency = _word_hashes(words), frequencies[_counters(words)].astype(np.int64)
+    by_rarity = np.argsort((frequency << 32) + hashes[:, 0].astype(np.int32))
     rarity = np.empty_like(by_rarity)
     rarity[by_rarity] = np.arange(len(by_rarity))
 
-    members = np.sort(owner << 32 | rarity[code])
-    line_of, member = np.divmod(members[run_starts(members)], 1 << 32)
-    hashes = hashes[by_rarity[member]]
-    tokens = hashes[:, 0].astype(np.int32)
+    members = np.sort(owner << 32 | rarity.take(code))
+    members = members[run_starts(members)]
+    line_of, member = members >> 32, members & 0xFFFFFFFF
+    low, high = (half[by_rarity].take(member) for half in hashes.T)
+    tokens = low.astype(np.int32)
     starts, sizes = runs(line_of)
     lengths = jaccard.prefix_length(sizes)
     prefixes = tokens[np.repeat(starts, lengths) + places_in_runs(lengths)]
-    digests = np.add.reduceat(hashes, starts)
 
     found = line_of[starts]
     line_numbers = places_in_runs(lines.value_lengths().to_numpy()).astype(np.int32)
@@ -193,8 +220,8 @@ def _describe_lines(
             "size": sizes,
             "sketch": np.bitwise_xor.reduceat(sketch_bits(tokens), starts),
             "prefix": pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), prefixes),
-            "set_low": digests[:, 0],
-            "set_high": digests[:, 1],
+            "set_low": np.add.reduceat(low, starts),
+            "set_high": np.add.reduceat(high, starts),
         }
     )
 
@@ -202,14 +229,13 @@ def _describe_lines(
 def _sets_with_an_earlier_match(sets: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     candidates = materialize(first_candidates(sets, jaccard), "line-candidates")
     matched = _confirmed(candidates.where("partner_no IS NOT NULL"), sets, texts, jaccard)
+    unmatched = candidates.where("partner_no IS NULL").join(matched, "set_no", "left_anti")
+    numbers = materialize(unmatched.select("set_no"), "undecided-numbers")
+    if not (n_undecided := numbers.count()):
+        return matched
     undecided = materialize(
-        candidates.where("partner_no IS NULL")
-        .join(matched, "set_no", "left_anti")
-        .join(sets, "set_no"),
-        "undecided-sets",
+        sets.join(broadcast_if_few(numbers, n_undecided), "set_no", "left_semi"), "undecided-sets"
     )
-    if undecided.isEmpty():
-        return matched
     rest = materialize(all_candidates(undecided, sets, jaccard), "line-candidates")
     # The first candidates grow with the corpus. These are rare, and often not worth moving it for.
     side = partial(broadcast_if_few, at_most=2 * rest.count())

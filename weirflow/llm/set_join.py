@@ -19,12 +19,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirflow.llm.batches import places_in_runs, runs
+from weirflow.llm.batches import as_bytes, places_in_runs, run_starts, runs
 from weirflow.llm.corpus import broadcast_if_few
-from weirflow.storage import materialize
+from weirflow.operators.joins import MAX_BROADCAST_ROWS
 
 FIRST_CANDIDATES = 3
 POSTINGS_PER_CELL = 100_000
@@ -32,6 +33,8 @@ _CROWDED_FACTOR = 4
 _PAIRS_PER_STEP = 250_000
 _POSTINGS = "token int, size int, position int, sketch bigint, rank bigint, set_no bigint"
 _POSTING_FIELDS = ("size", "position", "sketch", "rank", "set_no")
+_PACKED = np.dtype({"names": ["token", *_POSTING_FIELDS], "formats": ["<i4"] * 3 + ["<i8"] * 3})
+_SET_FIELDS = ("prefix", "size", "sketch", "rank", "set_no")
 
 
 @dataclass(frozen=True)
@@ -91,26 +94,27 @@ def first_candidates(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     postings = sets.agg(F.sum(F.size("prefix"))).first()[0] or 0
     tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(ceil(postings / POSTINGS_PER_CELL), min(4 * tasks, postings // 1_000), 1)
-    bucket = F.pmod("token", F.lit(buckets)).cast("bigint")
-    crowded = materialize(
+    crowded = (
         sets.select(F.explode("prefix").alias("token"))
-        .groupBy(bucket.alias("bucket"))
+        .groupBy(F.pmod("token", F.lit(buckets)))
         .agg(F.ceil(F.count("*") / POSTINGS_PER_CELL).alias("slices"))
-        .where(F.col("slices") > _CROWDED_FACTOR),
-        "crowded-tokens",
+        .where(F.col("slices") > _CROWDED_FACTOR)
     )
-    # A bucket is one cell. A crowded one is dealt into several, which are numbered after the rest.
-    slice_no = F.coalesce(F.pmod(F.xxhash64("set_no"), "slices") + 1, F.lit(0))
+    slices = np.zeros(buckets, dtype=np.int64)
+    # At most one row for several hundred thousand postings.
+    for bucket, count in crowded.collect():
+        slices[bucket] = count
 
-    def search(cell: tuple, found: pa.Table) -> pa.Table:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_packed_by_cell(batch, slices) for batch in batches)
+
+    def search(cell: tuple, packs: pa.Table) -> pa.Table:
+        found = np.frombuffer(b"".join(as_bytes(packs["postings"])), _PACKED)
         return _search_cell(found, jaccard, is_whole=cell[0].as_py() < buckets)
 
     return (
-        _postings(sets)
-        .withColumn("bucket", bucket)
-        .join(broadcast_if_few(crowded, crowded.count()), "bucket", "left")
-        .withColumn("cell", F.col("bucket") + slice_no * buckets)
-        .drop("bucket", "slices")
+        sets.select(*_SET_FIELDS, F.xxhash64("set_no").alias("lot"))
+        .mapInArrow(deal, "cell bigint, postings binary")
         .groupBy("cell")
         .applyInArrow(search, "set_no bigint, partner_no bigint")
         .distinct()
@@ -123,8 +127,11 @@ def all_candidates(probes: DataFrame, sets: DataFrame, jaccard: Jaccard) -> Data
     wide = F.struct(*(F.col(name).cast("bigint").alias(name) for name in _POSTING_FIELDS))
     ours, theirs = F.col("ours"), F.col("theirs")
     probing = _postings(probes).select("token", wide.alias("ours"))
+    tokens = None
+    if n_postings <= MAX_BROADCAST_ROWS:
+        tokens = probes.select(F.explode("prefix").alias("token")).toArrow()["token"].unique()
     return (
-        _postings(sets)
+        _postings(sets, tokens)
         .select("token", wide.alias("theirs"))
         .join(broadcast_if_few(probing, n_postings), "token")
         .where(jaccard.allows(ours, theirs, F.bit_count(F.expr("ours.sketch ^ theirs.sketch"))))
@@ -140,41 +147,65 @@ def prefixes_allow(ours: Column, theirs: Column, jaccard: Jaccard) -> Column:
     return jaccard.holds(shared + beyond, ours["size"], theirs["size"])
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """One row per prefix token, with its `position` and the `sketch` of the tokens after it."""
+def _postings(sets: DataFrame, tokens: pa.Array | None = None) -> DataFrame:
+    """One row per posting: of the given tokens, or else of all."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = batch["prefix"].value_lengths().to_numpy()
-            tokens, position = batch["prefix"].flatten().to_numpy(), places_in_runs(lengths)
-            size, sketch, rank, set_no = (
-                np.repeat(batch[name].to_numpy(), lengths)
-                for name in ("size", "sketch", "rank", "set_no")
-            )
-            flipped = np.bitwise_xor.accumulate(np.append(0, sketch_bits(tokens)))
-            yield pa.record_batch(
-                {
-                    "token": tokens,
-                    "size": size.astype(np.int32),
-                    "position": position.astype(np.int32),
-                    "sketch": sketch ^ flipped[1:] ^ flipped[np.arange(len(tokens)) - position],
-                    "rank": rank,
-                    "set_no": set_no,
-                }
-            )
-
-    return sets.select("prefix", "size", "sketch", "rank", "set_no").mapInArrow(expand, _POSTINGS)
-
-
-def _search_cell(cell: pa.Table, jaccard: Jaccard, is_whole: bool) -> pa.Table:
+            found = pa.record_batch(_expanded(batch))
+            yield found if tokens is None else found.filter(pc.is_in(found["token"], tokens))
+
+    return sets.select(*_SET_FIELDS).mapInArrow(expand, _POSTINGS)
+
+
+def _expanded(sets: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """A posting per prefix token, with its `position` and the `sketch` of the tokens after it."""
+    lengths = sets["prefix"].value_lengths().to_numpy()
+    tokens, position = sets["prefix"].flatten().to_numpy(), places_in_runs(lengths)
+    size, sketch, rank, set_no = (
+        np.repeat(sets[name].to_numpy(), lengths) for name in ("size", "sketch", "rank", "set_no")
+    )
+    flipped = np.bitwise_xor.accumulate(np.append(0, sketch_bits(tokens)))
+    return {
+        "token": tokens,
+        "size": size.astype(np.int32),
+        "position": position.astype(np.int32),
+        "sketch": sketch ^ flipped[1:] ^ flipped[np.arange(len(tokens)) - position],
+        "rank": rank,
+        "set_no": set_no,
+    }
+
+
+def _packed_by_cell(sets: pa.RecordBatch, slices: np.ndarray) -> pa.RecordBatch:
+    """The postings of some sets in one row per cell, since a shuffle costs by the row.
+
+    A bucket is one cell. One that has `slices` is dealt into so many by the `lot` of each set, and
+    these are numbered after the rest.
+    """
+    found = _expanded(sets)
+    lots = np.repeat(sets["lot"].to_numpy(), sets["prefix"].value_lengths().to_numpy())
+    cells = found["token"].astype(np.int64) % len(slices)
+    crowded = np.flatnonzero(slices[cells])
+    cells[crowded] += (lots[crowded] % slices[cells[crowded]] + 1) * len(slices)
+
+    order = np.argsort(cells)
+    packed = np.rec.fromarrays([found[name][order] for name in _PACKED.names], _PACKED)
+    starts = run_starts(cells[order])
+    offsets = pa.array(np.append(starts, len(order)) * _PACKED.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(packed.tobytes())]
+    packs = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return pa.record_batch({"cell": cells[order[starts]], "postings": packs})
+
+
+def _search_cell(cell: np.ndarray, jaccard: Jaccard, is_whole: bool) -> pa.Table:
     """Sorted by token and size, the possible partners of a posting are one range of the cell.
 
     All ranges are scanned side by side in growing steps, each until it has given enough.
     """
-    keys = cell["token"].to_numpy().astype(np.int64) << 32 | cell["size"].to_numpy()
-    order = np.lexsort([cell["rank"].to_numpy(), keys])
+    keys = cell["token"].astype(np.int64) << 32 | cell["size"]
+    order = np.lexsort([cell["rank"], keys])
     keys = keys[order]
-    postings = {name: cell[name].to_numpy()[order].astype(np.int64) for name in _POSTING_FIELDS}
+    postings = {name: cell[name].astype(np.int64)[order] for name in _POSTING_FIELDS}
     size, set_no = postings["size"], postings["set_no"]
     largest = np.minimum(jaccard.largest_partner(size, postings["position"]), 2**32 - 1)
     start = np.searchsorted(keys, keys - size + jaccard.smallest_partner(size))
