@@ -4,9 +4,10 @@ from random import Random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.made_up import ODD_TEXTS, Prose, assert_extras_survive, documents
-from tests.support.compare import bag, fetch, physical_plan
+from tests.support.compare import bag, fetch, most_broadcast_rows, physical_plan
 from weirflow.frames import literal_frame
 from weirflow.llm import simhash
 from weirflow.llm.simhash import (
@@ -131,5 +132,39 @@ def test_grouping_documents_broadcasts_neither_side_of_the_search(spark, monkeyp
     assert "Join" in plans[0] and "Broadcast" not in plans[0]
 
 
+def test_no_step_of_grouping_broadcasts_a_table_that_grows_with_the_documents(spark, monkeypatch):
+    broadcasts = []
+
+    def recorded(rows, purpose):
+        broadcasts.append((purpose, most_broadcast_rows(rows)))
+        return materialize(rows, purpose)
+
+    def one_bit_from_its_twin(text, shingle_words):
+        number = text.cast("bigint")
+        return F.xxhash64(number - number % 2).bitwiseXOR(number % 2)
+
+    monkeypatch.setattr(simhash, "fingerprint", one_bit_from_its_twin)
+    monkeypatch.setattr(simhash, "materialize", recorded)
+    monkeypatch.setattr(graphs, "materialize", recorded)
+    twins = spark.range(50_000).selectExpr("id AS doc_id", "string(id) AS text")
+    found = recorded(near_duplicate_groups(twins), "groups")
+    assert bag(found, "doc_id", "component_id") == {(n, n - n % 2): 1 for n in range(50_000)}
+    assert [(purpose, rows) for purpose, rows in broadcasts if rows] == []
+
+
+def test_texts_are_decoded_in_short_batches_and_the_session_stays_as_it_was(spark, monkeypatch):
+    setting, batch_rows = "spark.sql.parquet.columnarReaderBatchSize", {}
+
+    def recorded(rows, purpose):
+        batch_rows[purpose] = int(spark.conf.get(setting))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(simhash, "materialize", recorded)
+    copies = materialize(spark.range(1_000).selectExpr("id AS doc_id", "'one' AS text"), "copies")
+    assert bag(near_duplicate_groups(copies), "component_id") == {0: 1_000}
+    assert batch_rows["fingerprints"] <= 256
+    assert spark.conf.get(setting, None) is None
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert fetch(drop_near_duplicates(documents(spark, []))) == []

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import bag, fetch, physical_plan
+from tests.support.compare import bag, fetch, most_broadcast_rows, physical_plan
 from weirflow.operators.joins import join_small, lookup, memoized
 
 
@@ -41,6 +41,16 @@ def test_a_left_lookup_spreads_the_rows_without_a_key(rows, table):
     assert tasks.total() == 6_000 and max(tasks.values()) < 1_500
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_shuffled_lookup_broadcasts_only_its_hot_key(spark, how):
+    rows = spark.range(1_000).selectExpr("id", "nullif(greatest(id, 500), 600) AS key")
+    table = spark.range(900).selectExpr("id AS key", "-id AS found")
+    joined = lookup(rows, table, ["key"], how, shuffled=True, rows_per_salt=50)
+    columns = ("id", "key", "found")
+    assert bag(joined, *columns) == bag(rows.join(table, "key", how), *columns)
+    assert most_broadcast_rows(joined) == 1
+
+
 @pytest.mark.parametrize("most", [0, 400])
 def test_a_small_table_is_broadcast_only_within_its_bound(rows, table, most):
     joined = join_small(rows, table, ["key"], "id", max_broadcast_rows=most)

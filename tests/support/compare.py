@@ -45,6 +45,13 @@ def shuffled_columns(frame: DataFrame) -> set[str]:
     return set(re.findall(r"(\w+)#\d", " ".join(inputs)))
 
 
+def most_broadcast_rows(frame: DataFrame) -> float:
+    """Compute a frame, and tell to three digits how many rows its largest broadcast held."""
+    frame.toArrow()
+    counts = re.findall(r"BroadcastQueryStage .*rowCount=([\d.E+]+)", physical_plan(frame))
+    return max(map(float, counts), default=0)
+
+
 def evaluate(
     spark: SparkSession,
     expression: Callable[[Column], Column],

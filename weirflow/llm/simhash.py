@@ -24,6 +24,7 @@ from weirflow.llm.batches import as_bytes, portions
 from weirflow.llm.corpus import broadcast_if_few, frugal_steps, keyed, restore
 from weirflow.operators.graphs import connected_components
 from weirflow.operators.joins import lookup
+from weirflow.session import default_settings
 from weirflow.storage import materialize
 
 BITS = 64
@@ -31,6 +32,8 @@ MEMBERS_PER_ROW = 128
 _LINKS = "a bigint, b bigint"
 _HASH_SEED = 42
 _HASHES_PER_VOTE = 1 << 15
+# By default each task decodes 4,096 whole texts at once, and a few such tasks fill a small heap.
+_SHORT_READS = {"spark.sql.parquet.columnarReaderBatchSize": 256}
 
 
 @dataclass(frozen=True)
@@ -126,22 +129,25 @@ def spanning_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> Da
 def _grouped(documents: DataFrame, settings: SimHash) -> DataFrame:
     """The id, key and fingerprint of each row, and the `leader` of its group."""
     printed = fingerprint(F.col("text"), settings.shingle_words).alias("fingerprint")
-    with frugal_steps(documents.sparkSession):
+    spark = documents.sparkSession
+    with frugal_steps(spark), default_settings(spark, _SHORT_READS):
         prints = materialize(keyed(documents).select("doc_id", "doc_key", printed), "fingerprints")
     first = F.min(F.struct("doc_key", "doc_id")).alias("first")
     distinct = materialize(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
     links = spanning_links(distinct, settings)
-    components = connected_components(links)
-    linked = materialize(
-        distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"),
-        "linked-fingerprints",
-    )
+    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    # Both sides of each join below grow with the documents. They are narrow enough on disk to pass
+    # for small, and a broadcast would gather up to a row per document in one process.
+    shuffled = distinct.hint("merge")
+    linked = materialize(shuffled.join(components, "fingerprint"), "linked-fingerprints")
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    led = lookup(linked.drop("first"), leaders, ["component"], at_most=linked.count())
-    every_leader = distinct.join(led, "fingerprint", "left").select(
+    led = lookup(
+        linked.drop("first"), leaders, ["component"], at_most=linked.count(), shuffled=True
+    )
+    every_leader = shuffled.join(led, "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "first").alias("leader")
     )
-    return lookup(prints, every_leader, ["fingerprint"])
+    return lookup(prints, every_leader, ["fingerprint"], shuffled=True)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

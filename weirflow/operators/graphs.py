@@ -59,7 +59,9 @@ def _renamed(
     joined = rows
     for column in columns:
         names = leaders.select("node", "component").toDF(column, f"new_{column}")
-        joined = lookup(joined, names, [column], "left", counted_on=rows, at_most=at_most)
+        joined = lookup(
+            joined, names, [column], "left", counted_on=rows, at_most=at_most, shuffled=True
+        )
     new_names = {column: F.coalesce(f"new_{column}", column) for column in columns}
     return joined.withColumns(new_names).select(*rows.columns)
 

@@ -25,6 +25,7 @@ def lookup(
     *,
     counted_on: DataFrame | None = None,
     at_most: int | None = None,
+    shuffled: bool = False,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join distinct rows to a table with one row per key, as an inner or a left join.
@@ -33,6 +34,9 @@ def lookup(
     the table's row; all other keys join as usual. Only the bounded list of those keys is broadcast.
     Finding them reads `rows` a second time, unless `counted_on` is a cheaper source of the keys
     or the caller knows the rows to be `at_most` so few that no key can be hot.
+
+    Spark may also broadcast a side that is small on disk, though it takes many times that in
+    memory. `shuffled` rules this out, unless the rows are known to be that few.
     """
     keys = list(keys)
     if at_most is not None and at_most <= rows_per_salt:
@@ -57,6 +61,8 @@ def lookup(
     copied = table.join(hot_keys, keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), key_salts - 1)).alias("salt")
     )
+    if shuffled:
+        dealt = dealt.hint("merge")
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
