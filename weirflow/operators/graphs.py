@@ -25,8 +25,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes: list[tuple[DataFrame, int]] = []
     while (edge_count := edges.count()) > 0:
         leaders = materialize(_leaders(edges, seed=len(passes)), "component-leaders")
-        passes.append((leaders, 2 * edge_count))
-        edges = _distinct_edges(_renamed(edges, edge_count, ["a", "b"], leaders))
+        most_nodes = 2 * edge_count
+        passes.append((leaders, most_nodes))
+        edges = _distinct_edges(_renamed(edges, most_nodes, ["a", "b"], leaders))
     components = edges.toDF("node", "component")
     for leaders, most_nodes in reversed(passes):
         components = _renamed(leaders, most_nodes, ["component"], components)
