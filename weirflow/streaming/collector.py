collect_and_publish_stream: compute each batch only once

Symptom: The collector removed repeats and parsed every body four times per batch, although it caches the batch.
Evidence: On 128,870 posts, three branches of the publishing plan missed the cache; each reread the 84 MB shuffle and took 8 to 9 CPU s. Spark does not find a cached micro-batch on the far side of a self-join while it has the column that it was shuffled by.
Fix: A copy of the request id goes on in place of that column, and the unused remote_ip stays behind. The state keeps its key, so existing checkpoints resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1038 -> 820 s, shuffle 1.76 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 5.31 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4084 -> 2200 s, shuffle 10.43 -> 10.36 GB, spill 0.00 -> 0.00 GB, read 21.91 -> 32.01 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 1 GB of input CPU 1320 -> 799 s, shuffle 1.76 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 5.31 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -37,7 +37,7 @@ class Collector:
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Create the missing topics and follow a stream of posts."""
         self._log.create_topics(ALLOWED_TOPICS, self._partitions)
-        screened = admission.screen_requests(drop_repeats(requests, "request_id"))
+        screened = admission.screen_requests(_new_posts(requests))
         self._tables.ensure(REFUSED_TABLE, admission.refusals(screened).schema)
         return for_each_batch(screened, self._publish, self._checkpoint, interval)
 
@@ -56,6 +56,20 @@ class Collector:
             self._counters.upsert(admission.hourly_counters(screened), batch.number)
 
 
+def _new_posts(requests: DataFrame) -> DataFrame:
+    """Each post once, with the columns that the collector uses.
+
+    Publishing joins a batch with summaries of itself. If the batch still has the column that it was
+    shuffled by, Spark finds its cache on one side of a join only and computes the other side anew.
+    So a copy of the id goes on in its place.
+    """
+    posts = requests.select(
+        "request_id", F.col("request_id").alias("id_copy"), "received_at", "path_name", "body"
+    )
+    distinct = drop_repeats(posts, "request_id").drop("request_id")
+    return distinct.withColumnRenamed("id_copy", "request_id")
+
+
 def _add_up(counters: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("requests", "published", "total_fields"))
     return counters.groupBy("hour_start", "topic").agg(*sums)
