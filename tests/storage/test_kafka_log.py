@@ -48,6 +48,11 @@ def test_a_stream_subscribes_with_headers_and_bounded_batches(log):
     assert "subscribePattern" in log.read_options([])
 
 
+def test_internal_topics_are_not_listed(log, admin, monkeypatch):
+    monkeypatch.setattr(admin, "partition_counts", lambda: {"_news": 2, "__offsets": 50})
+    assert log.partition_counts() == {"_news": 2}
+
+
 def test_partitions_without_a_saved_offset_start_at_their_first_record(log):
     starting = log.stream_options(["news"], {("news", 1): 2**33})["startingOffsets"]
     assert json.loads(starting) == {"news": {"0": -2, "1": 2**33}}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -88,6 +89,10 @@ class KafkaLog(TopicLog):
         options = self.stream_options(topics, starting)
         return from_connector(self.spark.readStream.format("kafka").options(**options).load())
 
+    def partition_counts(self) -> dict[str, int]:
+        counts = self.admin().partition_counts().items()
+        return {name: n for name, n in counts if re.fullmatch(_ALL_BUT_INTERNAL_TOPICS, name)}
+
     def create_topics(self, topics: Sequence[str], partitions: int) -> list[str]:
         admin = self.admin()
         existing = admin.partition_counts()

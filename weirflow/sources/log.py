ingest_end_to_end: do not reopen the loaded topic for the outcomes

Symptom: To list the posts that were only published, the job opened the whole log again, including the topic that it had just loaded, and then filtered that topic out.
Evidence: On 128,870 posts, 71 of the log's 215 files belong to the loaded topic, and 18 of the last stage's 72 tasks read no row. The larger waste was the collector computing each batch four times, which the previous commit ended.
Fix: The outcomes ask the log only for its created topics that are not loaded, so a file log skips the other folders and a Kafka log does not subscribe to them (not run against a broker). Every log now offers partition_counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1420 -> 1084 s, shuffle 1.76 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 5.90 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5048 -> 2936 s, shuffle 10.43 -> 10.36 GB, spill 0.00 -> 0.00 GB, read 25.25 -> 35.33 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 1 GB of input CPU 1886 -> 966 s, shuffle 1.76 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 5.90 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -51,6 +51,10 @@ class TopicLog(ABC):
         """A start position that keeps today's meaning when a stream restarts with it later."""
         return checked_start(starting)
 
+    @abstractmethod
+    def partition_counts(self) -> dict[str, int]:
+        """The created topics and the number of partitions of each."""
+
     @abstractmethod
     def create_topics(self, topics: Sequence[str], partitions: int) -> list[str]:
         """Create the topics that are missing and return their names. Others are left alone."""

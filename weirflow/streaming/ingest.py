@@ -79,7 +79,9 @@ class Ingestion:
 
         reason = F.col("reason")
         refusal = F.when(reason == "invalid_path", reason).otherwise("invalid_body")
-        not_loaded = self._log.batch().where(~F.col("topic").isin(*loaded))
+        # A log skips only the topics that it is not asked for; a filter would still open them all.
+        others = sorted(self._log.partition_counts().keys() - loaded)
+        not_loaded = self._log.batch(*others).where(~F.col("topic").isin(*loaded))
         stored = (tables.read(table_name_of(topic)) for topic in loaded)
         return union_by_name(
             with_outcome(self._collector.refused(), refusal),
